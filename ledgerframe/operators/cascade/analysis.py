@@ -1,0 +1,207 @@
+"""Questions about cascades that change nothing. Reports name a row by its first column."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerframe.functions.audit import Audit
+from ledgerframe.functions.money import divide_whole
+from ledgerframe.operators.cascade.cascades import (
+    audited_keys_below,
+    cascade_restore,
+    cascade_soft_delete,
+)
+from ledgerframe.operators.cascade.descent import INHERITED, OWN, Descent, keys_below, keys_within
+from ledgerframe.operators.cascade.marking import Seed, flag_seeds, named_rows
+from ledgerframe.operators.catalog.key_values import KeyValues
+from ledgerframe.operators.catalog.schema import ForeignKey, Key
+from ledgerframe.operators.graph import HIGHEST, LABEL, SHORTEST_PATH, LabelRule
+from ledgerframe.operators.keyed import number_rows, summarize, union_all
+from ledgerframe.sources.database import Tables, literal_table
+from ledgerframe.sources.scratch import materialize, materialize_all
+
+_ORIGIN = "_origin"
+_NEAREST = LabelRule(
+    lowest_wins=True,
+    advance=lambda label, hops: label.withField("distance", label["distance"] + hops),
+)
+
+
+def identify_rows(tables: Tables, *columns: Column | str) -> DataFrame:
+    """The rows of all ``tables`` as ``table_name``, ``row_id`` and ``columns``."""
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_id"), *columns)
+        for name, rows in tables.items()
+    )
+
+
+def delete_impact(
+    tables: Tables, foreign_keys: Sequence[ForeignKey], root: str, seed: Seed
+) -> DataFrame:
+    """For each seed row alone, its ``row_count`` of dependants per table and their ``depth``.
+
+    The seed row counts itself, at depth 0. Audit columns are ignored. A row counts once however
+    many paths lead to it, and its depth is that of the shortest.
+    """
+    followed = list(keys_below(foreign_keys, root))
+    row_id = tables[root].columns[0]
+    seeded = flag_seeds(tables[root], seed, F.lit(True), OWN)
+    seeded = seeded.withColumns({OWN: F.when(F.col(OWN), 0), _ORIGIN: F.col(row_id)})
+    reached = {**{key.table: tables[key.table] for key in followed}, root: seeded}
+    descent = Descent(reached, followed, SHORTEST_PATH, apart=[_ORIGIN])
+
+    def count_rows(table: str) -> DataFrame:
+        paths = [descent.children(key) for key in descent.incoming(table)]
+        # Rows that agree in these columns are reached together, by the same paths.
+        alike = {name for key in descent.incoming(table) for name in key.columns}
+        if table == root:
+            paths.append(seeded.where(F.col(OWN).isNotNull()).withColumnRenamed(OWN, LABEL))
+            alike.add(row_id)
+        columns = sorted(alike) if len(paths) > 1 else []
+        arrivals = union_all(
+            rows.select(_ORIGIN, *columns, LABEL, F.lit(number).alias("_path"))
+            for number, rows in enumerate(paths)
+        )
+        copies = HIGHEST.best_of([F.count_if(F.col("_path") == n) for n in range(len(paths))])
+        groups = arrivals.groupBy(_ORIGIN, *columns)
+        counted = groups.agg(copies.alias("_copies"), F.min(LABEL).alias(LABEL))
+        return counted.select(_ORIGIN, F.lit(table).alias("table_name"), "_copies", LABEL)
+
+    return (
+        union_all(map(count_rows, reached))
+        .groupBy(F.col(_ORIGIN).alias(row_id), "table_name")
+        .agg(F.sum("_copies").alias("row_count"), F.max(LABEL).alias("depth"))
+    )
+
+
+def incomplete_cascades(tables: Tables, foreign_keys: Sequence[ForeignKey], audit: Audit) -> DataFrame:
+    """Live rows of the audited ``tables`` that depend, at any distance, on a deleted row.
+
+    Each comes with its nearest deleted ancestor; ties go to the lowest table name and id.
+    """
+
+    def with_ancestor_label(name: str, rows: DataFrame) -> DataFrame:
+        itself = F.struct(
+            F.lit(0).alias("distance"),
+            F.lit(name).alias("ancestor_table"),
+            F.col(rows.columns[0]).alias("ancestor_id"),
+        )
+        return rows.withColumn(OWN, F.when(audit.is_deleted(), itself))
+
+    starting = {name: with_ancestor_label(name, rows) for name, rows in tables.items()}
+    descent = Descent(starting, foreign_keys, _NEAREST, passable=~audit.is_deleted())
+    missed = audit.is_live() & F.col(INHERITED).isNotNull()
+    return identify_rows(
+        {name: descent.labelled(name).where(missed) for name in tables}, f"{INHERITED}.*"
+    )
+
+
+def purge_blockers(tables: Tables, foreign_keys: Sequence[ForeignKey], audit: Audit) -> DataFrame:
+    """Marked rows that cannot be removed alone, with their ``blocking_rows`` per foreign key.
+
+    A row blocks its parent unless it is marked too.
+    """
+    edges = [key for key in keys_within(foreign_keys, tables) if audit.covers(tables[key.parent.table])]
+    if not edges:
+        schema = "table_name string, row_id bigint, constraint_name string, blocking_rows bigint"
+        return literal_table(next(iter(tables.values())).sparkSession, [], schema)
+    marked = audit.is_marked()
+    unmarked = {
+        name: rows.where(~marked) if audit.covers(rows) else rows for name, rows in tables.items()
+    }
+    values = KeyValues(unmarked, edges)
+
+    def marked_parents(key: Key) -> DataFrame:
+        rows = tables[key.table].where(marked)
+        return identify_rows({key.table: rows}, values.value(key).alias("value"))
+
+    parents = materialize(union_all(map(marked_parents, values.keys)))
+    marked_values = materialize(parents.frame.select("value").distinct()).for_join()
+    children = values.references().drop("table_name").join(marked_values, "value", "left_semi")
+    blocking = summarize(children, ["value", "constraint_name"], F.count("*").alias("blocking_rows"))
+    return parents.for_join().join(blocking, "value").drop("value")
+
+
+def delete_batch_plan(
+    tables: Tables,
+    foreign_keys: Sequence[ForeignKey],
+    root: str,
+    seed: Seed,
+    audit: Audit,
+    batch_sizes: Sequence[int],
+) -> DataFrame:
+    """The rows that each batch would mark if the live seeds were deleted in batches, by id.
+
+    One search serves all batches of all sizes: every row learns the first seed that reaches it.
+    The descendants of earlier marks go with the first batch.
+    """
+    followed = list(audited_keys_below(tables, foreign_keys, root, audit))
+    row_id = tables[root].columns[0]
+    seeds = named_rows(tables[root].where(audit.is_live()), seed).select(row_id).distinct()
+    ranked = number_rows(materialize(seeds).frame, [row_id], "_rank")
+    first_rank = F.lit(None if ranked.isEmpty() else 1).cast("bigint")
+
+    earlier_mark = F.when(audit.is_marked(), first_rank)
+    starting = {key.table: tables[key.table].withColumn(OWN, earlier_mark) for key in followed}
+    with_rank = tables[root].join(ranked, row_id, "left")
+    starting[root] = with_rank.withColumn(OWN, F.coalesce(earlier_mark, "_rank"))
+    descent = Descent(starting, followed)
+
+    rank = F.least(OWN, INHERITED).alias("rank")
+    unmarked = {name: descent.labelled(name).where(~audit.is_marked()) for name in starting}
+    batch_no = divide_whole(F.col("rank") - 1, F.col("batch_size")) + 1
+    return (
+        identify_rows(unmarked, rank)
+        .where("rank IS NOT NULL")
+        .withColumn("batch_size", F.explode(F.lit(list(batch_sizes))))
+        .groupBy("batch_size", batch_no.alias("batch_no"), "table_name")
+        .agg(F.count("*").alias("newly_marked"))
+    )
+
+
+def delete_restore_drift(
+    tables: Tables, foreign_keys: Sequence[ForeignKey], root: str, seed: Seed, audit: Audit
+) -> DataFrame:
+    """Rows whose flag is not what it was after a logical delete and the restore of its seeds."""
+    followed = list(audited_keys_below(tables, foreign_keys, root, audit))
+    before = {"deleted_before": F.col(audit.flag_col), "deleted_by_before": F.col(audit.user_col)}
+
+    def narrowed(name: str, rows: DataFrame) -> DataFrame:
+        ends = [end for key in followed for end in (key, key.parent) if end.table == name]
+        needed = {tables[name].columns[0], "_undone", *audit.columns}
+        needed.update(column for end in ends for column in end.columns)
+        return rows.select([name for name in rows.columns if name in needed]).withColumns(before)
+
+    given = {key.table: tables[key.table] for key in followed}
+    given[root] = flag_seeds(tables[root], seed, audit.is_live(), "_undone")
+    state = {name: narrowed(name, rows) for name, rows in given.items()}
+    deleted = cascade_soft_delete(state, followed, root, F.col("_undone"), audit).changed_tables()
+    state.update(materialize_all(deleted))
+    state.update(cascade_restore(state, followed, root, F.col("_undone"), audit).changed_tables())
+    rows = identify_rows(state, *before, F.col(audit.flag_col).alias("deleted_after"))
+    return rows.where("NOT deleted_after <=> deleted_before")
+
+
+def last_word(
+    tables: Tables, foreign_keys: Sequence[ForeignKey], orders: Mapping[str, DataFrame]
+) -> DataFrame:
+    """For every row that an order reaches, directly or through an ancestor, the greatest ``order``.
+
+    ``orders`` gives for some tables a frame with an ``order`` column and, unique within it, the
+    values of the table's columns that the order names.
+    """
+    starting = dict(tables)
+    for name, given in orders.items():
+        on = [column for column in given.columns if column != "order"]
+        ordered = tables[name].join(given.withColumnRenamed("order", OWN), on, "left")
+        starting[name] = ordered.select(*tables[name].columns, OWN)
+    descent = Descent(starting, foreign_keys, HIGHEST)
+
+    def with_order(name: str) -> DataFrame:
+        order = F.greatest(OWN, INHERITED) if name in orders else F.col(INHERITED)
+        return descent.labelled(name).withColumn("_order", order).where("_order IS NOT NULL")
+
+    return identify_rows({name: with_order(name) for name in tables}, F.col("_order").alias("order"))
