@@ -60,14 +60,9 @@ def delete_impact(
         if table == root:
             paths.append(seeded.where(F.col(OWN).isNotNull()).withColumnRenamed(OWN, LABEL))
             alike.add(row_id)
-        columns = sorted(alike) if len(paths) > 1 else []
-        arrivals = union_all(
-            rows.select(_ORIGIN, *columns, LABEL, F.lit(number).alias("_path"))
-            for number, rows in enumerate(paths)
-        )
-        copies = HIGHEST.best_of([F.count_if(F.col("_path") == n) for n in range(len(paths))])
-        groups = arrivals.groupBy(_ORIGIN, *columns)
-        counted = groups.agg(copies.alias("_copies"), F.min(LABEL).alias(LABEL))
+        counted = paths[0].withColumn("_copies", F.lit(1).cast("bigint"))
+        if len(paths) > 1:
+            counted = _merge_paths(paths, sorted(alike))
         return counted.select(_ORIGIN, F.lit(table).alias("table_name"), "_copies", LABEL)
 
     return (
@@ -205,3 +200,13 @@ def last_word(
         return descent.labelled(name).withColumn("_order", order).where("_order IS NOT NULL")
 
     return identify_rows({name: with_order(name) for name in tables}, F.col("_order").alias("order"))
+
+
+def _merge_paths(paths: Sequence[DataFrame], alike: Sequence[str]) -> DataFrame:
+    """Count each group of ``alike`` rows once per origin, although every path brings all of it."""
+    arrivals = union_all(
+        rows.select(_ORIGIN, *alike, LABEL, F.lit(number).alias("_path"))
+        for number, rows in enumerate(paths)
+    )
+    copies = F.greatest(*(F.expr(f"count_if(_path = {number})") for number in range(len(paths))))
+    return arrivals.groupBy(_ORIGIN, *alike).agg(copies.alias("_copies"), F.min(LABEL).alias(LABEL))

@@ -168,20 +168,18 @@ def _links_per_step(links: DataFrame, staging: Staging) -> Iterator[DataFrame]:
     jump. A chain of a million rows therefore takes some forty steps, not a million, and the
     shortcuts of one step add at most one link per node.
     """
-    usable, link_count = staging.keep_and_count(
-        links.selectExpr(SOURCE, TARGET, f"1 AS {_HOPS}"), F.lit(True)
-    )
+    usable = staging.keep(links.selectExpr(SOURCE, TARGET, f"1 AS {_HOPS}"))
     yield from repeat(usable, _PLAIN_STEPS)
 
     one_source = usable.where(f"{SOURCE} <> {TARGET}").groupBy(TARGET, _HOPS)
     jumps = staging.keep(one_source.agg(F.min(SOURCE).alias(SOURCE)))
-    for _doubling in range(min(link_count.bit_length(), _MAX_DOUBLINGS)):
+    for _doubling in range(min(jumps.count().bit_length(), _MAX_DOUBLINGS)):
         first_half = jumps.selectExpr(f"{SOURCE} AS _start", f"{TARGET} AS {SOURCE}")
         doubled = jumps.join(first_half, SOURCE)
-        jumps, jump_count = staging.keep_and_count(
-            doubled.selectExpr(f"_start AS {SOURCE}", TARGET, f"2 * {_HOPS} AS {_HOPS}"), F.lit(True)
+        jumps = staging.keep(
+            doubled.selectExpr(f"_start AS {SOURCE}", TARGET, f"2 * {_HOPS} AS {_HOPS}")
         )
-        if not jump_count:
+        if jumps.isEmpty():
             break
         usable = usable.union(jumps)
         yield usable

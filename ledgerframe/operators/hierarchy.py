@@ -97,10 +97,8 @@ def _climb(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
         "node AS lowest",
         f"CASE WHEN parent IS NULL THEN '{TOP}' WHEN parent = node THEN '{CYCLE}' END AS ending",
     )
-    undecided = F.col("ending").isNull()
-    paths, open_paths = staging.keep_and_count(first_pass, undecided)
-    passes = [paths]
-    while open_paths:
+    passes = [staging.keep(first_pass)]
+    while not (paths := passes[-1]).where("ending IS NULL").isEmpty():
         latest = union_all([paths, *(earlier.where(_ENDED) for earlier in passes[:-1])])
         onward = latest.selectExpr("node AS next", "struct(last, next, depth, lowest, ending) AS rest")
         joined = paths.where(f"({_ENDED}) IS NOT TRUE").join(onward, "next", "left")
@@ -113,8 +111,7 @@ def _climb(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
             f"""CASE WHEN rest IS NULL THEN '{DANGLING}' WHEN lowest = rest.lowest THEN '{CYCLE}'
                      ELSE rest.ending END AS ending""",
         )
-        paths, open_paths = staging.keep_and_count(doubled, undecided)
-        passes.append(paths)
+        passes.append(staging.keep(doubled))
     return passes
 
 

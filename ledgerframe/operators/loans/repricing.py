@@ -71,7 +71,8 @@ def rebase_loans(loans: DataFrame) -> DataFrame:
 
     becomes_month_end = (F.last_day(new_start) == new_start) & (F.last_day(start) != start)
     shifted = F.size(F.filter(F.sequence(F.lit(1), new_term), is_shifted))
-    return loans.withColumn("new_start", add_months_keeping_end(start, skipped)).select(
+    moved = loans.withColumn("new_start", add_months_keeping_end(start, skipped))
+    return moved.withColumn("shifted_dates", F.when(becomes_month_end, shifted).otherwise(0)).select(
         "loan_id",
         "plan_type",
         new_start.alias("start_date"),
@@ -80,7 +81,7 @@ def rebase_loans(loans: DataFrame) -> DataFrame:
         "principal",
         "annual_rate_pct",
         F.lit(1).alias("first_no"),
-        F.when(becomes_month_end, shifted).otherwise(0).alias("shifted_dates"),
+        "shifted_dates",
     )
 
 

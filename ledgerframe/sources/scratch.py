@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -67,10 +67,13 @@ class Measured:
 def materialize(frame: DataFrame) -> Measured:
     """Compute ``frame`` once into a reliable checkpoint, measuring it on the way."""
     checkpoint_root(frame.sparkSession)
-    observation = Observation()
-    size = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS size")
-    stored = frame.observe(observation, F.expr("count(*) AS rows"), size).checkpoint()
-    return Measured(stored, **observation.get)
+    # Reading the metrics from the plan avoids an Observation, after which Spark 4.1 can no longer
+    # serialize the session, and with it no trained model.
+    metrics = F.expr("count(*)"), F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0)")
+    observed = frame.observe("measured", *metrics)
+    stored = observed.checkpoint()
+    measured = observed._jdf.queryExecution().observedMetrics().apply("measured")
+    return Measured(stored, rows=measured.getLong(0), size=measured.getLong(1))
 
 
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -117,9 +120,3 @@ class Staging:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
-
-    def keep_and_count(self, frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """Like :meth:`keep`, and count the rows that meet ``condition`` while writing."""
-        observation = Observation()
-        kept = self.keep(frame.observe(observation, F.count_if(condition).alias("rows")))
-        return kept, observation.get["rows"]
