@@ -31,7 +31,8 @@ def month_index(day: Column) -> Column:
 
 def try_make_date(year: Column, month: Column, day: Column) -> Column:
     """The Gregorian date in the years 1 to 9999 with these parts, or null if there is none."""
-    text = F.format_string("%04d-%d-%d", year, month, day)
+    dash = F.lit("-")
+    text = F.concat(F.lpad(year.cast("string"), 4, "0"), dash, month, dash, day)
     return F.when(year.between(1, 9999), text.try_cast("date"))
 
 

@@ -36,7 +36,7 @@ def segment_loans(loans: DataFrame, pools: int = 8, attempts: int = 3) -> DataFr
         return KMeans(k=pools, seed=seed, predictionCol="pool_no", tol=0.01).fit(points)
 
     models = map_concurrently(loans.sparkSession, fit, range(attempts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    tightest = min(models.values(), key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
 
 

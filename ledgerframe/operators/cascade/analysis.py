@@ -20,8 +20,9 @@ from ledgerframe.operators.catalog.key_values import KeyValues
 from ledgerframe.operators.catalog.schema import ForeignKey, Key
 from ledgerframe.operators.graph import HIGHEST, LABEL, SHORTEST_PATH, LabelRule
 from ledgerframe.operators.keyed import number_rows, summarize, union_all
+from ledgerframe.session import map_concurrently
 from ledgerframe.sources.database import Tables, literal_table
-from ledgerframe.sources.scratch import materialize, materialize_all
+from ledgerframe.sources.scratch import materialize
 
 _ORIGIN = "_origin"
 _NEAREST = LabelRule(
@@ -110,14 +111,15 @@ def purge_blockers(tables: Tables, foreign_keys: Sequence[ForeignKey], audit: Au
     values = KeyValues(unmarked, edges)
 
     def marked_parents(key: Key) -> DataFrame:
-        rows = tables[key.table].where(marked)
-        return identify_rows({key.table: rows}, values.value(key).alias("value"))
+        return identify_rows({key.table: tables[key.table].where(marked)}, *values.encode(key))
 
     parents = materialize(union_all(map(marked_parents, values.keys)))
-    marked_values = materialize(parents.frame.select("value").distinct()).for_join()
-    children = values.references().drop("table_name").join(marked_values, "value", "left_semi")
-    blocking = summarize(children, ["value", "constraint_name"], F.count("*").alias("blocking_rows"))
-    return parents.for_join().join(blocking, "value").drop("value")
+    marked_values = materialize(parents.frame.select(values.columns).distinct())
+    children = values.references().join(marked_values.for_join(), values.columns, "left_semi")
+    blocking = summarize(
+        children, [*values.columns, "constraint_name"], F.count("*").alias("blocking_rows")
+    )
+    return parents.for_join().join(blocking, values.columns).drop(*values.columns)
 
 
 def delete_batch_plan(
@@ -174,7 +176,8 @@ def delete_restore_drift(
     given[root] = flag_seeds(tables[root], seed, audit.is_live(), "_undone")
     state = {name: narrowed(name, rows) for name, rows in given.items()}
     deleted = cascade_soft_delete(state, followed, root, F.col("_undone"), audit).changed_tables()
-    state.update(materialize_all(deleted))
+    spark = tables[root].sparkSession
+    state.update(map_concurrently(spark, lambda name: materialize(deleted[name]).frame, deleted))
     state.update(cascade_restore(state, followed, root, F.col("_undone"), audit).changed_tables())
     rows = identify_rows(state, *before, F.col(audit.flag_col).alias("deleted_after"))
     return rows.where("NOT deleted_after <=> deleted_before")

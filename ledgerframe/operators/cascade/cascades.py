@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import DELETED, LIVE, Audit
-from ledgerframe.operators.cascade.descent import INHERITED, OWN, Descent, keys_below, keys_within
+from ledgerframe.operators.cascade.descent import (
+    INHERITED,
+    OWN,
+    THROUGH,
+    Descent,
+    keys_below,
+    keys_within,
+)
 from ledgerframe.operators.cascade.marking import (
     Seed,
     delete_unaudited_children,
@@ -30,6 +37,7 @@ from ledgerframe.sources.scratch import materialize
 AFFECTED = "_affected"
 # The row is affected, or was marked before and only gets a new time.
 CHANGED = "_changed"
+FLAGS = (AFFECTED, CHANGED, THROUGH)
 
 _SEED = "_seed"
 
@@ -42,8 +50,8 @@ class UnauditedTableError(ValueError):
 class Cascade:
     """The outcome of a cascade from ``root`` along the foreign keys in ``depths``.
 
-    ``flagged`` holds every row of every reached table with its new audit values and the flags
-    ``AFFECTED`` and ``CHANGED``. It is empty if no row was a seed, as nothing happens then.
+    ``flagged`` holds every row of every reached table with its new audit values and the
+    ``FLAGS``. It is empty if no row was a seed, as nothing happens then.
     """
 
     root: str
@@ -52,10 +60,15 @@ class Cascade:
     flagged: Mapping[str, DataFrame]
     removes: bool = False
 
+    @property
+    def table_names(self) -> list[str]:
+        """The tables that the cascade can reach, the root first."""
+        return list(dict.fromkeys([self.root, *(key.table for key in self.depths)]))
+
     def stamped_tables(self) -> dict[str, DataFrame]:
         """The reached audited tables with their new audit values, before any removal."""
         return {
-            name: rows.drop(AFFECTED, CHANGED)
+            name: rows.drop(*FLAGS)
             for name, rows in self.flagged.items()
             if self.audit.covers(rows)
         }
@@ -65,7 +78,7 @@ class Cascade:
         if not self.removes:
             return self.stamped_tables()
         return {
-            name: rows.where(~F.col(AFFECTED)).drop(AFFECTED, CHANGED)
+            name: rows.where(~F.col(AFFECTED)).drop(*FLAGS)
             for name, rows in self.flagged.items()
         }
 
@@ -146,7 +159,7 @@ def cascade_restore(
     for name in starting:
         rows = descent.labelled(name).withColumns({AFFECTED: hit, CHANGED: hit})
         revived = audit.stamp(rows, F.col(AFFECTED), LIVE, time)
-        flagged[name] = revived.select(*tables[name].columns, AFFECTED, CHANGED)
+        flagged[name] = revived.select(*tables[name].columns, *FLAGS)
     return Cascade(root, audit, depths, flagged)
 
 
@@ -191,7 +204,7 @@ def _mark(
         rows = descent.labelled(name).withColumns(flags)
         if audit.covers(tables[name]):
             rows = audit.stamp(rows, stamped, DELETED)
-        flagged[name] = rows.select(*tables[name].columns, AFFECTED, CHANGED)
+        flagged[name] = rows.select(*tables[name].columns, *FLAGS)
     return flagged
 
 

@@ -8,33 +8,24 @@ join per foreign key, and only those on or between cycles are iterated.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ledgerframe.operators.catalog.key_values import KeyValues
-from ledgerframe.operators.catalog.schema import ForeignKey, Key
-from ledgerframe.operators.graph import (
-    LABEL,
-    LOWEST,
-    NODE,
-    SOURCE,
-    TARGET,
-    LabelRule,
-    best_labels,
-    spread_labels,
-)
+from ledgerframe.operators.catalog.key_values import KEY_NO, KeyValues
+from ledgerframe.operators.catalog.schema import ForeignKey
+from ledgerframe.operators.graph import LABEL, LOWEST, LabelRule, best_labels, spread_labels, target
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.sources.database import Tables
 from ledgerframe.sources.scratch import Measured, materialize
 
 # A row's own label, null on rows that start nothing. Tables without the column start nothing.
 OWN = "_own"
-# The best label that reaches a row from its parents, and that of each parent by foreign key.
+# The best label that reaches a row from its parents, and the foreign keys that bring it.
 INHERITED = "_inherited"
-BY_PARENT = "_by_parent"
+THROUGH = "_through"
 
 
 def keys_within(foreign_keys: Sequence[ForeignKey], names: Collection[str]) -> list[ForeignKey]:
@@ -75,11 +66,10 @@ class Descent:
     ):
         self._tables = tables
         self._foreign_keys = keys_within(foreign_keys, tables)
-        self._values = KeyValues(tables, self._foreign_keys)
         self._rule = rule
         self._passable = passable
         self._apart = list(apart)
-        self._reached: dict[str, Measured] = {}
+        self._reached: dict[str, tuple[KeyValues, Measured]] = {}
         for group in _parents_first(self._foreign_keys):
             self._search(group)
 
@@ -92,17 +82,18 @@ class Descent:
         ]
 
     def labelled(self, table: str) -> DataFrame:
-        """All rows of ``table``, once each, with ``INHERITED`` and ``BY_PARENT``.
-
-        The latter lists one label or null per foreign key of :meth:`incoming`.
-        """
-        rows, labels = self._tables[table], []
+        """All rows of ``table``, once each, with ``INHERITED`` and ``THROUGH``."""
+        rows, labels = self._tables[table], {}
         for number, key in enumerate(self.incoming(table)):
-            labels.append(F.col(f"_parent_{number}"))
-            rows = self._join_parents(rows, key, "left").withColumnRenamed(LABEL, f"_parent_{number}")
-        inherited = self._rule.best_of(labels) if labels else F.lit(None).cast(self._label_type())
+            label = f"_parent_{number}"
+            rows = self._join_parents(rows, key, "left").withColumnRenamed(LABEL, label)
+            labels[key.name] = F.col(label)
+        best = self._rule.best_of([*labels.values()] or [F.lit(None).cast(self._label_type())])
+        through = F.array(*(F.when(label == best, name) for name, label in labels.items()))
         return rows.select(
-            *self._tables[table].columns, inherited.alias(INHERITED), F.array(*labels).alias(BY_PARENT)
+            *self._tables[table].columns,
+            best.alias(INHERITED),
+            F.array_compact(through.cast("array<string>")).alias(THROUGH),
         )
 
     def children(self, key: ForeignKey) -> DataFrame:
@@ -110,47 +101,45 @@ class Descent:
         return self._join_parents(self._tables[key.table].drop(*self._apart), key, "inner")
 
     def _join_parents(self, rows: DataFrame, key: ForeignKey, how: str) -> DataFrame:
-        parents = self._reached[key.parent.table].for_join()
-        of_key = parents.where(F.col(NODE)["key_no"] == self._values.keys.index(key.parent))
-        handed_down = of_key.withColumn(LABEL, self._rule.advance(F.col(LABEL), F.lit(1)))
-        return rows.join(handed_down, self._values.value(key) == F.col(NODE), how).drop(NODE)
+        values, parents = self._reached[key.parent.table]
+        handed_down = self._rule.advance(F.col(LABEL), F.lit(1))
+        return values.join(rows, key, parents.for_join().withColumn(LABEL, handed_down), how)
 
     def _search(self, group: list[str]) -> None:
         """Label the referenced keys of a group of tables, whose parents outside it are done."""
-        entries = []
-        for table in group:
-            if OWN in self._tables[table].columns:
-                starting = self._tables[table].where(F.col(OWN).isNotNull())
-                entries.append(self._own_values(starting.withColumnRenamed(OWN, LABEL), table))
-            for key in self.incoming(table):
-                entries.append(self._own_values(self._passing(self.children(key)), table))
+        outgoing = [key for key in self._foreign_keys if key.parent.table in group]
+        values = KeyValues(self._tables, outgoing)
+        own_values = {table: values.explode(values.of_table(table)) for table in group}
+        entries = [
+            rows.select(own_values[table], *self._apart, LABEL)
+            for table in group
+            for rows in self._entry_rows(table)
+        ]
         if not entries:
             return
-        starts = union_all(entries)
-        inner_keys = keys_within(self._foreign_keys, group)
-        if inner_keys:
-            links = union_all(self._links(table, inner_keys) for table in group)
-            reached = spread_labels(links, starts, self._rule)
+        starts = union_all(entries).where(f"{KEY_NO} IS NOT NULL")
+
+        def links(table: str) -> DataFrame:
+            parents = values.explode(key for key in outgoing if key.table == table)
+            rows = self._passing(self._tables[table]).select("*", parents)
+            return rows.where(f"{KEY_NO} IS NOT NULL").select(
+                *values.columns, own_values[table].alias(*map(target, values.columns))
+            )
+
+        if keys_within(outgoing, group):
+            all_links = union_all(map(links, group)).where(f"{target(KEY_NO)} IS NOT NULL")
+            reached = spread_labels(all_links, starts, values.columns, self._rule)
         else:
             reached = materialize(best_labels(starts, self._rule))
-        self._reached.update(dict.fromkeys(group, reached))
-
-    def _own_values(self, rows: DataFrame, table: str) -> DataFrame:
-        values = self._exploded(self._values.of_table(table)).alias(NODE)
-        return rows.select(*self._apart, values, LABEL).where(f"{NODE} IS NOT NULL")
-
-    def _links(self, table: str, inner_keys: list[ForeignKey]) -> DataFrame:
-        sources = self._exploded([key for key in inner_keys if key.table == table])
-        return (
-            self._passing(self._tables[table])
-            .withColumn(SOURCE, sources)
-            .where(f"{SOURCE} IS NOT NULL")
-            .select(SOURCE, self._exploded(self._values.of_table(table)).alias(TARGET))
-            .where(f"{TARGET} IS NOT NULL")
-        )
-
-    def _exploded(self, constraints: Sequence[Key | ForeignKey]) -> Column:
-        return F.explode(F.array(*map(self._values.value, constraints)))
+        self._reached.update(dict.fromkeys(group, (values, reached)))
+
+    def _entry_rows(self, table: str) -> Iterator[DataFrame]:
+        """The rows that start a search or get a ``LABEL`` from the tables searched so far."""
+        rows = self._tables[table]
+        if OWN in rows.columns:
+            yield rows.where(f"{OWN} IS NOT NULL").withColumnRenamed(OWN, LABEL)
+        for key in self.incoming(table):
+            yield self._passing(self.children(key))
 
     def _passing(self, rows: DataFrame) -> DataFrame:
         return rows if self._passable is None else rows.where(self._passable)

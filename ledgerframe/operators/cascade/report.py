@@ -1,53 +1,56 @@
-"""Counting what a cascade affects, per table and per foreign key."""
+"""Counting what a cascade does, per table and per foreign key."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.cascade.cascades import AFFECTED, Cascade
+from ledgerframe.operators.cascade.descent import THROUGH
 from ledgerframe.operators.catalog.key_values import KeyValues
 from ledgerframe.operators.catalog.schema import ForeignKey
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.sources.database import Tables, literal_table
 from ledgerframe.sources.scratch import materialize
 
+# The value of counted_by on the line that counts a whole table.
 WHOLE_TABLE = "TABLE"
 
 
+def affected_rows(tables: Tables, cascade: Cascade) -> DataFrame:
+    """How many rows a cascade affects in each table, and through each foreign key it follows."""
+    lines = F.explode(F.array_append(THROUGH, WHOLE_TABLE))
+    counts = [
+        rows.where(AFFECTED).select(F.lit(name), lines, F.lit(1))
+        for name, rows in cascade.flagged.items()
+    ]
+    return _totals(tables[cascade.root].sparkSession, cascade.table_names, cascade.depths, counts)
+
+
 def cascade_report(
-    tables: Tables,
-    foreign_keys: Sequence[ForeignKey],
-    cascade: Cascade,
-    table_names: Collection[str] | None = None,
+    tables: Tables, foreign_keys: Sequence[ForeignKey], cascade: Cascade, names: Collection[str]
 ) -> DataFrame:
-    """``table_name``, ``counted_by`` and ``row_count`` for a cascade that ran on ``tables``.
+    """The affected rows of the named tables, and the rows that refer to them by each foreign key.
 
-    A row counted by ``TABLE`` gives that table's affected rows. A row counted by a foreign key
-    gives the child rows that refer to an affected parent, whether or not they change. The report
-    covers ``table_names``, by default the reached tables, and all foreign keys onto them.
+    Unlike :func:`affected_rows`, this also counts children that do not change themselves, in
+    tables that the cascade may never reach.
     """
-    if table_names is None:
-        table_names = {cascade.root, *(key.table for key in cascade.depths)}
-    edges = [key for key in foreign_keys if key.parent.table in table_names]
-    lines = [(name, WHOLE_TABLE, 0) for name in table_names]
-    lines += [(key.table, key.name, 0) for key in edges]
-    spark = tables[cascade.root].sparkSession
-    counts = [literal_table(spark, lines, "table_name string, counted_by string, row_count bigint")]
-
-    reached = [name for name in table_names if name in cascade.flagged]
-    if reached:
-        values = KeyValues(tables, edges)
-        affected = materialize(_affected_values(cascade, reached, values))
-        per_table = affected.frame.where("place = 0").withColumn("counted_by", F.lit(WHOLE_TABLE))
-        counts.append(per_table.select(counts[0].columns))
-        if edges:
-            per_key = values.references().join(affected.for_join(), "value", "left_semi")
-            counts.append(per_key.selectExpr("table_name", "constraint_name AS counted_by", "1L AS row_count"))
-    totals = union_all(counts).groupBy("table_name", "counted_by")
-    return totals.agg(F.sum("row_count").alias("row_count"))
+    edges = [key for key in foreign_keys if key.parent.table in names]
+    affected = {name: rows.where(AFFECTED) for name, rows in cascade.flagged.items() if name in names}
+    values = KeyValues(tables, [key for key in edges if key.parent.table in affected])
+    counts = [
+        rows.select(F.lit(name), F.lit(WHOLE_TABLE), F.lit(1))
+        for name, rows in affected.items()
+        if not values.of_table(name)
+    ]
+    if values.keys:
+        parents = materialize(_counted_values(affected, values))
+        children = values.references().join(parents.for_join(), values.columns, "left_semi")
+        counts.append(parents.frame.select("table_name", F.lit(WHOLE_TABLE), "row_count"))
+        counts.append(children.select("table_name", "constraint_name", F.lit(1)))
+    return _totals(tables[cascade.root].sparkSession, names, edges, counts)
 
 
 def compare_row_counts(before: Tables, after: Tables) -> DataFrame:
@@ -65,13 +68,28 @@ def compare_row_counts(before: Tables, after: Tables) -> DataFrame:
     return union_all(map(line, before))
 
 
-def _affected_values(cascade: Cascade, names: Sequence[str], values: KeyValues) -> DataFrame:
-    """The affected rows per value of each referenced key; each row is once at ``place`` 0."""
+def _totals(
+    spark: SparkSession,
+    names: Iterable[str],
+    edges: Iterable[ForeignKey],
+    counts: Iterable[DataFrame],
+) -> DataFrame:
+    """Add up ``counts``, giving every table and edge a line even if it has none."""
+    lines = [(name, WHOLE_TABLE, 0) for name in names] + [(key.table, key.name, 0) for key in edges]
+    zeros = literal_table(spark, lines, "table_name string, counted_by string, row_count bigint")
+    rows = union_all([zeros, *(frame.toDF(*zeros.columns) for frame in counts)])
+    return rows.groupBy("table_name", "counted_by").agg(F.sum("row_count").alias("row_count"))
+
+
+def _counted_values(affected: Tables, values: KeyValues) -> DataFrame:
+    """The distinct key values of the affected rows, each row counted under its first key only."""
 
     def of_table(name: str) -> DataFrame:
-        own = [values.value(key) for key in values.of_table(name)] or [F.lit(None)]
-        listed = F.posexplode(F.array(*own)).alias("place", "value")
-        return cascade.flagged[name].where(AFFECTED).select(F.lit(name).alias("table_name"), listed)
+        per_key = (
+            F.struct(*values.encode(key), F.lit(int(place == 0)).alias("row_count"))
+            for place, key in enumerate(values.of_table(name))
+        )
+        return affected[name].select(F.inline(F.array(*per_key)), F.lit(name).alias("table_name"))
 
-    rows = union_all(map(of_table, names))
-    return rows.groupBy("table_name", "place", "value").agg(F.count("*").alias("row_count"))
+    rows = union_all(map(of_table, sorted({key.table for key in values.keys})))
+    return rows.groupBy(*values.columns, "table_name").agg(F.sum("row_count").alias("row_count"))

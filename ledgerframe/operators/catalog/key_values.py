@@ -1,13 +1,13 @@
-"""One column type for the values of many keys.
+"""One set of columns for the values of many keys.
 
 With it the keys of a whole schema share a single join or aggregation instead of needing one
-each. A value is a struct of the key's number and its columns, each in a typed field, so
-composite keys compare column by column and nothing is hashed or turned into text.
+each. A value is the key's number and its parts, each in a column of the right type, so composite
+keys compare column by column and nothing is hashed or turned into text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from ledgerframe.operators.catalog.schema import ColumnSet, ForeignKey, Key, com
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.sources.database import Tables
 
+KEY_NO = "_key_no"
+
 
 def quoted(name: str) -> str:
     """A column name from the catalog as an SQL identifier."""
@@ -28,31 +30,30 @@ def is_complete(constraint: ColumnSet) -> Column:
 
 
 def key_text(constraint: ColumnSet) -> Column:
-    """A row's values in the constraint's columns as they appear in reports, such as ``12|NULL``."""
+    """A row's values in the constraint's columns as reports show them, such as ``12|NULL``."""
     return F.expr(_as_text(map(quoted, constraint.columns)))
 
 
-def _as_text(values: Iterable[str]) -> str:
-    texts = ", ".join(f"coalesce(CAST({value} AS string), 'NULL')" for value in values)
-    return f"concat_ws('|', {texts})"
-
-
 class KeyValues:
-    """Encodes the values of ``keys``, of the keys behind ``foreign_keys``, and references to them."""
+    """Encodes the values of ``keys`` and of the keys behind ``foreign_keys``, in :attr:`columns`."""
 
-    def __init__(self, tables: Tables, foreign_keys: Sequence[ForeignKey], keys: Sequence[Key] = ()):
-        # Searches take their shortcuts along the lowest values, and long chains run through
+    def __init__(
+        self, tables: Tables, foreign_keys: Sequence[ForeignKey], keys: Sequence[Key] = ()
+    ):
+        self._tables = tables
+        self._foreign_keys = foreign_keys
+        # Searches take their shortcuts along the lowest key numbers, and long chains run through
         # self-references, so those keys are numbered first.
         referring = sorted(foreign_keys, key=lambda key: key.table != key.parent.table)
         self.keys = list(dict.fromkeys([*(key.parent for key in referring), *keys]))
-        self._tables = tables
-        self._foreign_keys = foreign_keys
+        # A slot is a position within a key together with its type. Keys share equal slots.
         self._slots = {
             key: list(enumerate(comparison_types(tables, [key, *self.onto(key)])))
             for key in self.keys
         }
         all_slots = sorted({slot for slots in self._slots.values() for slot in slots})
-        self._fields = {slot: f"part_{number}" for number, slot in enumerate(all_slots)}
+        self._parts = {slot: f"_part_{number}" for number, slot in enumerate(all_slots)}
+        self.columns = [*self._parts.values(), KEY_NO]
 
     def of_table(self, table: str) -> list[Key]:
         """The encoded keys of one table."""
@@ -62,40 +63,79 @@ class KeyValues:
         """The foreign keys that refer to ``key``."""
         return [foreign_key for foreign_key in self._foreign_keys if foreign_key.parent == key]
 
-    def raw_value(self, constraint: Key | ForeignKey) -> Column:
+    def encode(self, constraint: Key | ForeignKey) -> list[Column]:
         """A row's own value of a key, or the value that it refers to, even if it holds nulls."""
-        key = constraint.parent if isinstance(constraint, ForeignKey) else constraint
-        filled = dict(zip(self._slots[key], map(quoted, constraint.columns), strict=True))
-        fields = (
-            f"'{field}', CAST({filled.get(slot, 'NULL')} AS {slot[1]})"
-            for slot, field in self._fields.items()
-        )
-        return F.expr(f"named_struct('key_no', {self.keys.index(key)}, {', '.join(fields)})")
+        own = self._own_parts(constraint)
+        parts = [
+            F.expr(f"{own.get(part) or _filler(sql_type)} AS {part}")
+            for (_, sql_type), part in self._parts.items()
+        ]
+        return [*parts, F.expr(f"{self._number(constraint)} AS {KEY_NO}")]
+
+    def explode(self, constraints: Iterable[Key | ForeignKey], named: bool = False) -> Column:
+        """A generator of one value per constraint, all null where the row's value holds a null.
+
+        If ``named``, each value is followed by its ``constraint_name``.
+        """
+
+        def value(constraint: Key | ForeignKey) -> Column:
+            name = [F.lit(constraint.name).alias("constraint_name")] if named else []
+            return F.when(is_complete(constraint), F.struct(*self.encode(constraint), *name))
 
-    def value(self, constraint: Key | ForeignKey) -> Column:
-        """Like :meth:`raw_value`, but null if any column is, so that it matches nothing."""
-        return F.when(is_complete(constraint), self.raw_value(constraint))
+        return F.inline(F.array(*map(value, constraints)))
 
     def references(self) -> DataFrame:
-        """``table_name``, ``constraint_name`` and ``value`` for each child row and foreign key."""
+        """The value, ``constraint_name`` and ``table_name`` of every reference that a row makes."""
 
         def of_table(name: str) -> DataFrame:
-            references = (
-                F.struct(F.lit(key.name).alias("constraint_name"), self.value(key).alias("value"))
-                for key in self._foreign_keys
-                if key.table == name
-            )
-            listed = F.inline(F.array(*references))
-            return self._tables[name].select(F.lit(name).alias("table_name"), listed)
+            values = self.explode((key for key in self._foreign_keys if key.table == name), True)
+            return self._tables[name].select(values, F.lit(name).alias("table_name"))
 
         names = sorted({key.table for key in self._foreign_keys})
-        return union_all(map(of_table, names)).where("value IS NOT NULL")
-
-    def text(self, value_col: str) -> Column:
-        """An encoded value written like :func:`key_text`."""
+        return union_all(map(of_table, names)).where(f"{KEY_NO} IS NOT NULL")
+
+    def join(
+        self, rows: DataFrame, constraint: Key | ForeignKey, values: DataFrame, how: str
+    ) -> DataFrame:
+        """Join ``rows``, by their value of a constraint, with the other columns of ``values``.
+
+        Nulls are equal within a key, but match nothing in a foreign key.
+        """
+        equals = "=" if isinstance(constraint, ForeignKey) else "<=>"
+        pairs = self._own_parts(constraint).items()
+        same_value = F.expr(" AND ".join(f"{own} {equals} {part}" for part, own in pairs))
+        of_key = values.where(f"{KEY_NO} = {self._number(constraint)}")
+        return rows.join(of_key, same_value, how).drop(*self.columns)
+
+    def text(self) -> Column:
+        """The encoded value of a row, written like :func:`key_text`."""
         cases = (
-            f"WHEN {number} THEN "
-            + _as_text(f"{value_col}.{self._fields[slot]}" for slot in self._slots[key])
+            f"WHEN {number} THEN {_as_text(self._own_parts(key))}"
             for number, key in enumerate(self.keys)
         )
-        return F.expr(f"CASE {value_col}.key_no {' '.join(cases)} END")
+        return F.expr(f"CASE {KEY_NO} {' '.join(cases)} END")
+
+    def _number(self, constraint: Key | ForeignKey) -> int:
+        return self.keys.index(_key_behind(constraint))
+
+    def _own_parts(self, constraint: Key | ForeignKey) -> Mapping[str, str]:
+        """The parts that a constraint fills, each with the SQL for its content."""
+        slots = self._slots[_key_behind(constraint)]
+        return {
+            self._parts[position, sql_type]: f"CAST({quoted(name)} AS {sql_type})"
+            for (position, sql_type), name in zip(slots, constraint.columns, strict=True)
+        }
+
+
+def _key_behind(constraint: Key | ForeignKey) -> Key:
+    return constraint.parent if isinstance(constraint, ForeignKey) else constraint
+
+
+def _filler(sql_type: str) -> str:
+    """A constant for a part that a key does not use. Unlike null, it equals itself in a join."""
+    return f"coalesce(try_cast('0' AS {sql_type}), try_cast('1970-01-01' AS {sql_type}))"
+
+
+def _as_text(values: Iterable[str]) -> str:
+    texts = ", ".join(f"coalesce(CAST({value} AS string), 'NULL')" for value in values)
+    return f"concat_ws('|', {texts})"

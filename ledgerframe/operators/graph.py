@@ -1,26 +1,26 @@
 """Spreading labels along the links of a directed graph until nothing changes.
 
 This one loop carries every cascade and dependency search of the library. Each step joins only
-the nodes whose label just improved with the links, and is checkpointed, so neither the work of
-a step nor its plan grows with the steps before it. Cycles are harmless and depth is unlimited.
+the nodes whose label just improved with the links, and is checkpointed, so its plan does not
+grow with the steps before it. Cycles are harmless and depth is unlimited.
+
+A node is one or more non-null columns. A link has those columns for the node that it leaves,
+and their :func:`target` columns for the node that it enters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.keyed import summarize, union_all
+from ledgerframe.session import run_concurrently
 from ledgerframe.sources.scratch import Measured, Staging, materialize
 
-SOURCE = "_source"
-TARGET = "_target"
-NODE = "_node"
 LABEL = "_label"
 
 _HOPS = "_hops"
@@ -28,8 +28,8 @@ _HOPS = "_hops"
 _PLAIN_STEPS = 16
 # Shortcuts stop growing at 2**28 links, so that path lengths stay within an int.
 _MAX_DOUBLINGS = 28
-# The labels of earlier steps are merged into one checkpoint when they reach this many.
-_MAX_PARTS = 12
+# The labels of earlier steps are merged into one checkpoint after this many steps.
+_STEPS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -60,127 +60,132 @@ SHORTEST_PATH = LabelRule(lowest_wins=True, advance=lambda length, hops: length
 LONGEST_PATH = LabelRule(lowest_wins=False, advance=lambda length, hops: length + hops)
 
 
+def target(column: str) -> str:
+    """The name that a node column has for the node at the far end of a link."""
+    return f"_to_{column}"
+
+
 def best_labels(offers: DataFrame, rule: LabelRule) -> DataFrame:
     """The winning ``LABEL`` for each distinct value of the other columns."""
     holders = [name for name in offers.columns if name != LABEL]
     return offers.groupBy(*holders).agg(rule.best(LABEL).alias(LABEL))
 
 
-def spread_labels(links: DataFrame, starts: DataFrame, rule: LabelRule) -> Measured:
+def spread_labels(
+    links: DataFrame, starts: DataFrame, node: Sequence[str], rule: LabelRule
+) -> Measured:
     """The best label of every node that can be reached from ``starts``, those included.
 
-    Args:
-        links: ``SOURCE`` and ``TARGET`` nodes, of any one groupable type.
-        starts: ``NODE`` and its non-null ``LABEL``. Any other columns keep searches apart:
-            each of their values gets labels of its own.
-        rule: how labels compete and travel.
+    ``starts`` has the ``node`` columns and a non-null ``LABEL``. Any further columns keep
+    searches apart: each of their values gets labels of its own.
     """
-    frontier = materialize(best_labels(starts, rule))
-    if not frontier.rows:
-        return frontier
-    parts = [frontier]
-    take_step = _step_function([name for name in frontier.frame.columns if name != LABEL], rule)
+    node = list(node)
+    apart = [name for name in starts.columns if name not in (*node, LABEL)]
+    take_step = _step_function(node, apart, rule)
     with Staging(links.sparkSession) as staging:
-        for usable_links in _links_per_step(links, staging):
-            frontier = materialize(take_step(usable_links, frontier, reduce(Measured.union, parts)))
-            if not frontier.rows:
-                break
-            parts.append(frontier)
-            if len(parts) == _MAX_PARTS:
-                parts = [_merge(parts, rule)]
-    return _merge(parts, rule)
+        frontier, direct_links = run_concurrently(
+            links.sparkSession,
+            lambda: materialize(best_labels(starts.select(*node, *apart, LABEL), rule)),
+            lambda: staging.keep(links.selectExpr(*node, *map(target, node), f"1 AS {_HOPS}")),
+        )
+        known, unmerged_steps = frontier, 0
+        usable_links = _links_per_step(direct_links, node, staging)
+        while frontier.rows:
+            frontier = take_step(next(usable_links), frontier, known)
+            if frontier.rows:
+                known, unmerged_steps = known.union(frontier), unmerged_steps + 1
+            if unmerged_steps >= (_STEPS_PER_MERGE if frontier.rows else 1):
+                known, unmerged_steps = materialize(best_labels(known.frame, rule)), 0
+    return known
 
 
-def strong_components(links: DataFrame) -> DataFrame:
-    """``NODE``, ``component`` and ``size`` for the nodes that lie on a cycle with other nodes.
+def strong_components(links: DataFrame, node: str) -> DataFrame:
+    """The ``component`` and its ``size`` for each node that lies on a cycle with other nodes.
 
     A component is named after its lowest node. Every node learns the lowest node above it and
     the lowest below it. Where the two agree, that is its component. No cycle joins nodes that
     learned different pairs, so the search repeats on the few links between the others. Unlike a
     transitive closure, this never holds more than two rows per node.
     """
-
-    def directed(forward: bool, node: str, name: str) -> str:
-        return f"named_struct('forward', {forward}, 'node', {node}) AS {name}"
-
-    found = [links.selectExpr(f"{SOURCE} AS {NODE}", f"{SOURCE} AS component").limit(0)]
-    undecided = materialize(_inner_links(links.where(f"{SOURCE} <> {TARGET}")))
+    far = target(node)
+    found = [links.selectExpr(node, f"{node} AS component").limit(0)]
+    undecided = materialize(_inner_links(links.select(node, far).where(f"{node} <> {far}"), node))
     while undecided.rows:
         both_ways = undecided.frame.selectExpr(
-            directed(True, SOURCE, SOURCE), directed(True, TARGET, TARGET)
-        ).union(
-            undecided.frame.selectExpr(directed(False, TARGET, SOURCE), directed(False, SOURCE, TARGET))
+            f"""stack(2, true, true, {node}, {far}, false, false, {far}, {node})
+                AS (forward, {target("forward")}, {node}, {far})"""
         )
-        ends = both_ways.selectExpr(f"explode(array({SOURCE}, {TARGET})) AS {NODE}")
-        lowest = spread_labels(both_ways, ends.selectExpr(NODE, f"{NODE}.node AS {LABEL}"), LOWEST)
-        pairs = materialize(
-            lowest.frame.groupBy(F.col(f"{NODE}.node").alias(NODE)).agg(
-                F.expr(f"min(if({NODE}.forward, {LABEL}, NULL)) AS above"),
-                F.expr(f"min(if({NODE}.forward, NULL, {LABEL})) AS below"),
-            )
-        )
-        found.append(pairs.frame.where("above = below").selectExpr(NODE, "above AS component"))
+        ends = both_ways.selectExpr("forward", f"explode(array({node}, {far})) AS {node}")
+        starts = ends.withColumn(LABEL, F.col(node))
+        lowest = spread_labels(both_ways, starts, [node, "forward"], LOWEST).for_join()
+        above = lowest.where("forward").selectExpr(node, f"{LABEL} AS above")
+        below = lowest.where("NOT forward").selectExpr(node, f"{LABEL} AS below")
+        pairs = materialize(above.join(below, node))
+
+        found.append(pairs.frame.where("above = below").selectExpr(node, "above AS component"))
         open_pairs = pairs.for_join().where("above <> below")
-        alike = undecided.frame.join(open_pairs.withColumnRenamed(NODE, SOURCE), SOURCE).join(
-            open_pairs.withColumnRenamed(NODE, TARGET), [TARGET, "above", "below"], "left_semi"
+        alike = undecided.frame.join(open_pairs, node).join(
+            open_pairs.withColumnRenamed(node, far), [far, "above", "below"], "left_semi"
         )
-        undecided = materialize(_inner_links(materialize(alike.select(SOURCE, TARGET)).frame))
+        undecided = materialize(alike.select(node, far))
     members = union_all(found)
     sizes = summarize(members, ["component"], F.count("*").cast("int").alias("size"))
     return members.join(sizes.where("size > 1"), "component")
 
 
-def _inner_links(links: DataFrame) -> DataFrame:
+def _inner_links(links: DataFrame, node: str) -> DataFrame:
     """Drop the links that start where none ends or end where none starts; no cycle uses them."""
-    entered = summarize(links.selectExpr(f"{TARGET} AS {SOURCE}"), [SOURCE])
-    left = summarize(links.selectExpr(f"{SOURCE} AS {TARGET}"), [TARGET])
-    return links.join(entered, SOURCE, "left_semi").join(left, TARGET, "left_semi")
+    far = target(node)
+    entered = summarize(links.selectExpr(f"{far} AS {node}"), [node])
+    left = summarize(links.selectExpr(f"{node} AS {far}"), [far])
+    return links.join(entered, node, "left_semi").join(left, far, "left_semi")
 
 
 def _step_function(
-    holders: list[str], rule: LabelRule
-) -> Callable[[DataFrame, Measured, Measured], DataFrame]:
+    node: list[str], apart: list[str], rule: LabelRule
+) -> Callable[[DataFrame, Measured, Measured], Measured]:
     """One step of the search: the labels that the frontier offers and that beat the known ones."""
-    arrival = [F.col(TARGET).alias(NODE) if name == NODE else F.col(name) for name in holders]
+    holders = node + apart
+    arrival = [F.col(target(name)).alias(name) for name in node] + apart
     offered = rule.best(rule.advance(F.col(LABEL), F.col(_HOPS))).alias(LABEL)
-    leaves_frontier = F.col(SOURCE) == F.col(NODE)
-    known_names = [f"_known{name}" for name in (*holders, LABEL)]
-    no_news = [F.col(f"_known{name}") == F.col(name) for name in holders]
-    no_news.append(rule.holds(F.col(f"_known{LABEL}"), F.col(LABEL)))
-
-    def take_step(links: DataFrame, frontier: Measured, known: Measured) -> DataFrame:
-        offers = links.join(frontier.for_join(), leaves_frontier).groupBy(*arrival).agg(offered)
-        return offers.join(known.for_join().toDF(*known_names), no_news, "left_anti")
+    rival_names = [f"_rival_{name}" for name in (*holders, LABEL)]
+    no_news = [F.col(f"_rival_{name}") == F.col(name) for name in holders]
+    no_news.append(rule.holds(F.col(rival_names[-1]), F.col(LABEL)))
+
+    def take_step(links: DataFrame, frontier: Measured, known: Measured) -> Measured:
+        offers = links.join(frontier.for_join(), node).groupBy(*arrival).agg(offered)
+        rivals = known.for_join()
+        if frontier.is_small and not known.is_small:
+            # In the long tail of a large search, scan the known labels instead of shuffling them.
+            stored = materialize(offers)
+            offers = stored.frame
+            if stored.is_small:
+                rivals = rivals.join(stored.for_join(), holders, "left_semi")
+        return materialize(offers.join(rivals.toDF(*rival_names), no_news, "left_anti"))
 
     return take_step
 
 
-def _merge(parts: list[Measured], rule: LabelRule) -> Measured:
-    if len(parts) == 1:
-        return parts[0]
-    return materialize(best_labels(reduce(Measured.union, parts).frame, rule))
-
-
-def _links_per_step(links: DataFrame, staging: Staging) -> Iterator[DataFrame]:
+def _links_per_step(links: DataFrame, node: list[str], staging: Staging) -> Iterator[DataFrame]:
     """The links to use at each step: first the given ones, then with ever longer shortcuts.
 
-    Each node follows one of its sources, and every further step doubles the length of that
-    jump. A chain of a million rows therefore takes some forty steps, not a million, and the
-    shortcuts of one step add at most one link per node.
+    Each node follows one of the links into it, the lowest by the last node column, and every
+    further step doubles the length of that jump. A chain of a million rows therefore takes some
+    forty steps, not a million, and the shortcuts of one step add at most one link per node.
     """
-    usable = staging.keep(links.selectExpr(SOURCE, TARGET, f"1 AS {_HOPS}"))
-    yield from repeat(usable, _PLAIN_STEPS)
+    yield from repeat(links, _PLAIN_STEPS)
 
-    one_source = usable.where(f"{SOURCE} <> {TARGET}").groupBy(TARGET, _HOPS)
-    jumps = staging.keep(one_source.agg(F.min(SOURCE).alias(SOURCE)))
+    far = [target(name) for name in node]
+    moves = " OR ".join(f"{name} <> {target(name)}" for name in node)
+    chosen = links.where(moves).groupBy(*far, _HOPS).agg(F.min(F.struct(node[::-1])).alias("start"))
+    jumps = staging.keep(chosen.select("start.*", *far, _HOPS))
+    middle = [f"_via_{name}" for name in node]
     for _doubling in range(min(jumps.count().bit_length(), _MAX_DOUBLINGS)):
-        first_half = jumps.selectExpr(f"{SOURCE} AS _start", f"{TARGET} AS {SOURCE}")
-        doubled = jumps.join(first_half, SOURCE)
-        jumps = staging.keep(
-            doubled.selectExpr(f"_start AS {SOURCE}", TARGET, f"2 * {_HOPS} AS {_HOPS}")
-        )
+        first_half = jumps.select(*node, *far).toDF(*node, *middle)
+        second_half = jumps.selectExpr(*node, *far, f"2 * {_HOPS}").toDF(*middle, *far, _HOPS)
+        jumps = staging.keep(first_half.join(second_half, middle).select(links.columns))
         if jumps.isEmpty():
             break
-        usable = usable.union(jumps)
-        yield usable
-    yield from repeat(usable)
+        links = links.union(jumps)
+        yield links
+    yield from repeat(links)

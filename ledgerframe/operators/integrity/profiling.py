@@ -68,15 +68,14 @@ def approx_orphan_screen(tables: Tables, foreign_keys: Sequence[ForeignKey]) ->
         schema = "constraint_name string, key_text string, table_name string, orphan_rows bigint"
         return literal_table(SparkSession.active(), [], schema)
     values = KeyValues(tables, foreign_keys)
-    parents = union_all(
-        tables[key.table].select(values.value(key).alias("value")) for key in values.keys
-    )
+    parents = union_all(tables[key.table].select(values.encode(key)) for key in values.keys)
     block_count = parents.count() // _KEYS_PER_BLOCK + 1
+    value = ", ".join(values.columns)
 
     def placed(rows: DataFrame) -> DataFrame:
         """Give each value a block, and a hash whose bit groups pick one bit in each word."""
-        return rows.where("value IS NOT NULL").selectExpr(
-            "*", f"pmod(xxhash64(value), {block_count}) AS block", "xxhash64(value, 1) AS picks"
+        return rows.selectExpr(
+            "*", f"pmod(xxhash64({value}), {block_count}) AS block", f"xxhash64({value}, 1) AS picks"
         )
 
     bits = {
@@ -86,12 +85,12 @@ def approx_orphan_screen(tables: Tables, foreign_keys: Sequence[ForeignKey]) ->
     words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
     blocks = materialize(placed(parents).groupBy("block").agg(*words))
     passes = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
-    text = values.text("value").alias("key_text")
+    text = values.text().alias("key_text")
     return (
         placed(values.references())
         .join(blocks.for_join(), "block", "left")
         .where(f"({passes}) IS NOT TRUE")
-        .groupBy("constraint_name", "table_name", "value")
+        .groupBy("constraint_name", "table_name", *values.columns)
         .agg(F.count("*").alias("orphan_rows"))
         .select("constraint_name", text, "table_name", "orphan_rows")
     )

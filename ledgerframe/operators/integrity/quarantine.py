@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.cascade.descent import BY_PARENT, INHERITED, OWN, Descent
+from ledgerframe.operators.cascade.descent import INHERITED, OWN, THROUGH, Descent
 from ledgerframe.operators.catalog.key_values import KeyValues
 from ledgerframe.operators.catalog.schema import Schema
 from ledgerframe.operators.graph import SHORTEST_PATH
@@ -39,37 +39,34 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
     names = sorted({*conditions, *(constraint.table for constraint in keyed)})
     parents = {key.parent.table: tables[key.parent.table] for key in schema.foreign_keys}
 
-    def stage_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        staged = map_concurrently(staging.spark, staging.keep, frames.values())
-        return {**parents, **dict(zip(frames, staged, strict=True))}
+    def stage_all(rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        staged = map_concurrently(staging.spark, lambda name: staging.keep(rows_of(name)), names)
+        return {**parents, **staged}
 
-    distinct = stage_all({name: tables[name].distinct() for name in names})
+    distinct = stage_all(lambda name: tables[name].distinct())
     values = KeyValues(distinct, schema.foreign_keys, schema.keys)
     offences = offending_values(distinct, schema.keys, schema.foreign_keys)
-    offending = materialize(offences.select("constraint_name", "value")).for_join()
+    offending = materialize(offences.drop("table_name", "key_text", "problem", "row_count")).for_join()
 
     def with_own_faults(name: str) -> DataFrame:
         rows, holds = distinct[name], dict(conditions.get(name, {}))
         for number, constraint in enumerate(item for item in keyed if item.table == name):
-            found = F.col(f"_offending_{number}")
+            found = f"_offending_{number}"
             bad_values = offending.where(F.col("constraint_name") == constraint.name)
-            bad_values = bad_values.select(F.col("value").alias(f"_offending_{number}"))
-            rows = rows.join(bad_values, values.raw_value(constraint) == found, "left")
-            holds[constraint.name] = found.isNull()
+            bad_values = bad_values.withColumnRenamed("constraint_name", found)
+            rows = values.join(rows, constraint, bad_values, "left")
+            holds[constraint.name] = F.col(found).isNull()
         judged = rows.select(*distinct[name].columns, failed_checks(holds).alias(BROKEN))
         return judged.withColumn(OWN, F.when(F.col(BROKEN).isNotNull(), 1))
 
-    judged = stage_all({name: with_own_faults(name) for name in names})
+    judged = stage_all(with_own_faults)
     descent = Descent(judged, schema.foreign_keys, SHORTEST_PATH)
 
     def with_number(name: str) -> DataFrame:
-        parent_stays = {
-            key.name: F.col(BY_PARENT)[number] != F.col(INHERITED)
-            for number, key in enumerate(descent.incoming(name))
-        }
-        broken = F.coalesce(BROKEN, failed_checks(parent_stays)) if parent_stays else F.col(BROKEN)
         return descent.labelled(name).select(
-            *tables[name].columns, F.coalesce(OWN, INHERITED).alias(ROUND_NO), broken.alias(BROKEN)
+            *tables[name].columns,
+            F.coalesce(OWN, INHERITED).alias(ROUND_NO),
+            F.coalesce(BROKEN, THROUGH).alias(BROKEN),
         )
 
     return {name: with_number(name) for name in names}

@@ -30,8 +30,8 @@ NO_LOAN_ID = "NO_LOAN_ID"
 
 
 def instalment_count() -> Column:
-    """The number of instalments from ``first_no`` to ``term``."""
-    return F.expr("term - first_no + 1")
+    """The number of instalments from ``first_no`` to ``term``, or null if there is none."""
+    return F.expr("if(first_no <= term, term - first_no + 1, NULL)")
 
 
 def terms_verdict() -> Column:

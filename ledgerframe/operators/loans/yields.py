@@ -11,7 +11,7 @@ from ledgerframe.operators.loans.schedules import collection_dates, schedule_in_
 DAYS_PER_YEAR = 365
 
 # Newton's method doubles its correct digits, so after a step this small no other is needed.
-_SETTLED_STEP = 1e-9
+_SETTLED_STEP = 1e-7
 _MAX_STEPS = 100
 
 
@@ -33,18 +33,18 @@ def effective_annual_yield(loans: DataFrame, holidays: DataFrame | None = None)
     flows = (
         collection_dates(schedule, holidays)
         .groupBy("loan_id", "origin_date")
-        .agg(F.collect_list(flow).alias("flows"))
+        .agg(F.collect_list(flow).alias("flows"), F.max("periodic_rate").alias("monthly_rate"))
         .where("size(flows) > 0")
     )
-    factor = F.exp(_continuous_rate(F.col("flows")))
+    factor = F.exp(_continuous_rate(F.col("flows"), guess=12 * F.log1p("monthly_rate")))
     return flows.select("loan_id", "origin_date", factor.alias("annual_factor"))
 
 
-def _continuous_rate(flows: Column) -> Column:
+def _continuous_rate(flows: Column, guess: Column) -> Column:
     """The rate at which the flows, each a ``part`` of the principal, are worth exactly 1.
 
     The logarithm of their present value is convex and falls with the rate, so Newton's method
-    converges on it from any start, in practice within five steps.
+    converges on it from any ``guess``. From the contract's own rate it takes two or three steps.
     """
 
     def estimate(rate: Column, step: Column) -> Column:
@@ -66,4 +66,4 @@ def _continuous_rate(flows: Column) -> Column:
         return F.when(F.abs(current["step"]) < _SETTLED_STEP, current).otherwise(improved)
 
     attempts = F.array_repeat(F.lit(0), _MAX_STEPS)
-    return F.aggregate(attempts, estimate(F.lit(0.0), F.lit(1.0)), improve)["rate"]
+    return F.aggregate(attempts, estimate(guess, F.lit(1.0)), improve)["rate"]

@@ -13,9 +13,9 @@ from ledgerframe.operators.catalog.definitions import Catalog
 from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.operators.requests import LOGICAL, PHYSICAL
-from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store, pick
+from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store
 from ledgerframe.session import map_concurrently
-from ledgerframe.sources.database import Database, Tables
+from ledgerframe.sources.database import Database, Tables, pick
 from ledgerframe.sources.scratch import scratch_path
 from ledgerframe.sources.store import TableStore
 
@@ -130,7 +130,7 @@ def cascade_report(spark: SparkSession, folder: str) -> DataFrame:
         counts = report.cascade_report(tables, keys, cascade, MAINTAINED_TABLES)
         return counts.select(F.lit(name).alias("run_name"), "*")
 
-    return union_all(map_concurrently(spark, count_run, _REPORTED_RUNS))
+    return union_all(map_concurrently(spark, count_run, _REPORTED_RUNS).values())
 
 
 def maintenance_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from ledgerframe.jobs.maintenance import MAINTAINED_TABLES
 from ledgerframe.operators.catalog.definitions import Catalog
 from ledgerframe.operators.catalog.schema import Schema, load_schema
 from ledgerframe.operators.integrity import profiling, validation, violations
-from ledgerframe.plans.estate import OWNER, RELOADED_TABLES, fresh_store, pick
+from ledgerframe.plans.estate import OWNER, RELOADED_TABLES, fresh_store
 from ledgerframe.plans.loans import parse_loans
-from ledgerframe.sources.database import Database
+from ledgerframe.sources.database import Database, pick
 
 _log = logging.getLogger(__name__)
 

@@ -8,14 +8,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ledgerframe.session import map_concurrently
 from ledgerframe.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,11 +51,15 @@ class Measured:
     rows: int
     size: int
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the measured size is within the session's threshold for broadcasts."""
+        settings = self.frame.sparkSession._jsparkSession.sessionState().conf()
+        return self.size <= settings.autoBroadcastJoinThreshold()
+
     def for_join(self) -> DataFrame:
-        """The rows, broadcast only if their measured size is within the session's threshold."""
-        session = self.frame.sparkSession._jsparkSession
-        limit = session.sessionState().conf().autoBroadcastJoinThreshold()
-        return F.broadcast(self.frame) if self.size <= limit else self.frame
+        """The rows, to be broadcast if they are small and shuffled otherwise."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
     def union(self, other: Measured) -> Measured:
         """The rows of both, which must have the same columns in the same order."""
@@ -76,15 +79,6 @@ def materialize(frame: DataFrame) -> Measured:
     return Measured(stored, rows=measured.getLong(0), size=measured.getLong(1))
 
 
-def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint several frames side by side."""
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    stored = map_concurrently(spark, materialize, frames.values())
-    return {name: measured.frame for name, measured in zip(frames, stored, strict=True)}
-
-
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the bytes that a row takes in memory: a word per field, plus text and lists."""
     terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]

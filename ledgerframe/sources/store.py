@@ -8,6 +8,7 @@ ever overwritten or removed, and an output folder takes one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerframe.session import map_concurrently
-from ledgerframe.sources.database import Database
+from ledgerframe.sources.database import Database, Tables
 from ledgerframe.sources.files import Folder
 
 # A table that has grown to this many folders is rewritten as one by its next change.
@@ -48,6 +49,7 @@ class Upsert:
     keep: Column | bool = True
 
 
+# A plain DataFrame replaces the whole table.
 Change = DataFrame | Append | Upsert
 
 
@@ -81,12 +83,12 @@ class TableStore(Mapping[str, DataFrame]):
         self._unchanged = Database(spark, self._source) if self._source else {}
 
     def publish(self, changes: Mapping[str, Change], **progress: Any) -> None:
-        """Apply all ``changes`` and record ``progress`` in one step; a DataFrame replaces a table.
+        """Apply all ``changes`` and record ``progress`` in one step.
 
         If any write fails, readers go on seeing the previous release.
         """
-        written = map_concurrently(self.spark, lambda item: self._write(*item), changes.items())
-        files = {**self._files, **dict(zip(changes, written, strict=True))}
+        written = map_concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
+        files = {**self._files, **written}
         release = {
             "release": self.release + 1,
             "source": self._source,
@@ -96,6 +98,10 @@ class TableStore(Mapping[str, DataFrame]):
         self._releases.create_text(f"{release['release']:012d}.json", json.dumps(release))
         self.release, self.progress, self._files = release["release"], release["progress"], files
 
+    def snapshot(self) -> Tables:
+        """The tables as they are now, whatever is published later."""
+        return copy.copy(self)
+
     @property
     def published(self) -> list[str]:
         """The names of the tables that were written here."""

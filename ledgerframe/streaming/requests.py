@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerframe.functions.audit import Audit
 from ledgerframe.jobs.cascades import cascade_keys
 from ledgerframe.operators import requests
-from ledgerframe.operators.cascade.cascades import AFFECTED, CHANGED
+from ledgerframe.operators.cascade.cascades import CHANGED, FLAGS
 from ledgerframe.sources.scratch import Staging
 from ledgerframe.sources.store import Append, Change, TableStore, Upsert
 from ledgerframe.streaming.increments import add_to_totals, stored_matches
@@ -33,8 +33,8 @@ def apply_soft_deletes(store: TableStore, feed: Feed, owner: str, audit: Audit)
 
     def change(name: str, rows: DataFrame) -> Change:
         if name not in _ROW_IDS or name not in store.published:
-            return rows.drop(AFFECTED, CHANGED)
-        return Upsert(rows.where(CHANGED).drop(AFFECTED, CHANGED), [_ROW_IDS[name]])
+            return rows.drop(*FLAGS)
+        return Upsert(rows.where(CHANGED).drop(*FLAGS), [_ROW_IDS[name]])
 
     def handle(deletes: DataFrame, _staging: Staging) -> dict[str, Change]:
         cascade = requests.requested_soft_delete(deletes, store, foreign_keys, audit)
