@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.audit import Audit
 from ledgerframe.jobs.cascades import begin_purge, pending_removal
 from ledgerframe.operators.cascade.marking import Seed, named_rows
-from ledgerframe.operators.shares.repair import proposed_repairs, rebalance_shares
+from ledgerframe.operators.shares.repair import lost_shares, proposed_repairs, rebalance_shares
 from ledgerframe.sources.database import Tables
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.scratch import Staging, materialize
 from ledgerframe.sources.store import TableStore
 
 SHARES = "expense_shares"
@@ -49,14 +49,15 @@ def purge_and_rebalance(
         begin_purge(store, owner, root, seed, audit)
     purged = pending_removal(store)
     shares, expenses = (purged.get(name, store[name]) for name in (SHARES, "expenses"))
-
-    before = store[SHARES].selectExpr("expense_id", "1 AS sign")
-    after = shares.selectExpr("expense_id", "-1 AS sign")
-    losses = before.union(after).groupBy("expense_id").agg(F.sum("sign").alias("lost_rows"))
-    shrunk = materialize(losses.where("lost_rows > 0").join(expenses, "expense_id", "left_semi"))
-
-    of_shrunk = shares.join(shrunk.for_join(), "expense_id", "left_semi")
-    repairs = proposed_repairs(of_shrunk).join(shrunk.for_join(), "expense_id")
-    repaired = rebalance_shares(shares, only=shrunk.frame).drop("changed")
-    store.publish({**purged, SHARES: repaired, PURGE_REPAIRS: repairs}, pending_purge=None)
+    with Staging(store.spark) as staging:
+        shares = staging.keep(shares)
+        losses = lost_shares(store[SHARES], shares)
+        shrunk = materialize(losses.join(expenses, "expense_id", "left_semi")).for_join()
+        repairs = proposed_repairs(shares.join(shrunk, "expense_id", "left_semi"))
+        changes = {
+            **purged,
+            SHARES: rebalance_shares(shares, only=shrunk).drop("changed"),
+            PURGE_REPAIRS: repairs.join(shrunk, "expense_id"),
+        }
+        store.publish(changes, pending_purge=None)
     return store[PURGE_REPAIRS]

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.loans.screening import instalment_count
-from ledgerframe.session import map_concurrently
 from ledgerframe.sources.scratch import materialize
 
 _TERMS = ("principal", "annual_rate_pct", "instalments")
 _FEATURES = ("log1p(principal)", "double(annual_rate_pct)", "ln(instalments)")
+# Training ends when no centre moves further than this many standard deviations.
+_SETTLED_MOVE = 0.02
 
 
-def segment_loans(loans: DataFrame, pools: int = 8, attempts: int = 3) -> DataFrame:
-    """Give each usable loan a ``pool_no`` below ``pools``, by k-means on standardized terms.
-
-    K-means can settle on a poor grouping, so the tightest of several ``attempts`` is kept.
-    """
+def segment_loans(loans: DataFrame, pools: int = 8, seed: int = 0) -> DataFrame:
+    """Give each usable loan a ``pool_no`` below ``pools``, by k-means on standardized terms."""
     counted = loans.withColumn("instalments", instalment_count())
     terms = materialize(counted.select("loan_id", *_TERMS)).frame
     moments = terms.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES))
@@ -31,13 +29,8 @@ def segment_loans(loans: DataFrame, pools: int = 8, attempts: int = 3) -> DataFr
     if not scaled:
         return terms.withColumn("pool_no", F.lit(0))
     points = terms.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=pools, seed=seed, predictionCol="pool_no", tol=0.01).fit(points)
-
-    models = map_concurrently(loans.sparkSession, fit, range(attempts))
-    tightest = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    model = KMeans(k=pools, seed=seed, predictionCol="pool_no", tol=_SETTLED_MOVE).fit(points)
+    return model.transform(points).drop("features")
 
 
 def describe_pools(segmented: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import Audit
 from ledgerframe.functions.money import divide_whole
 from ledgerframe.operators.cascade.cascades import (
+    AFFECTED,
+    Cascade,
     audited_keys_below,
     cascade_restore,
     cascade_soft_delete,
@@ -122,6 +125,38 @@ def purge_blockers(tables: Tables, foreign_keys: Sequence[ForeignKey], audit: Au
     return parents.for_join().join(blocking, values.columns).drop(*values.columns)
 
 
+def purge_loose_ends(
+    tables: Tables, foreign_keys: Sequence[ForeignKey], purge: Cascade
+) -> DataFrame:
+    """Rows that a purge would leave without a parent, as their foreign key is disabled."""
+    after = ChainMap(purge.changed_tables(), tables)
+
+    def orphans(key: ForeignKey) -> DataFrame:
+        parents = purge.flagged[key.parent.table]
+        fates = summarize(parents, key.parent.columns, F.bool_and(AFFECTED).alias("_gone"))
+        return _referring(after[key.table], key, fates.where("_gone"))
+
+    unfollowed = [key for key in foreign_keys if key not in purge.depths]
+    exposed = [key for key in unfollowed if key.parent.table in purge.flagged]
+    return _rows_per_key(tables[purge.root].sparkSession, {key: orphans(key) for key in exposed})
+
+
+def restore_conflicts(
+    tables: Tables, foreign_keys: Sequence[ForeignKey], restore: Cascade
+) -> DataFrame:
+    """Rows that a restore would revive although one of their parents stays deleted."""
+    after, audit = ChainMap(restore.changed_tables(), tables), restore.audit
+
+    def conflicts(key: ForeignKey) -> DataFrame:
+        still_deleted = after[key.parent.table].where(audit.is_deleted())
+        revived = restore.flagged[key.table].where(AFFECTED)
+        return _referring(revived, key, summarize(still_deleted, key.parent.columns))
+
+    of_revived = [key for key in foreign_keys if key.table in restore.flagged]
+    audited = [key for key in of_revived if audit.covers(tables[key.parent.table])]
+    return _rows_per_key(tables[restore.root].sparkSession, {key: conflicts(key) for key in audited})
+
+
 def delete_batch_plan(
     tables: Tables,
     foreign_keys: Sequence[ForeignKey],
@@ -205,6 +240,22 @@ def last_word(
     return identify_rows({name: with_order(name) for name in tables}, F.col("_order").alias("order"))
 
 
+def _referring(rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
+    """The ``rows`` that refer to one of the distinct ``parents``."""
+    values = parents.select(*key.parent.columns).toDF(*key.columns)
+    return rows.join(values, list(key.columns), "left_semi").select(rows.columns)
+
+
+def _rows_per_key(spark: SparkSession, found: Mapping[ForeignKey, DataFrame]) -> DataFrame:
+    """The child rows found per foreign key, as ``table_name``, ``row_id``, ``constraint_name``."""
+    none = literal_table(spark, [], "table_name string, row_id bigint, constraint_name string")
+    named = (
+        identify_rows({key.table: rows}, F.lit(key.name).alias("constraint_name"))
+        for key, rows in found.items()
+    )
+    return union_all(named) if found else none
+
+
 def _merge_paths(paths: Sequence[DataFrame], alike: Sequence[str]) -> DataFrame:
     """Count each group of ``alike`` rows once per origin, although every path brings all of it."""
     arrivals = union_all(

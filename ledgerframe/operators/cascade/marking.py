@@ -65,8 +65,10 @@ def delete_unaudited_children(
 def flag_orphans(child: DataFrame, parent: DataFrame, on: Pairing) -> DataFrame:
     """Add ``orphan``: whether a row's key holds no null and yet matches no parent row."""
     keys = _parent_keys(parent, on)
-    orphan = reduce(Column.__and__, (F.col(name).isNotNull() for name in on), ~F.col("orphan"))
-    return flag_matches(child, keys, "orphan").withColumn("orphan", orphan)
+    wanted = child.select(*keys.columns, F.lit(False).alias("_exists"))
+    seen = wanted.union(keys.withColumn("_exists", F.lit(True)))
+    missing = seen.groupBy(keys.columns).agg(F.max("_exists").alias("_exists")).where("NOT _exists")
+    return flag_matches(child, missing.drop("_exists"), "orphan")
 
 
 def mark_orphans(child: DataFrame, parent: DataFrame, on: Pairing, audit: Audit) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.catalog.key_values import KeyValues, is_complete, key_text, quoted
 from ledgerframe.operators.catalog.schema import ColumnSet, ForeignKey
-from ledgerframe.operators.keyed import union_all
+from ledgerframe.operators.integrity.violations import offending_values
+from ledgerframe.operators.keyed import summarize, union_all
+from ledgerframe.session import broadcast_limit, map_concurrently
 from ledgerframe.sources.database import Tables, literal_table
 from ledgerframe.sources.scratch import materialize
 
@@ -20,8 +23,9 @@ _TRACKED_VALUES = 10_000
 # A Bloom filter block has eight 64-bit words. At 36 keys each, about 0.3% of strangers pass.
 _BLOOM_WORDS = 8
 _KEYS_PER_BLOCK = 36
-# A sample of this many distinct values gives a containment a standard error under 0.008.
-_SAMPLED_VALUES = 4096
+_BLOCK_BYTES = 80
+# A sketch of this many distinct values gives a containment a standard error under 0.008.
+_SKETCHED_VALUES = 4096
 
 
 def approx_key_uniqueness(tables: Tables, column_sets: Sequence[ColumnSet]) -> DataFrame:
@@ -60,91 +64,114 @@ def approx_heavy_parents(
 def approx_orphan_screen(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Nearly all orphan values of the foreign keys, with exact counts, and never a sound one.
 
-    Children are probed against a Bloom filter of the parent keys. The filter is a table of
-    blocks, at about two bytes per key, so it stays small enough to broadcast for parents some
-    twenty times larger than their keys would. Beyond that it is joined like any other table.
+    Children are probed against a broadcast Bloom filter of the parent keys, so only orphans are
+    shuffled. At about two bytes per key, the filter takes parents some twenty times larger than
+    a broadcast of their keys would. Parents too large even for that are checked exactly.
     """
-    if not foreign_keys:
-        schema = "constraint_name string, key_text string, table_name string, orphan_rows bigint"
-        return literal_table(SparkSession.active(), [], schema)
-    values = KeyValues(tables, foreign_keys)
-    parents = union_all(tables[key.table].select(values.encode(key)) for key in values.keys)
-    block_count = parents.count() // _KEYS_PER_BLOCK + 1
-    value = ", ".join(values.columns)
-
-    def placed(rows: DataFrame) -> DataFrame:
-        """Give each value a block, and a hash whose bit groups pick one bit in each word."""
-        return rows.selectExpr(
-            "*", f"pmod(xxhash64({value}), {block_count}) AS block", f"xxhash64({value}, 1) AS picks"
-        )
-
-    bits = {
-        f"word_{word}": f"shiftleft(1L, CAST(shiftright(picks, {6 * word}) & 63 AS int))"
-        for word in range(_BLOOM_WORDS)
-    }
-    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
-    blocks = materialize(placed(parents).groupBy("block").agg(*words))
-    passes = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
-    text = values.text().alias("key_text")
-    return (
-        placed(values.references())
-        .join(blocks.for_join(), "block", "left")
-        .where(f"({passes}) IS NOT TRUE")
-        .groupBy("constraint_name", "table_name", *values.columns)
-        .agg(F.count("*").alias("orphan_rows"))
-        .select("constraint_name", text, "table_name", "orphan_rows")
+    spark = SparkSession.active()
+    parents = dict.fromkeys(key.parent for key in foreign_keys)
+    sizes = map_concurrently(spark, lambda key: tables[key.table].count(), parents)
+    capacity = broadcast_limit(spark) // _BLOCK_BYTES * _KEYS_PER_BLOCK
+    smallest_first = sorted(sizes, key=sizes.get)
+    loads = zip(smallest_first, accumulate(sizes[key] for key in smallest_first), strict=True)
+    filtered = {key: load for key, load in loads if load <= capacity}
+
+    too_large = [key for key in foreign_keys if key.parent not in filtered]
+    orphans = offending_values(tables, [], too_large).selectExpr(
+        "constraint_name", "key_text", "table_name", "row_count AS orphan_rows"
     )
+    if filtered:
+        screened = [key for key in foreign_keys if key.parent in filtered]
+        orphans = orphans.union(_bloom_orphans(tables, screened, max(filtered.values())))
+    return orphans
 
 
 def discover_foreign_keys(tables: Tables, parent_columns: Sequence[str]) -> DataFrame:
     """Estimate how far each ``bigint`` column is contained in each candidate key.
 
     Columns are written ``table.column``. ``containment`` is the fraction of the child's distinct
-    values found in the parent. A fixed-size sample of each child's values is looked up in the
-    whole parent, so the error is the same however much the two differ in size.
+    values found in the parent. Each child is sketched by the values with its lowest hashes, and
+    these are looked up in the whole parent, so the error is the same however much the two
+    differ in size.
     """
-    id_columns = {
-        f"{table}.{name}": (table, name)
+    id_columns = [
+        ColumnSet(f"{table}.{name}", table, (name,))
         for table, rows in tables.items()
         for name, data_type in rows.dtypes
         if data_type == "bigint"
-    }
-    children = _column_values(tables, id_columns).toDF("child_column", "value")
-    parents = _column_values(tables, {label: id_columns[label] for label in parent_columns})
-
-    # One row per column, so it is safe to broadcast.
-    sizes = children.groupBy("child_column").agg(F.approx_count_distinct("value").alias("size"))
-    in_sample = f"pmod(xxhash64(value, 1), greatest(size, 1)) < {_SAMPLED_VALUES}"
-    sampled = children.join(F.broadcast(sizes), "child_column").where(in_sample)
-    sample = materialize(sampled.select("child_column", "value").distinct())
-
-    found = parents.toDF("parent_column", "value").join(sample.for_join(), "value", "left_semi")
-    hits = found.distinct().join(sample.for_join(), "value")
-    sample_sizes = sample.frame.groupBy("child_column").agg(F.count("*").alias("sample_size"))
+    ]
+    estimates = approx_key_uniqueness(tables, id_columns)
+    sizes = dict(estimates.select("constraint_name", "distinct_keys").collect())
+
+    def is_sketched(column: ColumnSet, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value, F.lit(1)), F.lit(sizes[column.name] + 1)) < _SKETCHED_VALUES
+
+    children = _column_values(tables, id_columns, is_sketched).toDF("child_column", "value")
+    sketch = materialize(children.distinct())
+    candidates = [column for column in id_columns if column.name in parent_columns]
+    parents = _column_values(tables, candidates, lambda *_: F.lit(True))
+    found = parents.toDF("parent_column", "value").join(sketch.for_join(), "value", "left_semi")
+    hits = summarize(found, found.columns).join(sketch.for_join(), "value")
+
     pairs = literal_table(
         children.sparkSession,
-        [(child, parent) for child in id_columns for parent in parent_columns if child != parent],
+        [(child, parent) for child in sizes for parent in parent_columns if child != parent],
         "child_column string, parent_column string",
     )
+    sketch_sizes = sketch.frame.groupBy("child_column").agg(F.count("*").alias("sketch_size"))
     return (
         pairs.join(hits.groupBy(pairs.columns).count(), pairs.columns, "left")
-        .join(sample_sizes, "child_column", "left")
-        .selectExpr(*pairs.columns, "coalesce(count, 0) / sample_size AS containment")
+        .join(sketch_sizes, "child_column", "left")
+        .selectExpr(*pairs.columns, "coalesce(count, 0) / sketch_size AS containment")
     )
 
 
-def _column_values(tables: Tables, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """The non-null values of the labelled columns, from a single scan of each table."""
+def _bloom_orphans(tables: Tables, foreign_keys: Sequence[ForeignKey], key_count: int) -> DataFrame:
+    """The references that a Bloom filter of their ``key_count`` parent keys does not know.
+
+    The filter is a table of blocks. One hash of a value picks its block, and the bit groups of
+    another pick one bit in each of the block's words.
+    """
+    values = KeyValues(tables, foreign_keys)
+    value = ", ".join(values.columns)
+    hashes = {
+        "block": F.expr(f"pmod(xxhash64({value}), {key_count // _KEYS_PER_BLOCK + 1})"),
+        "picks": F.expr(f"xxhash64({value}, 1)"),
+    }
+    bits = {
+        f"word_{word}": f"shiftleft(1L, CAST(shiftright(picks, {6 * word}) & 63 AS int))"
+        for word in range(_BLOOM_WORDS)
+    }
+    parents = union_all(tables[key.table].select(values.encode(key)) for key in values.keys)
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    blocks = parents.withColumns(hashes).groupBy("block").agg(*words)
+    is_known = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+    return (
+        values.references()
+        .withColumns(hashes)
+        .join(F.broadcast(blocks), "block", "left")
+        .where(f"({is_known}) IS NOT TRUE")
+        .groupBy("constraint_name", "table_name", *values.columns)
+        .agg(F.count("*").alias("orphan_rows"))
+        .select("constraint_name", values.text().alias("key_text"), "table_name", "orphan_rows")
+    )
+
+
+def _column_values(
+    tables: Tables, columns: Sequence[ColumnSet], wanted: Callable[[ColumnSet, Column], Column]
+) -> DataFrame:
+    """The name and the ``wanted`` non-null values of single columns, from one scan per table."""
+
+    def labelled(column: ColumnSet) -> Column:
+        value = F.col(quoted(column.columns[0]))
+        pair = F.struct(F.lit(column.name).alias("name"), value.alias("value"))
+        return F.when(wanted(column, value), pair)
 
     def of_table(table: str) -> DataFrame:
-        labelled = [
-            F.struct(F.lit(label).alias("label"), F.col(quoted(name)).alias("value"))
-            for label, (holder, name) in columns.items()
-            if holder == table
-        ]
-        return tables[table].select(F.inline(F.array(*labelled)))
+        pairs = (labelled(column) for column in columns if column.table == table)
+        return tables[table].select(F.inline(F.array(*pairs)))
 
-    names = sorted({table for table, _ in columns.values()})
+    names = sorted({column.table for column in columns})
     return union_all(map(of_table, names)).where("value IS NOT NULL")
 
 

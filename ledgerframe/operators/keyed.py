@@ -23,11 +23,13 @@ def summarize(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataF
     """One row per key, for use next to a join on the same key. Without aggregates, distinct keys.
 
     Spark lets a join and a grouping on one key share their shuffle, and adaptive execution may
-    then no longer split a skewed join partition. Grouping by a computed copy of the key keeps the
-    two apart, at the price of shuffling the already aggregated rows.
+    then no longer split a skewed join partition. Recomputing the key before and after the
+    grouping keeps the two apart, at the price of shuffling the already aggregated rows.
     """
-    copies = [F.greatest(name, name).alias(name) for name in key]
-    return rows.groupBy(copies).agg(*aggregates) if aggregates else rows.select(copies).distinct()
+    copies = {name: F.greatest(name, name) for name in key}
+    rows = rows.withColumns(copies)
+    groups = rows.groupBy(*key).agg(*aggregates) if aggregates else rows.select(*key).distinct()
+    return groups.withColumns(copies)
 
 
 def latest_per_key(

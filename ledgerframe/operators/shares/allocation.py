@@ -16,28 +16,26 @@ def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
     The asset with the smallest share also takes whatever rounding or faulty shares leave over,
     shown as its ``adjustment``. Expenses without an amount or any non-null share give no rows.
     """
-    pairs = shares.groupBy("expense_id", "asset_id").agg(F.sum("share_pct").alias("given_pct"))
+    pairs = shares.groupBy("expense_id", "asset_id").agg(
+        F.expr("CAST(coalesce(sum(share_pct), 0) AS decimal(20,4)) AS share_pct"),
+        F.expr("count(share_pct) > 0 AS is_given"),
+    )
     amounts = expenses.where("deleted = 0 AND amount IS NOT NULL").select("expense_id", "amount")
     # An amount times a percentage is a number of cents.
-    rounded = to_money(F.expr("round(amount * share_pct)"), MONEY_TOTAL)
-    parts = (
-        pairs.join(amounts, "expense_id")
-        .withColumn("share_pct", F.expr("CAST(coalesce(given_pct, 0) AS decimal(20,4))"))
-        .withColumn("rounded", rounded)
-    )
+    part = to_money(F.expr("round(amount * share_pct)"), MONEY_TOTAL)
     leftovers = summarize(
-        parts,
-        ["expense_id"],
-        F.expr("max(amount) - sum(rounded) AS leftover"),
+        pairs.join(amounts, "expense_id"),
+        ["expense_id", "amount"],
+        (F.col("amount") - F.sum(part)).alias("leftover"),
         F.expr("min(struct(share_pct, asset_id)).asset_id AS taker"),
-        F.expr("count(given_pct) AS given_shares"),
-    ).where("given_shares > 0")
+        F.expr("bool_or(is_given) AS has_share"),
+    )
     adjustment = F.expr("if(asset_id = taker, leftover, 0)").cast(MONEY_TOTAL)
-    return parts.join(leftovers, "expense_id").select(
+    return pairs.join(leftovers.where("has_share"), "expense_id").select(
         "expense_id",
         "asset_id",
         "share_pct",
-        (F.col("rounded") + adjustment).cast(MONEY_TOTAL).alias("allocated"),
+        (part + adjustment).cast(MONEY_TOTAL).alias("allocated"),
         adjustment.alias("adjustment"),
     )
 

@@ -62,6 +62,14 @@ def smallest_shares(shares: DataFrame, layout: ShareLayout = EXPENSE_SHARES) ->
     return values.groupBy(layout.group).agg(smallest).select(layout.group, "smallest.*")
 
 
+def lost_shares(
+    before: DataFrame, after: DataFrame, layout: ShareLayout = EXPENSE_SHARES
+) -> DataFrame:
+    """The groups that have fewer rows ``after`` than ``before``, with their ``lost_rows``."""
+    signed = before.selectExpr(layout.group, "1 AS sign").union(after.selectExpr(layout.group, "-1"))
+    return signed.groupBy(layout.group).agg(F.sum("sign").alias("lost_rows")).where("lost_rows > 0")
+
+
 def proposed_repairs(shares: DataFrame, layout: ShareLayout = EXPENSE_SHARES) -> DataFrame:
     """What :func:`rebalance_shares` would do to each group that does not add up.
 

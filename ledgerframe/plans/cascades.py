@@ -10,7 +10,7 @@ from ledgerframe.jobs.maintenance import MAINTAINED_TABLES, run_maintenance
 from ledgerframe.operators import requests
 from ledgerframe.operators.cascade import analysis, marking, report
 from ledgerframe.operators.catalog.definitions import Catalog
-from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys
+from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys, load_schema
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.operators.requests import LOGICAL, PHYSICAL
 from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store
@@ -190,6 +190,23 @@ def purge_blockers(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.purge_blockers(linked, _foreign_keys(tables), BATCH_RUN)
 
 
+def purge_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, such as secured loans, that the requested purges would leave without a parent."""
+    tables = Database(spark, folder)
+    keys = load_schema(tables, Catalog.of(tables), OWNER).foreign_keys
+    enabled = [key for key in keys if key.enabled]
+    purge = requests.requested_purge(tables["work_requests"], tables, enabled, BATCH_RUN)
+    return analysis.purge_loose_ends(tables, keys, purge)
+
+
+def restore_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the requested restores would revive under a parent that stays deleted."""
+    tables = Database(spark, folder)
+    keys = _foreign_keys(tables)
+    restore = requests.requested_restore(tables["work_requests"], tables, keys, BATCH_RUN)
+    return analysis.restore_conflicts(tables, keys, restore)
+
+
 def _foreign_keys(tables: Tables) -> list[ForeignKey]:
     return enabled_foreign_keys(tables, Catalog.of(tables), OWNER)
 

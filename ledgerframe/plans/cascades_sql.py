@@ -311,3 +311,17 @@ PURGE_BLOCKERS = f"""{ROW_RELATIONS}
     JOIN links ON parent = marked.node
     JOIN (FROM given WHERE NOT {MARKED} AND table_name <> 'recharges') other ON other.node = child
     GROUP BY ALL"""
+
+PURGE_LOOSE_ENDS = f"""{ROW_RELATIONS}, {purged()}
+    SELECT 'loans' AS table_name, loan_id AS row_id, 'loans_asset_fk' AS constraint_name
+    FROM loans WHERE 'assets:' || asset_id IN (FROM purge_marked)
+    UNION ALL
+    SELECT 'recharges', recharge_id, 'recharges_asset_fk' FROM recharges
+    WHERE 'assets:' || asset_id IN (FROM purge_marked)
+      AND 'recharges:' || recharge_id NOT IN (FROM purge_marked)"""
+
+RESTORE_CONFLICTS = f"""{ROW_RELATIONS}, {_restored()}
+    SELECT DISTINCT table_name, row_id, constraint_name
+    FROM restored JOIN links ON child = node
+    WHERE deleted = 0 AND node IN (FROM restorable)
+      AND parent IN (SELECT node FROM restored WHERE deleted = 1)"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from ledgerframe.session import broadcast_limit
 from ledgerframe.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,8 +55,7 @@ class Measured:
     @cached_property
     def is_small(self) -> bool:
         """Whether the measured size is within the session's threshold for broadcasts."""
-        settings = self.frame.sparkSession._jsparkSession.sessionState().conf()
-        return self.size <= settings.autoBroadcastJoinThreshold()
+        return self.size <= broadcast_limit(self.frame.sparkSession)
 
     def for_join(self) -> DataFrame:
         """The rows, to be broadcast if they are small and shuffled otherwise."""

@@ -81,6 +81,7 @@ class TableStore(Mapping[str, DataFrame]):
         self._files = {name: _Files(**files) for name, files in newest.get("tables", {}).items()}
         self._source = source or newest.get("source")
         self._unchanged = Database(spark, self._source) if self._source else {}
+        self._opened: dict[str, DataFrame] = {}
 
     def publish(self, changes: Mapping[str, Change], **progress: Any) -> None:
         """Apply all ``changes`` and record ``progress`` in one step.
@@ -97,6 +98,7 @@ class TableStore(Mapping[str, DataFrame]):
         }
         self._releases.create_text(f"{release['release']:012d}.json", json.dumps(release))
         self.release, self.progress, self._files = release["release"], release["progress"], files
+        self._opened = {name: rows for name, rows in self._opened.items() if name not in changes}
 
     def snapshot(self) -> Tables:
         """The tables as they are now, whatever is published later."""
@@ -110,7 +112,9 @@ class TableStore(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._files:
             return self._unchanged[name]
-        return self._read(self._files[name])
+        if name not in self._opened:
+            self._opened[name] = self._read(self._files[name])
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._files or name in self._unchanged

@@ -22,8 +22,6 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "Europe/Madrid",

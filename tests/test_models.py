@@ -111,6 +111,9 @@ def test_planted_slips_are_found_and_rounding_is_not_flagged(spark):
         if expense_id % 5 == 0:
             slip = draw.choice(list(slips))
             values[0], planted[expense_id] = slips[slip](values[0]), (members[0], slip)
+        elif expense_id % 50 == 1:
+            members, values = [*members, members[0]], [*values, values[0]]
+            planted[expense_id] = members[0], "REPEATED"
         records += [
             {"expense_id": expense_id, "asset_id": member, "share_pct": value}
             for member, value in zip(members, values, strict=True)

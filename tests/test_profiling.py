@@ -6,7 +6,7 @@ import pytest
 
 from ledgerframe.operators.catalog.schema import ColumnSet, ForeignKey, Key
 from ledgerframe.operators.integrity import profiling
-from tests.support import by_key
+from tests.support import by_key, settings
 
 ROWS = 200_000
 
@@ -58,14 +58,17 @@ def test_heavy_parents_are_found_and_light_ones_and_nulls_are_not(tables):
     }
 
 
-def test_orphan_screen_misses_few_and_accuses_none(tables):
+@pytest.mark.parametrize(("broadcast_limit", "is_exact"), [("1m", False), ("50k", True)])
+def test_orphan_screen_misses_few_and_accuses_none(spark, tables, broadcast_limit, is_exact):
     key = ForeignKey("fk", "children", ("parent",), Key("pk", "parents", ("id",)))
 
-    found = by_key(profiling.approx_orphan_screen(tables, [key]), "key_text", "orphan_rows")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = by_key(profiling.approx_orphan_screen(tables, [key]), "key_text", "orphan_rows")
 
     orphans = {str(value): 2 if value % 5 else 1 for value in range(50_000, 100_000)}
     assert found.items() <= orphans.items()
     assert len(found) > 0.99 * len(orphans)
+    assert (found == orphans) == is_exact
 
 
 def test_containment_is_close_even_between_columns_of_very_different_size(tables):
