@@ -55,7 +55,9 @@ class Audit:
         """The run's time, unaffected by any time zone setting."""
         return F.lit(self.at.isoformat()).cast("timestamp_ntz")
 
-    def stamp(self, rows: DataFrame, hit: Column, flag: int, time: Column | None = None) -> DataFrame:
+    def stamp(
+        self, rows: DataFrame, hit: Column, flag: int, time: Column | None = None
+    ) -> DataFrame:
         """Give the rows that are ``hit`` this flag, the run's user, and its time or ``time``."""
         values = (F.lit(flag), F.lit(self.user), self.time() if time is None else time)
         return rows.withColumns(

@@ -180,7 +180,9 @@ def quarantine_violations(
         store[name + QUARANTINE_SUFFIX].select(F.lit(name).alias("table_name"), ROUND_NO)
         for name in judged
     ]
-    return union_all(set_aside).groupBy("table_name", ROUND_NO).agg(F.count("*").alias("quarantined"))
+    return union_all(set_aside).groupBy("table_name", ROUND_NO).agg(
+        F.count("*").alias("quarantined")
+    )
 
 
 def _disabled_where(constraints: DataFrame, condition: Column) -> DataFrame:
@@ -192,4 +194,6 @@ def _with_new_status(store: TableStore, decided: DataFrame) -> DataFrame:
     constraints = store[CONSTRAINTS_TABLE]
     statuses = decided.select(*CONSTRAINT_ID, "new_status")
     updated = constraints.join(statuses, list(CONSTRAINT_ID), "left")
-    return updated.withColumn("status", F.coalesce("new_status", "status")).select(constraints.columns)
+    return updated.withColumn("status", F.coalesce("new_status", "status")).select(
+        constraints.columns
+    )

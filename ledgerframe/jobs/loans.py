@@ -56,7 +56,9 @@ def screen_loan_table(store: TableStore) -> DataFrame:
     """Publish and return a verdict for each loan, and quarantine the rows that are rejected."""
     loans = store["loans"]
     screened = screening.screen_loans(loans)
-    verdicts = materialize(screened.select("loan_id", "verdict", "instalments", "source_rows")).frame
+    verdicts = materialize(
+        screened.select("loan_id", "verdict", "instalments", "source_rows")
+    ).frame
     store.publish(
         {LOAN_VERDICTS: verdicts, REJECTED_LOANS: screening.rejected_loan_rows(loans, verdicts)}
     )

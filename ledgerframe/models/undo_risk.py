@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.requests import flag_undone, timed_deletes, timed_restores
+from ledgerframe.operators.undo import flag_undone, timed_deletes, timed_restores
 from ledgerframe.sources.scratch import materialize
 
 # All are known when the request is made. Hashing keeps the model small for any number of users.
@@ -64,7 +64,9 @@ def predict_undone_deletes(
 
 def _examples(requests: DataFrame, listings: DataFrame, test_from: datetime) -> DataFrame:
     cutoff = F.lit(test_from.isoformat()).cast("timestamp_ntz")
-    deletes = timed_deletes(requests.distinct(), listings.select("listing_id", "asset_no", "channel"))
+    deletes = timed_deletes(
+        requests.distinct(), listings.select("listing_id", "asset_no", "channel")
+    )
     return flag_undone(deletes, timed_restores(requests)).select(
         "request_id",
         F.when(F.col("requested_at") < cutoff, "TRAIN").otherwise("TEST").alias("data_split"),

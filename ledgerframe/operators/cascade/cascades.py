@@ -193,7 +193,9 @@ def _mark(
     changed: Column,
 ) -> dict[str, DataFrame]:
     """Stamp the seeds and all descendants of marked rows; the two conditions see the old row."""
-    starting = _starting_tables(tables, depths, root, seed, audit, audit.is_live(), audit.is_marked())
+    starting = _starting_tables(
+        tables, depths, root, seed, audit, audit.is_live(), audit.is_marked()
+    )
     descent = Descent(starting, list(depths))
 
     stamped = F.col(_SEED) | F.col(INHERITED).isNotNull()
@@ -240,4 +242,6 @@ def _with_seed_flag(rows: DataFrame, seed: Seed, eligible: Column) -> DataFrame
     found = materialize(named.select(*seed.columns, F.lit(True).alias(_SEED)).distinct())
     if not found.rows:
         return None
-    return flag_seeds(rows.join(found.for_join(), seed.columns, "left"), F.col(_SEED), eligible, _SEED)
+    return flag_seeds(
+        rows.join(found.for_join(), seed.columns, "left"), F.col(_SEED), eligible, _SEED
+    )

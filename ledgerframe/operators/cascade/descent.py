@@ -37,7 +37,9 @@ def keys_below(foreign_keys: Sequence[ForeignKey], root: str) -> dict[ForeignKey
     """The foreign keys that a cascade from ``root`` follows, each with its depth from 1."""
     depths: dict[ForeignKey, int] = {}
     parents, depth = {root}, 1
-    while found := [key for key in foreign_keys if key.parent.table in parents and key not in depths]:
+    while found := [
+        key for key in foreign_keys if key.parent.table in parents and key not in depths
+    ]:
         depths.update(dict.fromkeys(found, depth))
         parents, depth = {key.table for key in found}, depth + 1
     return depths
@@ -145,7 +147,9 @@ class Descent:
         return rows if self._passable is None else rows.where(self._passable)
 
     def _label_type(self) -> DataType:
-        return next(rows.schema[OWN].dataType for rows in self._tables.values() if OWN in rows.columns)
+        return next(
+            rows.schema[OWN].dataType for rows in self._tables.values() if OWN in rows.columns
+        )
 
 
 def _parents_first(foreign_keys: Sequence[ForeignKey]) -> list[list[str]]:

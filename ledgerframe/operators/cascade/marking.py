@@ -44,7 +44,9 @@ def mark_deleted(rows: DataFrame, seed: Seed, audit: Audit) -> DataFrame:
     return audit.stamp(flagged, F.col("changed"), DELETED)
 
 
-def restore_rows(rows: DataFrame, seed: Seed, audit: Audit, match_on: str | None = None) -> DataFrame:
+def restore_rows(
+    rows: DataFrame, seed: Seed, audit: Audit, match_on: str | None = None
+) -> DataFrame:
     """Revive the deleted rows that ``seed`` names; ``changed`` tells which.
 
     With ``match_on``, revive instead all that share this column's value with a named row.
@@ -77,7 +79,7 @@ def mark_orphans(child: DataFrame, parent: DataFrame, on: Pairing, audit: Audit)
 
 
 def nullify_marked_keys(rows: DataFrame, key_cols: Sequence[str], audit: Audit) -> DataFrame:
-    """Clear ``key_cols`` on marked rows to break circular references, counting those ``cleared``."""
+    """Clear ``key_cols`` on marked rows to break cycles, and count the values ``cleared``."""
     marked = audit.is_marked()
     filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in key_cols))
     cleared = {name: F.when(~marked, F.col(name)) for name in key_cols}

@@ -1,10 +1,10 @@
-"""Counting what a cascade does, per table and per foreign key."""
+"""Listing and counting what a cascade does, per table and per foreign key."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.cascade.cascades import AFFECTED, Cascade
@@ -19,6 +19,16 @@ from ledgerframe.sources.scratch import materialize
 WHOLE_TABLE = "TABLE"
 
 
+def identify_rows(tables: Tables, *columns: Column | str) -> DataFrame:
+    """All rows as ``table_name``, ``row_id`` (their first column) and ``columns``."""
+    return union_all(
+        rows.select(
+            F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_id"), *columns
+        )
+        for name, rows in tables.items()
+    )
+
+
 def affected_rows(tables: Tables, cascade: Cascade) -> DataFrame:
     """How many rows a cascade affects in each table, and through each foreign key it follows."""
     lines = F.explode(F.array_append(THROUGH, WHOLE_TABLE))
@@ -38,7 +48,9 @@ def cascade_report(
     tables that the cascade may never reach.
     """
     edges = [key for key in foreign_keys if key.parent.table in names]
-    affected = {name: rows.where(AFFECTED) for name, rows in cascade.flagged.items() if name in names}
+    affected = {
+        name: rows.where(AFFECTED) for name, rows in cascade.flagged.items() if name in names
+    }
     values = KeyValues(tables, [key for key in edges if key.parent.table in affected])
     counts = [
         rows.select(F.lit(name), F.lit(WHOLE_TABLE), F.lit(1))

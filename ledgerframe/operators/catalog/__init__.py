@@ -1 +1 @@
-"""The constraint catalog: what it declares, how its tables depend on each other, and its statuses."""
+"""The constraint catalog: what it declares, and how its tables depend on each other."""

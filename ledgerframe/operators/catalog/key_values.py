@@ -35,7 +35,7 @@ def key_text(constraint: ColumnSet) -> Column:
 
 
 class KeyValues:
-    """Encodes the values of ``keys`` and of the keys behind ``foreign_keys``, in :attr:`columns`."""
+    """Encodes the values of ``keys`` and of those behind ``foreign_keys`` in :attr:`columns`."""
 
     def __init__(
         self, tables: Tables, foreign_keys: Sequence[ForeignKey], keys: Sequence[Key] = ()

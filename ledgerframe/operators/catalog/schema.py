@@ -63,7 +63,7 @@ class Check:
 
 @dataclass(frozen=True)
 class Schema:
-    """Constraints whose tables and columns exist. ``unlinked`` foreign keys lack a usable parent."""
+    """Constraints whose tables and columns exist. ``unlinked`` foreign keys lack a parent."""
 
     keys: Sequence[Key] = ()
     foreign_keys: Sequence[ForeignKey] = ()
@@ -119,7 +119,9 @@ def enabled_foreign_keys(tables: Tables, catalog: Catalog, owner: str) -> list[F
 def comparison_types(tables: Tables, column_sets: Iterable[ColumnSet]) -> list[str]:
     """For each position of equally long column sets, the SQL type in which all can be compared."""
     frames = [(tables[item.table], item.columns) for item in column_sets]
-    declared = [[frame.schema[name].dataType.simpleString() for name in names] for frame, names in frames]
+    declared = [
+        [frame.schema[name].dataType.simpleString() for name in names] for frame, names in frames
+    ]
     common = []
     for types in map(set, zip(*declared, strict=True)):
         if "string" in types:

@@ -127,7 +127,7 @@ def strong_components(links: DataFrame, node: str) -> DataFrame:
         alike = undecided.frame.join(open_pairs, node).join(
             open_pairs.withColumnRenamed(node, far), [far, "above", "below"], "left_semi"
         )
-        undecided = materialize(alike.select(node, far))
+        undecided = materialize(_inner_links(materialize(alike.select(node, far)).frame, node))
     members = union_all(found)
     sizes = summarize(members, ["component"], F.count("*").cast("int").alias("size"))
     return members.join(sizes.where("size > 1"), "component")

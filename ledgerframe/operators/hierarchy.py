@@ -69,7 +69,9 @@ def family_totals(rows: DataFrame, id_col: str, parent_col: str, value: Column)
         # Values go around a cycle more than once, so its members are totalled directly instead.
         circling = _circling(passes[-1])
         per_cycle = summarize(
-            circling, ["lowest"], F.expr("count(*) AS cycle_size"), F.expr("sum(own) AS cycle_total")
+            circling, ["lowest"], F.expr("count(*) AS cycle_size"), F.expr(
+                "sum(own) AS cycle_total"
+            )
         )
         members = circling.where("on_cycle").select("node", "lowest").join(per_cycle, "lowest")
         result = totals.join(members, "node", "left").select(
@@ -100,7 +102,9 @@ def _climb(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
     passes = [staging.keep(first_pass)]
     while not (paths := passes[-1]).where("ending IS NULL").isEmpty():
         latest = union_all([paths, *(earlier.where(_ENDED) for earlier in passes[:-1])])
-        onward = latest.selectExpr("node AS next", "struct(last, next, depth, lowest, ending) AS rest")
+        onward = latest.selectExpr(
+            "node AS next", "struct(last, next, depth, lowest, ending) AS rest"
+        )
         joined = paths.where(f"({_ENDED}) IS NOT TRUE").join(onward, "next", "left")
         doubled = joined.selectExpr(
             *nodes.columns,

@@ -46,7 +46,9 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
     distinct = stage_all(lambda name: tables[name].distinct())
     values = KeyValues(distinct, schema.foreign_keys, schema.keys)
     offences = offending_values(distinct, schema.keys, schema.foreign_keys)
-    offending = materialize(offences.drop("table_name", "key_text", "problem", "row_count")).for_join()
+    offending = materialize(
+        offences.drop("table_name", "key_text", "problem", "row_count")
+    ).for_join()
 
     def with_own_faults(name: str) -> DataFrame:
         rows, holds = distinct[name], dict(conditions.get(name, {}))

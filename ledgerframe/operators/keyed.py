@@ -42,7 +42,9 @@ def latest_per_key(
     others = [name for name in rows.columns if name not in (*key, *order)]
     latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row"), *aggregates)
     extra = latest.columns[len(key) + 1 :]
-    return latest.select(*(name if name in key else f"_row.{name}" for name in rows.columns), *extra)
+    return latest.select(
+        *(name if name in key else f"_row.{name}" for name in rows.columns), *extra
+    )
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
@@ -76,7 +78,9 @@ def repeat_rows(rows: DataFrame, times: Column, key: str) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0L, _times - 1, {_COPIES_PER_CHUNK}L)) AS _offset")
     )
     size = f"CAST(least({_COPIES_PER_CHUNK}, _times - _offset) AS int)"
-    copies = spread(chunks, key, "_offset").selectExpr("*", f"explode(array_repeat(0, {size})) AS _copy")
+    copies = spread(chunks, key, "_offset").selectExpr(
+        "*", f"explode(array_repeat(0, {size})) AS _copy"
+    )
     return copies.select(rows.columns)
 
 
@@ -88,7 +92,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], result_col: str) -> DataF
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(
-        ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+        ranges.selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+        )
     ).frame
     sizes = placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
     offsets, next_number = [], 1

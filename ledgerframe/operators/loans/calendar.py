@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.dates import AUGUST, SATURDAY, is_august_holiday, is_sunday, try_make_date
+from ledgerframe.functions.dates import (
+    AUGUST,
+    SATURDAY,
+    is_august_holiday,
+    is_sunday,
+    try_make_date,
+)
 
 # Going back this far from 9 August ends in January. No run of closed days spans that day.
 _DAYS_TO_EARLY_AUGUST = 220

@@ -89,7 +89,9 @@ def rolled_forward_schedule(loans: DataFrame) -> DataFrame:
     blocks = (
         spread(_opening_position(loans), "loan_id")
         .select(*kept, "first_no", "term", F.posexplode(block_openings))
-        .selectExpr(*kept, "term", f"first_no + pos * {_BLOCK} AS from_no", "col AS opening_balance")
+        .selectExpr(
+            *kept, "term", f"first_no + pos * {_BLOCK} AS from_no", "col AS opening_balance"
+        )
     )
     later_rows = F.expr(f"least({_BLOCK - 1}, term - from_no)")
     openings = running_states(steps(later_rows), opening, _next_balance)

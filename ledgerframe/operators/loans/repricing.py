@@ -72,7 +72,9 @@ def rebase_loans(loans: DataFrame) -> DataFrame:
     becomes_month_end = (F.last_day(new_start) == new_start) & (F.last_day(start) != start)
     shifted = F.size(F.filter(F.sequence(F.lit(1), new_term), is_shifted))
     moved = loans.withColumn("new_start", add_months_keeping_end(start, skipped))
-    return moved.withColumn("shifted_dates", F.when(becomes_month_end, shifted).otherwise(0)).select(
+    return moved.withColumn(
+        "shifted_dates", F.when(becomes_month_end, shifted).otherwise(0)
+    ).select(
         "loan_id",
         "plan_type",
         new_start.alias("start_date"),
@@ -102,7 +104,9 @@ def quote_rate_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
 
     amounts = ("balance", "old_payment", "new_payment")
     priced = _with_quote(judged.withColumns(if_quoted("instalment_no", "new_rate_pct")))
-    return priced.withColumns(if_quoted(*amounts)).select("change_id", "loan_id", "verdict", *amounts)
+    return priced.withColumns(if_quoted(*amounts)).select(
+        "change_id", "loan_id", "verdict", *amounts
+    )
 
 
 def rate_periods(loans: DataFrame, changes: DataFrame) -> DataFrame:

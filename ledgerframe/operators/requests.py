@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import Audit
-from ledgerframe.operators.cascade.analysis import last_word
 from ledgerframe.operators.cascade.cascades import (
     Cascade,
     cascade_purge,
     cascade_restore,
     cascade_soft_delete,
 )
+from ledgerframe.operators.cascade.diagnostics import last_word
 from ledgerframe.operators.catalog.schema import ForeignKey
 from ledgerframe.operators.keyed import flag_matches, summarize, union_all
 from ledgerframe.operators.shares.repair import share_residuals
@@ -32,28 +31,28 @@ PHYSICAL = "SI"
 LOGICAL = "NO"
 DELETE_MODES = (PHYSICAL, LOGICAL)
 
-# A restore this soon after a delete of the same asset counts as taking it back.
-UNDO_WINDOW = timedelta(hours=168)
 
-_MICROS_PER_SECOND = 10**6
-_WINDOW_MICROS = UNDO_WINDOW // timedelta(microseconds=1)
-_SLOT = f"(micros div {_WINDOW_MICROS})"
+def of_type(requests: DataFrame, request_type: str) -> DataFrame:
+    """The requests with exactly this ``request_type``."""
+    return requests.where(F.col("request_type") == request_type)
 
 
 def delete_targets(requests: DataFrame, *modes: str) -> DataFrame:
     """The ``listing_id`` of each delete request in one of ``modes``, or in any if none is given."""
-    deletes = _of_type(requests, DELETE)
-    return (deletes.where(F.col("physical").isin(*modes)) if modes else deletes).select("listing_id")
+    deletes = of_type(requests, DELETE)
+    return (
+        deletes.where(F.col("physical").isin(*modes)) if modes else deletes
+    ).select("listing_id")
 
 
 def restore_targets(requests: DataFrame) -> DataFrame:
     """The ``asset_no`` of each restore request."""
-    return _of_type(requests, RESTORE).select("asset_no")
+    return of_type(requests, RESTORE).select("asset_no")
 
 
 def repair_targets(requests: DataFrame) -> DataFrame:
     """The ``expense_no`` of each request to repair shares."""
-    return _of_type(requests, REPAIR).select("expense_no")
+    return of_type(requests, REPAIR).select("expense_no")
 
 
 def requested_soft_delete(
@@ -68,7 +67,9 @@ def requested_purge(
     requests: DataFrame, tables: Tables, foreign_keys: Sequence[ForeignKey], audit: Audit
 ) -> Cascade:
     """The physical delete of the listings that ``requests`` name in that mode."""
-    return cascade_purge(tables, foreign_keys, "listings", delete_targets(requests, PHYSICAL), audit)
+    return cascade_purge(
+        tables, foreign_keys, "listings", delete_targets(requests, PHYSICAL), audit
+    )
 
 
 def requested_restore(
@@ -111,7 +112,9 @@ def triage_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     """
     assets = tables["assets"]
     restorable = assets.where("deleted = 1").select("property_id")
-    unbalanced = share_residuals(tables["expense_shares"]).where("residual <> 0").select("expense_id")
+    unbalanced = share_residuals(tables["expense_shares"]).where(
+        "residual <> 0"
+    ).select("expense_id")
     candidates = {
         DELETE: ("listing_id", tables["listings"].withColumn("has_work", F.expr("deleted <=> 0"))),
         RESTORE: ("asset_no", flag_matches(assets, restorable, "has_work")),
@@ -122,7 +125,9 @@ def triage_requests(requests: DataFrame, tables: Tables) -> DataFrame:
         for request_type, (column, rows) in candidates.items()
     )
     key = ["request_type", "target"]
-    targets = summarize(rows, key, F.count("*").alias("targets"), F.max("has_work").alias("has_work"))
+    targets = summarize(
+        rows, key, F.count("*").alias("targets"), F.max("has_work").alias("has_work")
+    )
 
     cases = " ".join(f"WHEN '{name}' THEN {column}" for name, (column, _) in candidates.items())
     target = F.expr(f"CASE request_type {cases} END AS target")
@@ -147,13 +152,12 @@ def replay_requests(
     A delete starts at its listing, and a restore at all assets of its asset's property. The log
     is not applied request by request: the latest request simply wins wherever two meet.
     """
-    order = F.expr(f"""
-        struct(requested_at, request_id, if(request_type = '{DELETE}', 1, 0) AS deleted, requested_by)
-    """)
+    deleted = (F.col("request_type") == DELETE).cast("int").alias("deleted")
+    order = F.struct("requested_at", "request_id", deleted, "requested_by")
     latest = F.max("order").alias("order")
     ordered = requests.withColumn("order", order)
-    deletes = _of_type(ordered, DELETE).where(F.col("physical") == LOGICAL)
-    restores = summarize(_of_type(ordered, RESTORE), ["asset_no"], latest)
+    deletes = of_type(ordered, DELETE).where(F.col("physical") == LOGICAL)
+    restores = summarize(of_type(ordered, RESTORE), ["asset_no"], latest)
     orders = {
         "listings": summarize(deletes, ["listing_id"], latest),
         "assets": summarize(tables["assets"].join(restores, "asset_no"), ["property_id"], latest),
@@ -167,72 +171,3 @@ def replay_requests(
         "order.requested_by",
         "order.requested_at",
     )
-
-
-def timed_deletes(requests: DataFrame, listings: DataFrame) -> DataFrame:
-    """The delete requests that have a time and a listing, with the listing's columns."""
-    return _timed(requests, DELETE).drop("asset_no").join(listings, "listing_id")
-
-
-def timed_restores(requests: DataFrame) -> DataFrame:
-    """The restore requests that have a time and an ``asset_no``."""
-    restores = _timed(requests, RESTORE).where("asset_no IS NOT NULL")
-    return restores.select("request_id", "asset_no", "micros")
-
-
-def undo_pairs(deletes: DataFrame, restores: DataFrame) -> DataFrame:
-    """Pair each delete with every restore of its asset that follows within ``UNDO_WINDOW``.
-
-    Time is cut into slots as long as the window, and a delete meets only the restores of its own
-    slot and the next, never an asset's whole history.
-    """
-    probes = deletes.selectExpr(
-        "request_id AS delete_id",
-        "asset_no",
-        "physical",
-        "micros AS deleted",
-        f"explode(array({_SLOT}, {_SLOT} + 1)) AS slot",
-    )
-    slotted = restores.selectExpr(
-        "request_id AS restore_id", "asset_no", "micros AS restored", f"{_SLOT} AS slot"
-    )
-    return (
-        probes.join(slotted, ["asset_no", "slot"])
-        .where(f"restored - deleted BETWEEN 1 AND {_WINDOW_MICROS}")
-        .selectExpr(
-            "delete_id",
-            "restore_id",
-            "asset_no",
-            "physical",
-            f"(restored - deleted) div {_MICROS_PER_SECOND} AS seconds_between",
-        )
-    )
-
-
-def flag_undone(deletes: DataFrame, restores: DataFrame) -> DataFrame:
-    """Add ``undone``: whether a delete is in some pair of :func:`undo_pairs`.
-
-    No pair is formed. It is enough to know the last restore of the delete's own slot and the
-    first of the next.
-    """
-    per_slot = restores.selectExpr(
-        "asset_no",
-        f"stack(2, {_SLOT}, micros, NULL, {_SLOT} - 1, NULL, micros) AS (slot, own, following)",
-    )
-    bounds = summarize(
-        per_slot, ["asset_no", "slot"], F.max("own").alias("last"), F.min("following").alias("next")
-    )
-    undone = f"(last > micros OR next - micros <= {_WINDOW_MICROS}) IS TRUE AS undone"
-    slotted = deletes.withColumn("slot", F.expr(_SLOT))
-    return slotted.join(bounds, ["asset_no", "slot"], "left").selectExpr(*deletes.columns, undone)
-
-
-def _of_type(requests: DataFrame, request_type: str) -> DataFrame:
-    return requests.where(F.col("request_type") == request_type)
-
-
-def _timed(requests: DataFrame, request_type: str) -> DataFrame:
-    """Add ``micros``, the request's time as a number that no time zone setting affects."""
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'0001-01-01 00:00:00', requested_at)")
-    timed = _of_type(requests, request_type).where("requested_at IS NOT NULL")
-    return timed.withColumn("micros", micros)

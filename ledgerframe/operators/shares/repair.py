@@ -66,7 +66,9 @@ def lost_shares(
     before: DataFrame, after: DataFrame, layout: ShareLayout = EXPENSE_SHARES
 ) -> DataFrame:
     """The groups that have fewer rows ``after`` than ``before``, with their ``lost_rows``."""
-    signed = before.selectExpr(layout.group, "1 AS sign").union(after.selectExpr(layout.group, "-1"))
+    signed = before.selectExpr(layout.group, "1 AS sign").union(
+        after.selectExpr(layout.group, "-1")
+    )
     return signed.groupBy(layout.group).agg(F.sum("sign").alias("lost_rows")).where("lost_rows > 0")
 
 
@@ -124,15 +126,14 @@ def _residual(shares: DataFrame, layout: ShareLayout, contribution: Column) -> C
 
 
 def _rows_to_repair(shares: DataFrame, only: DataFrame | None, layout: ShareLayout) -> DataFrame:
-    """Per unbalanced group, the ``_row`` to change, how many ``_copies`` it has and the residual."""
+    """Per unbalanced group, the ``_row`` to change, its number of ``_copies`` and the residual."""
     listed = shares
     if only is not None:
         listed = shares.join(summarize(only, [layout.group]), layout.group, "left_semi")
     distinct_rows = summarize(listed, shares.columns, F.count("*").alias("_copies"))
     tie_breaks = [name for name in (layout.member, layout.version, layout.share) if name]
-    candidate = F.struct(
-        layout.share_or_zero(shares), *tie_breaks, F.struct(*shares.columns).alias("_row"), "_copies"
-    )
+    row = F.struct(*shares.columns).alias("_row")
+    candidate = F.struct(layout.share_or_zero(shares), *tie_breaks, row, "_copies")
     residual = _residual(shares, layout, F.col(layout.share) * F.col("_copies"))
     groups = distinct_rows.groupBy(layout.group).agg(residual, F.min(candidate).alias("smallest"))
     return groups.where("residual <> 0").select("smallest._row", "smallest._copies", "residual")

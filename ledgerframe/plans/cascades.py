@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerframe.jobs import cascades as jobs
 from ledgerframe.jobs.maintenance import MAINTAINED_TABLES, run_maintenance
 from ledgerframe.operators import requests
-from ledgerframe.operators.cascade import analysis, marking, report
+from ledgerframe.operators.cascade import diagnostics, marking, previews, report
 from ledgerframe.operators.catalog.definitions import Catalog
 from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys, load_schema
 from ledgerframe.operators.keyed import union_all
@@ -78,14 +78,14 @@ def cascade_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The audit state of all linked rows, as stored after the requested logical deletes."""
     store = fresh_store(spark, folder)
     jobs.delete_rows(store, OWNER, "listings", _deletes(store, LOGICAL), BATCH_RUN, LOGICAL)
-    return analysis.identify_rows(pick(store, LINKED_AUDITED_TABLES), *BATCH_RUN.columns)
+    return report.identify_rows(pick(store, LINKED_AUDITED_TABLES), *BATCH_RUN.columns)
 
 
 def cascade_restore(spark: SparkSession, folder: str) -> DataFrame:
     """The audit state of all linked rows, as stored after the requested restores."""
     store = fresh_store(spark, folder)
     jobs.restore_deleted(store, OWNER, "assets", _restores(store), BATCH_RUN, "property_id")
-    return analysis.identify_rows(pick(store, LINKED_AUDITED_TABLES), *BATCH_RUN.columns)
+    return report.identify_rows(pick(store, LINKED_AUDITED_TABLES), *BATCH_RUN.columns)
 
 
 def cascade_purge(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def cascade_purge(spark: SparkSession, folder: str) -> DataFrame:
 
     def survivors(name: str) -> DataFrame:
         asset = F.col("asset_id") if name == "expense_shares" else F.lit(None).cast("bigint")
-        return analysis.identify_rows({name: store[name]}, asset.alias("share_asset_id"))
+        return report.identify_rows({name: store[name]}, asset.alias("share_asset_id"))
 
     return union_all(map(survivors, MAINTAINED_TABLES))
 
@@ -154,7 +154,7 @@ def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
 def delete_impact(spark: SparkSession, folder: str) -> DataFrame:
     """For each listing whose delete was requested, how many rows of each table depend on it."""
     tables = Database(spark, folder)
-    impact = analysis.delete_impact(tables, _foreign_keys(tables), "listings", _deletes(tables))
+    impact = previews.delete_impact(tables, _foreign_keys(tables), "listings", _deletes(tables))
     per_table = (
         F.expr(f"sum(if(table_name = '{table}', row_count, 0)) AS {column}")
         for table, column in _IMPACT_COLUMNS.items()
@@ -166,28 +166,28 @@ def delete_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The work of each batch if the logical deletes were run 10, 100 or 1000 at a time."""
     tables = Database(spark, folder)
     keys, seed = _foreign_keys(tables), _deletes(tables, LOGICAL)
-    return analysis.delete_batch_plan(tables, keys, "listings", seed, BATCH_RUN, DELETE_BATCH_SIZES)
+    return previews.delete_batch_plan(tables, keys, "listings", seed, BATCH_RUN, DELETE_BATCH_SIZES)
 
 
 def delete_restore_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that undoing the requested logical deletes would not put back as they were."""
     tables = Database(spark, folder)
     keys, seed = _foreign_keys(tables), _deletes(tables, LOGICAL)
-    return analysis.delete_restore_drift(tables, keys, "listings", seed, BATCH_RUN)
+    return previews.delete_restore_drift(tables, keys, "listings", seed, BATCH_RUN)
 
 
 def incomplete_cascades(spark: SparkSession, folder: str) -> DataFrame:
     """The live rows that earlier cascades missed."""
     tables = Database(spark, folder)
     linked = pick(tables, LINKED_AUDITED_TABLES)
-    return analysis.incomplete_cascades(linked, _foreign_keys(tables), BATCH_RUN)
+    return diagnostics.incomplete_cascades(linked, _foreign_keys(tables), BATCH_RUN)
 
 
 def purge_blockers(spark: SparkSession, folder: str) -> DataFrame:
     """The marked rows to which unmarked rows still refer."""
     tables = Database(spark, folder)
     linked = pick(tables, [*LINKED_AUDITED_TABLES, "expense_shares"])
-    return analysis.purge_blockers(linked, _foreign_keys(tables), BATCH_RUN)
+    return diagnostics.purge_blockers(linked, _foreign_keys(tables), BATCH_RUN)
 
 
 def purge_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +196,7 @@ def purge_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
     keys = load_schema(tables, Catalog.of(tables), OWNER).foreign_keys
     enabled = [key for key in keys if key.enabled]
     purge = requests.requested_purge(tables["work_requests"], tables, enabled, BATCH_RUN)
-    return analysis.purge_loose_ends(tables, keys, purge)
+    return previews.purge_loose_ends(tables, keys, purge)
 
 
 def restore_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +204,7 @@ def restore_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     tables = Database(spark, folder)
     keys = _foreign_keys(tables)
     restore = requests.requested_restore(tables["work_requests"], tables, keys, BATCH_RUN)
-    return analysis.restore_conflicts(tables, keys, restore)
+    return previews.restore_conflicts(tables, keys, restore)
 
 
 def _foreign_keys(tables: Tables) -> list[ForeignKey]:

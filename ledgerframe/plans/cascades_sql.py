@@ -190,7 +190,8 @@ CASCADE_PURGE = f"""{ROW_RELATIONS}, {purged()}
     SELECT table_name, row_id, string_split(node, ':')[3]::BIGINT AS share_asset_id FROM purged"""
 
 RESUME_PURGE = f"""{ROW_RELATIONS}, {purged()}
-    SELECT table_name, count(node) AS rows_left, coalesce(sum(row_id), 0)::DECIMAL(38,0) AS id_total,
+    SELECT table_name, count(node) AS rows_left,
+           coalesce(sum(row_id), 0)::DECIMAL(38,0) AS id_total,
            count(*) FILTER ({MARKED}) AS marked_left
     FROM table_names LEFT JOIN purged USING (table_name) GROUP BY table_name"""
 
@@ -212,7 +213,8 @@ CASCADE_REPORT = f"""{ROW_RELATIONS}, {soft_deleted()}, {purged()}, {_restored()
         UNION ALL
         SELECT run_name, table_name, constraint_name, 1
         FROM affected JOIN links ON parent = affected.node JOIN given ON given.node = child)
-    SELECT run_name, table_name, counted_by, sum(n)::BIGINT AS row_count FROM counted GROUP BY ALL"""
+    SELECT run_name, table_name, counted_by, sum(n)::BIGINT AS row_count
+    FROM counted GROUP BY ALL"""
 
 
 def _stage(number: int, before: str, after: str) -> str:
@@ -220,10 +222,12 @@ def _stage(number: int, before: str, after: str) -> str:
         SELECT {number} AS stage_no, table_name, 0 AS total, 0 AS flagged, 0 AS changed
         FROM table_names
         UNION ALL SELECT {number}, table_name, 1, if(deleted = 1, 1, 0), 0 FROM {after}
-        UNION ALL SELECT {number}, table_name, 0, 0, 1 FROM (FROM {before} EXCEPT ALL FROM {after})"""
+        UNION ALL SELECT {number}, table_name, 0, 0, 1
+                  FROM (FROM {before} EXCEPT ALL FROM {after})"""
 
 
-MAINTENANCE_RUN = f"""{ROW_RELATIONS}, {_restored()}, {purged("restored")}, {soft_deleted("purged")},
+MAINTENANCE_RUN = f"""{ROW_RELATIONS}, {_restored()},
+    {purged("restored")}, {soft_deleted("purged")},
     repaired AS (
         SELECT expense_id FROM expense_shares s JOIN expenses e USING (expense_id)
         WHERE {node("expense_shares", "s")} IN (SELECT node FROM soft)
@@ -286,8 +290,10 @@ DELETE_BATCH_PLAN = f"""{ROW_RELATIONS}, {soft_deleted()},
         UNION ALL SELECT node, 1 FROM given WHERE {MARKED} AND EXISTS (FROM soft_seeds)),
     {_walk("starts", "audited")},
     first_place AS (
-        SELECT walk.node, min(place) AS place FROM starts JOIN walk ON origin = starts.node GROUP BY 1)
-    SELECT batch_size, (place - 1) // batch_size + 1 AS batch_no, table_name, count(*) AS newly_marked
+        SELECT walk.node, min(place) AS place
+        FROM starts JOIN walk ON origin = starts.node GROUP BY 1)
+    SELECT batch_size, (place - 1) // batch_size + 1 AS batch_no, table_name,
+           count(*) AS newly_marked
     FROM (SELECT *, unnest([10, 100, 1000]) AS batch_size FROM first_place) JOIN given USING (node)
     WHERE NOT {MARKED} GROUP BY ALL"""
 
@@ -303,7 +309,8 @@ INCOMPLETE_CASCADES = f"""{ROW_RELATIONS}, {_walk("given WHERE deleted = 1", "au
     FROM walk
     JOIN given live ON live.node = walk.node AND live.deleted = 0
     JOIN given ancestor ON ancestor.node = origin
-    QUALIFY row_number() OVER (PARTITION BY walk.node ORDER BY steps, ancestor_table, ancestor_id) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY walk.node ORDER BY steps, ancestor_table, ancestor_id) = 1"""
 
 PURGE_BLOCKERS = f"""{ROW_RELATIONS}
     SELECT marked.table_name, marked.row_id, constraint_name, count(*) AS blocking_rows

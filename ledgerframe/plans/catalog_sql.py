@@ -10,7 +10,8 @@ CATALOG_RELATIONS = """
               FROM constraint_columns GROUP BY ALL) USING (owner_name, constraint_name)),
     edges AS (
         SELECT child.owner_name, child.constraint_name, child.qualified AS child_table,
-               child.cols AS child_cols, parent.qualified AS parent_table, parent.cols AS parent_cols
+               child.cols AS child_cols, parent.qualified AS parent_table,
+               parent.cols AS parent_cols
         FROM described child
         JOIN described parent ON parent.owner_name = child.r_owner_name
                              AND parent.constraint_name = child.r_constraint_name
@@ -27,7 +28,8 @@ _REACH = f"""{CATALOG_RELATIONS},
         ANTI JOIN recurring.reach known
           ON known.root_table = reach.root_table AND known.reached = child_table),
     closure AS (
-        SELECT root_table, edges.*, steps + 1 AS depth FROM reach JOIN edges ON parent_table = reached),
+        SELECT root_table, edges.*, steps + 1 AS depth
+        FROM reach JOIN edges ON parent_table = reached),
     circles AS (
         SELECT there.root_table AS member, min(there.reached) AS group_name,
                count(*)::INT AS group_size
@@ -47,7 +49,8 @@ DEPENDENCY_LEVELS = f"""{_REACH}
     SELECT root_table, child_table, array_to_string(child_cols, ','), 2 * depth - 1 FROM closure"""
 
 DEPENDENCY_CYCLES = f"""{_REACH}
-    SELECT owner_name, constraint_name, child_table, parent_table, child.group_name, child.group_size
+    SELECT owner_name, constraint_name, child_table, parent_table,
+           child.group_name, child.group_size
     FROM edges
     JOIN circles child ON child.member = child_table
     JOIN circles parent ON parent.member = parent_table AND parent.group_name = child.group_name"""

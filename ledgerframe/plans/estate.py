@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from ledgerframe.functions.audit import Audit
+from ledgerframe.sources.database import Tables
 from ledgerframe.sources.scratch import scratch_path
 from ledgerframe.sources.store import TableStore
 
@@ -23,6 +24,6 @@ LINKED_AUDITED_TABLES = ("listings", "assets", "expenses")
 RELOADED_TABLES = ("expenses",)
 
 
-def fresh_store(spark: SparkSession, folder: str) -> TableStore:
-    """An empty output store over the tables in ``folder``."""
-    return TableStore(spark, scratch_path(spark, "output"), folder)
+def fresh_store(spark: SparkSession, source: str | Tables) -> TableStore:
+    """An empty output store over the tables of ``source``."""
+    return TableStore(spark, scratch_path(spark, "output"), source)

@@ -27,10 +27,12 @@ class SpelledOutSchema:
 
     def tables(self) -> dict[str, str]:
         """The table of each constraint."""
-        return {name: rule[0] for name, rule in (self.keys | self.foreign_keys | self.checks).items()}
+        return {
+            name: rule[0] for name, rule in (self.keys | self.foreign_keys | self.checks).items()
+        }
 
     def references(self, name: str) -> tuple[str, str]:
-        """A foreign key's parent table, and the condition that joins child ``c`` to parent ``p``."""
+        """A foreign key's parent table, and the condition joining child ``c`` to parent ``p``."""
         _, columns, key = self.foreign_keys[name]
         parent, parent_columns = self.keys[key]
         pairs = zip(columns, parent_columns, strict=True)
@@ -52,7 +54,7 @@ class SpelledOutSchema:
         return f"FROM {table} WHERE coalesce({', '.join(columns)}) IS NOT NULL QUALIFY {shared}"
 
     def verdicts(self) -> str:
-        """``constraint_name``, ``table_name``, ``verdict`` and ``violations`` of all constraints."""
+        """The name, table, ``verdict`` and ``violations`` of each constraint."""
         referenced = {name: rule[2] for name, rule in self.foreign_keys.items()}
         counts = " UNION ALL ".join(
             f"""SELECT '{name}' AS constraint_name, '{table}' AS table_name, count(*) AS violations,
@@ -125,7 +127,8 @@ _JUDGED = f"""
         JOIN ({ESTATE.verdicts()}) USING (constraint_name, table_name))"""
 
 KEY_VIOLATIONS = " UNION ALL ".join(
-    f"""SELECT '{name}' AS constraint_name, {_key_text(columns)} AS key_text, '{table}' AS table_name,
+    f"""SELECT '{name}' AS constraint_name, {_key_text(columns)} AS key_text,
+               '{table}' AS table_name,
                if({name.endswith("_pk")} AND ({_has_null(columns)}), 'NULL_KEY', 'DUPLICATE')
                AS problem, count(*) AS row_count
         FROM ({ESTATE.offenders(name)}) GROUP BY ALL"""
@@ -133,7 +136,8 @@ KEY_VIOLATIONS = " UNION ALL ".join(
 )
 
 FK_VIOLATIONS = " UNION ALL ".join(
-    f"""SELECT '{name}' AS constraint_name, {_key_text(columns)} AS key_text, '{table}' AS table_name,
+    f"""SELECT '{name}' AS constraint_name, {_key_text(columns)} AS key_text,
+               '{table}' AS table_name,
                count(*) AS orphan_rows
         FROM ({ESTATE.offenders(name)}) GROUP BY ALL"""
     for name, (table, columns, _) in ESTATE.foreign_keys.items()
@@ -154,7 +158,8 @@ VALIDATE_TABLES = f"""{_JUDGED},
                        WHEN r_constraint_name = 'expenses_pk' THEN 'INCOMING'
                        WHEN status = 'DISABLED' THEN 'SWEEP' END AS direct
         FROM judged)
-    SELECT constraint_name, table_name, coalesce(direct, 'REFERENCED') AS reason, verdict, violations,
+    SELECT constraint_name, table_name, coalesce(direct, 'REFERENCED') AS reason,
+           verdict, violations,
            if(direct IS NULL, status, if(verdict = 'VALID', 'ENABLED', 'DISABLED')) AS new_status
     FROM scoped
     WHERE direct IS NOT NULL
@@ -162,7 +167,8 @@ VALIDATE_TABLES = f"""{_JUDGED},
 
 ENABLE_ALL_CONSTRAINTS = f"""{_JUDGED},
     steps AS (
-        SELECT *, row_number() OVER (ORDER BY constraint_type = 'R', constraint_name)::INT AS step_no
+        SELECT *,
+               row_number() OVER (ORDER BY constraint_type = 'R', constraint_name)::INT AS step_no
         FROM judged WHERE status = 'DISABLED')
     SELECT constraint_name, table_name, step_no,
            CASE WHEN step_no > stop THEN 'NOT_TRIED' WHEN step_no = stop THEN 'FAILED'
@@ -172,7 +178,8 @@ ENABLE_ALL_CONSTRAINTS = f"""{_JUDGED},
 
 RELOAD_LOANS_CHECKED = f"""{_JUDGED},
     reloaded AS (FROM loans UNION ALL SELECT loan_id, {TERMS}, NULL FROM ({PARSE_LOANS}))
-    SELECT constraint_name, judged.verdict AS verdict_before, judged.violations AS violations_before,
+    SELECT constraint_name,
+           judged.verdict AS verdict_before, judged.violations AS violations_before,
            later.verdict AS verdict_after, later.violations AS violations_after
     FROM judged
     JOIN (WITH loans AS (FROM reloaded) FROM ({ESTATE.verdicts()})) later USING (constraint_name)
@@ -181,7 +188,8 @@ RELOAD_LOANS_CHECKED = f"""{_JUDGED},
 _TABLES = sorted(set(ESTATE.tables().values()))
 _NUMBERED_ROWS = ", ".join(
     f"""distinct_{table} AS MATERIALIZED (
-            SELECT *, '{table}:' || row_number() OVER () AS node FROM (SELECT DISTINCT * FROM {table}))"""
+            SELECT *, '{table}:' || row_number() OVER () AS node
+            FROM (SELECT DISTINCT * FROM {table}))"""
     for table in _TABLES
 )
 _ROW_LINKS = " UNION ALL ".join(
@@ -190,7 +198,9 @@ _ROW_LINKS = " UNION ALL ".join(
     )
     for name, (table, _, _) in ESTATE.foreign_keys.items()
 )
-_OFFENDING_ROWS = " UNION ".join(f"SELECT node FROM ({ESTATE.offenders(n)})" for n in ESTATE.tables())
+_OFFENDING_ROWS = " UNION ".join(
+    f"SELECT node FROM ({ESTATE.offenders(n)})" for n in ESTATE.tables()
+)
 
 QUARANTINE_VIOLATIONS = f"""
     WITH {_NUMBERED_ROWS}

@@ -127,7 +127,8 @@ LOAN_RELATIONS = f"""
                TRY_CAST(part[3] AS INT) AS written_year,
                written_year + if(len(part[3]) = 4, 0, if(written_year < 50, 2000, 1900)) AS year,
                if(regexp_full_match(text.start_date, '[0-9][0-9]?/[0-9][0-9]?/([0-9][0-9]){{1,2}}')
-                  AND year > 0, TRY(make_date(year, part[2]::INT, part[1]::INT)), NULL) AS start_date,
+                  AND year > 0,
+                  TRY(make_date(year, part[2]::INT, part[1]::INT)), NULL) AS start_date,
                {_parsed_number("term", "-?[0-9]+", "INT")},
                {_parsed_number("payments_per_year", "-?[0-9]+", "INT")},
                {_parsed_number("principal", "-?[0-9]+(,[0-9]+)?", "DECIMAL(16,2)")},
@@ -135,7 +136,8 @@ LOAN_RELATIONS = f"""
                {_parsed_number("first_no", "-?[0-9]+", "INT")}
         FROM trimmed),
     contracts AS (
-        SELECT loan_id, intake_id, {TERMS}, count(*) OVER (PARTITION BY loan_id) AS accepted_messages
+        SELECT loan_id, intake_id, {TERMS},
+               count(*) OVER (PARTITION BY loan_id) AS accepted_messages
         FROM typed WHERE loan_id IS NOT NULL AND {_VERDICT} = 'OK'
         QUALIFY row_number() OVER (
             PARTITION BY loan_id ORDER BY sent_at DESC NULLS LAST, intake_id DESC) = 1),
@@ -174,7 +176,8 @@ LOAN_RELATIONS = f"""
         ASOF LEFT JOIN winning_changes USING (loan_id, instalment_no)),
     periods AS (
         SELECT loan_id,
-               row_number() OVER (PARTITION BY loan_id ORDER BY min(instalment_no))::INT AS period_no,
+               row_number() OVER (
+                   PARTITION BY loan_id ORDER BY min(instalment_no))::INT AS period_no,
                min(instalment_no) AS from_no, max(instalment_no) AS to_no, rate AS annual_rate_pct
         FROM (SELECT *, instalment_no - row_number() OVER (
                   PARTITION BY loan_id, rate ORDER BY instalment_no) AS run FROM instalment_rates)
@@ -297,9 +300,10 @@ VARIABLE_RATE_SCHEDULE = f"""{LOAN_RELATIONS},
                periods.annual_rate_pct, from_no, periods.to_no
         FROM (SELECT *, {money(_balance("term - to_no"))} AS owed FROM legs) previous
         JOIN periods
-          ON periods.loan_id = previous.loan_id AND periods.period_no = previous.period_no + 1)
+          ON periods.loan_id = previous.loan_id AND periods.period_no = previous.period_no + 1),
+    leg_rows AS (SELECT *, unnest(range(first_no, to_no + 1))::INT AS instalment_no FROM legs)
     SELECT loan_id, instalment_no, period_no, annual_rate_pct, {_AS_MONEY}
-    FROM ({priced("SELECT *, unnest(range(first_no, to_no + 1))::INT AS instalment_no FROM legs")})"""
+    FROM ({priced("FROM leg_rows")})"""
 
 FIRST_INSTALMENTS = f"{LOAN_RELATIONS} SELECT loan_id, instalment_no, {_AS_MONEY} FROM first_rows"
 

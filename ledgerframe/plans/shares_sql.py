@@ -39,16 +39,18 @@ SHARE_REPAIR_PREVIEW = f"""
 REBALANCE_SHARES = f"""
     SELECT expense_id, asset_id, if(changed, new_pct, share_pct) AS share_pct,
            row_version + changed::INT AS row_version, changed
-    FROM (SELECT *, takes_residual
-                    AND expense_id IN (SELECT expense_id FROM expenses WHERE {_REQUESTED}) AS changed
+    FROM (SELECT *, takes_residual AND expense_id IN (
+              SELECT expense_id FROM expenses WHERE {_REQUESTED}) AS changed
           FROM ({_ranked("expense_shares")}))"""
 
 REBALANCE_AFTER_PURGE = f"""{ROW_RELATIONS}, {purged()},
     fates AS (
-        SELECT *, {node("expense_shares", "s")} IN (FROM purge_marked) AS lost FROM expense_shares s)
+        SELECT *, {node("expense_shares", "s")} IN (FROM purge_marked) AS lost
+        FROM expense_shares s)
     SELECT expense_id, lost_rows, asset_id, old_pct, new_pct
     FROM ({_ranked("fates WHERE NOT lost")})
-    JOIN (SELECT expense_id, count(*) AS lost_rows FROM fates WHERE lost GROUP BY 1) USING (expense_id)
+    JOIN (SELECT expense_id, count(*) AS lost_rows
+          FROM fates WHERE lost GROUP BY 1) USING (expense_id)
     WHERE takes_residual AND 'expenses:' || expense_id IN (SELECT node FROM purged)"""
 
 ALLOCATE_EXPENSES = """

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerframe.operators.cascade.analysis import identify_rows
+from ledgerframe.operators.cascade.report import identify_rows
 from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store
 from ledgerframe.sources.database import table_path
 from ledgerframe.sources.store import TableStore

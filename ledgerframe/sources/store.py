@@ -64,13 +64,14 @@ class _Files:
 
 
 class TableStore(Mapping[str, DataFrame]):
-    """The tables published at ``path``, laid over the unchanged tables of the folder ``source``.
+    """The tables published at ``path``, laid over the unchanged tables of ``source``.
 
-    A job therefore sees the database as earlier runs left it. The store remembers its source,
-    so the path alone is enough to open it again.
+    A job therefore sees the database as earlier runs left it. The source is any mapping of
+    DataFrames, or a database folder. A folder is remembered, so that the path alone is enough to
+    open the store again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, source: str | Tables | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._releases = Folder(spark, f"{self.path}/_releases")
@@ -79,8 +80,9 @@ class TableStore(Mapping[str, DataFrame]):
         self.release: int = newest.get("release", 0)
         self.progress: dict[str, Any] = newest.get("progress", {})
         self._files = {name: _Files(**files) for name, files in newest.get("tables", {}).items()}
-        self._source = source or newest.get("source")
-        self._unchanged = Database(spark, self._source) if self._source else {}
+        source = source or newest.get("source") or {}
+        self._source_folder = source if isinstance(source, str) else None
+        self._unchanged = Database(spark, source) if isinstance(source, str) else source
         self._opened: dict[str, DataFrame] = {}
 
     def publish(self, changes: Mapping[str, Change], **progress: Any) -> None:
@@ -88,11 +90,13 @@ class TableStore(Mapping[str, DataFrame]):
 
         If any write fails, readers go on seeing the previous release.
         """
-        written = map_concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
+        written = map_concurrently(
+            self.spark, lambda name: self._write(name, changes[name]), changes
+        )
         files = {**self._files, **written}
         release = {
             "release": self.release + 1,
-            "source": self._source,
+            "source": self._source_folder,
             "progress": {**self.progress, **progress},
             "tables": {name: asdict(table) for name, table in files.items()},
         }

@@ -19,7 +19,9 @@ def stored_matches(store: Tables, table: str, arrived: DataFrame, key: Sequence[
     return matches.select(arrived.columns)
 
 
-def add_to_totals(store: Tables, table: str, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+def add_to_totals(
+    store: Tables, table: str, increments: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """The new totals of the keys in ``increments``: each other column plus its stored value."""
     sums = (
         F.sum(name).cast(data_type).alias(name)

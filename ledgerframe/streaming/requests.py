@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerframe.functions.audit import Audit
 from ledgerframe.jobs.cascades import cascade_keys
-from ledgerframe.operators import requests
+from ledgerframe.operators import requests, undo
 from ledgerframe.operators.cascade.cascades import CHANGED, FLAGS
 from ledgerframe.sources.scratch import Staging
 from ledgerframe.sources.store import Append, Change, TableStore, Upsert
@@ -42,8 +42,7 @@ def apply_soft_deletes(store: TableStore, feed: Feed, owner: str, audit: Audit)
         changes[BAD_DELETES] = Upsert(requests.malformed_requests(deletes), ["request_id"])
         return changes
 
-    queue = feed.read(store.spark, "work_requests")
-    deletes = queue.where(F.col("request_type") == requests.DELETE)
+    deletes = requests.of_type(feed.read(store.spark, "work_requests"), requests.DELETE)
     return publish_batches(deletes, feed, store, "soft_deletes", handle)
 
 
@@ -79,13 +78,13 @@ def pair_undone_deletes(store: TableStore, feed: Feed) -> StreamingQuery:
     listings = store["listings"].select("listing_id", "asset_no").where("asset_no IS NOT NULL")
 
     def handle(arrived: DataFrame, staging: Staging) -> dict[str, Change]:
-        located = requests.timed_deletes(arrived, listings)
+        located = undo.timed_deletes(arrived, listings)
         deletes = staging.keep(located.select("request_id", "asset_no", "physical", "micros"))
-        restores = requests.timed_restores(arrived)
-        pairs = requests.undo_pairs(deletes, restores)
+        restores = undo.timed_restores(arrived)
+        pairs = undo.undo_pairs(deletes, restores)
         if UNDONE_DELETES in store:
-            pairs = pairs.union(requests.undo_pairs(deletes, store[SEEN_RESTORES]))
-            pairs = pairs.union(requests.undo_pairs(store[SEEN_DELETES], restores))
+            pairs = pairs.union(undo.undo_pairs(deletes, store[SEEN_RESTORES]))
+            pairs = pairs.union(undo.undo_pairs(store[SEEN_DELETES], restores))
         return {
             SEEN_DELETES: Append(deletes),
             SEEN_RESTORES: Append(restores),

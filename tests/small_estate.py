@@ -49,7 +49,9 @@ TABLES = {
         (4, 14, 4, None, None, 1),
     ),
     "listings": _records("listing_id asset_no deleted", (1, 11, 0), (3, 13, 0), (4, 14, 1)),
-    "expenses": _records("expense_id expense_no listing_id deleted", (1, 21, 1, 0), (2, 22, None, 0)),
+    "expenses": _records(
+        "expense_id expense_no listing_id deleted", (1, 21, 1, 0), (2, 22, None, 0)
+    ),
     "expense_shares": _records(
         "expense_id asset_id share_pct row_version",
         *[(1, 3, Decimal(100), 0), (2, 2, Decimal(70), 0), (2, 3, Decimal(30), 0)],

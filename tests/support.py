@@ -146,7 +146,9 @@ def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with one view per table of a database folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).to_view(path.stem)
     return connection
 
 

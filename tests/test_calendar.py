@@ -78,6 +78,10 @@ def test_next_open_day_skips_whole_runs_across_months_and_years(spark):
     def next_open(day: date) -> date:
         return next_open(day + DAY) if day in closed else day
 
-    found = closed_day_collections(days_table(spark, DAYS), table(spark, "holidays", HOLIDAYS), "day")
+    found = closed_day_collections(
+        days_table(spark, DAYS), table(spark, "holidays", HOLIDAYS), "day"
+    )
 
-    assert by_key(found, "day", "next_open_date") == {day: next_open(day) for day in closed & {*DAYS}}
+    assert by_key(found, "day", "next_open_date") == {
+        day: next_open(day) for day in closed & {*DAYS}
+    }

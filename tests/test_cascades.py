@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import Audit
-from ledgerframe.operators.cascade import analysis, cascades, marking, report
+from ledgerframe.operators.cascade import cascades, marking, previews, report
 from ledgerframe.operators.catalog.schema import ForeignKey
 from ledgerframe.sources.database import literal_table
 from tests import shop
@@ -49,7 +49,9 @@ def test_soft_delete_stamps_seeds_and_all_children_of_marked_rows(tables, seed):
 
     assert max(marked.values()) > 2 and len(marked) < len(STAFF)
     assert set(cascade.changed_tables()) == {"teams", "people"}
-    assert_tables_hold(cascade.changed_tables(), ROWS | {r: ROWS[r][:-3] + STAMPED for r in stamped})
+    assert_tables_hold(
+        cascade.changed_tables(), ROWS | {r: ROWS[r][:-3] + STAMPED for r in stamped}
+    )
     counts = {row[:2]: row[2] for row in report.affected_rows(tables, cascade).collect()}
     newly_marked = {row for row in marked if not is_marked(row)}
     by_boss = {child for parent, child in shop.LINKS_BY_KEY["boss_fk"] if parent in marked}
@@ -68,7 +70,9 @@ def test_purge_passes_through_unaudited_tables_and_can_be_finished_from_its_mark
     assert_tables_hold(cascades.remove_marked(marked, FOREIGN_KEYS, "teams", AUDIT), survivors)
     lines = Counter((row[0], "TABLE") for row in PURGED)
     for name, links in shop.LINKS_BY_KEY.items():
-        lines.update((row[0], name) for row in {child for parent, child in links if parent in PURGED})
+        lines.update(
+            (row[0], name) for row in {child for parent, child in links if parent in PURGED}
+        )
     counted = report.cascade_report(tables, FOREIGN_KEYS, cascade, list(tables)).collect()
     assert {row[:2]: row[2] for row in counted} == lines
 
@@ -76,7 +80,9 @@ def test_purge_passes_through_unaudited_tables_and_can_be_finished_from_its_mark
 def test_restore_revives_deleted_children_only_and_stops_at_live_ones(tables):
     seeds = [row for row in STAFF if row[0] == "teams" and flag(row) == 1]
     restored_earlier = [row for row in STAFF if ROWS[row][-3:-1] == (0, "tester")]
-    reached = distances([link for link in STAFF_LINKS if flag(link[1]) == 1], seeds + restored_earlier)
+    reached = distances(
+        [link for link in STAFF_LINKS if flag(link[1]) == 1], seeds + restored_earlier
+    )
     revived = {
         row: (*ROWS[row][:-3], 0, "tester", NOW if row in seeds else None)
         for row in reached
@@ -118,7 +124,7 @@ def test_impact_counts_each_dependant_once_per_seed(tables, seed):
             rows, depth = expected.get((origin[1], row[0]), (0, 0))
             expected[origin[1], row[0]] = rows + 1, max(depth, steps)
 
-    impact = analysis.delete_impact(tables, FOREIGN_KEYS, "teams", seed)
+    impact = previews.delete_impact(tables, FOREIGN_KEYS, "teams", seed)
 
     assert {row[:2]: row[2:] for row in impact.collect()} == expected
 
@@ -132,7 +138,7 @@ def test_batch_plan_equals_deleting_batch_after_batch(tables, seed):
             expected.update((size, number, row[0]) for row in now_marked - marked)
             marked = now_marked
 
-    plan = analysis.delete_batch_plan(tables, FOREIGN_KEYS, "teams", seed, AUDIT, [1, 2])
+    plan = previews.delete_batch_plan(tables, FOREIGN_KEYS, "teams", seed, AUDIT, [1, 2])
 
     assert {row[:3]: row[3] for row in plan.collect()} == expected
 
@@ -149,8 +155,15 @@ def test_orphan_needs_a_whole_key_that_no_single_parent_has(spark):
 
 def test_audit_columns_can_have_any_names(spark):
     audit = Audit("tester", NOW, "gone", "who", "moment")
-    rows = [(1, 7, 0, None, None), (2, 7, 1, "x", None), (3, None, 1, "x", None), (4, 8, None, None, None)]
-    table = literal_table(spark, rows, "id int, site int, gone int, who string, moment timestamp_ntz")
+    rows = [
+        (1, 7, 0, None, None),
+        (2, 7, 1, "x", None),
+        (3, None, 1, "x", None),
+        (4, 8, None, None, None),
+    ]
+    table = literal_table(
+        spark, rows, "id int, site int, gone int, who string, moment timestamp_ntz"
+    )
 
     deleted = marking.mark_deleted(table, F.lit(True), audit)
     restored = marking.restore_rows(table, F.col("id").isin(1, 3), audit, match_on="site")
@@ -158,4 +171,6 @@ def test_audit_columns_can_have_any_names(spark):
 
     assert bag(deleted.where("changed")) == Counter([(1, 7, *STAMPED, True)])
     assert bag(restored.where("changed")) == Counter([(2, 7, 0, "tester", NOW, True)])
-    assert by_key(cleared, "id", "site", "cleared") == {1: (None, 1), 2: (7, 0), 3: (None, 0), 4: (8, 0)}
+    assert by_key(cleared, "id", "site", "cleared") == {
+        1: (None, 1), 2: (7, 0), 3: (None, 0), 4: (8, 0)
+    }

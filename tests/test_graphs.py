@@ -28,7 +28,9 @@ def search(spark, links, starts, rule):
 def test_ring_of_two_thousand_nodes_takes_few_steps_and_keeps_exact_distances(spark, monkeypatch):
     ring = [(n, (n + 1) % 2000) for n in range(2000)] + [(700, 1500), (5, 5)]
     checkpoints = []
-    monkeypatch.setattr(graph, "materialize", lambda rows: checkpoints.append(1) or materialize(rows))
+    monkeypatch.setattr(
+        graph, "materialize", lambda rows: checkpoints.append(1) or materialize(rows)
+    )
 
     assert search(spark, ring, [(0, 0)], graph.SHORTEST_PATH) == distances(ring, [0])
     assert len(checkpoints) < 45
@@ -77,7 +79,9 @@ def test_hierarchy_finds_every_root_depth_and_ending(spark, parents):
             return min(path[path.index(beyond) :]), path.index(beyond), "CYCLE"
         return path[-1], len(path) - 1, "TOP" if beyond is None else "DANGLING"
 
-    resolved = resolve_hierarchy(literal_table(spark, parents.items(), "id int, up int"), "id", "up")
+    resolved = resolve_hierarchy(
+        literal_table(spark, parents.items(), "id int, up int"), "id", "up"
+    )
 
     assert by_key(resolved, "id", "root", "depth", "ending") == {n: resolve(n) for n in parents}
 

@@ -33,7 +33,9 @@ READABLE = {
     "annual_rate_pct": {"1,9999995": Decimal("2.000000"), "": None, None: None},
 }
 UNREADABLE = {
-    "start_date": ["29/02/1900", "31/04/20", "0/1/20", "1/13/20", "1/1/202", "1/1/0000", "2020-01-01"],
+    "start_date": [
+        "29/02/1900", "31/04/20", "0/1/20", "1/13/20", "1/1/202", "1/1/0000", "2020-01-01"
+    ],
     "term": ["+5", "12,0", "1e2", "２４", "12\n", "\t12", "2147483648", "-", "1 2"],
     "principal": ["8150.25", "1.000,50", ",5", "5,", "\xa08400", "99999999999999,995", "9" * 80],
     "annual_rate_pct": ["n/d", "1000", "5%"],

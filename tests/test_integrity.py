@@ -19,7 +19,9 @@ from tests import shop
 from tests.small_estate import CONSTRAINTS, OWNER, write_estate
 from tests.support import bag, by_key, catalog, constraint
 
-PAIRS = [(1, 23), (12, 3), (5, 5), (5, 5), (7, None), (7, None), (8, None), (None, None), (None, None)]
+PAIRS = [
+    (1, 23), (12, 3), (5, 5), (5, 5), (7, None), (7, None), (8, None), (None, None), (None, None)
+]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,9 @@ def test_primary_and_unique_keys_differ_on_nulls(pairs):
 
 
 def test_foreign_keys_skip_nulls_and_checks_pass_unknowns(pairs):
-    conditions = {"small": F.col("b") < 10, "given": F.col("a").isNotNull(), "not_one": F.col("a") != 1}
+    conditions = {
+        "small": F.col("b") < 10, "given": F.col("a").isNotNull(), "not_one": F.col("a") != 1
+    }
 
     orphans = violations.fk_violations(pairs, pairs.where("a = 1"), ["a", "b"])
     failures = violations.check_violations(pairs, conditions)
@@ -78,7 +82,9 @@ def test_every_constraint_gets_a_verdict_however_it_is_declared(spark, pairs):
     )
     tables = {"pairs": pairs, "codes": codes}
 
-    found = by_key(validate_constraints(tables, rules, "shop"), "constraint_name", "verdict", "violations")
+    found = by_key(
+        validate_constraints(tables, rules, "shop"), "constraint_name", "verdict", "violations"
+    )
 
     assert {name: result for name, result in found.items() if result != ("SKIPPED", None)} == {
         "pairs_uk": ("VIOLATED", 4),
@@ -102,7 +108,9 @@ def test_quarantine_equals_checking_all_tables_again_and_again(spark):
         names = {"not_nine"} if row == ("people", 9) else set()
         for key in (key for key in keys if key.table == row[0]):
             own = shop.value(row, key.columns)
-            holders = sum(other[0] == row[0] and shop.value(other, key.columns) == own for other in kept)
+            holders = sum(
+                other[0] == row[0] and shop.value(other, key.columns) == own for other in kept
+            )
             if holders > 1 or None in own:
                 names.add(key.name)
         for key in (key for key in shop.FOREIGN_KEYS if key.table == row[0]):
@@ -155,9 +163,13 @@ def test_enabling_stops_at_the_first_failure_and_a_rerun_takes_up_the_rest(store
 def test_reload_leaves_disabled_what_it_broke_until_a_later_check_passes(store):
     expenses = store["expenses"]
 
-    report = jobs.reload_table(store, OWNER, "expenses", expenses.withColumn("expense_id", F.expr("1L")))
+    report = jobs.reload_table(
+        store, OWNER, "expenses", expenses.withColumn("expense_id", F.expr("1L"))
+    )
 
-    assert by_key(report, "constraint_name", "verdict_before", "verdict_after", "violations_after") == {
+    assert by_key(
+        report, "constraint_name", "verdict_before", "verdict_after", "violations_after"
+    ) == {
         "expenses_pk": ("VALID", "VIOLATED", 2),
         "cause_fk": ("VALID", "VALID", 0),
         "share_expense_fk": ("VALID", "BLOCKED", 2),

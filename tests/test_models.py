@@ -29,10 +29,14 @@ def store(spark, data_dir, tmp_path):
 def test_rate_model_beats_the_mean_and_never_sees_held_out_rates(store):
     rate = F.col("annual_rate_pct")
     held_out = (F.col("loan_id") % 5 == 0) & (rate >= 0)
-    tampered = store["loans"].withColumn("annual_rate_pct", F.when(held_out, rate + 50).otherwise(rate))
+    tampered = store["loans"].withColumn(
+        "annual_rate_pct", F.when(held_out, rate + 50).otherwise(rate)
+    )
 
     predictions = jobs.propose_rates(store).toPandas().set_index("loan_id")
-    despite_tampering = by_key(impute_loan_rates(tampered).predictions, "loan_id", "predicted_rate_pct")
+    despite_tampering = by_key(
+        impute_loan_rates(tampered).predictions, "loan_id", "predicted_rate_pct"
+    )
 
     test = predictions[predictions.data_split == "TEST"]
     error = (test.annual_rate_pct.astype(float) - test.predicted_rate_pct).abs().mean()
@@ -76,7 +80,7 @@ def test_equal_loans_share_a_pool_even_with_fewer_loans_than_pools(spark):
 
 
 def test_undo_risk_ranks_held_out_deletes_and_never_sees_their_outcomes(store):
-    late_restore = "request_type <=> 'RESTORE' AND requested_at > TIMESTAMP_NTZ'2024-10-08 00:00:00'"
+    late_restore = "request_type <=> 'RESTORE' AND requested_at > TIMESTAMP_NTZ'2024-10-08'"
     tampered = store["work_requests"].where(f"({late_restore}) IS NOT TRUE")
 
     scores = jobs.score_deletes(store, UNDO_TEST_FROM).toPandas().set_index("request_id")
@@ -93,14 +97,18 @@ def test_undo_risk_ranks_held_out_deletes_and_never_sees_their_outcomes(store):
 def test_undo_risk_is_constant_without_both_outcomes_to_learn_from(spark):
     requests = table(spark, "work_requests", [request(1, "DELETE", listing_id=1)] * 2)
 
-    risk = predict_undone_deletes(requests, table(spark, "listings", [{"listing_id": 1}]), UNDO_TEST_FROM)
+    risk = predict_undone_deletes(
+        requests, table(spark, "listings", [{"listing_id": 1}]), UNDO_TEST_FROM
+    )
 
     assert (by_key(risk.scores, "request_id", "risk"), risk.held_out_auc) == ({1: 0.0}, None)
 
 
 def test_planted_slips_are_found_and_rounding_is_not_flagged(spark):
     # The mistyped shares are made up for the test.
-    slips = {"MISSING": lambda pct: None, "SIGN": lambda pct: -pct, "DECIMAL_POINT": lambda pct: pct * 10}
+    slips = {
+        "MISSING": lambda pct: None, "SIGN": lambda pct: -pct, "DECIMAL_POINT": lambda pct: pct * 10
+    }
     draw = random.Random(4)
     areas = {asset_id: draw.randint(40, 200) for asset_id in range(200)}
     records, planted = [], {}
@@ -122,7 +130,11 @@ def test_planted_slips_are_found_and_rounding_is_not_flagged(spark):
     flagged = flag_unusual_shares(
         table(spark, "expense_shares", records),
         table(spark, "expenses", [{"expense_id": expense_id} for expense_id in range(600)]),
-        table(spark, "assets", [{"asset_id": n, "area_m2": Decimal(area)} for n, area in areas.items()]),
+        table(
+            spark,
+            "assets",
+            [{"asset_id": n, "area_m2": Decimal(area)} for n, area in areas.items()],
+        ),
     )
 
     assert by_key(flagged, "expense_id", "asset_id", "slip") == planted

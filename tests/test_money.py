@@ -15,7 +15,9 @@ from tests.exact_loans import money
 
 def test_ratio_is_exact_on_both_sides_of_the_bigint_limit(spark):
     draw = random.Random(1)
-    cases = [(5, 1, 2, 1), (-5, 1, 2, 1), (1, 1, 3, 1), (0, 7, 9, 9), (10**16 - 1, 10**9 - 1, 10**8, 1)]
+    cases = [
+        (5, 1, 2, 1), (-5, 1, 2, 1), (1, 1, 3, 1), (0, 7, 9, 9), (10**16 - 1, 10**9 - 1, 10**8, 1)
+    ]
     for _ in range(500):
         amount = draw.choice([-1, 1]) * draw.randrange(10 ** draw.randint(1, 16))
         divisor = 10**8 * draw.choice([1, 12, 2**31 - 1])

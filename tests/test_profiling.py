@@ -50,7 +50,9 @@ def test_distinct_counts_are_close_and_tell_composite_keys_apart(spark, tables):
 def test_heavy_parents_are_found_and_light_ones_and_nulls_are_not(tables):
     column_sets = [ColumnSet(name, "children", (name,)) for name in ("skewed", "parent", "unknown")]
 
-    heavy = profiling.approx_heavy_parents(tables, [*column_sets, ColumnSet("e", "empty", ("few",))])
+    heavy = profiling.approx_heavy_parents(
+        tables, [*column_sets, ColumnSet("e", "empty", ("few",))]
+    )
 
     assert by_key(heavy, "key_text", "keyed_rows", "child_rows") == {
         "-1": (ROWS, pytest.approx(ROWS / 3, abs=0.001 * ROWS)),

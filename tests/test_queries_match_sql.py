@@ -31,7 +31,9 @@ def results(spark, sample, request):
         if item.originalname == "test_query_matches_its_sql"
     ]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda q=QUERIES[name]: q(spark, sample).toArrow()) for name in selected}
+    yield {
+        name: pool.submit(lambda q=QUERIES[name]: q(spark, sample).toArrow()) for name in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

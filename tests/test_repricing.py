@@ -31,7 +31,9 @@ def test_latest_valid_review_restarts_the_loan_from_its_balance(spark):
         review(4, 1, 20, "-1", day=4),
     ]
 
-    repriced = repricing.reprice_loans(table(spark, "loans", loans), table(spark, "rate_changes", reviews))
+    repriced = repricing.reprice_loans(
+        table(spark, "loans", loans), table(spark, "rate_changes", reviews)
+    )
 
     assert bag(repriced, "principal", "first_no", "old_payment", "new_payment") == Counter(
         [(Decimal("39015.28"), 13, Decimal("147.65"), Decimal("120.80"))]
@@ -67,7 +69,9 @@ def test_periods_merge_equal_rates_and_take_the_latest_review_of_an_instalment(s
         review(8, None, 5, "2"),
     ]
 
-    periods = repricing.rate_periods(table(spark, "loans", loans), table(spark, "rate_changes", reviews))
+    periods = repricing.rate_periods(
+        table(spark, "loans", loans), table(spark, "rate_changes", reviews)
+    )
 
     assert bag(periods, "loan_id", "period_no", "from_no", "to_no", "annual_rate_pct") == Counter(
         [(1, 1, 3, 5, 6), (1, 2, 6, 11, 7), (1, 3, 12, 12, 6), (2, 1, 1, 12, 0), (3, 1, 1, 12, 6)]

@@ -114,7 +114,9 @@ def test_every_join_on_a_hot_key_is_split_and_nothing_is_broadcast(spark, skewed
 
 def test_search_gives_the_same_labels_once_the_known_ones_are_too_many_to_broadcast(spark):
     # A wide first step, then a thin tail that leads back to the start.
-    links = spark.range(1, 1004).selectExpr("if(id > 1000, id - 1, 0) AS n", f"id % 1003 AS {target('n')}")
+    links = spark.range(1, 1004).selectExpr(
+        "if(id > 1000, id - 1, 0) AS n", f"id % 1003 AS {target('n')}"
+    )
     start = spark.range(1).selectExpr("id AS n", f"0 AS {LABEL}")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -76,10 +75,16 @@ def test_thirty_year_mortgage_has_the_known_figures(spark):
     mortgage = table(spark, "loans", [loan(1, "40000", "1.99", term=360)])
 
     def thirteenth(schedule):
-        return [str(schedule.where("instalment_no = 13").first()[name]) for name in AMOUNT_COLUMNS[:4]]
+        return [
+            str(schedule.where("instalment_no = 13").first()[name]) for name in AMOUNT_COLUMNS[:4]
+        ]
 
-    assert thirteenth(schedules.french_schedule(mortgage)) == ["147.65", "64.70", "82.95", "39015.28"]
-    assert thirteenth(schedules.german_schedule(mortgage)) == ["175.23", "64.12", "111.11", "38666.67"]
+    assert thirteenth(schedules.french_schedule(mortgage)) == [
+        "147.65", "64.70", "82.95", "39015.28"
+    ]
+    assert thirteenth(schedules.german_schedule(mortgage)) == [
+        "175.23", "64.12", "111.11", "38666.67"
+    ]
 
 
 def test_both_plans_match_exact_fractions_to_the_cent(book):
@@ -160,7 +165,10 @@ def test_rolled_forward_ledger_follows_the_recurrence_until_it_overflows(spark):
     exploding = [
         loan(number, principal, "333.333333", term=300, payments_per_year=1)
         for number, principal in ((100, "1234.56"), (101, "0.02"))
-    ] + [loan(102, "100.01", "50", term=300, payments_per_year=1), loan(103, "100.13", "300", term=30)]
+    ] + [
+        loan(102, "100.01", "50", term=300, payments_per_year=1),
+        loan(103, "100.13", "300", term=30),
+    ]
     records = FRENCH_BOOK + exploding
     expected = Counter()
     for record in records:
@@ -203,10 +211,14 @@ def test_rate_shock_restarts_at_the_first_instalment_on_or_after_the_day(spark):
 
 
 def test_yield_discounts_the_actual_payments_to_the_principal(book, holidays):
-    found = by_key(effective_annual_yield(book, holidays), "loan_id", "origin_date", "annual_factor")
+    found = by_key(
+        effective_annual_yield(book, holidays), "loan_id", "origin_date", "annual_factor"
+    )
 
     paying = [record for record in BOOK if any(row[2] for row in EXACT[record["loan_id"]])]
-    assert set(found) == {record["loan_id"] for record in paying if record["payments_per_year"] == 12}
+    assert set(found) == {
+        record["loan_id"] for record in paying if record["payments_per_year"] == 12
+    }
     for loan_id, (origin, factor) in found.items():
         record = BOOK[loan_id]
         value = sum(
@@ -222,13 +234,17 @@ def test_payment_quantiles_are_real_payments_near_their_rank(book):
     payments = defaultdict(list)
     for record in BOOK:
         for row in EXACT[record["loan_id"]]:
-            payments[record["plan_type"], months_later(record["start_date"], row[1]).year].append(row[2])
+            payments[
+                record["plan_type"], months_later(record["start_date"], row[1]).year
+            ].append(row[2])
 
     groups = portfolio.approx_payment_quantiles(book, quantiles).collect()
 
     assert {row[:2]: row.instalments for row in groups} == {k: len(v) for k, v in payments.items()}
     for row in groups:
         for name, quantile in quantiles.items():
-            ranks = [n for n, value in enumerate(sorted(payments[row[:2]]), 1) if value == row[name]]
+            ranks = [
+                n for n, value in enumerate(sorted(payments[row[:2]]), 1) if value == row[name]
+            ]
             nearest = min(abs(rank - quantile * row.instalments) for rank in ranks)
             assert nearest <= 0.002 * row.instalments + 1

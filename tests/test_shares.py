@@ -66,7 +66,9 @@ def test_preview_residuals_and_smallest_shares_agree_with_the_repair(spark):
 
     preview = by_key(proposed_repairs(shares), "expense_id", "asset_id", "out_of_range")
     residuals = by_key(share_residuals(shares), "expense_id", "null_shares", "residual")
-    smallest = by_key(smallest_shares(shares), "expense_id", "asset_id", "smallest_pct", "tied_rows")
+    smallest = by_key(
+        smallest_shares(shares), "expense_id", "asset_id", "smallest_pct", "tied_rows"
+    )
 
     assert preview == {
         1: (0, False),
@@ -100,7 +102,9 @@ def test_exactly_one_of_tied_and_identical_rows_changes(spark):
 
 
 def test_any_table_of_shares_can_be_repaired_to_any_total(spark):
-    seats = literal_table(spark, [("x", "a", 3), ("x", "b", 2)], "board string, party string, seats int")
+    seats = literal_table(
+        spark, [("x", "a", 3), ("x", "b", 2)], "board string, party string, seats int"
+    )
 
     repaired = rebalance_shares(seats, layout=ShareLayout("board", "party", "seats", None, total=7))
 
@@ -122,7 +126,9 @@ def test_job_repairs_all_expenses_with_a_listed_number_and_no_others(spark, tmp_
 
 def test_allocations_total_the_amount_whatever_the_shares(spark):
     amounts = {1: "100.00", 2: "-0.05", 4: "10", 5: "10", 6: "10", 7: None, 9: "0.01"}
-    expenses = [{"expense_id": n, "amount": a and Decimal(a), "deleted": 0} for n, a in amounts.items()]
+    expenses = [
+        {"expense_id": n, "amount": a and Decimal(a), "deleted": 0} for n, a in amounts.items()
+    ]
     expenses.append({"expense_id": 3, "amount": Decimal(1), "deleted": 1})
     just_under_half = [share(9, 0, "25"), share(9, 0, "24.9999"), share(9, 1, "50.0001")]
 

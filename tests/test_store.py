@@ -64,7 +64,10 @@ def test_upserts_and_appends_give_the_same_table_however_often_it_is_rewritten(
     steps = [
         (Append(pairs(spark, (1, "a"), (1, "b"))), "1a 1b"),
         (Append(pairs(spark, (2, "a"), (3, "a"))), "1a 1b 2a 3a"),
-        (Upsert(pairs(spark, (1, "c"), (2, "gone"), (4, "a"), (4, "b")), ["k"], keep), "1c 3a 4a 4b"),
+        (
+            Upsert(pairs(spark, (1, "c"), (2, "gone"), (4, "a"), (4, "b")), ["k"], keep),
+            "1c 3a 4a 4b",
+        ),
         (Upsert(pairs(spark, (2, "d"), (4, "gone")), ["k"], keep), "1c 2d 3a"),
         (Append(pairs(spark, (1, "e"))), "1c 1e 2d 3a"),
     ]

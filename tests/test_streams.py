@@ -14,8 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerframe.operators.cascade.analysis import identify_rows
-from ledgerframe.operators.requests import flag_undone, timed_deletes, timed_restores, undo_pairs
+from ledgerframe.operators.cascade.report import identify_rows
+from ledgerframe.operators.undo import flag_undone, timed_deletes, timed_restores, undo_pairs
 from ledgerframe.plans import streams_sql
 from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER
 from ledgerframe.sources.store import TableStore
@@ -150,14 +150,20 @@ def test_expense_leaves_the_list_when_an_edit_balances_it(deliver):
 def test_undo_window_is_open_at_its_start_and_closed_at_its_end(spark):
     # The week spans the change to summer time in the session's zone.
     deleted_at, tick = datetime(2024, 3, 27, 12), timedelta(microseconds=1)
-    gaps = [-tick, timedelta(0), tick, timedelta(days=6), timedelta(days=7), timedelta(days=7) + tick]
-    records = [request(n, "DELETE", listing_id=n, requested_at=deleted_at) for n in range(len(gaps))]
+    gaps = [
+        -tick, timedelta(0), tick, timedelta(days=6), timedelta(days=7), timedelta(days=7) + tick
+    ]
+    records = [
+        request(n, "DELETE", listing_id=n, requested_at=deleted_at) for n in range(len(gaps))
+    ]
     records += [
         request(10 + n, "RESTORE", asset_no=n, requested_at=deleted_at + gap)
         for n, gap in enumerate(gaps)
     ]
     queue = table(spark, "work_requests", records)
-    listings = table(spark, "listings", [{"listing_id": n, "asset_no": n} for n in range(len(gaps))])
+    listings = table(
+        spark, "listings", [{"listing_id": n, "asset_no": n} for n in range(len(gaps))]
+    )
     deletes, restores = timed_deletes(queue, listings), timed_restores(queue)
 
     seconds = by_key(undo_pairs(deletes, restores), "delete_id", "seconds_between")
