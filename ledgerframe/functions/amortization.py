@@ -84,6 +84,11 @@ def payment_at(terms: Column, left: Column) -> Column:
     return payment(terms, interest(terms, left))
 
 
+def first_payment(terms: Column) -> Column:
+    """The first payment, whose interest is that on the whole principal."""
+    return payment(terms, rounded_ratio([terms["principal"], terms["rate"]], [terms["divisor"]]))
+
+
 def annuity_factor(terms: Column, left: Column) -> Column:
     """The unrounded present value of ``left`` payments of 1 under FRENCH terms."""
     factor = _discount(terms["log_growth"], left) / F.nullif(terms["periodic_rate"], F.lit(0.0))

@@ -52,27 +52,32 @@ def divide_whole(dividend: Column, divisor: Column | int) -> Column:
 
 def divide_rounded(dividend: Column, divisor: Column) -> Column:
     """The exact quotient of two integers, rounded half away from zero. ``divisor`` is positive."""
-    half = F.when(dividend < 0, -divisor).otherwise(divisor)
-    return divide_whole(dividend * 2 + half, divisor * 2)
+    return _halve_outwards(divide_whole(dividend * 2, divisor), dividend < 0)
 
 
 def rounded_ratio(above: Sequence[Column], below: Sequence[Column]) -> Column:
     """:func:`divide_rounded` for two products of integers that may each outgrow a ``bigint``.
 
-    Only rows that really need them pay for wide decimals. The first factor of each product
-    must be a ``bigint``.
+    Only rows that really need them pay for wide decimals. Of all the factors, only the first
+    one ``above`` may be negative.
     """
 
     def products(number_type: str) -> list[Column]:
         return [reduce(mul, side[1:], side[0].cast(number_type)) for side in (above, below)]
 
-    dividend, divisor = products("double")
-    narrow = F.abs(dividend) + divisor < _SAFE_PRODUCT
-    return F.when(narrow, divide_rounded(*products("bigint"))).otherwise(
-        divide_rounded(*products(WIDE_INTEGER))
-    )
+    def twice_quotient(number_type: str) -> Column:
+        dividend, divisor = products(number_type)
+        return divide_whole(dividend * 2, divisor)
+
+    narrow = F.greatest(*map(F.abs, products("double"))) < _SAFE_PRODUCT
+    twice = F.when(narrow, twice_quotient("bigint")).otherwise(twice_quotient(WIDE_INTEGER))
+    return _halve_outwards(twice, above[0] < 0)
 
 
 def round_cents(cents: Column) -> Column:
     """Round non-negative cents held in a ``double`` half-up, even if a half came out a bit low."""
     return F.floor(cents * (1 + _ROUNDING_SLACK) + 0.5)
+
+
+def _halve_outwards(twice: Column, is_negative: Column) -> Column:
+    return divide_whole(twice + F.when(is_negative, -1).otherwise(1), 2)

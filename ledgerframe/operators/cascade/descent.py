@@ -105,7 +105,8 @@ class Descent:
     def _join_parents(self, rows: DataFrame, key: ForeignKey, how: str) -> DataFrame:
         values, parents = self._reached[key.parent.table]
         handed_down = self._rule.advance(F.col(LABEL), F.lit(1))
-        return values.join(rows, key, parents.for_join().withColumn(LABEL, handed_down), how)
+        offered = parents.refine(lambda labels: labels.withColumn(LABEL, handed_down))
+        return values.join(rows, key, offered, how)
 
     def _search(self, group: list[str]) -> None:
         """Label the referenced keys of a group of tables, whose parents outside it are done."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import Audit
@@ -17,10 +17,15 @@ from ledgerframe.operators.keyed import summarize, union_all
 from ledgerframe.sources.database import Tables, literal_table
 from ledgerframe.sources.scratch import materialize
 
-_NEAREST = LabelRule(
-    lowest_wins=True,
-    advance=lambda label, hops: label.withField("distance", label["distance"] + hops),
-)
+
+def _further_away(ancestor: Column, hops: Column) -> Column:
+    distance = (ancestor["distance"] + hops).alias("distance")
+    return F.struct(
+        distance, *(ancestor[name].alias(name) for name in ("ancestor_table", "ancestor_id"))
+    )
+
+
+_NEAREST = LabelRule(lowest_wins=True, advance=_further_away)
 
 
 def incomplete_cascades(

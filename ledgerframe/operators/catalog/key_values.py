@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerframe.operators.catalog.schema import ColumnSet, ForeignKey, Key, comparison_types
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.sources.database import Tables
+from ledgerframe.sources.scratch import Measured
 
 KEY_NO = "_key_no"
 
@@ -95,16 +96,24 @@ class KeyValues:
         return union_all(map(of_table, names)).where(f"{KEY_NO} IS NOT NULL")
 
     def join(
-        self, rows: DataFrame, constraint: Key | ForeignKey, values: DataFrame, how: str
+        self, rows: DataFrame, constraint: Key | ForeignKey, values: Measured, how: str
     ) -> DataFrame:
         """Join ``rows``, by their value of a constraint, with the other columns of ``values``.
 
         Nulls are equal within a key, but match nothing in a foreign key.
         """
-        equals = "=" if isinstance(constraint, ForeignKey) else "<=>"
-        pairs = self._own_parts(constraint).items()
-        same_value = F.expr(" AND ".join(f"{own} {equals} {part}" for part, own in pairs))
-        of_key = values.where(f"{KEY_NO} = {self._number(constraint)}")
+        is_reference, number = isinstance(constraint, ForeignKey), self._number(constraint)
+        same_value = [
+            F.expr(f"{own} {'=' if is_reference else '<=>'} {part}")
+            for part, own in self._own_parts(constraint).items()
+        ]
+        if is_reference and how == "left" and not values.is_small:
+            # Optional references are mostly null. Scatter those rows instead of sending them all
+            # to one task, under numbers that no key has.
+            scattered = -1 - F.pmod(F.hash(quoted(rows.columns[0])), F.lit(2**30))
+            own_number = F.when(is_complete(constraint), number).otherwise(scattered)
+            same_value.append(own_number == F.col(KEY_NO))
+        of_key = values.for_join().where(f"{KEY_NO} = {number}")
         return rows.join(of_key, same_value, how).drop(*self.columns)
 
     def text(self) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.cascade.descent import INHERITED, OWN, THROUGH, Descent
 from ledgerframe.operators.catalog.key_values import KeyValues
-from ledgerframe.operators.catalog.schema import Schema
+from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
 from ledgerframe.operators.graph import SHORTEST_PATH
 from ledgerframe.operators.integrity.violations import (
     failed_checks,
@@ -46,18 +46,19 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
     distinct = stage_all(lambda name: tables[name].distinct())
     values = KeyValues(distinct, schema.foreign_keys, schema.keys)
     offences = offending_values(distinct, schema.keys, schema.foreign_keys)
-    offending = materialize(
-        offences.drop("table_name", "key_text", "problem", "row_count")
-    ).for_join()
+    offending = materialize(offences.drop("table_name", "key_text", "problem", "row_count"))
+
+    def flag_offenders(rows: DataFrame, constraint: Key | ForeignKey, flag: str) -> DataFrame:
+        own = offending.refine(
+            lambda found: found.where(F.col("constraint_name") == constraint.name)
+        )
+        return values.join(rows, constraint, own, "left").withColumnRenamed("constraint_name", flag)
 
     def with_own_faults(name: str) -> DataFrame:
         rows, holds = distinct[name], dict(conditions.get(name, {}))
         for number, constraint in enumerate(item for item in keyed if item.table == name):
-            found = f"_offending_{number}"
-            bad_values = offending.where(F.col("constraint_name") == constraint.name)
-            bad_values = bad_values.withColumnRenamed("constraint_name", found)
-            rows = values.join(rows, constraint, bad_values, "left")
-            holds[constraint.name] = F.col(found).isNull()
+            rows = flag_offenders(rows, constraint, f"_breaks_{number}")
+            holds[constraint.name] = F.col(f"_breaks_{number}").isNull()
         judged = rows.select(*distinct[name].columns, failed_checks(holds).alias(BROKEN))
         return judged.withColumn(OWN, F.when(F.col(BROKEN).isNotNull(), 1))
 

@@ -85,23 +85,21 @@ def rolled_forward_schedule(loans: DataFrame) -> DataFrame:
     opening = F.col("opening_balance")
     later_blocks = F.expr(f"CAST((term - first_no) div {_BLOCK} AS int)")
     block_openings = running_states(steps(later_blocks), opening, after_block)
-    kept = ("loan_id", "payment", "rate", "divisor")
+    block_length = F.expr(f"least({_BLOCK}, term - from_no + 1)")
     blocks = (
         spread(_opening_position(loans), "loan_id")
-        .select(*kept, "first_no", "term", F.posexplode(block_openings))
-        .selectExpr(
-            *kept, "term", f"first_no + pos * {_BLOCK} AS from_no", "col AS opening_balance"
-        )
+        .select("*", F.posexplode(block_openings).alias("block", "block_opening"))
+        .withColumn("from_no", F.expr(f"first_no + block * {_BLOCK}"))
     )
-    later_rows = F.expr(f"least({_BLOCK - 1}, term - from_no)")
-    openings = running_states(steps(later_rows), opening, _next_balance)
+    balances = running_states(steps(block_length), F.col("block_opening"), _next_balance)
     rows = (
-        blocks.select(*kept, "from_no", F.posexplode(openings))
-        .selectExpr(*kept, "from_no + pos AS instalment_no", "col AS opening_balance")
-        .withColumn("interest", _interest(opening))
-        .selectExpr("*", "payment - interest AS principal_paid")
-        .selectExpr("*", "opening_balance - principal_paid AS closing_balance")
-        .where(" AND ".join(f"abs({name}) < {MONEY_LIMIT_CENTS}" for name in AMOUNT_COLUMNS))
+        blocks.select("loan_id", "payment", "from_no", balances.alias("balances"))
+        .selectExpr("*", f"posexplode(slice(balances, 2, {_BLOCK})) AS (place, closing_balance)")
+        .selectExpr("*", "from_no + place AS instalment_no", "balances[place] AS opening_balance")
+        .selectExpr("*", "opening_balance - closing_balance AS principal_paid")
+        .selectExpr("*", "payment - principal_paid AS interest")
+        .where("closing_balance IS NOT NULL")
+        .where(F.greatest(*map(F.abs, AMOUNT_COLUMNS)) < MONEY_LIMIT_CENTS)
     )
     return amounts_as_money(rows.selectExpr("loan_id", "instalment_no", *AMOUNT_COLUMNS))
 
@@ -119,7 +117,7 @@ def _opening_position(loans: DataFrame) -> DataFrame:
         *loans.columns,
         "terms.rate",
         "terms.divisor",
-        amortization.payment(F.col("terms"), interest_due=F.lit(0)).alias("payment"),
+        amortization.first_payment(F.col("terms")).alias("payment"),
         F.col("terms.principal").alias("opening_balance"),
     )
 

@@ -98,14 +98,10 @@ def quote_rate_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
         END""")
     judged = _as_reviews(changes).join(loans, "loan_id", "left").withColumn("verdict", verdict)
     quoted = F.col("verdict") == "QUOTED"
-
-    def if_quoted(*names: str) -> dict[str, Column]:
-        return {name: F.when(quoted, F.col(name)) for name in names}
-
-    amounts = ("balance", "old_payment", "new_payment")
-    priced = _with_quote(judged.withColumns(if_quoted("instalment_no", "new_rate_pct")))
-    return priced.withColumns(if_quoted(*amounts)).select(
-        "change_id", "loan_id", "verdict", *amounts
+    # Without these two inputs, all three amounts come out null.
+    inputs = {name: F.when(quoted, F.col(name)) for name in ("principal", "instalment_no")}
+    return _with_quote(judged.withColumns(inputs)).select(
+        "change_id", "loan_id", "verdict", "balance", "old_payment", "new_payment"
     )
 
 
@@ -203,17 +199,17 @@ def _valid_reviews(loans: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _with_quote(reviews: DataFrame) -> DataFrame:
     """Add the ``balance`` at the reviewed instalment, its ``old_payment`` and ``new_payment``."""
-    old, new, balance, left = F.col("old"), F.col("new"), F.col("balance"), instalments_left()
+    old, new, balance, left = F.col("old"), F.col("new"), F.col("balance"), F.col("unpaid")
     new_rate = amortization.rate_units(F.col("new_rate_pct"))
     return (
-        reviews.withColumn("old", contract_terms())
+        reviews.withColumns({"old": contract_terms(), "unpaid": instalments_left()})
         .withColumn("balance", amortization.balance(old, left))
         .withColumn("new", restarted_terms(balance, new_rate, F.col("instalment_no")))
         .withColumns(
             {
                 "balance": to_money(balance),
                 "old_payment": to_money(amortization.payment_at(old, left)),
-                "new_payment": to_money(amortization.payment_at(new, left)),
+                "new_payment": to_money(amortization.first_payment(new)),
             }
         )
     )

@@ -1,18 +1,25 @@
-"""The true annual yield of a loan, from its rounded payments and actual collection dates."""
+"""The true annual yield of a loan, from its rounded payments and actual collection dates.
+
+The yield is sought as a continuous rate. The logarithm of the payments' present value is convex
+and falls with that rate, so Newton's method converges from any start. Starting at the contract's
+own rate, one pass over the instalments settles almost every loan, and only the others go on.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import add_months_keeping_end
+from ledgerframe.operators.keyed import union_all
 from ledgerframe.operators.loans.schedules import collection_dates, schedule_in_cents
+from ledgerframe.operators.loans.screening import TERM_COLUMNS
+from ledgerframe.sources.scratch import materialize
 
 DAYS_PER_YEAR = 365
 
-# Newton's method doubles its correct digits, so after a step this small no other is needed.
-_SETTLED_STEP = 1e-7
-_MAX_STEPS = 100
+# A rate is settled when the first neglected term of its correction is below this.
+_TOLERANCE = 1e-11
 
 
 def effective_annual_yield(loans: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -21,49 +28,55 @@ def effective_annual_yield(loans: DataFrame, holidays: DataFrame | None = None)
     1.05 means 5% a year. Time runs from ``origin_date``, a month before the first outstanding
     due date. Loans that never pay anything have no yield and give no row.
     """
-    origin = add_months_keeping_end(F.col("start_date"), F.col("first_no") - 1)
-    monthly = loans.where("payments_per_year = 12 AND principal > 0")
-    schedule = schedule_in_cents(monthly.withColumn("origin_date", origin))
-    flow = F.expr(f"""
-        if(payment > 0,
-           named_struct('years', datediff(effective_date, origin_date) / {DAYS_PER_YEAR},
-                        'part', payment / terms.principal),
-           NULL)""")
-    # A list holds one loan's instalments, which already lie together in one task.
-    flows = (
-        collection_dates(schedule, holidays)
-        .groupBy("loan_id", "origin_date")
-        .agg(F.collect_list(flow).alias("flows"), F.max("periodic_rate").alias("monthly_rate"))
-        .where("size(flows) > 0")
+    pending = materialize(
+        loans.where("payments_per_year = 12 AND principal > 0").select(
+            "loan_id",
+            *TERM_COLUMNS,
+            add_months_keeping_end(F.col("start_date"), F.col("first_no") - 1).alias("origin_date"),
+            F.expr("12 * log1p(annual_rate_pct / 1200D) AS rate"),
+        )
     )
-    factor = F.exp(_continuous_rate(F.col("flows"), guess=12 * F.log1p("monthly_rate")))
-    return flows.select("loan_id", "origin_date", factor.alias("annual_factor"))
+    settled = []
+    while pending.rows or not settled:
+        estimates = materialize(_improve_rates(pending.frame, holidays))
+        settled.append(estimates.frame.where("settled"))
+        open_rates = estimates.for_join().where("NOT settled").select("loan_id", "rate")
+        pending = materialize(pending.frame.drop("rate").join(open_rates, "loan_id"))
+    return union_all(settled).selectExpr("loan_id", "origin_date", "exp(rate) AS annual_factor")
 
 
-def _continuous_rate(flows: Column, guess: Column) -> Column:
-    """The rate at which the flows, each a ``part`` of the principal, are worth exactly 1.
+def _improve_rates(loans: DataFrame, holidays: DataFrame | None) -> DataFrame:
+    """A better ``rate`` for each loan that pays anything, and whether it is ``settled``.
 
-    The logarithm of their present value is convex and falls with the rate, so Newton's method
-    converges on it from any ``guess``. From the contract's own rate it takes two or three steps.
+    The derivatives of the log present value are the mean, variance and third moment of the
+    payment times, weighted by present value. Close to the solution, the last two extend Newton's
+    step to the third order.
     """
-
-    def estimate(rate: Column, step: Column) -> Column:
-        return F.struct(rate.alias("rate"), step.alias("step"))
-
-    def sums(value: Column, timed_value: Column) -> Column:
-        return F.struct(value.alias("value"), timed_value.alias("timed_value"))
-
-    def improve(current: Column, _attempt: Column) -> Column:
-        def add_flow(total: Column, flow: Column) -> Column:
-            value = flow["part"] * F.exp(-current["rate"] * flow["years"])
-            return sums(total["value"] + value, total["timed_value"] + value * flow["years"])
-
-        def take_step(total: Column) -> Column:
-            step = F.log(total["value"]) * total["value"] / total["timed_value"]
-            return estimate(current["rate"] + step, step)
-
-        improved = F.aggregate(flows, sums(F.lit(0.0), F.lit(0.0)), add_flow, take_step)
-        return F.when(F.abs(current["step"]) < _SETTLED_STEP, current).otherwise(improved)
-
-    attempts = F.array_repeat(F.lit(0), _MAX_STEPS)
-    return F.aggregate(attempts, estimate(guess, F.lit(1.0)), improve)["rate"]
+    flows = (
+        collection_dates(schedule_in_cents(loans), holidays)
+        .withColumn("years", F.datediff("effective_date", "origin_date") / DAYS_PER_YEAR)
+        .selectExpr(
+            "*", "if(payment > 0, payment / terms.principal * exp(-rate * years), 0) AS part"
+        )
+    )
+    powers = ("part", "part * years", "part * years * years", "part * years * years * years")
+    sums = (F.expr(f"sum({term}) AS sum_{power}") for power, term in enumerate(powers))
+    return (
+        flows.groupBy("loan_id", "origin_date", "rate")
+        .agg(*sums, F.max("years").alias("horizon"))
+        .where("sum_0 > 0")
+        .selectExpr("*", "sum_1 / sum_0 AS mean", "ln(sum_0) * sum_0 / sum_1 AS step")
+        .selectExpr(
+            "*",
+            "(sum_2 / sum_1 - mean) / 2 AS bend",
+            "(sum_3 / sum_1 - 3 * sum_2 / sum_0 + 2 * mean * mean) / 6 AS twist",
+            f"pow(step, 4) * pow(horizon, 3) < {_TOLERANCE} AS settled",
+        )
+        .selectExpr(
+            "loan_id",
+            "origin_date",
+            "settled",
+            "rate + step + if(settled, step * step * (bend + step * (2 * bend * bend - twist)), 0)"
+            " AS rate",
+        )
+    )

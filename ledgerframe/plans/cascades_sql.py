@@ -212,7 +212,9 @@ CASCADE_REPORT = f"""{ROW_RELATIONS}, {soft_deleted()}, {purged()}, {_restored()
         SELECT run_name, table_name, 'TABLE', 1 FROM affected JOIN given USING (node)
         UNION ALL
         SELECT run_name, table_name, constraint_name, 1
-        FROM affected JOIN links ON parent = affected.node JOIN given ON given.node = child)
+        FROM (SELECT DISTINCT run_name, constraint_name, child
+              FROM affected JOIN links ON parent = node)
+        JOIN given ON node = child)
     SELECT run_name, table_name, counted_by, sum(n)::BIGINT AS row_count
     FROM counted GROUP BY ALL"""
 

@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -8,7 +8,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,10 @@ class Measured:
         """The rows, to be broadcast if they are small and shuffled otherwise."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def refine(self, change: Callable[[DataFrame], DataFrame]) -> Measured:
+        """Apply a ``change`` that makes the rows no larger, so the measures still bound them."""
+        return replace(self, frame=change(self.frame))
+
     def union(self, other: Measured) -> Measured:
         """The rows of both, which must have the same columns in the same order."""
         frame = self.frame.union(other.frame)

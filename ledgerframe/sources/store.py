@@ -23,8 +23,8 @@ from ledgerframe.session import map_concurrently
 from ledgerframe.sources.database import Database, Tables
 from ledgerframe.sources.files import Folder
 
-# A table that has grown to this many folders is rewritten as one by its next change.
-MAX_FOLDERS = 32
+# Reading a table gets dearer with each upsert on top of it, so after this many it is rewritten.
+MAX_UPSERTS = 32
 
 _RELEASE = "_release"
 _KEEP = "_keep"
@@ -62,6 +62,10 @@ class _Files:
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    def takes_upsert(self, key: Sequence[str]) -> bool:
+        """Whether one more upsert by ``key`` can lie on top, without rewriting the table."""
+        return len(self.upserts) < MAX_UPSERTS and self.key in ([], list(key))
+
 
 class TableStore(Mapping[str, DataFrame]):
     """The tables published at ``path``, laid over the unchanged tables of ``source``.
@@ -104,6 +108,14 @@ class TableStore(Mapping[str, DataFrame]):
         self.release, self.progress, self._files = release["release"], release["progress"], files
         self._opened = {name: rows for name, rows in self._opened.items() if name not in changes}
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a published table that have one of the distinct ``keys``.
+
+        They are picked before any upserts are applied, so a few keys cost a scan but no shuffle
+        of the table. The columns of ``keys`` must be those by which the table is upserted.
+        """
+        return self._read(self._files[name], keys)
+
     def snapshot(self) -> Tables:
         """The tables as they are now, whatever is published later."""
         return copy.copy(self)
@@ -132,10 +144,9 @@ class TableStore(Mapping[str, DataFrame]):
     def _write(self, name: str, change: Change) -> _Files:
         folder = f"{name}/{self.release + 1:06d}-{uuid.uuid4().hex}"
         stored = self._files.get(name)
-        has_room = stored is not None and len(stored.folders + stored.upserts) < MAX_FOLDERS
-        if has_room and isinstance(change, Append) and not stored.upserts:
+        if stored and isinstance(change, Append) and not stored.upserts:
             rows, files = change.rows, replace(stored, folders=[*stored.folders, folder])
-        elif has_room and isinstance(change, Upsert) and stored.key in ([], list(change.key)):
+        elif stored and isinstance(change, Upsert) and stored.takes_upsert(change.key):
             marks = {_RELEASE: F.lit(self.release + 1), _KEEP: F.lit(change.keep)}
             rows = change.rows.withColumns(marks)
             files = replace(stored, upserts=[*stored.upserts, folder], key=list(change.key))
@@ -156,20 +167,21 @@ class TableStore(Mapping[str, DataFrame]):
             return _without_keys(self[name], change.rows, change.key).unionByName(kept)
         return change
 
-    def _read(self, files: _Files) -> DataFrame:
-        rows = self._scan(files.folders, StructType.fromJson(files.schema))
+    def _read(self, files: _Files, keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(files.folders, StructType.fromJson(files.schema), keys)
         if not files.upserts:
             return rows
         marked = StructType.fromJson(files.schema).add(_RELEASE, "integer").add(_KEEP, "boolean")
-        newest = upserts = self._scan(files.upserts, marked)
+        newest = upserts = self._scan(files.upserts, marked, keys)
         last_release = upserts.groupBy(*files.key).agg(F.max(_RELEASE).alias(_RELEASE))
         if len(files.upserts) > 1:
             newest = upserts.join(last_release, [*files.key, _RELEASE], "left_semi")
         untouched = _without_keys(rows, last_release, files.key)
         return untouched.unionByName(newest.where(_KEEP).drop(_RELEASE, _KEEP))
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _scan(self, folders: list[str], schema: StructType, keys: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
 
 def _without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

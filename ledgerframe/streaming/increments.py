@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.keyed import summarize
-from ledgerframe.sources.database import Tables
+from ledgerframe.sources.store import TableStore
 
 
-def stored_matches(store: Tables, table: str, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+def stored_matches(
+    store: TableStore, table: str, arrived: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """The rows of ``table`` with a key that is in ``arrived``, which has the same columns."""
-    if table not in store:
+    if table not in store.published:
         return arrived.limit(0)
-    matches = store[table].join(summarize(arrived, key), list(key), "left_semi")
-    return matches.select(arrived.columns)
+    return store.lookup(table, summarize(arrived, key)).select(arrived.columns)
 
 
 def add_to_totals(
-    store: Tables, table: str, increments: DataFrame, key: Sequence[str]
+    store: TableStore, table: str, increments: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """The new totals of the keys in ``increments``: each other column plus its stored value."""
     sums = (
@@ -32,14 +33,14 @@ def add_to_totals(
 
 
 def version_swaps(
-    store: Tables, table: str, arrived: DataFrame, key: Sequence[str], order: Sequence[str]
+    store: TableStore, table: str, arrived: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The ``arrived`` rows that are new or newer, with ``sign`` 1, and those they replace, with -1.
 
     Both ``arrived`` and ``table`` have one row per key. Late and repeated rows drop out, so
     totals can be kept by adding up the signed rows.
     """
-    if table not in store:
+    if table not in store.published:
         return arrived.withColumn("sign", F.lit(1))
     version = F.struct(*order, *(name for name in arrived.columns if name not in (*key, *order)))
     stored = stored_matches(store, table, arrived, key).select(*key, version.alias("old"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from ledgerframe.operators.cascade.cascades import cascade_purge
 from ledgerframe.operators.cascade.marking import delete_unaudited_children, mark_deleted
 from ledgerframe.operators.catalog.schema import ForeignKey, Key
 from ledgerframe.operators.graph import LABEL, SHORTEST_PATH, spread_labels, target
+from ledgerframe.operators.loans import yields
 from ledgerframe.operators.shares.allocation import allocate_expenses
 from ledgerframe.plans import cascades, integrity, loans, shares
 from tests.support import AUDIT, bag, settings
@@ -33,6 +35,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def first_yield_pass(spark, folder) -> DataFrame:
+    """The pass over all instalments that the yield query runs before it returns."""
+    with mock.patch.object(yields, "materialize", wraps=yields.materialize) as spy:
+        loans.effective_annual_yield(spark, folder)
+    stored = [call.args[0] for call in spy.call_args_list]
+    return next(frame for frame in stored if "settled" in frame.columns).select("*")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -42,7 +52,7 @@ def plan_of(frame: DataFrame) -> str:
         loans.rolled_forward_schedule,
         loans.compare_plan_types,
         loans.reconcile_schedules,
-        loans.effective_annual_yield,
+        first_yield_pass,
     ],
 )
 def test_loans_are_spread_first_and_instalments_are_never_shuffled(spark, sample, query):
@@ -112,6 +122,17 @@ def test_every_join_on_a_hot_key_is_split_and_nothing_is_broadcast(spark, skewed
     assert "Broadcast" not in final_plan
 
 
+def test_rows_without_a_reference_are_scattered_even_without_adaptive_execution(spark, skewed):
+    optional = skewed["shares"].selectExpr("asset_id", "nullif(expense_id, 1) AS expense_id")
+
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        survivors = purge_shares(skewed | {"shares": optional})
+        rows_per_task = survivors.groupBy(F.spark_partition_id()).count().collect()
+
+    assert max(row["count"] for row in rows_per_task) < SHARE_ROWS / 5
+    assert survivors.where("expense_id IS NULL").count() >= SHARE_ROWS / 3
+
+
 def test_search_gives_the_same_labels_once_the_known_ones_are_too_many_to_broadcast(spark):
     # A wide first step, then a thin tail that leads back to the start.
     links = spark.range(1, 1004).selectExpr(

@@ -55,11 +55,11 @@ def test_writer_that_missed_a_release_is_refused(spark, tmp_path):
         second.publish({}, writer="second")
 
 
-@pytest.mark.parametrize("max_folders", [2, 32])
+@pytest.mark.parametrize("max_upserts", [1, 32])
 def test_upserts_and_appends_give_the_same_table_however_often_it_is_rewritten(
-    spark, tmp_path, monkeypatch, max_folders
+    spark, tmp_path, monkeypatch, max_upserts
 ):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", max_upserts)
     store, keep = TableStore(spark, str(tmp_path)), F.col("v") != "gone"
     steps = [
         (Append(pairs(spark, (1, "a"), (1, "b"))), "1a 1b"),
@@ -75,6 +75,8 @@ def test_upserts_and_appends_give_the_same_table_however_often_it_is_rewritten(
     for change, expected in steps:
         store.publish({"t": change})
         assert " ".join(f"{k}{v}" for k, v in sorted(store["t"].collect())) == expected
+        even = pairs(spark, (2, None), (4, None)).select("k")
+        assert bag(store.lookup("t", even)) == bag(store["t"].where("k IN (2, 4)"))
 
 
 def test_rows_are_broadcast_only_if_their_measured_bytes_allow_it(spark):
