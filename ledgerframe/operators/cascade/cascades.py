@@ -242,6 +242,5 @@ def _with_seed_flag(rows: DataFrame, seed: Seed, eligible: Column) -> DataFrame
     found = materialize(named.select(*seed.columns, F.lit(True).alias(_SEED)).distinct())
     if not found.rows:
         return None
-    return flag_seeds(
-        rows.join(found.for_join(), seed.columns, "left"), F.col(_SEED), eligible, _SEED
-    )
+    matched = rows.join(found.for_join(), seed.columns, "left").select(*rows.columns, _SEED)
+    return flag_seeds(matched, F.col(_SEED), eligible, _SEED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,24 @@ class Catalog:
         owned = F.col("owner_name") == owner
         return Catalog(self.constraints.where(owned), self.columns.where(owned))
 
+    def as_seen_by(self, owner: str, others: Collection[str]) -> Catalog:
+        """The parts of ``owner`` and ``others``, with the others' names written ``other.name``."""
+
+        def local(name_col: str, owner_col: str = "owner_name") -> Column:
+            qualified = F.concat(owner_col, F.lit("."), name_col)
+            return F.when(F.col(owner_col) == owner, F.col(name_col)).otherwise(qualified)
+
+        visible = F.col("owner_name").isin(owner, *others)
+        names = {
+            "constraint_name": local("constraint_name"),
+            "table_name": local("table_name"),
+            "r_constraint_name": local("r_constraint_name", "r_owner_name"),
+        }
+        return Catalog(
+            self.constraints.where(visible).withColumns(names),
+            self.columns.where(visible).withColumn("constraint_name", names["constraint_name"]),
+        )
+
     def column_lists(self) -> DataFrame:
         """Each constraint's ``column_names`` by position, with nulls last and ties by name."""
         ordered = F.expr("""

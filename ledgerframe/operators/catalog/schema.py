@@ -74,12 +74,15 @@ class Schema:
 def load_schema(
     tables: Tables, catalog: Catalog, owner: str, selected: Column | None = None
 ) -> Schema:
-    """Resolve the constraints of ``owner`` on ``tables``, or only those that meet ``selected``."""
-    owned = catalog.owned_by(owner)
+    """Resolve the constraints of ``owner`` on ``tables``, or only those that meet ``selected``.
+
+    Another owner's table takes part if ``tables`` has it under the name ``other.table``.
+    """
+    visible = catalog.as_seen_by(owner, {name.split(".")[0] for name in tables if "." in name})
     definitions = (
-        owned.constraints.where(F.col("table_name").isin(list(tables)))
+        visible.constraints.where(F.col("table_name").isin(list(tables)))
         .withColumn("selected", F.lit(True) if selected is None else selected)
-        .join(owned.column_lists(), list(CONSTRAINT_ID), "left")
+        .join(visible.column_lists(), list(CONSTRAINT_ID), "left")
         .collect()
     )
     definitions.sort(key=lambda row: row.constraint_name)
@@ -102,7 +105,7 @@ def load_schema(
         elif row.constraint_type == CHECK and row.check_condition is not None:
             checks.append(Check(row.constraint_name, row.table_name, row.check_condition))
         elif row.constraint_type == FOREIGN_KEY and has_columns(row):
-            parent = all_keys.get(row.r_constraint_name) if row.r_owner_name == owner else None
+            parent = all_keys.get(row.r_constraint_name)
             if parent and _can_refer(tables, ColumnSet(*parts(row)), parent):
                 foreign_keys.append(ForeignKey(*parts(row), parent, row.status == ENABLED))
             else:

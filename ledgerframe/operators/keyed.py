@@ -78,10 +78,8 @@ def repeat_rows(rows: DataFrame, times: Column, key: str) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0L, _times - 1, {_COPIES_PER_CHUNK}L)) AS _offset")
     )
     size = f"CAST(least({_COPIES_PER_CHUNK}, _times - _offset) AS int)"
-    copies = spread(chunks, key, "_offset").selectExpr(
-        "*", f"explode(array_repeat(0, {size})) AS _copy"
-    )
-    return copies.select(rows.columns)
+    copy = F.explode(F.array_repeat(F.lit(0), F.expr(size)))
+    return spread(chunks, key, "_offset").withColumn("_copy", copy).select(rows.columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], result_col: str) -> DataFrame:
@@ -91,11 +89,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], result_col: str) -> DataF
     them. Only those sizes, one per partition, are collected and broadcast.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
-        ranges.selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
-        )
-    ).frame
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(places)).frame
     sizes = placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
     offsets, next_number = [], 1
     for range_no, first_id, size in sorted(sizes):

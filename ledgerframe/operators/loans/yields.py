@@ -20,6 +20,8 @@ DAYS_PER_YEAR = 365
 
 # A rate is settled when the first neglected term of its correction is below this.
 _TOLERANCE = 1e-11
+# Far more passes than any usable loan needs.
+_MAX_PASSES = 100
 
 
 def effective_annual_yield(loans: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -37,12 +39,15 @@ def effective_annual_yield(loans: DataFrame, holidays: DataFrame | None = None)
         )
     )
     settled = []
-    while pending.rows or not settled:
+    for _attempt in range(_MAX_PASSES):
         estimates = materialize(_improve_rates(pending.frame, holidays))
         settled.append(estimates.frame.where("settled"))
         open_rates = estimates.for_join().where("NOT settled").select("loan_id", "rate")
         pending = materialize(pending.frame.drop("rate").join(open_rates, "loan_id"))
-    return union_all(settled).selectExpr("loan_id", "origin_date", "exp(rate) AS annual_factor")
+        if not pending.rows:
+            factor = F.exp("rate").alias("annual_factor")
+            return union_all(settled).select("loan_id", "origin_date", factor)
+    raise ArithmeticError(f"the yield of {pending.rows} loans did not converge")
 
 
 def _improve_rates(loans: DataFrame, holidays: DataFrame | None) -> DataFrame:

@@ -18,6 +18,10 @@ Tables = Mapping[str, DataFrame]
 _SUFFIX = ".parquet"
 
 
+class MissingTableError(KeyError):
+    """A database has no table of the given name."""
+
+
 def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named tables of a database."""
     return {name: tables[name] for name in names}
@@ -57,7 +61,7 @@ class Database(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name not in self:
-                raise KeyError(f"{self.folder} has no table {name!r}")
+                raise MissingTableError(f"{self.folder} has no table {name!r}")
             self._opened[name] = read_table(self.spark, table_path(self.folder, name), name)
         return self._opened[name]
 

@@ -12,6 +12,8 @@ from ledgerframe.sources.schemas import SCHEMAS
 from ledgerframe.sources.scratch import Staging
 from ledgerframe.sources.store import Change, TableStore
 
+BYTES_PER_BATCH = 64 * 2**30
+
 # Turns the rows of a micro-batch into changes, and may stage intermediate rows for them.
 BatchHandler = Callable[[DataFrame, Staging], Mapping[str, Change]]
 
@@ -22,7 +24,8 @@ class Feed:
 
     Attributes:
         path: a folder of files, or a single file.
-        files_per_batch: the most files in one micro-batch; by default all that are new.
+        files_per_batch: the most files in one micro-batch; by default, a backlog is worked off
+            in batches of about ``BYTES_PER_BATCH``.
         poll_interval: such as ``"1 minute"``; without it the stream ends when it has caught up.
     """
 
@@ -35,6 +38,8 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # The file source takes a single file only when it is written as a pattern.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import Audit
 from ledgerframe.operators.cascade import cascades, marking, previews, report
-from ledgerframe.operators.catalog.schema import ForeignKey
+from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys
 from ledgerframe.sources.database import literal_table
 from tests import shop
 from tests.shop import FOREIGN_KEYS, LINKS, ROWS, STAFF_LINKS, assert_tables_hold
-from tests.support import AUDIT, NOW, STAMPED, bag, by_key, distances
+from tests.support import AUDIT, NOW, STAMPED, bag, by_key, catalog, constraint, distances
 
 NAMED = [("teams", number) for number in (1, 2, 3, 4, 5, 6)]
 STAFF = [row for row in ROWS if row[0] in ("teams", "people")]
@@ -117,6 +117,30 @@ def test_purge_refuses_what_it_could_not_record(tables):
         cascades.cascade_purge(tables, FOREIGN_KEYS, "seats", F.lit(True), AUDIT)
 
 
+def test_cascade_enters_another_owners_table_only_through_its_own_foreign_keys(spark, tables):
+    rules = catalog(
+        spark,
+        constraint("pk", "teams", "P", "id"),
+        constraint("pk", "teams", "P", "id", owner_name="branch"),
+        constraint("to_branch", "seats", "R", "place", onto="pk", owner_name="branch"),
+        constraint(
+            "to_shop", "seats", "R", "room", onto="pk", owner_name="branch", r_owner_name="shop"
+        ),
+        constraint("off", "teams", "R", "lead", onto="pk", status="DISABLED"),
+    )
+    database = {
+        "teams": tables["teams"], "branch.teams": tables["teams"], "branch.seats": tables["seats"]
+    }
+
+    keys = enabled_foreign_keys(database, rules, "shop")
+    cascade = cascades.cascade_purge(database, keys, "teams", F.col("id") == SEEDS[0][1], AUDIT)
+
+    assert [key.name for key in cascade.depths] == ["branch.to_shop"]
+    removed = {SEEDS[0][1], *(row[1] for row in ROWS if row[0] == "teams" and is_marked(row))}
+    kept = Counter(ROWS[row] for row in ROWS if row[0] == "seats" and ROWS[row][0] not in removed)
+    assert bag(cascade.changed_tables()["branch.seats"]) == kept != bag(tables["seats"])
+
+
 def test_impact_counts_each_dependant_once_per_seed(tables, seed):
     expected = {}
     for origin in NAMED:
