@@ -25,6 +25,8 @@ from ledgerframe.sources.files import Folder
 
 # Reading a table gets dearer with each upsert on top of it, so after this many it is rewritten.
 MAX_UPSERTS = 32
+# This many appended folders of one size are merged into one, so their number grows only slowly.
+APPENDS_PER_MERGE = 16
 
 _RELEASE = "_release"
 _KEEP = "_keep"
@@ -61,6 +63,14 @@ class _Files:
     folders: list[str]
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    appends: int = 0
+
+    def split_for_append(self) -> tuple[list[str], list[str]]:
+        """The folders that the next append leaves, and those it absorbs, as in carrying a digit."""
+        kept, number = len(self.folders), self.appends + 1
+        while number % APPENDS_PER_MERGE == 0:
+            kept, number = kept - (APPENDS_PER_MERGE - 1), number // APPENDS_PER_MERGE
+        return self.folders[:kept], self.folders[kept:]
 
     def takes_upsert(self, key: Sequence[str]) -> bool:
         """Whether one more upsert by ``key`` can lie on top, without rewriting the table."""
@@ -145,7 +155,10 @@ class TableStore(Mapping[str, DataFrame]):
         folder = f"{name}/{self.release + 1:06d}-{uuid.uuid4().hex}"
         stored = self._files.get(name)
         if stored and isinstance(change, Append) and not stored.upserts:
-            rows, files = change.rows, replace(stored, folders=[*stored.folders, folder])
+            rows, (kept, absorbed) = change.rows, stored.split_for_append()
+            if absorbed:
+                rows = rows.unionByName(self._read(replace(stored, folders=absorbed)))
+            files = replace(stored, folders=[*kept, folder], appends=stored.appends + 1)
         elif stored and isinstance(change, Upsert) and stored.takes_upsert(change.key):
             marks = {_RELEASE: F.lit(self.release + 1), _KEEP: F.lit(change.keep)}
             rows = change.rows.withColumns(marks)

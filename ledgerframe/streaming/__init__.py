@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as messages arrive.
 
-No job drops a message for being late, so none uses a watermark. Those that must count each
-message once keep its id in Spark's state store, which should be RocksDB on a cluster.
+No job may drop a message for being late, so no watermark could bound Spark's own state. The
+state lives in Parquet tables instead, and is published in the same release as the results.
 """

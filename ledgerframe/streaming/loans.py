@@ -39,8 +39,8 @@ def keep_contracts(store: TableStore, feed: Feed) -> StreamingQuery:
             REJECTED_INTAKE: Append(intake.rejected_messages(judged)),
         }
 
-    messages = feed.read(store.spark, "loan_intake").drop("remark").dropDuplicates(["intake_id"])
-    return publish_batches(intake.judge_messages(messages), feed, store, CURRENT_CONTRACTS, handle)
+    judged = intake.judge_messages(feed.read(store.spark, "loan_intake"))
+    return publish_batches(judged, feed, store, CURRENT_CONTRACTS, handle, message_id="intake_id")
 
 
 def keep_cash_forecast(store: TableStore, feed: Feed) -> StreamingQuery:
@@ -74,8 +74,8 @@ def quote_reviews(store: TableStore, feed: Feed) -> StreamingQuery:
     def handle(changes: DataFrame, _staging: Staging) -> dict[str, Change]:
         return {QUOTES: Append(quote_rate_changes(loans.for_join(), changes))}
 
-    reviews = feed.read(store.spark, "rate_changes").dropDuplicates(["change_id"])
-    return publish_batches(reviews, feed, store, QUOTES, handle)
+    reviews = feed.read(store.spark, "rate_changes")
+    return publish_batches(reviews, feed, store, QUOTES, handle, message_id="change_id")
 
 
 def _signed_collections(swaps: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def count_activity(store: TableStore, feed: Feed) -> StreamingQuery:
     day_and_kind = ["request_day", "request_kind"]
 
     def handle(arrived: DataFrame, staging: Staging) -> dict[str, Change]:
-        present = arrived.where("requested_by IS NOT NULL").drop("late").distinct()
+        present = arrived.where("requested_by IS NOT NULL").drop("request_id", "late").distinct()
         known = stored_matches(store, DAILY_REQUESTERS, present, present.columns)
         newcomers = staging.keep(present.join(known, present.columns, "left_anti"))
         increments = arrived.selectExpr(
@@ -64,13 +64,15 @@ def count_activity(store: TableStore, feed: Feed) -> StreamingQuery:
         totals = add_to_totals(store, DAILY_ACTIVITY, increments, day_and_kind)
         return {DAILY_REQUESTERS: Append(newcomers), DAILY_ACTIVITY: Upsert(totals, day_and_kind)}
 
-    dated = _timed_once(feed.read(store.spark, "work_requests")).select(
+    queue = feed.read(store.spark, "work_requests")
+    dated = queue.where("requested_at IS NOT NULL").select(
+        "request_id",
         F.col("requested_at").cast("date").alias("request_day"),
         requests.request_kind().alias("request_kind"),
         "requested_by",
         F.expr("received_at > requested_at + INTERVAL 24 HOURS AS late"),
     )
-    return publish_batches(dated, feed, store, DAILY_ACTIVITY, handle)
+    return publish_batches(dated, feed, store, DAILY_ACTIVITY, handle, message_id="request_id")
 
 
 def pair_undone_deletes(store: TableStore, feed: Feed) -> StreamingQuery:
@@ -93,9 +95,4 @@ def pair_undone_deletes(store: TableStore, feed: Feed) -> StreamingQuery:
 
     queue = feed.read(store.spark, "work_requests")
     relevant = queue.where(F.col("request_type").isin(requests.DELETE, requests.RESTORE))
-    return publish_batches(_timed_once(relevant), feed, store, UNDONE_DELETES, handle)
-
-
-def _timed_once(queue: DataFrame) -> DataFrame:
-    """The requests that have a time, without redeliveries."""
-    return queue.where("requested_at IS NOT NULL").dropDuplicates(["request_id"])
+    return publish_batches(relevant, feed, store, UNDONE_DELETES, handle, message_id="request_id")

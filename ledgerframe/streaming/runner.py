@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerframe.sources.schemas import SCHEMAS
 from ledgerframe.sources.scratch import Staging
-from ledgerframe.sources.store import Change, TableStore
+from ledgerframe.sources.store import Append, Change, TableStore
+from ledgerframe.streaming.increments import unseen_messages
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -46,21 +47,33 @@ class Feed:
 
 
 def publish_batches(
-    rows: DataFrame, feed: Feed, store: TableStore, name: str, handle: BatchHandler
+    rows: DataFrame,
+    feed: Feed,
+    store: TableStore,
+    name: str,
+    handle: BatchHandler,
+    message_id: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that publishes ``handle``'s changes for each micro-batch of ``rows``.
 
     The batch number is part of the same release as the changes. A batch that Spark delivers
-    again after a stop is recognised by it and skipped.
+    again after a stop is recognised by it and skipped. With a ``message_id`` column, ``handle``
+    also sees each message only once, however often the feed repeats it.
     """
-    progress_key = f"{name}_batch"
+    progress_key, seen_ids = f"{name}_batch", f"{name}_seen_ids"
+
+    def changes(batch: DataFrame, staging: Staging) -> Mapping[str, Change]:
+        if message_id is None:
+            return handle(staging.keep(batch), staging)
+        messages = staging.keep(batch.distinct())
+        if seen_ids in store:
+            messages = staging.keep(unseen_messages(messages, store[seen_ids], message_id))
+        return {**handle(messages, staging), seen_ids: Append(messages.select(message_id))}
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with Staging(store.spark) as staging:
-            # Even a skipped batch must be computed once, for Spark to commit its state.
-            arrived = staging.keep(batch)
-            if batch_no > store.progress.get(progress_key, -1):
-                store.publish(handle(arrived, staging), **{progress_key: batch_no})
+        if batch_no > store.progress.get(progress_key, -1):
+            with Staging(store.spark) as staging:
+                store.publish(changes(batch, staging), **{progress_key: batch_no})
 
     writer = rows.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{store.path}/_streams/{name}")

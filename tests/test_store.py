@@ -79,6 +79,17 @@ def test_upserts_and_appends_give_the_same_table_however_often_it_is_rewritten(
         assert bag(store.lookup("t", even)) == bag(store["t"].where("k IN (2, 4)"))
 
 
+def test_many_appends_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+    store = TableStore(spark, str(tmp_path))
+
+    for number in range(14):
+        store.publish({"t": Append(pairs(spark, (number, "a")))})
+
+    assert sorted(row.k for row in store["t"].collect()) == list(range(14))
+    assert len({Path(name).parent for name in store["t"].inputFiles()}) == 4
+
+
 def test_rows_are_broadcast_only_if_their_measured_bytes_allow_it(spark):
     narrow = spark.range(100)
     wide = narrow.select(F.struct(F.repeat(F.lit("x"), 1000).alias("text")).alias("nested"))

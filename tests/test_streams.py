@@ -125,6 +125,18 @@ def deliver(spark, tmp_path):
     return run
 
 
+def test_message_counts_once_however_late_it_is_delivered_again(deliver):
+    accepted, rejected = message(5, 7), message(6, 7, term="soon")
+
+    deliver(loans.keep_contracts, "loan_intake", [accepted, accepted, rejected])
+    deliver(loans.keep_contracts, "loan_intake", [])
+    store = deliver(loans.keep_contracts, "loan_intake", [accepted, rejected, message(1, 7)])
+
+    current = by_key(store[loans.CURRENT_CONTRACTS], "loan_id", "intake_id", "accepted_messages")
+    assert current == {7: (5, 2)}
+    assert by_key(store[loans.REJECTED_INTAKE], "intake_id", "errors") == {6: "term"}
+
+
 def test_shortened_contract_withdraws_its_later_months(deliver):
     def forecast(*messages):
         store = deliver(loans.keep_cash_forecast, "loan_intake", messages)
