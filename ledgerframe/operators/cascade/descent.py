@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerframe.operators.catalog.key_values import KEY_NO, KeyValues
-from ledgerframe.operators.catalog.schema import ForeignKey
+from ledgerframe.operators.catalog.schema import ForeignKey, Key
 from ledgerframe.operators.graph import LABEL, LOWEST, LabelRule, best_labels, spread_labels, target
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.sources.database import Tables
@@ -71,17 +71,14 @@ class Descent:
         self._rule = rule
         self._passable = passable
         self._apart = list(apart)
-        self._reached: dict[str, tuple[KeyValues, Measured]] = {}
+        self._reached: dict[Key, tuple[KeyValues, Measured]] = {}
         for group in _parents_first(self._foreign_keys):
             self._search(group)
 
     def incoming(self, table: str) -> list[ForeignKey]:
         """The foreign keys through which a label can arrive at ``table``."""
-        return [
-            key
-            for key in self._foreign_keys
-            if key.table == table and key.parent.table in self._reached
-        ]
+        onto_reached = (key for key in self._foreign_keys if key.parent in self._reached)
+        return [key for key in onto_reached if key.table == table]
 
     def labelled(self, table: str) -> DataFrame:
         """All rows of ``table``, once each, with ``INHERITED`` and ``THROUGH``."""
@@ -103,10 +100,10 @@ class Descent:
         return self._join_parents(self._tables[key.table].drop(*self._apart), key, "inner")
 
     def _join_parents(self, rows: DataFrame, key: ForeignKey, how: str) -> DataFrame:
-        values, parents = self._reached[key.parent.table]
-        handed_down = self._rule.advance(F.col(LABEL), F.lit(1))
-        offered = parents.refine(lambda labels: labels.withColumn(LABEL, handed_down))
-        return values.join(rows, key, offered, how)
+        values, parents = self._reached[key.parent]
+        label = F.col(LABEL)
+        handed_down = F.when(label.isNotNull(), self._rule.advance(label, F.lit(1)))
+        return values.join(rows, key, parents, how).withColumn(LABEL, handed_down)
 
     def _search(self, group: list[str]) -> None:
         """Label the referenced keys of a group of tables, whose parents outside it are done."""
@@ -134,7 +131,9 @@ class Descent:
             reached = spread_labels(all_links, starts, values.columns, self._rule)
         else:
             reached = materialize(best_labels(starts, self._rule))
-        self._reached.update(dict.fromkeys(group, (values, reached)))
+        for number, key in enumerate(values.keys):
+            of_key = reached.part(F.col(KEY_NO) == number) if len(values.keys) > 1 else reached
+            self._reached[key] = values, of_key
 
     def _entry_rows(self, table: str) -> Iterator[DataFrame]:
         """The rows that start a search or get a ``LABEL`` from the tables searched so far."""

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import DELETED, LIVE, Audit
-from ledgerframe.operators.keyed import flag_matches, summarize
+from ledgerframe.operators.keyed import flag_matches
+from ledgerframe.sources.scratch import join_side
 
 # The rows to start from: a condition, or a table of values for some of the columns.
 Seed = Column | DataFrame
@@ -29,7 +30,7 @@ def flag_seeds(rows: DataFrame, seed: Seed, eligible: Column, flag: str) -> Data
 def named_rows(rows: DataFrame, seed: Seed) -> DataFrame:
     """The rows that ``seed`` names."""
     if isinstance(seed, DataFrame):
-        return rows.join(summarize(seed, seed.columns), seed.columns, "left_semi")
+        return rows.join(join_side(seed.distinct()), seed.columns, "left_semi")
     return rows.where(seed)
 
 
@@ -60,7 +61,7 @@ def delete_unaudited_children(
 ) -> DataFrame:
     """Drop the rows whose parent is marked, for a table that cannot carry a mark itself."""
     marked = _parent_keys(parent.where(audit.is_marked()), on)
-    survivors = child.join(summarize(marked, marked.columns), marked.columns, "left_anti")
+    survivors = child.join(join_side(marked.distinct()), marked.columns, "left_anti")
     return survivors.select(child.columns)
 
 

@@ -100,7 +100,8 @@ class KeyValues:
     ) -> DataFrame:
         """Join ``rows``, by their value of a constraint, with the other columns of ``values``.
 
-        Nulls are equal within a key, but match nothing in a foreign key.
+        All ``values`` must be of that constraint's key. Nulls are equal within a key, but match
+        nothing in a foreign key.
         """
         is_reference, number = isinstance(constraint, ForeignKey), self._number(constraint)
         same_value = [
@@ -113,8 +114,7 @@ class KeyValues:
             scattered = -1 - F.pmod(F.hash(quoted(rows.columns[0])), F.lit(2**30))
             own_number = F.when(is_complete(constraint), number).otherwise(scattered)
             same_value.append(own_number == F.col(KEY_NO))
-        of_key = values.for_join().where(f"{KEY_NO} = {number}")
-        return rows.join(of_key, same_value, how).drop(*self.columns)
+        return rows.join(values.for_join(), same_value, how).drop(*self.columns)
 
     def text(self) -> Column:
         """The encoded value of a row, written like :func:`key_text`."""

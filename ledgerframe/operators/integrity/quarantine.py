@@ -49,9 +49,7 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
     offending = materialize(offences.drop("table_name", "key_text", "problem", "row_count"))
 
     def flag_offenders(rows: DataFrame, constraint: Key | ForeignKey, flag: str) -> DataFrame:
-        own = offending.refine(
-            lambda found: found.where(F.col("constraint_name") == constraint.name)
-        )
+        own = offending.part(F.col("constraint_name") == constraint.name)
         return values.join(rows, constraint, own, "left").withColumnRenamed("constraint_name", flag)
 
     def with_own_faults(name: str) -> DataFrame:

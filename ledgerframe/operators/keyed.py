@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.sources.database import literal_table
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.scratch import join_side, materialize
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -52,7 +52,7 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
     Nulls match nothing, and repeated keys multiply no row.
     """
-    hits = summarize(keys, keys.columns).withColumn(flag, F.lit(True))
+    hits = join_side(keys.distinct()).withColumn(flag, F.lit(True))
     matched = rows.join(hits, keys.columns, "left")
     return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.amortization import PLAN_TYPES
-from ledgerframe.operators.keyed import summarize
+from ledgerframe.sources.scratch import join_side
 
 TERM_COLUMNS = (
     "plan_type",
@@ -74,8 +74,7 @@ def usable_loans(loans: DataFrame) -> DataFrame:
 
 def rejected_loan_rows(loans: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every input row that gives no usable loan, with the ``reason`` taken from ``verdicts``."""
-    faults = summarize(
-        verdicts.where(F.col("verdict") != OK), ["loan_id"], F.min("verdict").alias("reason")
-    )
+    rejected = verdicts.where(F.col("verdict") != OK)
+    faults = join_side(rejected.selectExpr("loan_id", "verdict AS reason"))
     anonymous = loans.where("loan_id IS NULL").withColumn("reason", F.lit(NO_LOAN_ID))
     return loans.join(faults, "loan_id").unionByName(anonymous)

@@ -159,8 +159,8 @@ def replay_requests(
     deletes = of_type(ordered, DELETE).where(F.col("physical") == LOGICAL)
     restores = summarize(of_type(ordered, RESTORE), ["asset_no"], latest)
     orders = {
-        "listings": summarize(deletes, ["listing_id"], latest),
-        "assets": summarize(tables["assets"].join(restores, "asset_no"), ["property_id"], latest),
+        "listings": deletes.groupBy("listing_id").agg(latest),
+        "assets": tables["assets"].join(restores, "asset_no").groupBy("property_id").agg(latest),
     }
     stored = {name: materialize(rows).for_join() for name, rows in orders.items()}
     return last_word(tables, foreign_keys, stored).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from ledgerframe.operators.keyed import repeat_rows, summarize
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.scratch import join_side, materialize
 
 # A residual can be far larger than any one share, so decimal shares widen to this many digits.
 _REPAIRED_PRECISION = 20
@@ -129,7 +129,8 @@ def _rows_to_repair(shares: DataFrame, only: DataFrame | None, layout: ShareLayo
     """Per unbalanced group, the ``_row`` to change, its number of ``_copies`` and the residual."""
     listed = shares
     if only is not None:
-        listed = shares.join(summarize(only, [layout.group]), layout.group, "left_semi")
+        groups = join_side(only.select(layout.group).distinct())
+        listed = shares.join(groups, layout.group, "left_semi")
     distinct_rows = summarize(listed, shares.columns, F.count("*").alias("_copies"))
     tie_breaks = [name for name in (layout.member, layout.version, layout.share) if name]
     row = F.struct(*shares.columns).alias("_row")

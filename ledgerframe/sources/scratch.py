@@ -8,11 +8,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -47,7 +46,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows with their measured number and size in bytes."""
+    """Checkpointed rows, with measured upper bounds on their number and their size in bytes."""
 
     frame: DataFrame
     rows: int
@@ -62,9 +61,10 @@ class Measured:
         """The rows, to be broadcast if they are small and shuffled otherwise."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
-    def refine(self, change: Callable[[DataFrame], DataFrame]) -> Measured:
-        """Apply a ``change`` that makes the rows no larger, so the measures still bound them."""
-        return replace(self, frame=change(self.frame))
+    def part(self, condition: Column) -> Measured:
+        """The rows that meet ``condition``. A part of a large whole is measured on its own."""
+        rows = self.frame.where(condition)
+        return replace(self, frame=rows) if self.is_small else materialize(rows)
 
     def union(self, other: Measured) -> Measured:
         """The rows of both, which must have the same columns in the same order."""
@@ -84,6 +84,18 @@ def materialize(frame: DataFrame) -> Measured:
     return Measured(stored, rows=measured.getLong(0), size=measured.getLong(1))
 
 
+def join_side(frame: DataFrame) -> DataFrame:
+    """Prepare the side of a join that is often, but not always, far smaller than the other.
+
+    The optimizer cannot see how much a filter leaves, and would shuffle the large side before
+    finding out. So unless its own estimate is small already, the rows are measured first.
+    """
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate <= broadcast_limit(frame.sparkSession):
+        return frame
+    return materialize(frame).for_join()
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the bytes that a row takes in memory: a word per field, plus text and lists."""
     terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.keyed import summarize
 from ledgerframe.sources.store import TableStore
 
 
@@ -27,7 +26,7 @@ def stored_matches(
     """The rows of ``table`` with a key that is in ``arrived``, which has the same columns."""
     if table not in store.published:
         return arrived.limit(0)
-    return store.lookup(table, summarize(arrived, key)).select(arrived.columns)
+    return store.lookup(table, arrived.select(*key).distinct()).select(arrived.columns)
 
 
 def add_to_totals(
