@@ -84,17 +84,24 @@ class Cascade:
 
 
 def cascade_soft_delete(
-    tables: Tables, foreign_keys: Sequence[ForeignKey], root: str, seed: Seed, audit: Audit
+    tables: Tables,
+    foreign_keys: Sequence[ForeignKey],
+    root: str,
+    seed: Seed,
+    audit: Audit,
+    spread_earlier_marks: bool = True,
 ) -> Cascade:
     """Mark the live seed rows of ``root`` and every descendant of a marked row.
 
     Descendants are stamped even if they are deleted already. A table without audit columns
-    stops the cascade.
+    stops the cascade. Without ``spread_earlier_marks``, only the seeds start it.
     """
     depths = audited_keys_below(tables, foreign_keys, root, audit)
     marked = audit.is_marked()
+    spreads = marked if spread_earlier_marks else F.lit(False)
+    starting = _starting_tables(tables, depths, root, seed, audit, audit.is_live(), spreads)
     has_stamp = marked & F.col(audit.time_col).eqNullSafe(audit.time())
-    flagged = _mark(tables, depths, root, seed, audit, affected=~marked, changed=~has_stamp)
+    flagged = _mark(starting, depths, audit, affected=~marked, changed=~has_stamp)
     return Cascade(root, audit, depths, flagged)
 
 
@@ -112,7 +119,9 @@ def cascade_purge(
     for key in depths:
         if not audit.covers(tables[key.table]) and not audit.covers(tables[key.parent.table]):
             raise UnauditedTableError(f"{key.name} links two tables without audit columns")
-    flagged = _mark(tables, depths, root, seed, audit, affected=F.lit(True), changed=F.lit(True))
+    live, marked = audit.is_live(), audit.is_marked()
+    starting = _starting_tables(tables, depths, root, seed, audit, live, marked)
+    flagged = _mark(starting, depths, audit, affected=F.lit(True), changed=F.lit(True))
     return Cascade(root, audit, depths, flagged, removes=True)
 
 
@@ -159,7 +168,7 @@ def cascade_restore(
     for name in starting:
         rows = descent.labelled(name).withColumns({AFFECTED: hit, CHANGED: hit})
         revived = audit.stamp(rows, F.col(AFFECTED), LIVE, time)
-        flagged[name] = revived.select(*tables[name].columns, *FLAGS)
+        flagged[name] = revived.drop(_SEED, OWN, INHERITED)
     return Cascade(root, audit, depths, flagged)
 
 
@@ -184,18 +193,13 @@ def _reached_tables(
 
 
 def _mark(
-    tables: Tables,
+    starting: Tables,
     depths: Mapping[ForeignKey, int],
-    root: str,
-    seed: Seed,
     audit: Audit,
     affected: Column,
     changed: Column,
 ) -> dict[str, DataFrame]:
-    """Stamp the seeds and all descendants of marked rows; the two conditions see the old row."""
-    starting = _starting_tables(
-        tables, depths, root, seed, audit, audit.is_live(), audit.is_marked()
-    )
+    """Stamp the seeds and all descendants of starting rows; the two conditions see the old row."""
     descent = Descent(starting, list(depths))
 
     stamped = F.col(_SEED) | F.col(INHERITED).isNotNull()
@@ -204,9 +208,9 @@ def _mark(
     flagged = {}
     for name in starting:
         rows = descent.labelled(name).withColumns(flags)
-        if audit.covers(tables[name]):
+        if audit.covers(rows):
             rows = audit.stamp(rows, stamped, DELETED)
-        flagged[name] = rows.select(*tables[name].columns, *FLAGS)
+        flagged[name] = rows.drop(_SEED, OWN, INHERITED)
     return flagged
 
 

@@ -12,6 +12,10 @@ from ledgerframe.sources.database import literal_table
 from ledgerframe.sources.scratch import join_side, materialize
 
 _COPIES_PER_CHUNK = 100_000
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -66,7 +70,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", str(cores)))
+    configured = max(int(spark.conf.get(name, str(cores))) for name in _PARTITION_SETTINGS)
     return rows.repartition(configured + cores, *key)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerframe.functions.audit import Audit
 from ledgerframe.jobs.cascades import cascade_keys
 from ledgerframe.operators import requests, undo
-from ledgerframe.operators.cascade.cascades import CHANGED, FLAGS
+from ledgerframe.operators.cascade.cascades import CHANGED, FLAGS, cascade_soft_delete
 from ledgerframe.sources.scratch import Staging
 from ledgerframe.sources.store import Append, Change, TableStore, Upsert
 from ledgerframe.streaming.increments import add_to_totals, stored_matches
@@ -28,8 +28,13 @@ _ROW_IDS = {"listings": "listing_id", "assets": "asset_id", "expenses": "expense
 
 
 def apply_soft_deletes(store: TableStore, feed: Feed, owner: str, audit: Audit) -> StreamingQuery:
-    """Cascade each batch of logical delete requests, publishing all changed tables together."""
+    """Cascade each batch of logical delete requests, publishing all changed tables together.
+
+    Earlier marks spread with the first batch that has a seed. That completes them, so later
+    batches follow only their own seeds.
+    """
     foreign_keys = cascade_keys(store, owner)
+    marks_are_complete = False
 
     def change(name: str, rows: DataFrame) -> Change:
         if name not in _ROW_IDS or name not in store.published:
@@ -37,7 +42,12 @@ def apply_soft_deletes(store: TableStore, feed: Feed, owner: str, audit: Audit)
         return Upsert(rows.where(CHANGED).drop(*FLAGS), [_ROW_IDS[name]])
 
     def handle(deletes: DataFrame, _staging: Staging) -> dict[str, Change]:
-        cascade = requests.requested_soft_delete(deletes, store, foreign_keys, audit)
+        nonlocal marks_are_complete
+        seed = requests.delete_targets(deletes, requests.LOGICAL)
+        cascade = cascade_soft_delete(
+            store, foreign_keys, "listings", seed, audit, not marks_are_complete
+        )
+        marks_are_complete |= bool(cascade.flagged)
         changes = {name: change(name, rows) for name, rows in cascade.flagged.items()}
         changes[BAD_DELETES] = Upsert(requests.malformed_requests(deletes), ["request_id"])
         return changes
