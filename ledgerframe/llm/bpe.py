@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -31,6 +32,8 @@ _SLICE_BYTES = 6 << 20
 # A task remembers the tokens of the first chunks it meets, which include all frequent ones.
 _MEMO_BYTES = 32 << 20
 _NO_MERGE = np.iinfo(np.int32).max
+_LATIN = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_WORD_ENDS = "\n.,;:!?"
 _PLAIN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _PLAIN_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -92,8 +95,8 @@ class MergeTable:
 class BpeTokenizer:
     """A byte-level BPE vocabulary, with or without word-end marks, working on Arrow arrays.
 
-    The file's word splitter must never join a word to the space after it, as none of the usual
-    ones does. Options that would change the merging, such as dropout, are refused.
+    The file's word splitter must never join a word to the space or punctuation after it, as none
+    of the usual ones does. Options that would change the merging, such as dropout, are refused.
     """
 
     def __init__(self, definition: dict):
@@ -136,7 +139,7 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of non-null texts. A special token's text becomes its id; none is added."""
-        chunks, chunk_offsets = _cut_before_spaces(texts)
+        chunks, chunk_offsets = _cut_after_words(texts)
         known, known_ids = self._memo
         distinct = pa.concat_arrays([known, chunks]).dictionary_encode()
         new_ids = self._encode_chunks(distinct.dictionary.slice(len(known)).to_pylist())
@@ -191,10 +194,20 @@ class BpeTokenizer:
         return self._merges.apply(symbols, lengths)
 
     def _word_splitter(self) -> Callable[[str], list[str]]:
+        """Normalises and splits a text. A plain Latin word only needs its letters looked up."""
         front_end = tokenizers.Tokenizer.from_str(self._front_end)
         normalize = str if front_end.normalizer is None else front_end.normalizer.normalize_str
         split = front_end.pre_tokenizer.pre_tokenize_str
-        return lambda text: [word for word, _place in split(normalize(text))]
+
+        def words_of(text: str) -> list[str]:
+            return [word for word, _place in split(normalize(text))]
+
+        probe = f" {_LATIN}"
+        letters = {ord(letter): "".join(words_of(letter)) for letter in probe}
+        if words_of(probe) != [probe.translate(letters)]:
+            return words_of
+        is_plain = re.compile(f" ?[{_LATIN}]+").fullmatch
+        return lambda text: [text.translate(letters)] if is_plain(text) else words_of(text)
 
 
 def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -244,8 +257,8 @@ def _check_supported(definition: dict) -> None:
     if decoder and decoder["type"] != "ByteLevel":
         raise ValueError("the decoder must be ByteLevel or absent")
     for token in definition["added_tokens"]:
-        if " " in token["content"] or any(token[option] for option in _PLAIN_TOKEN):
-            raise ValueError(f"the added token {token['content']!r} must be literal and spaceless")
+        if set(token["content"]) & {" ", *_WORD_ENDS} or any(map(token.get, _PLAIN_TOKEN)):
+            raise ValueError(f"the added token {token['content']!r} must be one literal word")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -256,10 +269,11 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | moved
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts as chunks that can be encoded on their own, and where each text's chunks start.
 
-    A cut lies before a space that follows a character which cannot be white space.
+    A cut lies between an ASCII letter and punctuation, or before a space that follows a character
+    which cannot be white space.
     """
     texts = texts.cast(pa.string())
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
@@ -269,12 +283,19 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # In UTF-8, white space beyond ASCII is two bytes starting with C2, or three with E1 to E3.
     wide = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_letter, is_end = (_among(data, chosen) for chosen in (string.ascii_letters, _WORD_ENDS))
+    is_cut[1:-1] = is_letter[:-1] & is_end[1:]
     is_cut[spaces[(last > ord(" ")) & ~wide]] = is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return chunks, np.searchsorted(cuts, bounds - bounds[0])
 
 
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    flags = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(flags), bool)
+
+
 def _lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
