@@ -4,17 +4,19 @@ Categories are predicted in order. Each logistic model sees the text's cue terms
 probabilities of all earlier categories. In training those probabilities are out of fold, so a later
 model learns how far to trust an earlier one on texts which that one has not seen.
 
-Terms are lower-case words, their stems and runs of symbols. Spark counts them in a bounded sample
+Terms are lower-case words, runs of symbols, and their stems. Spark counts them in a bounded sample
 of labelled documents and keeps the cues: terms far more frequent within some category than outside
-it. Only each sampled document's cue numbers are collected to fit the models. Scoring covers every
+it. Only the sampled documents' cue counts are collected to fit the models. Scoring covers every
 whole text and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,38 +28,42 @@ from ledgerframe.llm.text import text_key, whole_text
 from ledgerframe.sources.scratch import Staging, materialize
 
 _TOKEN = re.compile(r"\w+|[^\w\s]{2,}")
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 9)
+# Cue number 0 is the empty stem, which every word has. It stands for the length of the text.
+_ANY_WORD = 0
 _FIT_STEPS = 300
+_CUE_COUNTS = pa.list_(pa.struct({"cue": pa.int32(), "strength": pa.float64()}))
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds on what is collected for fitting, and the settings of the fit."""
 
-    max_documents: int = 50_000
+    max_documents: int = 30_000
     max_cues: int = 20_000
     folds: int = 5
     # A cue is this many times as frequent in a category as outside, in at least so many texts.
-    min_lift: float = 10.0
-    min_texts: int = 3
-    l1_penalty: float = 0.2
+    min_lift: float = 5.0
+    min_texts: int = 5
+    penalty: float = 1.0
 
 
 @dataclass(frozen=True)
-class _Presence:
-    """Which cues occur in which of ``count`` texts, as parallel arrays."""
+class _Cues:
+    """The strength of the cues in ``count`` texts, as the parallel arrays of a sparse matrix."""
 
     count: int
-    texts: np.ndarray
-    cues: np.ndarray
+    text: np.ndarray
+    cue: np.ndarray
+    strength: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.ListArray) -> _Presence:
-        texts = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        return cls(len(lists), texts, lists.flatten().to_numpy())
+    def of(cls, lists: pa.ListArray) -> _Cues:
+        text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        return cls(len(lists), text, *(field.to_numpy() for field in lists.flatten().flatten()))
 
-    def where(self, keep: np.ndarray) -> _Presence:
-        return _Presence(self.count, self.texts[keep], self.cues[keep])
+    def where(self, keep: np.ndarray) -> _Cues:
+        return _Cues(self.count, self.text[keep], self.cue[keep], self.strength[keep])
 
 
 @dataclass(frozen=True)
@@ -65,13 +71,13 @@ class Link:
     """One category's logistic model."""
 
     cue_weights: np.ndarray
-    # The weights of the earlier categories' probabilities, after the intercept.
+    # The intercept, and then the weights of the earlier categories' probabilities.
     chain_weights: np.ndarray
 
-    def predict(self, presence: _Presence, earlier: np.ndarray) -> np.ndarray:
+    def predict(self, found: _Cues, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability, given a column of ones and the earlier probabilities."""
-        from_cues = np.bincount(presence.texts, self.cue_weights[presence.cues], presence.count)
-        return 0.5 + 0.5 * np.tanh((from_cues + earlier @ self.chain_weights) / 2)
+        evidence = np.bincount(found.text, self.cue_weights[found.cue] * found.strength, found.count)
+        return 0.5 + 0.5 * np.tanh((evidence + earlier @ self.chain_weights) / 2)
 
 
 @dataclass(frozen=True)
@@ -85,10 +91,10 @@ class ClassifierChain:
         """A struct with each category's probability. A null text is scored as an empty one."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            presence = _Presence.of(_find_cues(self.cues, texts))
+            found = _Cues.of(_find_cues(self.cues, texts))
             known = np.ones((len(texts), 1))
             for link in self.links.values():
-                known = np.column_stack([known, link.predict(presence, known)])
+                known = np.column_stack([known, link.predict(found, known)])
             return pa.StructArray.from_arrays(list(known.T[1:]), list(self.links))
 
         fields = ", ".join(f"`{category}` double" for category in self.links)
@@ -109,28 +115,31 @@ def fit_chain(
     highest = [F.max(flag).alias(flag) for flag in flags]
     given = labels.select("doc_id", *((labels[name].cast("int") > 0) for name in categories))
     given = given.toDF("doc_id", *flags).dropna(subset="doc_id").dropna("all", subset=flags)
-    ids = given.groupBy("doc_id").agg(*highest).orderBy(F.xxhash64("doc_id"))
+    ids = given.groupBy("doc_id").agg(*highest).join(docs.select("doc_id"), "doc_id", "left_semi")
     # The limit bounds this broadcast.
-    sample = F.broadcast(materialize(ids.limit(training.max_documents)).frame)
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
-    distinct = labelled.groupBy(text_key("text").alias("key"), "text").agg(*highest)
+    sample = materialize(ids.orderBy(F.xxhash64("doc_id")).limit(training.max_documents)).frame
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     with Staging(docs.sparkSession) as staging:
-        texts = staging.keep(distinct)
+        texts = staging.keep(labelled.groupBy(text_key("text").alias("key"), "text").agg(*highest))
         cues = _choose_cues(texts, flags, training)
-        found = apply_batched(lambda part: _find_cues(cues, part), whole_text("text"), "array<int>")
-        rows = texts.select("key", found.alias("cues"), *(F.col(flag).cast("int") for flag in flags))
+        counts = apply_batched(
+            partial(_find_cues, cues), whole_text("text"), "array<struct<cue:int,strength:double>>"
+        )
+        rows = texts.select("key", counts.alias("cues"), *(F.col(flag).cast("int") for flag in flags))
         table = rows.orderBy("key").limit(training.max_documents).toArrow()
 
-    presence = _Presence.of(table["cues"].combine_chunks())
+    found = _Cues.of(table["cues"].combine_chunks())
     fold = table["key"].to_numpy() % training.folds
     known, links = np.ones((len(table), 1)), {}
     for category, flag in zip(categories, flags):
+        fit = partial(_fit_link, found, len(cues), known, training)
         target = table[flag].fill_null(-1).to_numpy()
-        links[category] = _fit_link(presence, len(cues), known, target, training)
-        if len(links) < len(categories):
-            held_out = _out_of_fold(presence, len(cues), known, target, fold, training)
-            known = np.column_stack([known, held_out])
+        links[category], out_of_fold = fit(target), np.zeros(len(table))
+        for number in range(training.folds if len(links) < len(categories) else 0):
+            without_fold = fit(np.where(fold == number, -1, target))
+            np.copyto(out_of_fold, without_fold.predict(found, known), where=fold == number)
+        known = np.column_stack([known, out_of_fold])
     return ClassifierChain(cues, links)
 
 
@@ -147,85 +156,98 @@ def score_toxicity(
     return scored.withColumn("is_toxic", worst > threshold)
 
 
-def _terms(text: str) -> set[str]:
-    words = set(_TOKEN.findall(text.lower()))
-    return words.union(*({word[:length] for word in words} for length in _STEM_LENGTHS))
+def _terms(word: str) -> set[str]:
+    """A word, which ends with a space, and its stems."""
+    ended = f"{word} "
+    return {ended, *(ended[:length] for length in _STEM_LENGTHS)}
 
 
-def _find_cues(cues: dict[str, int], texts: pa.Array) -> pa.ListArray:
-    known = frozenset(cues)
-    found = [sorted(map(cues.get, known & _terms(text))) for text in texts.to_pylist()]
-    return pa.array(found, pa.list_(pa.int32()))
+def _list_terms(texts: pa.Array) -> list[list[str]]:
+    documents = [set(_TOKEN.findall(text.lower())) for text in texts.to_pylist()]
+    terms = {word: _terms(word) for word in set().union(*documents)}
+    return [list(set().union(*map(terms.get, words))) for words in documents]
+
 
+def _find_cues(cues: dict[str, int], texts: pa.Array) -> pa.ListArray:
+    """Each text's cues with their strengths: their counts over the root of the text's length.
 
-def _is_cue(inside, outside, positives, negatives, training: Training):
-    """Whether a term's counts of texts make it a cue. Works on columns and on arrays alike."""
-    frequent = inside * (negatives + 1.0) >= (outside + 0.5) * (training.min_lift * positives)
-    return frequent & (inside >= training.min_texts)
+    One occurrence among 90 words has strength 1, and a chance one in a long text next to none.
+    """
+    documents = [Counter(_TOKEN.findall(text.lower())) for text in texts.to_pylist()]
+    starts = {cue[: _STEM_LENGTHS[0]].rstrip() for cue in cues}
+    numbers = {
+        word: [cues[term] for term in _terms(word) if term in cues]
+        for word in set().union(*documents)
+        if word[: _STEM_LENGTHS[0]] in starts
+    }
+    rows = []
+    for words in documents:
+        counts = Counter({_ANY_WORD: words.total()})
+        scale = 10 / (counts[_ANY_WORD] + 10) ** 0.5
+        for word in words.keys() & numbers.keys():
+            for cue in numbers[word]:
+                counts[cue] += words[word]
+        rows.append([(cue, scale * count) for cue, count in sorted(counts.items())])
+    return pa.array(rows, _CUE_COUNTS)
+
+
+def _excess_lift(inside, outside, positives: int, negatives: int, training: Training):
+    """How many times a term exceeds the lift that makes a cue; for columns and arrays alike."""
+    return inside * (negatives + 1.0) / ((outside + 0.5) * (training.min_lift * max(positives, 1)))
 
 
 def _choose_cues(texts: DataFrame, flags: list[str], training: Training) -> dict[str, int]:
     """Number the terms that are a cue for any category, keeping the most frequent."""
-
-    def list_terms(part: pa.Array) -> list[list[str]]:
-        return [list(_terms(text)) for text in part.to_pylist()]
-
     sides = {f"in_{flag}": F.col(flag) for flag in flags}
     sides |= {f"out_{flag}": ~F.col(flag) for flag in flags}
     counts = [F.count_if(side).alias(name) for name, side in sides.items()]
     totals = texts.agg(*counts).first()
 
-    terms = apply_batched(list_terms, whole_text("text"), "array<string>")
+    terms = apply_batched(_list_terms, whole_text("text"), "array<string>")
     listed = texts.select(*flags, terms.alias("terms"))
     counted = listed.select(*flags, F.explode("terms").alias("term")).groupBy("term").agg(*counts)
     support = [F.lit(0)]
     for inside, outside in ((f"in_{flag}", f"out_{flag}") for flag in flags):
-        is_cue = _is_cue(F.col(inside), F.col(outside), totals[inside], totals[outside], training)
-        support.append(F.when(is_cue, F.col(inside)))
-    ranked = counted.select("term", F.greatest(*support).alias("support")).where("support > 0")
-    chosen = ranked.orderBy(F.desc("support"), "term").limit(training.max_cues).collect()
-    return {row.term: number for number, row in enumerate(chosen)}
-
-
-def _out_of_fold(
-    presence: _Presence,
-    cue_count: int,
-    earlier: np.ndarray,
-    target: np.ndarray,
-    fold: np.ndarray,
-    training: Training,
-) -> np.ndarray:
-    """Each text's probability from a model that was fitted without the text's fold."""
-    predicted = np.empty(presence.count)
-    for held_out in (fold == number for number in range(training.folds)):
-        link = _fit_link(presence, cue_count, earlier, np.where(held_out, -1, target), training)
-        predicted[held_out] = link.predict(presence, earlier)[held_out]
-    return predicted
+        lift = _excess_lift(F.col(inside), F.col(outside), totals[inside], totals[outside], training)
+        support.append(F.when(lift >= 1, F.col(inside)))
+    ranked = counted.select("term", F.greatest(*support).alias("support"))
+    chosen = ranked.where(F.col("support") >= training.min_texts).orderBy(F.desc("support"), "term")
+    cues = ["", *(row.term for row in chosen.take(training.max_cues))]
+    return {cue: number for number, cue in enumerate(cues)}
 
 
 def _fit_link(
-    presence: _Presence, cue_count: int, earlier: np.ndarray, target: np.ndarray, training: Training
+    found: _Cues, cue_count: int, earlier: np.ndarray, training: Training, target: np.ndarray
 ) -> Link:
-    """Sparse logistic regression by projected Adam, on the texts whose ``target`` is 0 or 1.
+    """Logistic regression by projected Adam, on the texts whose ``target`` is 0 or 1.
 
-    Cues are chosen again from these texts alone. Their weights cannot be negative, so padding a
-    text never hides what is in it.
+    Cues are chosen again from these texts alone. A cue's weight is a shared multiple of its log
+    lift plus a penalised part of its own, so one that always came with others still counts alone.
+    What the cues add per word of clean text is subtracted, so that mere length earns nothing.
     """
-    sides = [target == 1, target == 0]
-    counts = [np.bincount(presence.cues, side[presence.texts], cue_count) for side in sides]
-    is_cue = _is_cue(*counts, *(side.sum() for side in sides), training)
-    presence = presence.where(is_cue[presence.cues] & (target[presence.texts] >= 0))
-
-    weights, mean, square = np.zeros((3, cue_count + earlier.shape[1]))
-    link = Link(weights[:cue_count], weights[cue_count:])
-    link.chain_weights[0] = np.log((sides[0].sum() + 0.01) / (sides[1].sum() + 1))
+    inside, outside = (
+        np.bincount(found.cue[target[found.text] == side], minlength=cue_count) for side in (1, 0)
+    )
+    positives, negatives = np.count_nonzero(target == 1), np.count_nonzero(target == 0)
+    lift = _excess_lift(inside, outside, positives, negatives, training)
+    is_cue = (lift >= 1) & (inside >= training.min_texts)
+    in_clean = np.bincount(found.cue, (target[found.text] == 0) * found.strength, cue_count)
+    found = found.where(is_cue[found.cue] & (target[found.text] >= 0))
+    log_lift = np.log(np.where(is_cue, lift, 1))
+
+    weights, mean, square = np.zeros((3, cue_count + 1 + earlier.shape[1]))
+    own, shared, chained = np.split(weights, [cue_count, cue_count + 1])
+    chained[0] = np.log((positives + 0.01) / (negatives + 1))
     for step in range(1, _FIT_STEPS + 1):
-        error = np.where(target >= 0, link.predict(presence, earlier) - target, 0)
-        cue_slope = np.bincount(presence.cues, error[presence.texts], cue_count)
-        ridge = training.l1_penalty * np.append(0, link.chain_weights[1:])
-        slope = np.append(cue_slope + training.l1_penalty, error @ earlier + ridge)
+        predicted = Link(own + shared * log_lift, chained).predict(found, earlier)
+        error = np.where(target >= 0, predicted - target, 0)
+        by_cue = np.bincount(found.cue, error[found.text] * found.strength, cue_count)
+        slope = np.concatenate([by_cue, [by_cue @ log_lift], error @ earlier])
+        slope += training.penalty * np.concatenate([1 + own, [0, 0], chained[1:] / 10])
         mean += 0.1 * (slope - mean)
         square += 0.05 * (slope**2 - square)
         weights -= 0.3 * (1 - step / _FIT_STEPS) * mean / (np.sqrt(square) + 1e-8)
-        np.maximum(link.cue_weights, 0, out=link.cue_weights)
-    return link
+        np.maximum(weights[: cue_count + 1], 0, out=weights[: cue_count + 1])
+    cue_weights = own + shared * log_lift
+    cue_weights[_ANY_WORD] = -(cue_weights @ in_clean) / max(in_clean[_ANY_WORD], 1)
+    return Link(cue_weights, chained)
