@@ -8,6 +8,7 @@ which is then applied to the documents where they lie.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import cycle
@@ -153,17 +154,12 @@ def _prefix_sums(keys: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     key_range = F.expr("shiftright((shiftright(key, 32) + 2147483648) * ranges, 32)")
     ranged = _by_source(keys, budgets).where("rest > 0").withColumn("key_range", key_range)
-
-    earlier_ranges = Window.partitionBy("source").orderBy("key_range")
-    totals = ranged.groupBy("source", "key_range").agg(F.sum("size").alias("words"))
-    starts = totals.select(
-        F.struct("source", "key_range").alias("part"),
-        (F.sum("words").over(earlier_ranges) - F.col("words")).alias("start"),
+    ranged = ranged.withColumn("part", F.struct("source", "key_range"))
+    summed = ranged.groupBy("part", "key", "rest").agg(
+        F.count("*").alias("copies"), F.sum("size").alias("words")
     )
-    by_key = ranged.groupBy(F.struct("source", "key_range").alias("part"), "key", "rest")
-    summed = by_key.agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
     running = F.sum("words").over(Window.partitionBy("part").orderBy("key"))
-    return summed.join(materialize(starts).for_join(), "part").select(
+    return summed.join(F.broadcast(_range_starts(ranged)), "part").select(
         "part.source",
         "key",
         "rest",
@@ -173,6 +169,17 @@ def _prefix_sums(keys: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def _range_starts(ranged: DataFrame) -> DataFrame:
+    """The words before each range. There is one per source and a few per shuffle partition."""
+    totals = ranged.groupBy("source", "key_range").sum("size").collect()
+    starts, so_far = [], Counter()
+    for source, key_range, words in sorted(totals, key=lambda row: row.key_range):
+        starts.append(((source, key_range), so_far[source]))
+        so_far[source] += words
+    schema = "part struct<source: string, key_range: long>, start long"
+    return literal_table(ranged.sparkSession, starts, schema)
+
+
 def _cuts(prefix_sums: DataFrame) -> DataFrame:
     """The key on which each source's last epoch ends, and the words left for each row with it."""
     return prefix_sums.where("before < rest AND rest <= before + words").selectExpr(
