@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.catalog.key_values import KeyValues, is_complete, key_text, quoted
 from ledgerframe.operators.catalog.schema import ColumnSet, ForeignKey
-from ledgerframe.operators.integrity.violations import offending_values
 from ledgerframe.operators.keyed import summarize, union_all
-from ledgerframe.session import broadcast_limit, map_concurrently
 from ledgerframe.sources.database import Tables, literal_table
 from ledgerframe.sources.scratch import materialize
 
@@ -23,7 +20,6 @@ _TRACKED_VALUES = 10_000
 # A Bloom filter block has eight 64-bit words. At 36 keys each, about 0.3% of strangers pass.
 _BLOOM_WORDS = 8
 _KEYS_PER_BLOCK = 36
-_BLOCK_BYTES = 80
 # A sketch of this many distinct values gives a containment a standard error under 0.008.
 _SKETCHED_VALUES = 4096
 
@@ -64,26 +60,43 @@ def approx_heavy_parents(
 def approx_orphan_screen(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Nearly all orphan values of the foreign keys, with exact counts, and never a sound one.
 
-    Children are probed against a broadcast Bloom filter of the parent keys, so only orphans are
-    shuffled. At about two bytes per key, the filter takes parents some twenty times larger than
-    a broadcast of their keys would. Parents too large even for that are checked exactly.
+    References are probed against a Bloom filter of the parent keys, at about two bytes per key. The
+    filter is a table of blocks. One hash of a value picks its block, and the bit groups of another
+    pick one bit in each of the block's words. The filter, and so the result, is the same whether or
+    not it is small enough to broadcast.
     """
     spark = SparkSession.active()
-    parents = dict.fromkeys(key.parent for key in foreign_keys)
-    sizes = map_concurrently(spark, lambda key: tables[key.table].count(), parents)
-    capacity = broadcast_limit(spark) // _BLOCK_BYTES * _KEYS_PER_BLOCK
-    smallest_first = sorted(sizes, key=sizes.get)
-    loads = zip(smallest_first, accumulate(sizes[key] for key in smallest_first), strict=True)
-    filtered = {key: load for key, load in loads if load <= capacity}
-
-    too_large = [key for key in foreign_keys if key.parent not in filtered]
-    orphans = offending_values(tables, [], too_large).selectExpr(
-        "constraint_name", "key_text", "table_name", "row_count AS orphan_rows"
-    )
-    if filtered:
-        screened = [key for key in foreign_keys if key.parent in filtered]
-        orphans = orphans.union(_bloom_orphans(tables, screened, max(filtered.values())))
-    return orphans
+    if not foreign_keys:
+        schema = "constraint_name string, key_text string, table_name string, orphan_rows bigint"
+        return literal_table(spark, [], schema)
+    values = KeyValues(tables, foreign_keys)
+    parents = union_all(tables[key.table].select(values.encode(key)) for key in values.keys)
+    value = ", ".join(values.columns)
+    hashes = {
+        "block": F.expr(f"pmod(xxhash64({value}), {parents.count() // _KEYS_PER_BLOCK + 1})"),
+        "picks": F.expr(f"xxhash64({value}, 1)"),
+    }
+    bits = {
+        f"word_{word}": f"shiftleft(1L, CAST(shiftright(picks, {6 * word}) & 63 AS int))"
+        for word in range(_BLOOM_WORDS)
+    }
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    blocks = materialize(parents.withColumns(hashes).groupBy("block").agg(*words))
+
+    def strangers(rows: DataFrame) -> DataFrame:
+        is_known = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+        probed = rows.withColumns(hashes).join(blocks.for_join(), "block", "left")
+        return probed.where(f"({is_known}) IS NOT TRUE")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        per_value = rows.groupBy("constraint_name", "table_name", *values.columns)
+        return per_value.agg(F.count("*").alias("orphan_rows"))
+
+    # With the filter at hand only orphans are shuffled; otherwise each value is, once.
+    references = values.references()
+    found = counted(strangers(references)) if blocks.is_small else strangers(counted(references))
+    text = values.text().alias("key_text")
+    return found.select("constraint_name", text, "table_name", "orphan_rows")
 
 
 def discover_foreign_keys(tables: Tables, parent_columns: Sequence[str]) -> DataFrame:
@@ -126,37 +139,6 @@ def discover_foreign_keys(tables: Tables, parent_columns: Sequence[str]) -> Data
     )
 
 
-def _bloom_orphans(tables: Tables, foreign_keys: Sequence[ForeignKey], key_count: int) -> DataFrame:
-    """The references that a Bloom filter of their ``key_count`` parent keys does not know.
-
-    The filter is a table of blocks. One hash of a value picks its block, and the bit groups of
-    another pick one bit in each of the block's words.
-    """
-    values = KeyValues(tables, foreign_keys)
-    value = ", ".join(values.columns)
-    hashes = {
-        "block": F.expr(f"pmod(xxhash64({value}), {key_count // _KEYS_PER_BLOCK + 1})"),
-        "picks": F.expr(f"xxhash64({value}, 1)"),
-    }
-    bits = {
-        f"word_{word}": f"shiftleft(1L, CAST(shiftright(picks, {6 * word}) & 63 AS int))"
-        for word in range(_BLOOM_WORDS)
-    }
-    parents = union_all(tables[key.table].select(values.encode(key)) for key in values.keys)
-    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
-    blocks = parents.withColumns(hashes).groupBy("block").agg(*words)
-    is_known = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
-    return (
-        values.references()
-        .withColumns(hashes)
-        .join(F.broadcast(blocks), "block", "left")
-        .where(f"({is_known}) IS NOT TRUE")
-        .groupBy("constraint_name", "table_name", *values.columns)
-        .agg(F.count("*").alias("orphan_rows"))
-        .select("constraint_name", values.text().alias("key_text"), "table_name", "orphan_rows")
-    )
-
-
 def _column_values(
     tables: Tables, columns: Sequence[ColumnSet], wanted: Callable[[ColumnSet, Column], Column]
 ) -> DataFrame:

@@ -60,17 +60,19 @@ def test_heavy_parents_are_found_and_light_ones_and_nulls_are_not(tables):
     }
 
 
-@pytest.mark.parametrize(("broadcast_limit", "is_exact"), [("1m", False), ("50k", True)])
-def test_orphan_screen_misses_few_and_accuses_none(spark, tables, broadcast_limit, is_exact):
+def test_orphan_screen_misses_the_same_few_at_any_size_and_accuses_none(spark, tables):
     key = ForeignKey("fk", "children", ("parent",), Key("pk", "parents", ("id",)))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = by_key(profiling.approx_orphan_screen(tables, [key]), "key_text", "orphan_rows")
+    def screen(broadcast_limit):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            return by_key(profiling.approx_orphan_screen(tables, [key]), "key_text", "orphan_rows")
+
+    found = screen("32m")
 
     orphans = {str(value): 2 if value % 5 else 1 for value in range(50_000, 100_000)}
     assert found.items() <= orphans.items()
     assert len(found) > 0.99 * len(orphans)
-    assert (found == orphans) == is_exact
+    assert found == screen("50k") == screen("-1")
 
 
 def test_containment_is_close_even_between_columns_of_very_different_size(tables):
