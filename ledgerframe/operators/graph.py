@@ -2,7 +2,8 @@
 
 This one loop carries every cascade and dependency search of the library. Each step joins only
 the nodes whose label just improved with the links, and is checkpointed, so its plan does not
-grow with the steps before it. Cycles are harmless and depth is unlimited.
+grow with the steps before it. Only that frontier moves: it is broadcast, or else shuffled to where
+the links and the known labels were laid out once. Cycles are harmless and depth is unlimited.
 
 A node is one or more non-null columns. A link has those columns for the node that it leaves,
 and their :func:`target` columns for the node that it enters.
@@ -12,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.keyed import summarize, union_all
-from ledgerframe.session import run_concurrently
+from ledgerframe.session import run_concurrently, shuffle_partitions
 from ledgerframe.sources.scratch import Measured, Staging, materialize
 
 LABEL = "_label"
@@ -30,6 +32,8 @@ _PLAIN_STEPS = 16
 _MAX_DOUBLINGS = 28
 # The labels of earlier steps are merged into one checkpoint after this many steps.
 _STEPS_PER_MERGE = 16
+# A node with fewer links than this is never worth splitting.
+_MIN_HUB = 1000
 
 
 @dataclass(frozen=True)
@@ -71,8 +75,44 @@ def best_labels(offers: DataFrame, rule: LabelRule) -> DataFrame:
     return offers.groupBy(*holders).agg(rule.best(LABEL).alias(LABEL))
 
 
+class LinkTable:
+    """Stored links that meet one frontier after another, and are shuffled at most once."""
+
+    def __init__(self, links: DataFrame, node: Sequence[str], staging: Staging):
+        self._node, self._staging = list(node), staging
+        hops = _HOPS if _HOPS in links.columns else f"1 AS {_HOPS}"
+        self.rows = staging.keep(links.selectExpr(*node, *map(target, node), hops))
+
+    def leaving(self, frontier: Measured) -> DataFrame:
+        """The links out of the frontier's nodes, with the frontier's other columns."""
+        if frontier.is_small:
+            return self.rows.join(frontier.for_join(), self._node)
+        every_part = F.expr("explode(sequence(0L, _parts - 1))")
+        copies = self._with_parts(frontier.frame).withColumn("_part", every_part).drop("_parts")
+        return self._laid_out.join(copies, [*self._node, "_part"]).drop("_part")
+
+    @cached_property
+    def _hubs(self) -> Measured:
+        """The few nodes whose links would fill half a partition, and the ``_parts`` to cut them in."""
+        limit = max(self.rows.count() // (2 * shuffle_partitions(self._staging.spark)), _MIN_HUB)
+        parts = self.rows.groupBy(self._node).agg(F.ceil(F.count("*") / limit).alias("_parts"))
+        return materialize(parts.where("_parts > 1"))
+
+    @cached_property
+    def _laid_out(self) -> DataFrame:
+        part = F.pmod(F.xxhash64(*map(target, self._node)), "_parts")
+        links = self._with_parts(self.rows.distinct()).withColumn("_part", part).drop("_parts")
+        return self._staging.lay_out(links, [*self._node, "_part"])
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        if not self._hubs.rows:
+            return rows.withColumn("_parts", F.lit(1))
+        # There are at most about two hubs per shuffle partition.
+        return rows.join(F.broadcast(self._hubs.frame), self._node, "left").fillna({"_parts": 1})
+
+
 def spread_labels(
-    links: DataFrame, starts: DataFrame, node: Sequence[str], rule: LabelRule
+    links: DataFrame | LinkTable, starts: DataFrame, node: Sequence[str], rule: LabelRule
 ) -> Measured:
     """The best label of every node that can be reached from ``starts``, those included.
 
@@ -81,22 +121,23 @@ def spread_labels(
     """
     node = list(node)
     apart = [name for name in starts.columns if name not in (*node, LABEL)]
-    take_step = _step_function(node, apart, rule)
-    with Staging(links.sparkSession) as staging:
-        frontier, direct_links = run_concurrently(
-            links.sparkSession,
+    arrival = [F.col(target(name)).alias(name) for name in node] + apart
+    offered = rule.best(rule.advance(F.col(LABEL), F.col(_HOPS))).alias(LABEL)
+    with Staging(starts.sparkSession) as staging:
+        frontier, direct = run_concurrently(
+            starts.sparkSession,
             lambda: materialize(best_labels(starts.select(*node, *apart, LABEL), rule)),
-            lambda: staging.keep(links.selectExpr(*node, *map(target, node), f"1 AS {_HOPS}")),
+            lambda: links if isinstance(links, LinkTable) else LinkTable(links, node, staging),
         )
-        known, unmerged_steps = frontier, 0
-        usable_links = _links_per_step(direct_links, node, staging)
+        known = _KnownLabels(frontier, rule, staging)
+        usable_links = _links_per_step(direct, node, staging)
         while frontier.rows:
-            frontier = take_step(next(usable_links), frontier, known)
-            if frontier.rows:
-                known, unmerged_steps = known.union(frontier), unmerged_steps + 1
-            if unmerged_steps >= (_STEPS_PER_MERGE if frontier.rows else 1):
-                known, unmerged_steps = materialize(best_labels(known.frame, rule)), 0
-    return known
+            followed = union_all(table.leaving(frontier) for table in next(usable_links))
+            frontier = known.improve(followed.groupBy(*arrival).agg(offered), frontier.is_small)
+            if known.steps >= (_STEPS_PER_MERGE if frontier.rows else 1):
+                merged = materialize(best_labels(known.labels.frame, rule))
+                known = _KnownLabels(merged, rule, staging)
+    return known.labels
 
 
 def strong_components(links: DataFrame, node: str) -> DataFrame:
@@ -141,51 +182,70 @@ def _inner_links(links: DataFrame, node: str) -> DataFrame:
     return links.join(entered, node, "left_semi").join(left, far, "left_semi")
 
 
-def _step_function(
-    node: list[str], apart: list[str], rule: LabelRule
-) -> Callable[[DataFrame, Measured, Measured], Measured]:
-    """One step of the search: the labels that the frontier offers and that beat the known ones."""
-    holders = node + apart
-    arrival = [F.col(target(name)).alias(name) for name in node] + apart
-    offered = rule.best(rule.advance(F.col(LABEL), F.col(_HOPS))).alias(LABEL)
-    rival_names = [f"_rival_{name}" for name in (*holders, LABEL)]
-    no_news = [F.col(f"_rival_{name}") == F.col(name) for name in holders]
-    no_news.append(rule.holds(F.col(rival_names[-1]), F.col(LABEL)))
-
-    def take_step(links: DataFrame, frontier: Measured, known: Measured) -> Measured:
-        offers = links.join(frontier.for_join(), node).groupBy(*arrival).agg(offered)
-        rivals = known.for_join()
-        if frontier.is_small and not known.is_small:
-            # In the long tail of a large search, scan the known labels instead of shuffling them.
+class _KnownLabels:
+    """The labels of a search so far: those it had, and the improvements of ``steps`` since."""
+
+    def __init__(self, labels: Measured, rule: LabelRule, staging: Staging):
+        self.labels, self.steps = labels, 0
+        self._staging = staging
+        self._holders = [name for name in labels.frame.columns if name != LABEL]
+        self._no_news = [F.col(f"_rival_{name}") == F.col(name) for name in self._holders]
+        self._no_news.append(rule.holds(F.col(f"_rival_{LABEL}"), F.col(LABEL)))
+        self._laid_out: list[DataFrame] = []
+        self._loose = [labels.frame]
+
+    def improve(self, offers: DataFrame, from_few_nodes: bool) -> Measured:
+        """Add and return the offered labels that beat the known ones."""
+        if self.labels.is_small:
+            rivals = [self.labels.for_join()]
+        elif not from_few_nodes:
+            rivals = self._in_place()
+        else:
+            # In the long tail of a large search, a scan finds the few labels that matter.
             stored = materialize(offers)
-            offers = stored.frame
-            if stored.is_small:
-                rivals = rivals.join(stored.for_join(), holders, "left_semi")
-        return materialize(offers.join(rivals.toDF(*rival_names), no_news, "left_anti"))
-
-    return take_step
-
-
-def _links_per_step(links: DataFrame, node: list[str], staging: Staging) -> Iterator[DataFrame]:
+            nearby = self.labels.frame.join(stored.for_join(), self._holders, "left_semi")
+            offers, rivals = stored.frame, [nearby] if stored.is_small else self._in_place()
+        for labels in rivals:
+            renamed = labels.toDF(*(f"_rival_{name}" for name in labels.columns))
+            offers = offers.join(renamed, self._no_news, "left_anti")
+        news = materialize(offers)
+        if news.rows:
+            self.labels, self.steps = self.labels.union(news), self.steps + 1
+            self._loose.append(news.frame)
+        return news
+
+    def _in_place(self) -> list[DataFrame]:
+        """All labels, in parts that were each laid out once."""
+        if self._loose:
+            self._laid_out.append(self._staging.lay_out(union_all(self._loose), self._holders))
+            self._loose = []
+        return self._laid_out
+
+
+def _links_per_step(
+    direct: LinkTable, node: list[str], staging: Staging
+) -> Iterator[list[LinkTable]]:
     """The links to use at each step: first the given ones, then with ever longer shortcuts.
 
     Each node follows one of the links into it, the lowest by the last node column, and every
     further step doubles the length of that jump. A chain of a million rows therefore takes some
     forty steps, not a million, and the shortcuts of one step add at most one link per node.
     """
-    yield from repeat(links, _PLAIN_STEPS)
+    tables = [direct]
+    yield from repeat(tables, _PLAIN_STEPS)
 
     far = [target(name) for name in node]
-    moves = " OR ".join(f"{name} <> {target(name)}" for name in node)
-    chosen = links.where(moves).groupBy(*far, _HOPS).agg(F.min(F.struct(node[::-1])).alias("start"))
+    moving = direct.rows.where(" OR ".join(f"{name} <> {target(name)}" for name in node))
+    chosen = moving.groupBy(*far, _HOPS).agg(F.min(F.struct(node[::-1])).alias("start"))
     jumps = staging.keep(chosen.select("start.*", *far, _HOPS))
     middle = [f"_via_{name}" for name in node]
     for _doubling in range(min(jumps.count().bit_length(), _MAX_DOUBLINGS)):
         first_half = jumps.select(*node, *far).toDF(*node, *middle)
         second_half = jumps.selectExpr(*node, *far, f"2 * {_HOPS}").toDF(*middle, *far, _HOPS)
-        jumps = staging.keep(first_half.join(second_half, middle).select(links.columns))
+        longer = LinkTable(first_half.join(second_half, middle), node, staging)
+        jumps = longer.rows
         if jumps.isEmpty():
             break
-        links = links.union(jumps)
-        yield links
-    yield from repeat(links)
+        tables = [*tables, longer]
+        yield tables
+    yield from repeat(tables)

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Nothing here lives on an executor, so losing one never loses a result whose lineage was cut.
+Nothing here lives only on an executor, so losing one never loses a result whose lineage was cut.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ledgerframe.session import broadcast_limit
+from ledgerframe.session import broadcast_limit, shuffle_partitions
 from ledgerframe.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -119,11 +120,14 @@ class Staging:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = TemporaryFolder(spark, checkpoint_root(spark))
+        self._laid_out: list[DataFrame] = []
 
     def __enter__(self) -> Staging:
         return self
 
     def __exit__(self, *_error: object) -> None:
+        for frame in self._laid_out:
+            frame.unpersist()
         self._folder.discard()
 
     def keep(self, frame: DataFrame) -> DataFrame:
@@ -131,3 +135,15 @@ class Staging:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
+
+    def lay_out(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Partition and sort rows once, so that later joins on ``key`` move only their other side.
+
+        The layout is cached on the executors. A lost part is rebuilt from the ``stored`` rows.
+        """
+        arranged = stored.repartition(shuffle_partitions(self.spark), *key)
+        cached = arranged.sortWithinPartitions(*key).persist()
+        self._laid_out.append(cached)
+        # Spark relies on the layout of a cached table only once that is filled.
+        cached.count()
+        return cached
