@@ -7,15 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.keyed import summarize
+from ledgerframe.operators.keyed import spread, summarize
 from ledgerframe.operators.requests import DELETE, RESTORE, of_type
+from ledgerframe.sources.scratch import materialize
 
 # A restore this soon after a delete of the same asset counts as taking it back.
 UNDO_WINDOW = timedelta(hours=168)
+WINDOW_MICROS = UNDO_WINDOW // timedelta(microseconds=1)
 
 _MICROS_PER_SECOND = 10**6
-_WINDOW_MICROS = UNDO_WINDOW // timedelta(microseconds=1)
-_SLOT = f"(micros div {_WINDOW_MICROS})"
+_REQUESTS_PER_TILE = 256
+_TILE = ["asset_no", "slot", "delete_part", "restore_part"]
+_SLOT = f"(micros div {WINDOW_MICROS})"
 
 
 def timed_deletes(requests: DataFrame, listings: DataFrame) -> DataFrame:
@@ -33,7 +36,8 @@ def undo_pairs(deletes: DataFrame, restores: DataFrame) -> DataFrame:
     """Pair each delete with every restore of its asset that follows within ``UNDO_WINDOW``.
 
     Time is cut into slots as long as the window, and a delete meets only the restores of its own
-    slot and the next, never an asset's whole history.
+    slot and the next, never an asset's whole history. A busy slot's pairs can far outnumber its
+    requests, so it is cut into tiles of some deletes by some restores, which go to different tasks.
     """
     probes = deletes.selectExpr(
         "request_id AS delete_id",
@@ -45,9 +49,26 @@ def undo_pairs(deletes: DataFrame, restores: DataFrame) -> DataFrame:
     slotted = restores.selectExpr(
         "request_id AS restore_id", "asset_no", "micros AS restored", f"{_SLOT} AS slot"
     )
+    both = probes.unionByName(slotted, allowMissingColumns=True).groupBy("asset_no", "slot")
+    parts = (
+        F.ceil(F.count(f"{side}_id") / _REQUESTS_PER_TILE).alias(f"{side}_parts")
+        for side in ("delete", "restore")
+    )
+    busy = materialize(both.agg(*parts).where("delete_parts > 1 OR restore_parts > 1")).for_join()
+
+    def tiled(requests: DataFrame, own: str, other: str) -> DataFrame:
+        sized = requests.join(busy, ["asset_no", "slot"], "left")
+        copies = sized.where(f"{other}_parts IS DISTINCT FROM 0").selectExpr(
+            *requests.columns,
+            f"pmod(xxhash64({own}_id), coalesce({own}_parts, 1)) AS {own}_part",
+            f"explode(sequence(0L, coalesce({other}_parts, 1) - 1)) AS {other}_part",
+        )
+        return spread(copies, *_TILE)
+
     return (
-        probes.join(slotted, ["asset_no", "slot"])
-        .where(f"restored - deleted BETWEEN 1 AND {_WINDOW_MICROS}")
+        tiled(probes, "delete", "restore")
+        .join(tiled(slotted, "restore", "delete"), _TILE)
+        .where(f"restored - deleted BETWEEN 1 AND {WINDOW_MICROS}")
         .selectExpr(
             "delete_id",
             "restore_id",
@@ -71,7 +92,7 @@ def flag_undone(deletes: DataFrame, restores: DataFrame) -> DataFrame:
     bounds = summarize(
         per_slot, ["asset_no", "slot"], F.max("own").alias("last"), F.min("following").alias("next")
     )
-    undone = f"(last > micros OR next - micros <= {_WINDOW_MICROS}) IS TRUE AS undone"
+    undone = f"(last > micros OR next - micros <= {WINDOW_MICROS}) IS TRUE AS undone"
     slotted = deletes.withColumn("slot", F.expr(_SLOT))
     return slotted.join(bounds, ["asset_no", "slot"], "left").selectExpr(*deletes.columns, undone)
 
