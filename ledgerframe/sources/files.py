@@ -31,7 +31,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is an error."""
+        """Create a file that readers see whole or not at all. An existing file is an error.
+
+        Only where a rename refuses to replace a file, as on HDFS, does this also stop two writers
+        who come at the same moment. On local disks and object stores the later one would win.
+        """
         draft = self._path_type(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
