@@ -22,6 +22,7 @@ from ledgerframe.operators.catalog.definitions import (
     Catalog,
     has_status,
     has_type,
+    of_owner,
     outside,
 )
 from ledgerframe.operators.catalog.schema import load_schema
@@ -37,6 +38,7 @@ from ledgerframe.sources.store import TableStore
 SUSPENSION_REPORT = "suspension_report"
 PHASE_COUNTS = "suspension_phase_counts"
 SPARED_TABLES = "spared_tables"
+VERDICTS = "constraint_verdicts"
 ENABLE_REPORT = "enable_report"
 VALIDATION_REPORT = "validation_report"
 RELOAD_REPORT = "reload_report"
@@ -45,12 +47,14 @@ QUARANTINE_SUFFIX = "_quarantine"
 FAILED = "FAILED"
 
 
-def disable_all(store: TableStore, spare: str | None = RECYCLE_BIN) -> DataFrame:
-    """Suspend the constraints of every owner, and return each one's old and new status."""
+def disable_all(
+    store: TableStore, owner: str | None = None, spare: str | None = RECYCLE_BIN
+) -> DataFrame:
+    """Suspend the constraints of one or all owners, and return each one's old and new status."""
     constraints = store[CONSTRAINTS_TABLE]
-    phased = status.suspension_phases(constraints, spare)
+    phased = status.suspension_phases(constraints, spare, owner)
     switched = F.col("phase").isNotNull()
-    spared = constraints.where(has_status(ENABLED) & ~outside(spare))
+    spared = constraints.where(has_status(ENABLED) & ~outside(spare) & of_owner(owner))
     store.publish(
         {
             CONSTRAINTS_TABLE: _disabled_where(phased, switched).select(constraints.columns),
@@ -71,9 +75,7 @@ def disable_tables(
 
     A name that no table has simply suspends nothing.
     """
-    listed = F.col("table_name").isin(list(tables))
-    if owner is not None:
-        listed &= F.col("owner_name") == owner
+    listed = of_owner(owner) & F.col("table_name").isin(list(tables))
     caused = status.suspension_causes(store[CONSTRAINTS_TABLE], listed)
     switched = F.col("cause").isNotNull()
     store.publish(
@@ -85,6 +87,21 @@ def disable_tables(
     return store[SUSPENSION_REPORT]
 
 
+def validate(
+    store: TableStore, owner: str, exclude: str | None = RECYCLE_BIN, strict: bool = False
+) -> DataFrame:
+    """Publish and return a verdict for each of an owner's constraints, changing nothing else.
+
+    Raises:
+        ConstraintError: in ``strict`` mode, if any is not valid, once the report is published.
+    """
+    verdicts = validation.validate_constraints(store, Catalog.of(store), owner, exclude)
+    store.publish({VERDICTS: verdicts})
+    if strict:
+        validation.require_valid(store[VERDICTS])
+    return store[VERDICTS]
+
+
 def enable_all(store: TableStore, owner: str, exclude: str | None = RECYCLE_BIN) -> DataFrame:
     """Enable an owner's disabled constraints in order, up to the first that does not hold.
 
@@ -94,7 +111,7 @@ def enable_all(store: TableStore, owner: str, exclude: str | None = RECYCLE_BIN)
     Raises:
         ConstraintError: if one fails, once the catalog and the report are published.
     """
-    waiting = has_status(DISABLED) & outside(exclude)
+    waiting = of_owner(owner) & has_status(DISABLED) & outside(exclude)
     verdicts = validation.judge_constraints(store, Catalog.of(store), owner, waiting)
     in_order = Window.partitionBy("owner_name").orderBy(has_type(FOREIGN_KEY), "constraint_name")
     fails = F.col("verdict") != validation.VALID
@@ -131,15 +148,14 @@ def enable_tables(store: TableStore, owner: str, tables: Collection[str]) -> Dat
 def reload_table(store: TableStore, owner: str, table: str, rows: DataFrame) -> DataFrame:
     """Replace ``table`` by ``rows``, and return what that broke or mended.
 
-    The table's constraints and the foreign keys onto it are suspended in the same release as the
-    new rows. The rows are then checked as read back, and only what holds is enabled.
+    The table's constraints and all owners' foreign keys onto it are suspended in the same release
+    as the new rows. Each is then checked on the rows as read back, and enabled if it holds.
     """
-    on_table = (F.col("owner_name") == owner) & (F.col("table_name") == table)
+    on_table = of_owner(owner) & (F.col("table_name") == table)
     catalog = Catalog.of(store)
     flagged = status.flag_foreign_keys_onto(catalog.constraints, on_table, "incoming")
     concerned = on_table | F.col("incoming")
-    owned = Catalog(flagged, catalog.columns).owned_by(owner)
-    scoped = Catalog(materialize(owned.constraints).frame, owned.columns)
+    scoped = Catalog(materialize(flagged).frame, catalog.columns)
 
     def verdicts(moment: str) -> DataFrame:
         return validation.judge_constraints(store, scoped, owner, concerned).selectExpr(
@@ -147,7 +163,7 @@ def reload_table(store: TableStore, owner: str, table: str, rows: DataFrame) ->
         )
 
     before = verdicts("before")
-    suspended = _disabled_where(flagged, concerned).drop("incoming")
+    suspended = _disabled_where(scoped.constraints, concerned).drop("incoming")
     store.publish({table: rows, CONSTRAINTS_TABLE: suspended})
     report = before.join(verdicts("after"), list(CONSTRAINT_ID))
     earned = report.withColumn("new_status", validation.earned_status("verdict_after"))

@@ -38,6 +38,17 @@ def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
+def of_owner(owner: str | None) -> Column:
+    """Whether a constraint belongs to ``owner``; ``None`` stands for every owner."""
+    return F.lit(True) if owner is None else F.col("owner_name") == owner
+
+
+def local_name(owner: str, name_col: str, owner_col: str = "owner_name") -> Column:
+    """A name as ``owner`` writes it: plain if it is their own, and otherwise ``other.name``."""
+    qualified = F.concat(owner_col, F.lit("."), name_col)
+    return F.when(F.col(owner_col) == owner, F.col(name_col)).otherwise(qualified)
+
+
 def outside(table_pattern: str | None) -> Column:
     """Whether a constraint's table does not match the LIKE pattern; ``None`` matches no table."""
     return F.lit(True) if table_pattern is None else ~F.col("table_name").like(table_pattern)
@@ -55,23 +66,13 @@ class Catalog:
         """The catalog that a database keeps among its own tables."""
         return cls(tables[CONSTRAINTS_TABLE], tables[COLUMNS_TABLE])
 
-    def owned_by(self, owner: str) -> Catalog:
-        """The part that describes one owner's tables."""
-        owned = F.col("owner_name") == owner
-        return Catalog(self.constraints.where(owned), self.columns.where(owned))
-
     def as_seen_by(self, owner: str, others: Collection[str]) -> Catalog:
         """The parts of ``owner`` and ``others``, with the others' names written ``other.name``."""
-
-        def local(name_col: str, owner_col: str = "owner_name") -> Column:
-            qualified = F.concat(owner_col, F.lit("."), name_col)
-            return F.when(F.col(owner_col) == owner, F.col(name_col)).otherwise(qualified)
-
         visible = F.col("owner_name").isin(owner, *others)
         names = {
-            "constraint_name": local("constraint_name"),
-            "table_name": local("table_name"),
-            "r_constraint_name": local("r_constraint_name", "r_owner_name"),
+            "constraint_name": local_name(owner, "constraint_name"),
+            "table_name": local_name(owner, "table_name"),
+            "r_constraint_name": local_name(owner, "r_constraint_name", "r_owner_name"),
         }
         return Catalog(
             self.constraints.where(visible).withColumns(names),

@@ -73,6 +73,10 @@ class KeyValues:
         ]
         return [*parts, F.expr(f"{self._number(constraint)} AS {KEY_NO}")]
 
+    def decode(self, key: Key) -> list[Column]:
+        """An encoded value of ``key`` under the key's own column names."""
+        return [F.col(part).alias(name) for part, name in zip(self._own_parts(key), key.columns)]
+
     def explode(self, constraints: Iterable[Key | ForeignKey], named: bool = False) -> Column:
         """A generator of one value per constraint, all null where the row's value holds a null.
 

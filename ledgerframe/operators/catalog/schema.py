@@ -22,6 +22,7 @@ from ledgerframe.operators.catalog.definitions import (
     PRIMARY_KEY,
     UNIQUE_KEY,
     Catalog,
+    of_owner,
 )
 from ledgerframe.sources.database import Tables
 
@@ -61,6 +62,15 @@ class Check:
     condition: str
 
 
+@dataclass(frozen=True)
+class Unresolved:
+    """An enabled foreign key onto ``parent_table`` that does not fit the tables as they are."""
+
+    name: str
+    table: str
+    parent_table: str
+
+
 @dataclass(frozen=True)
 class Schema:
     """Constraints whose tables and columns exist. ``unlinked`` foreign keys lack a parent."""
@@ -69,6 +79,7 @@ class Schema:
     foreign_keys: Sequence[ForeignKey] = ()
     checks: Sequence[Check] = ()
     unlinked: Sequence[ColumnSet] = ()
+    unresolved: Sequence[Unresolved] = ()
 
 
 def load_schema(
@@ -80,12 +91,12 @@ def load_schema(
     """
     visible = catalog.as_seen_by(owner, {name.split(".")[0] for name in tables if "." in name})
     definitions = (
-        visible.constraints.where(F.col("table_name").isin(list(tables)))
-        .withColumn("selected", F.lit(True) if selected is None else selected)
+        visible.constraints.withColumn("selected", F.lit(True) if selected is None else selected)
         .join(visible.column_lists(), list(CONSTRAINT_ID), "left")
         .collect()
     )
     definitions.sort(key=lambda row: row.constraint_name)
+    present = [row for row in definitions if row.table_name in tables]
 
     def parts(row: Row) -> tuple[str, str, tuple[str, ...]]:
         return row.constraint_name, row.table_name, tuple(row.column_names)
@@ -95,11 +106,11 @@ def load_schema(
 
     all_keys = {
         row.constraint_name: Key(*parts(row), primary=row.constraint_type == PRIMARY_KEY)
-        for row in definitions
+        for row in present
         if row.constraint_type in (PRIMARY_KEY, UNIQUE_KEY) and has_columns(row)
     }
     keys, foreign_keys, checks, unlinked = [], [], [], []
-    for row in (row for row in definitions if row.selected):
+    for row in (row for row in present if row.selected):
         if row.constraint_name in all_keys:
             keys.append(all_keys[row.constraint_name])
         elif row.constraint_type == CHECK and row.check_condition is not None:
@@ -111,7 +122,13 @@ def load_schema(
             else:
                 _log.warning("foreign key %s has no usable parent key", row.constraint_name)
                 unlinked.append(ColumnSet(*parts(row)))
-    return Schema(keys, foreign_keys, checks, unlinked)
+    return Schema(keys, foreign_keys, checks, unlinked, _unresolved(definitions, foreign_keys))
+
+
+def tables_of(tables: Tables, catalog: Catalog, owner: str) -> list[str]:
+    """The names of those ``tables`` on which ``owner`` declares any constraint."""
+    owned = catalog.constraints.where(of_owner(owner) & F.col("table_name").isin(list(tables)))
+    return sorted(row.table_name for row in owned.select("table_name").distinct().collect())
 
 
 def enabled_foreign_keys(tables: Tables, catalog: Catalog, owner: str) -> list[ForeignKey]:
@@ -137,6 +154,21 @@ def comparison_types(tables: Tables, column_sets: Iterable[ColumnSet]) -> list[s
     return common
 
 
+def _unresolved(definitions: Sequence[Row], resolved: Sequence[ForeignKey]) -> list[Unresolved]:
+    tables = {
+        row.constraint_name: row.table_name
+        for row in definitions
+        if row.constraint_type in (PRIMARY_KEY, UNIQUE_KEY)
+    }
+    usable = {key.name for key in resolved}
+    return [
+        Unresolved(row.constraint_name, row.table_name, tables[row.r_constraint_name])
+        for row in definitions
+        if row.selected and (row.constraint_type, row.status) == (FOREIGN_KEY, ENABLED)
+        if row.constraint_name not in usable and row.r_constraint_name in tables
+    ]
+
+
 def _can_refer(tables: Tables, child: ColumnSet, parent: Key) -> bool:
     if len(child.columns) != len(parent.columns):
         return False

@@ -20,6 +20,7 @@ from ledgerframe.operators.catalog.definitions import (
     UNIQUE_KEY,
     has_status,
     has_type,
+    of_owner,
     outside,
 )
 from ledgerframe.operators.keyed import flag_matches
@@ -27,13 +28,15 @@ from ledgerframe.operators.keyed import flag_matches
 REFERENCED = "REFERENCED"
 
 
-def suspension_phases(constraints: DataFrame, spare: str | None = RECYCLE_BIN) -> DataFrame:
+def suspension_phases(
+    constraints: DataFrame, spare: str | None = RECYCLE_BIN, owner: str | None = None
+) -> DataFrame:
     """The ``phase`` in which each enabled constraint is switched off, and its ``new_status``.
 
     Foreign keys go in phase 1, as the keys that they reference can only follow them. Tables
-    that match the pattern ``spare`` are left alone.
+    that match the pattern ``spare`` are left alone, and so are all others if an ``owner`` is given.
     """
-    switched = has_status(ENABLED) & outside(spare)
+    switched = has_status(ENABLED) & outside(spare) & of_owner(owner)
     return constraints.withColumns(
         {
             "new_status": F.when(switched, DISABLED).otherwise(F.col("status")),
@@ -60,19 +63,19 @@ def suspension_causes(constraints: DataFrame, listed: Column) -> DataFrame:
 
 
 def revalidation_reasons(
-    constraints: DataFrame, tables: Collection[str], exclude: str | None = RECYCLE_BIN
+    constraints: DataFrame, owner: str, tables: Collection[str], exclude: str | None = RECYCLE_BIN
 ) -> DataFrame:
-    """The ``reason`` for checking each constraint of one owner after ``tables`` were reloaded.
+    """The ``reason`` for checking each constraint after an owner's ``tables`` were reloaded.
 
     ``OWN`` is their primary and foreign keys, ``INCOMING`` a foreign key onto such a primary
-    key, ``SWEEP`` anything else that is still disabled, and ``REFERENCED`` a key on which one
-    of those foreign keys relies.
+    key, ``SWEEP`` anything else of the owner's that is still disabled, and ``REFERENCED`` a key on
+    which one of those foreign keys relies. The second and the last may belong to other owners.
     """
-    listed, included = F.col("table_name").isin(list(tables)), outside(exclude)
+    listed, included = of_owner(owner) & F.col("table_name").isin(list(tables)), outside(exclude)
     direct_reason = (
         F.when(listed & has_type(PRIMARY_KEY, FOREIGN_KEY), "OWN")
         .when(F.col("_incoming"), "INCOMING")
-        .when(has_status(DISABLED), "SWEEP")
+        .when(of_owner(owner) & has_status(DISABLED), "SWEEP")
     )
     direct = flag_foreign_keys_onto(constraints, listed & has_type(PRIMARY_KEY), "_incoming")
     direct = direct.withColumn("reason", F.when(included, direct_reason))

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.cascade.descent import INHERITED, OWN, THROUGH, Descent
-from ledgerframe.operators.catalog.key_values import KeyValues
+from ledgerframe.operators.catalog.key_values import KeyValues, quoted
 from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
 from ledgerframe.operators.graph import SHORTEST_PATH
 from ledgerframe.operators.integrity.violations import (
     failed_checks,
     offending_values,
-    readable_conditions,
+    runnable_conditions,
 )
 from ledgerframe.session import map_concurrently
 from ledgerframe.sources.database import Tables
@@ -23,6 +21,8 @@ from ledgerframe.sources.scratch import Staging, materialize
 ROUND_NO = "round_no"
 BROKEN = "broken_constraints"
 
+_FACTS = "_facts"
+
 
 def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str, DataFrame]:
     """The distinct rows of each constrained table, with the ``round_no`` in which they must go.
@@ -32,19 +32,30 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
     ``broken_constraints`` lists what a row breaks when its turn comes.
 
     The tables are checked only once: a row's number is one more than its distance from the
-    nearest offending ancestor. The results read from ``staging`` and end with it.
+    nearest offending ancestor. That is worked out on the rows' *facts* alone, their key columns and
+    the outcomes of their checks. Whole rows take part in one join, with the offending facts.
     """
-    conditions = readable_conditions(tables, schema.checks)
+    conditions = runnable_conditions(tables, schema.checks)
     keyed = [*schema.keys, *schema.foreign_keys]
     names = sorted({*conditions, *(constraint.table for constraint in keyed)})
-    parents = {key.parent.table: tables[key.parent.table] for key in schema.foreign_keys}
-
-    def stage_all(rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        staged = map_concurrently(staging.spark, lambda name: staging.keep(rows_of(name)), names)
-        return {**parents, **staged}
-
-    distinct = stage_all(lambda name: tables[name].distinct())
-    values = KeyValues(distinct, schema.foreign_keys, schema.keys)
+    column_sets = [*keyed, *(key.parent for key in schema.foreign_keys)]
+
+    def facts_of(name: str) -> list[Column]:
+        used = {column for item in column_sets if item.table == name for column in item.columns}
+        checks = enumerate(conditions.get(name, {}).values())
+        outcomes = (condition.alias(f"_holds_{number}") for number, condition in checks)
+        return [*(F.col(quoted(column)) for column in sorted(used)), *outcomes]
+
+    def facts_of_distinct_rows(name: str) -> DataFrame:
+        columns = [F.col(quoted(column)) for column in tables[name].columns]
+        # The hash skips nulls, so it is also told where they are.
+        digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
+        return tables[name].select(*facts_of(name), digest.alias("_digest")).distinct()
+
+    involved = {*names, *(item.table for item in column_sets)}
+    facts = {name: tables[name].select(facts_of(name)) for name in involved}
+    distinct = {name: facts_of_distinct_rows(name) for name in involved}
+    values = KeyValues(facts, schema.foreign_keys, schema.keys)
     offences = offending_values(distinct, schema.keys, schema.foreign_keys)
     offending = materialize(offences.drop("table_name", "key_text", "problem", "row_count"))
 
@@ -53,21 +64,25 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
         return values.join(rows, constraint, own, "left").withColumnRenamed("constraint_name", flag)
 
     def with_own_faults(name: str) -> DataFrame:
-        rows, holds = distinct[name], dict(conditions.get(name, {}))
+        rows, checks = facts[name], enumerate(conditions.get(name, {}))
+        holds = {check: F.col(f"_holds_{number}") for number, check in checks}
         for number, constraint in enumerate(item for item in keyed if item.table == name):
             rows = flag_offenders(rows, constraint, f"_breaks_{number}")
             holds[constraint.name] = F.col(f"_breaks_{number}").isNull()
-        judged = rows.select(*distinct[name].columns, failed_checks(holds).alias(BROKEN))
-        return judged.withColumn(OWN, F.when(F.col(BROKEN).isNotNull(), 1))
+        judged = rows.select(*map(quoted, facts[name].columns), failed_checks(holds).alias(BROKEN))
+        return staging.keep(judged.withColumn(OWN, F.when(F.col(BROKEN).isNotNull(), 1)))
 
-    judged = stage_all(with_own_faults)
-    descent = Descent(judged, schema.foreign_keys, SHORTEST_PATH)
+    judged = map_concurrently(staging.spark, with_own_faults, names)
+    descent = Descent(facts | judged, schema.foreign_keys, SHORTEST_PATH)
 
     def with_number(name: str) -> DataFrame:
-        return descent.labelled(name).select(
-            *tables[name].columns,
+        numbered = descent.labelled(name).select(
+            F.struct(*map(quoted, facts[name].columns)).alias(_FACTS),
             F.coalesce(OWN, INHERITED).alias(ROUND_NO),
             F.coalesce(BROKEN, THROUGH).alias(BROKEN),
         )
+        offenders = materialize(numbered.dropna(subset=ROUND_NO).distinct()).for_join()
+        rows = tables[name].join(offenders, F.struct(facts_of(name)) == F.col(_FACTS), "left")
+        return rows.drop(_FACTS).distinct()
 
-    return {name: with_number(name) for name in names}
+    return map_concurrently(staging.spark, with_number, names)
