@@ -12,6 +12,11 @@ LIVE = 0
 DELETED = 1
 
 
+def timestamp(moment: datetime) -> Column:
+    """A time as the audit columns hold it, unaffected by any time zone setting."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Audit:
     """The user and time of a run, and the names of the audit columns that it writes.
@@ -52,8 +57,8 @@ class Audit:
         return self.is_live() & F.col(self.user_col).eqNullSafe(self.user)
 
     def time(self) -> Column:
-        """The run's time, unaffected by any time zone setting."""
-        return F.lit(self.at.isoformat()).cast("timestamp_ntz")
+        """The run's time."""
+        return timestamp(self.at)
 
     def stamp(
         self, rows: DataFrame, hit: Column, flag: int, time: Column | None = None

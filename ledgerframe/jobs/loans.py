@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.amortization import PLAN_TYPES
 from ledgerframe.operators.keyed import latest_per_key
 from ledgerframe.operators.loans import intake, screening
+from ledgerframe.operators.loans.closing import loan_positions
 from ledgerframe.operators.loans.repricing import REVIEW_ORDER
 from ledgerframe.operators.loans.schedules import repayment_schedule, summarize_schedules
 from ledgerframe.operators.merge import merge_update
-from ledgerframe.sources.database import read_table
+from ledgerframe.sources.database import literal_table, read_table
 from ledgerframe.sources.scratch import materialize
-from ledgerframe.sources.store import Change, TableStore, Upsert
+from ledgerframe.sources.store import Change, KeyRanges, TableStore, Upsert
 
 # The tables that these jobs publish.
 CONTRACTS = "contracts"
@@ -22,6 +25,10 @@ LOAN_BOOK = "loan_book"
 LOAN_VERDICTS = "loan_verdicts"
 REJECTED_LOANS = "rejected_loans"
 REJECTED_MESSAGES = "rejected_messages"
+POSITIONS = "loan_positions"
+
+# At some 200 instalments per loan, a run of the plan has close to a million rows.
+PLAN_RANGES = KeyRanges("loan_id", width=4096)
 
 
 def build_plan(
@@ -81,7 +88,7 @@ def merge_intake(store: TableStore) -> DataFrame:
     }
     if PLAN in store:
         changed = book.where(F.col("outcome") != intake.UNCHANGED)
-        changes[PLAN] = Upsert(repayment_schedule(changed, store["holidays"]), ["loan_id"])
+        changes[PLAN] = _new_plans(store, materialize(changed).frame)
     store.publish(changes)
     return store[LOAN_BOOK]
 
@@ -90,11 +97,12 @@ def refresh_plans(store: TableStore) -> DataFrame:
     """Bring the stored plan up to date with the feed, and summarise it per loan as read back.
 
     The first run stores the plan of the whole book. After that only the instalments of new and
-    amended loans are computed and written; ``rebuilt`` tells which those were.
+    amended loans are computed, and only their ranges of the table are rewritten; ``rebuilt`` tells
+    which loans those were.
     """
     if PLAN not in store:
         book = store[LOAN_BOOK] if LOAN_BOOK in store else screening.usable_loans(store["loans"])
-        store.publish({PLAN: repayment_schedule(book, store["holidays"]), LOAN_BOOK: book})
+        store.publish({PLAN: _new_plans(store, book), LOAN_BOOK: book})
     rebuilt = (F.col("outcome") != intake.UNCHANGED).alias("rebuilt")
     outcomes = merge_intake(store).select("loan_id", rebuilt)
     return summarize_schedules(store[PLAN]).join(outcomes, "loan_id")
@@ -116,10 +124,29 @@ def apply_latest_rates(store: TableStore) -> DataFrame:
         where=(new_rate >= 0) & (new_rate != old_rate),
         flag="updated",
     )
+    merged = materialize(merged).frame
     store.publish({"loans": merged.select(loans.columns)})
     return merged
 
 
+def close_book(store: TableStore, day: date) -> DataFrame:
+    """Publish and return the running loans' positions on ``day``.
+
+    They are stored with their ``closing_date``, in place of any earlier ones of the same date.
+    """
+    loans = screening.usable_loans(store["loans"])
+    positions = loan_positions(loans, store["rate_changes"], store["holidays"], day)
+    dated = positions.withColumn("closing_date", F.lit(day))
+    closing = literal_table(store.spark, [(day,)], "closing_date date")
+    store.publish({POSITIONS: Upsert(dated, closing, KeyRanges("unix_date(closing_date)", 1))})
+    return store.lookup(POSITIONS, closing).select(positions.columns)
+
+
+def _new_plans(store: TableStore, loans: DataFrame) -> Upsert:
+    plans = repayment_schedule(loans, store["holidays"])
+    return Upsert(plans, loans.select("loan_id"), PLAN_RANGES)
+
+
 def _judge(messages: DataFrame) -> DataFrame:
     """Parse the messages once, for both the accepted and the rejected ones."""
     return materialize(intake.judge_messages(messages)).frame

@@ -41,16 +41,16 @@ def run_maintenance(
     run = f"{audit.user} {audit.at.isoformat()}"
     finished = store.progress["finished_stage"] if store.progress.get("run") == run else 0
 
-    queue, foreign_keys = store["work_requests"], cascade_keys(store, owner)
+    queue, keys = store["work_requests"], cascade_keys(store, owner, *MAINTAINED_TABLES)
     for stage, requested_cascade in CASCADE_STAGES.items():
         if stage <= finished:
             continue
-        cascade = requested_cascade(queue, store, foreign_keys, audit)
+        cascade = requested_cascade(queue, store, keys.followed, audit)
         lines = _stage_report(store, stage, cascade.flagged, audit, cascade.removes)
         alongside: dict[str, Change] = {REPORT: Append(lines)}
         if stage == min(CASCADE_STAGES):
             alongside = {REPORT: lines, MALFORMED_REQUESTS: requests.malformed_requests(queue)}
-        publish_marks(store, cascade, alongside, run=run, finished_stage=stage)
+        publish_marks(store, cascade, alongside, keys.skipped, run=run, finished_stage=stage)
         finish_purge(store)
 
     if finished < REPAIR_STAGE:

@@ -12,8 +12,9 @@ from ledgerframe.jobs.cascades import begin_purge, pending_removal
 from ledgerframe.operators.cascade.marking import Seed, named_rows
 from ledgerframe.operators.shares.repair import lost_shares, proposed_repairs, rebalance_shares
 from ledgerframe.sources.database import Tables
+from ledgerframe.sources.schemas import STORED_SHARE
 from ledgerframe.sources.scratch import Staging, materialize
-from ledgerframe.sources.store import TableStore
+from ledgerframe.sources.store import Split, TableStore
 
 SHARES = "expense_shares"
 PURGE_REPAIRS = "purge_repairs"
@@ -23,22 +24,25 @@ def repaired_shares(tables: Tables, expense_nos: DataFrame | Sequence[int]) -> D
     """All shares, flagged ``changed``, after repairing every expense with one of the numbers."""
     is_table = isinstance(expense_nos, DataFrame)
     listed = expense_nos if is_table else F.col("expense_no").isin(list(expense_nos))
-    return rebalance_shares(tables[SHARES], only=named_rows(tables["expenses"], listed))
+    return _rebalanced(tables[SHARES], only=named_rows(tables["expenses"], listed))
 
 
 def repair_shares(store: TableStore, expense_nos: DataFrame | Sequence[int]) -> DataFrame:
     """Make the shares of the listed expenses total 100, and publish the whole table.
 
     ``expense_nos`` is a list of numbers or a table with the one column ``expense_no``. Returns
-    the published rows with the flag ``changed``.
+    the published rows, as read back, with the flag ``changed``.
     """
-    repaired = repaired_shares(store, expense_nos)
-    store.publish({SHARES: repaired.drop("changed")})
-    return repaired
+    store.publish({SHARES: Split(repaired_shares(store, expense_nos), by="changed")})
+    kept, changed = (
+        store.parts(SHARES, [flag]).selectExpr("*", f"{flag} AS changed")
+        for flag in ("false", "true")
+    )
+    return kept.union(changed)
 
 
 def purge_and_rebalance(
-    store: TableStore, owner: str, root: str, seed: Seed, audit: Audit
+    store: TableStore, owner: str, root: str, seed: Seed, audit: Audit, swept: Sequence[str] = ()
 ) -> DataFrame:
     """Purge, and bring the surviving expenses that lost shares back to 100; return the repairs.
 
@@ -46,7 +50,7 @@ def purge_and_rebalance(
     stopped run, that one is completed instead of starting another.
     """
     if not store.progress.get("pending_purge"):
-        begin_purge(store, owner, root, seed, audit)
+        begin_purge(store, owner, root, seed, audit, swept)
     purged = pending_removal(store)
     shares, expenses = (purged.get(name, store[name]) for name in (SHARES, "expenses"))
     with Staging(store.spark) as staging:
@@ -56,8 +60,14 @@ def purge_and_rebalance(
         repairs = proposed_repairs(shares.join(shrunk, "expense_id", "left_semi"))
         changes = {
             **purged,
-            SHARES: rebalance_shares(shares, only=shrunk).drop("changed"),
+            SHARES: _rebalanced(shares, only=shrunk).drop("changed"),
             PURGE_REPAIRS: repairs.join(shrunk, "expense_id"),
         }
         store.publish(changes, pending_purge=None)
     return store[PURGE_REPAIRS]
+
+
+def _rebalanced(shares: DataFrame, only: DataFrame) -> DataFrame:
+    """The repaired shares in their declared type."""
+    repaired = rebalance_shares(shares, only)
+    return repaired.withColumn("share_pct", F.col("share_pct").cast(STORED_SHARE))

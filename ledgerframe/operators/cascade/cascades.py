@@ -7,8 +7,9 @@ own to keep runs apart.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,15 @@ from ledgerframe.operators.cascade.descent import (
     OWN,
     THROUGH,
     Descent,
+    LinkCache,
     keys_below,
     keys_within,
 )
-from ledgerframe.operators.cascade.marking import (
-    Seed,
-    delete_unaudited_children,
-    flag_seeds,
-    named_rows,
-    widen_seed,
-)
-from ledgerframe.operators.catalog.schema import ForeignKey
-from ledgerframe.sources.database import Tables
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.operators.cascade.marking import Seed, flag_seeds, named_rows, widen_seed
+from ledgerframe.operators.catalog.key_values import KEY_NO, KeyValues, quoted
+from ledgerframe.operators.catalog.schema import ForeignKey, Key
+from ledgerframe.sources.database import Tables, pick
+from ledgerframe.sources.scratch import Measured, materialize
 
 # The row turns marked, is removed or is revived.
 AFFECTED = "_affected"
@@ -39,6 +36,10 @@ AFFECTED = "_affected"
 CHANGED = "_changed"
 FLAGS = (AFFECTED, CHANGED, THROUGH)
 
+# The marks of a purge: what its seed rows are known by, and the key values of all rows that go.
+MARKED_SEEDS = "purge_marked_seeds"
+MARKED_KEYS = "purge_marked_keys"
+
 _SEED = "_seed"
 
 
@@ -51,7 +52,8 @@ class Cascade:
     """The outcome of a cascade from ``root`` along the foreign keys in ``depths``.
 
     ``flagged`` holds every row of every reached table with its new audit values and the
-    ``FLAGS``. It is empty if no row was a seed, as nothing happens then.
+    ``FLAGS``. It is empty if no row was a seed, as nothing happens then. A purge that has seeds
+    also has ``marks``, from which :func:`flag_purged` finds its rows again without any search.
     """
 
     root: str
@@ -59,28 +61,18 @@ class Cascade:
     depths: Mapping[ForeignKey, int]
     flagged: Mapping[str, DataFrame]
     removes: bool = False
+    swept: Sequence[str] = ()
+    marks: Mapping[str, Measured] = field(default_factory=dict)
 
     @property
     def table_names(self) -> list[str]:
         """The tables that the cascade can reach, the root first."""
-        return list(dict.fromkeys([self.root, *(key.table for key in self.depths)]))
-
-    def stamped_tables(self) -> dict[str, DataFrame]:
-        """The reached audited tables with their new audit values, before any removal."""
-        return {
-            name: rows.drop(*FLAGS)
-            for name, rows in self.flagged.items()
-            if self.audit.covers(rows)
-        }
+        return reached_names(self.depths, self.root, *self.swept)
 
     def changed_tables(self) -> dict[str, DataFrame]:
         """The reached tables as the cascade leaves them."""
-        if not self.removes:
-            return self.stamped_tables()
-        return {
-            name: rows.where(~F.col(AFFECTED)).drop(*FLAGS)
-            for name, rows in self.flagged.items()
-        }
+        stays = ~F.col(AFFECTED) if self.removes else F.lit(True)
+        return {name: rows.where(stays).drop(*FLAGS) for name, rows in self.flagged.items()}
 
 
 def cascade_soft_delete(
@@ -90,56 +82,87 @@ def cascade_soft_delete(
     seed: Seed,
     audit: Audit,
     spread_earlier_marks: bool = True,
+    links: LinkCache | None = None,
 ) -> Cascade:
     """Mark the live seed rows of ``root`` and every descendant of a marked row.
 
     Descendants are stamped even if they are deleted already. A table without audit columns
-    stops the cascade. Without ``spread_earlier_marks``, only the seeds start it.
+    stops the cascade. Without ``spread_earlier_marks``, only the seeds start it. A series of
+    deletes from one root can share their ``links``.
     """
     depths = audited_keys_below(tables, foreign_keys, root, audit)
     marked = audit.is_marked()
     spreads = marked if spread_earlier_marks else F.lit(False)
-    starting = _starting_tables(tables, depths, root, seed, audit, audit.is_live(), spreads)
+    reached = pick(tables, reached_names(depths, root))
+    starting = _starting_tables(reached, root, seed, audit, audit.is_live(), spreads)
+    descent = Descent(starting, list(depths), links=links)
     has_stamp = marked & F.col(audit.time_col).eqNullSafe(audit.time())
-    flagged = _mark(starting, depths, audit, affected=~marked, changed=~has_stamp)
+    flagged = _mark(starting, descent, audit, affected=~marked, changed=~has_stamp)
     return Cascade(root, audit, depths, flagged)
 
 
 def cascade_purge(
-    tables: Tables, foreign_keys: Sequence[ForeignKey], root: str, seed: Seed, audit: Audit
+    tables: Tables,
+    foreign_keys: Sequence[ForeignKey],
+    root: str,
+    seed: Seed,
+    audit: Audit,
+    swept: Sequence[str] = (),
 ) -> Cascade:
     """Remove the live seed rows of ``root``, all marked rows, and whatever depends on either.
 
+    Marked rows are looked for in the tables that depend on the root, and in the ``swept`` ones.
+
     Raises:
-        UnauditedTableError: before any work, if a reached foreign key links two unaudited
-            tables. The stored marks of a stopped purge could not tell what is left to remove.
+        UnauditedTableError: before any work, if a reached foreign key links two unaudited tables.
     """
     _require_audited(tables, root, audit)
-    depths = keys_below(foreign_keys, root)
+    depths = keys_below(foreign_keys, *swept) | keys_below(foreign_keys, root)
     for key in depths:
         if not audit.covers(tables[key.table]) and not audit.covers(tables[key.parent.table]):
             raise UnauditedTableError(f"{key.name} links two tables without audit columns")
-    live, marked = audit.is_live(), audit.is_marked()
-    starting = _starting_tables(tables, depths, root, seed, audit, live, marked)
-    flagged = _mark(starting, depths, audit, affected=F.lit(True), changed=F.lit(True))
-    return Cascade(root, audit, depths, flagged, removes=True)
+    reached = pick(tables, reached_names(depths, root, *swept))
+    starting = _starting_tables(reached, root, seed, audit, audit.is_live(), audit.is_marked())
+    if not starting:
+        return Cascade(root, audit, depths, {}, removes=True, swept=swept)
 
-
-def remove_marked(
-    tables: Tables, foreign_keys: Sequence[ForeignKey], root: str, audit: Audit
-) -> dict[str, DataFrame]:
-    """Finish a purge from its marks alone: the reached tables without the rows that must go."""
-    followed = keys_below(foreign_keys, root)
-    purged = _reached_tables(tables, followed, root)
-    for name, rows in purged.items():
-        if audit.covers(rows):
-            purged[name] = rows.where(~audit.is_marked())
-    for key in followed:
-        if not audit.covers(tables[key.table]):
-            pairing = dict(zip(key.columns, key.parent.columns, strict=True))
-            parent = tables[key.parent.table]
-            purged[key.table] = delete_unaudited_children(purged[key.table], parent, pairing, audit)
-    return purged
+    descent = Descent(starting, list(depths))
+    flagged = _mark(starting, descent, audit, affected=F.lit(True), changed=F.lit(True))
+    # A condition cannot be stored, so the rows that it picked are known by all their values.
+    known_by = map(quoted, (seed if isinstance(seed, DataFrame) else tables[root]).columns)
+    seeds = starting[root].where(_SEED).select(F.struct(*known_by).alias(_SEED)).distinct()
+    marks = {MARKED_SEEDS: materialize(seeds)}
+    if depths:
+        marks[MARKED_KEYS] = _in_one_table(descent.reached(), KeyValues(tables, list(depths)))
+    return Cascade(root, audit, depths, flagged, removes=True, swept=swept, marks=marks)
+
+
+def flag_purged(tables: Tables, purge: Cascade) -> Cascade:
+    """The same ``purge``, with its tables flagged anew from nothing but its marks."""
+    values, audit = KeyValues(tables, list(purge.depths)), purge.audit
+    gone = {
+        key: purge.marks[MARKED_KEYS].part(F.col(KEY_NO) == number)
+        for number, key in enumerate(values.keys)
+    }
+
+    def flagged(name: str) -> DataFrame:
+        rows, through = tables[name], []
+        goes = audit.is_marked() if audit.covers(rows) else F.lit(False)
+        if name == purge.root:
+            seeds = purge.marks[MARKED_SEEDS].for_join()
+            own = F.struct(*map(quoted, seeds.schema[_SEED].dataType.names))
+            rows = rows.join(seeds, own == F.col(_SEED), "left")
+            goes |= audit.is_live() & F.col(_SEED).isNotNull()
+        for number, key in enumerate(key for key in purge.depths if key.table == name):
+            rows = values.join(rows, key, gone[key.parent], "left")
+            rows = rows.withColumnRenamed(AFFECTED, f"_parent_{number}")
+            through.append(F.when(F.col(f"_parent_{number}"), key.name))
+            goes |= F.col(f"_parent_{number}").isNotNull()
+        names = F.array_compact(F.array(*through).cast("array<string>"))
+        flags = (value.alias(flag) for value, flag in zip((goes, goes, names), FLAGS))
+        return rows.select(*map(quoted, tables[name].columns), *flags)
+
+    return replace(purge, flagged={name: flagged(name) for name in purge.table_names})
 
 
 def cascade_restore(
@@ -159,7 +182,8 @@ def cascade_restore(
     depths = audited_keys_below(tables, foreign_keys, root, audit)
     deleted = audit.is_deleted()
     seed = widen_seed(tables[root], seed, match_on)
-    starting = _starting_tables(tables, depths, root, seed, audit, deleted, audit.is_restored())
+    reached = pick(tables, reached_names(depths, root))
+    starting = _starting_tables(reached, root, seed, audit, deleted, audit.is_restored())
     descent = Descent(starting, list(depths), passable=deleted)
 
     hit = deleted & (F.col(_SEED) | F.col(INHERITED).isNotNull())
@@ -181,27 +205,28 @@ def audited_keys_below(
     return keys_below(keys_within(foreign_keys, audited), root)
 
 
+def reached_names(followed: Iterable[ForeignKey], *roots: str) -> list[str]:
+    """The roots, and the tables that the followed foreign keys lead to."""
+    return list(dict.fromkeys([*roots, *(key.table for key in followed)]))
+
+
 def _require_audited(tables: Tables, root: str, audit: Audit) -> None:
     if not audit.covers(tables[root]):
         raise UnauditedTableError(f"the root table {root} lacks the columns {audit.columns}")
 
 
-def _reached_tables(
-    tables: Tables, followed: Mapping[ForeignKey, int], root: str
-) -> dict[str, DataFrame]:
-    return {name: tables[name] for name in (root, *(key.table for key in followed))}
+def _in_one_table(reached: Mapping[Key, Measured], values: KeyValues) -> Measured:
+    encoded = (
+        replace(found, frame=found.frame.select(*values.encode(key), F.lit(True).alias(AFFECTED)))
+        for key, found in reached.items()
+    )
+    return reduce(Measured.union, encoded)
 
 
 def _mark(
-    starting: Tables,
-    depths: Mapping[ForeignKey, int],
-    audit: Audit,
-    affected: Column,
-    changed: Column,
+    starting: Tables, descent: Descent, audit: Audit, affected: Column, changed: Column
 ) -> dict[str, DataFrame]:
     """Stamp the seeds and all descendants of starting rows; the two conditions see the old row."""
-    descent = Descent(starting, list(depths))
-
     stamped = F.col(_SEED) | F.col(INHERITED).isNotNull()
     is_affected = (stamped | F.col(OWN).isNotNull()) & affected
     flags = {AFFECTED: is_affected, CHANGED: is_affected | (stamped & changed)}
@@ -215,23 +240,17 @@ def _mark(
 
 
 def _starting_tables(
-    tables: Tables,
-    depths: Mapping[ForeignKey, int],
-    root: str,
-    seed: Seed,
-    audit: Audit,
-    eligible: Column,
-    spreads: Column,
+    reached: Tables, root: str, seed: Seed, audit: Audit, eligible: Column, spreads: Column
 ) -> dict[str, DataFrame]:
     """The reached tables with their seeds flagged and their spreading rows labelled.
 
     There are none if ``seed`` names no ``eligible`` row.
     """
-    seeded_root = _with_seed_flag(tables[root], seed, eligible)
+    seeded_root = _with_seed_flag(reached[root], seed, eligible)
     if seeded_root is None:
         return {}
     starting = {}
-    for name, rows in _reached_tables(tables, depths, root).items():
+    for name, rows in reached.items():
         starts = F.col(_SEED) | spreads if audit.covers(rows) else F.lit(False)
         rows = seeded_root if name == root else rows.withColumn(_SEED, F.lit(False))
         starting[name] = rows.withColumn(OWN, F.when(starts, True))

@@ -9,6 +9,7 @@ join per foreign key, and only those on or between cycles are iterated.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,18 @@ from pyspark.sql.types import DataType
 
 from ledgerframe.operators.catalog.key_values import KEY_NO, KeyValues
 from ledgerframe.operators.catalog.schema import ForeignKey, Key
-from ledgerframe.operators.graph import LABEL, LOWEST, LabelRule, best_labels, spread_labels, target
+from ledgerframe.operators.graph import (
+    LABEL,
+    LOWEST,
+    LabelRule,
+    LinkTable,
+    best_labels,
+    spread_labels,
+    target,
+)
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.sources.database import Tables
-from ledgerframe.sources.scratch import Measured, materialize
+from ledgerframe.sources.scratch import Measured, Staging, materialize
 
 # A row's own label, null on rows that start nothing. Tables without the column start nothing.
 OWN = "_own"
@@ -33,10 +42,10 @@ def keys_within(foreign_keys: Sequence[ForeignKey], names: Collection[str]) -> l
     return [key for key in foreign_keys if key.table in names and key.parent.table in names]
 
 
-def keys_below(foreign_keys: Sequence[ForeignKey], root: str) -> dict[ForeignKey, int]:
-    """The foreign keys that a cascade from ``root`` follows, each with its depth from 1."""
+def keys_below(foreign_keys: Sequence[ForeignKey], *roots: str) -> dict[ForeignKey, int]:
+    """The foreign keys that a cascade from ``roots`` follows, each with its depth from 1."""
     depths: dict[ForeignKey, int] = {}
-    parents, depth = {root}, 1
+    parents, depth = set(roots), 1
     while found := [
         key for key in foreign_keys if key.parent.table in parents and key not in depths
     ]:
@@ -45,6 +54,20 @@ def keys_below(foreign_keys: Sequence[ForeignKey], root: str) -> dict[ForeignKey
     return depths
 
 
+class LinkCache:
+    """Keeps the links within cycles of tables, for searches between which no key changes."""
+
+    def __init__(self, staging: Staging):
+        self._staging = staging
+        self._stored: dict[tuple[str, ...], LinkTable] = {}
+
+    def get(self, group: Sequence[str], links: DataFrame, node: Sequence[str]) -> LinkTable:
+        """The stored links of a group of tables; ``links`` is evaluated only the first time."""
+        if tuple(group) not in self._stored:
+            self._stored[tuple(group)] = LinkTable(links, node, self._staging)
+        return self._stored[tuple(group)]
+
+
 class Descent:
     """The labels that reach each key value of ``tables`` from the rows with an ``OWN`` label.
 
@@ -56,6 +79,7 @@ class Descent:
         rule: how labels compete and travel.
         passable: the rows that hand an inherited label on; by default, all.
         apart: columns of the labelled tables whose values each get a search of their own.
+        links: where to keep the links for later searches of the same keys and passable rows.
     """
 
     def __init__(
@@ -65,12 +89,14 @@ class Descent:
         rule: LabelRule = LOWEST,
         passable: Column | None = None,
         apart: Sequence[str] = (),
+        links: LinkCache | None = None,
     ):
         self._tables = tables
         self._foreign_keys = keys_within(foreign_keys, tables)
         self._rule = rule
         self._passable = passable
         self._apart = list(apart)
+        self._links = links
         self._reached: dict[Key, tuple[KeyValues, Measured]] = {}
         for group in _parents_first(self._foreign_keys):
             self._search(group)
@@ -80,6 +106,13 @@ class Descent:
         onto_reached = (key for key in self._foreign_keys if key.parent in self._reached)
         return [key for key in onto_reached if key.table == table]
 
+    def reached(self) -> dict[Key, Measured]:
+        """Each referenced key's reached values, in its own columns, once per search with ``LABEL``."""
+        return {
+            key: replace(found, frame=found.frame.select(*values.decode(key), *self._apart, LABEL))
+            for key, (values, found) in self._reached.items()
+        }
+
     def labelled(self, table: str) -> DataFrame:
         """All rows of ``table``, once each, with ``INHERITED`` and ``THROUGH``."""
         rows, labels = self._tables[table], {}
@@ -95,7 +128,7 @@ class Descent:
             F.array_compact(through.cast("array<string>")).alias(THROUGH),
         )
 
-    def children(self, key: ForeignKey) -> DataFrame:
+    def _children(self, key: ForeignKey) -> DataFrame:
         """The rows reached through ``key``, once per search, with the ``LABEL`` they inherit."""
         return self._join_parents(self._tables[key.table].drop(*self._apart), key, "inner")
 
@@ -128,6 +161,8 @@ class Descent:
 
         if keys_within(outgoing, group):
             all_links = union_all(map(links, group)).where(f"{target(KEY_NO)} IS NOT NULL")
+            if self._links:
+                all_links = self._links.get(group, all_links, values.columns)
             reached = spread_labels(all_links, starts, values.columns, self._rule)
         else:
             reached = materialize(best_labels(starts, self._rule))
@@ -141,7 +176,7 @@ class Descent:
         if OWN in rows.columns:
             yield rows.where(f"{OWN} IS NOT NULL").withColumnRenamed(OWN, LABEL)
         for key in self.incoming(table):
-            yield self._passing(self.children(key))
+            yield self._passing(self._children(key))
 
     def _passing(self, rows: DataFrame) -> DataFrame:
         return rows if self._passable is None else rows.where(self._passable)

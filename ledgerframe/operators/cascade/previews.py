@@ -16,16 +16,18 @@ from ledgerframe.operators.cascade.cascades import (
     audited_keys_below,
     cascade_restore,
     cascade_soft_delete,
+    reached_names,
 )
 from ledgerframe.operators.cascade.descent import INHERITED, OWN, Descent, keys_below
 from ledgerframe.operators.cascade.marking import Seed, flag_seeds, named_rows
 from ledgerframe.operators.cascade.report import identify_rows
+from ledgerframe.operators.catalog.key_values import KeyValues, quoted
 from ledgerframe.operators.catalog.schema import ForeignKey
 from ledgerframe.operators.graph import LABEL, SHORTEST_PATH
-from ledgerframe.operators.keyed import number_rows, summarize, union_all
+from ledgerframe.operators.keyed import flag_matches, number_rows, summarize, union_all
 from ledgerframe.session import map_concurrently
 from ledgerframe.sources.database import Tables, literal_table
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.scratch import Measured, materialize
 
 _ORIGIN = "_origin"
 
@@ -37,30 +39,31 @@ def delete_impact(
 
     The seed row counts itself, at depth 0. Audit columns are ignored. A row counts once however
     many paths lead to it, and its depth is that of the shortest.
+
+    Rows are counted per parent value before they meet the seeds. Only a row that has children, or
+    that is reached through several foreign keys, is handled once for each seed above it.
     """
     followed = list(keys_below(foreign_keys, root))
     row_id = tables[root].columns[0]
     seeded = flag_seeds(tables[root], seed, F.lit(True), OWN)
     seeded = seeded.withColumns({OWN: F.when(F.col(OWN), 0), _ORIGIN: F.col(row_id)})
-    reached = {**{key.table: tables[key.table] for key in followed}, root: seeded}
-    descent = Descent(reached, followed, SHORTEST_PATH, apart=[_ORIGIN])
+    searched = {key.table: _possible_parents(tables, followed, key.table) for key in followed}
+    reached = Descent(searched | {root: seeded}, followed, SHORTEST_PATH, apart=[_ORIGIN]).reached()
 
     def count_rows(table: str) -> DataFrame:
-        paths = [descent.children(key) for key in descent.incoming(table)]
-        # Rows that agree in these columns are reached together, by the same paths.
-        alike = {name for key in descent.incoming(table) for name in key.columns}
+        paths = [
+            (key.columns, reached[key.parent], 1) for key in followed if key.table == table
+        ]
         if table == root:
-            paths.append(seeded.where(F.col(OWN).isNotNull()).withColumnRenamed(OWN, LABEL))
-            alike.add(row_id)
-        counted = paths[0].withColumn("_copies", F.lit(1).cast("bigint"))
-        if len(paths) > 1:
-            counted = _merge_paths(paths, sorted(alike))
-        return counted.select(_ORIGIN, F.lit(table).alias("table_name"), "_copies", LABEL)
+            own = seeded.dropna(subset=OWN).select(row_id, _ORIGIN, F.col(OWN).alias(LABEL))
+            paths.append(((row_id,), materialize(own.distinct()), 0))
+        return _count_once(tables[table], paths).withColumn("table_name", F.lit(table))
 
+    spark, names = tables[root].sparkSession, reached_names(followed, root)
     return (
-        union_all(map(count_rows, reached))
+        union_all(map_concurrently(spark, count_rows, names).values())
         .groupBy(F.col(_ORIGIN).alias(row_id), "table_name")
-        .agg(F.sum("_copies").alias("row_count"), F.max(LABEL).alias("depth"))
+        .agg(F.sum("count").alias("row_count"), F.max(LABEL).alias("depth"))
     )
 
 
@@ -175,11 +178,39 @@ def _rows_per_key(spark: SparkSession, found: Mapping[ForeignKey, DataFrame]) ->
     return union_all(named) if found else none
 
 
-def _merge_paths(paths: Sequence[DataFrame], alike: Sequence[str]) -> DataFrame:
-    """Count each group of ``alike`` rows once per origin, although every path brings all of it."""
-    arrivals = union_all(
-        rows.select(_ORIGIN, *alike, LABEL, F.lit(number).alias("_path"))
-        for number, rows in enumerate(paths)
-    )
-    copies = F.greatest(*(F.expr(f"count_if(_path = {number})") for number in range(len(paths))))
-    return arrivals.groupBy(_ORIGIN, *alike).agg(copies.alias("_copies"), F.min(LABEL).alias(LABEL))
+def _possible_parents(tables: Tables, followed: Sequence[ForeignKey], name: str) -> DataFrame:
+    """The rows that a search must pass through: outside cycles, only those that have a child."""
+    below = keys_below(followed, name)
+    if not below or any(key.table == name for key in below):
+        return tables[name]
+
+    def referred_to(key: ForeignKey) -> DataFrame:
+        values = KeyValues(tables, [key])
+        wanted = summarize(tables[key.table].select(values.encode(key)), values.columns)
+        is_wanted = F.struct(values.encode(key.parent)) == F.struct(values.columns)
+        return tables[name].join(wanted, is_wanted, "left_semi")
+
+    return union_all(referred_to(key) for key in below if key.parent.table == name)
+
+
+def _count_once(rows: DataFrame, paths: Sequence[tuple[Sequence[str], Measured, int]]) -> DataFrame:
+    """For each origin, the ``count`` and least ``LABEL`` of each group of rows that it reaches.
+
+    A path is some columns of the rows, the reached values that these may match, and its length.
+    """
+    ways = {}
+    for number, (columns, found, length) in enumerate(paths):
+        way, fields = f"_way_{number}", found.frame.schema[: len(columns)]
+        value = F.struct(*map(quoted, fields.names)).alias(way)
+        ways[way] = found.for_join().select(value, _ORIGIN, (F.col(LABEL) + length).alias(LABEL))
+        own = F.struct(*map(quoted, columns)).cast(fields.toNullable())
+        rows = rows.withColumn(way, own)
+        if len(paths) > 1:
+            # Without the values that no origin reaches, most rows fall into a few large groups.
+            rows = flag_matches(rows, found.frame.select(value), "_hit")
+            rows = rows.withColumn(way, F.when(F.col("_hit"), F.col(way))).drop("_hit")
+    groups = materialize(rows.dropna("all", subset=list(ways)).groupBy(*ways).count()).frame
+    arrivals = union_all(groups.join(parents, way) for way, parents in ways.items())
+    if len(ways) > 1:
+        arrivals = arrivals.groupBy(_ORIGIN, "count", *ways).agg(F.min(LABEL).alias(LABEL))
+    return arrivals.select(_ORIGIN, "count", LABEL)

@@ -65,19 +65,54 @@ def cascade_report(
     return _totals(tables[cascade.root].sparkSession, names, edges, counts)
 
 
-def compare_row_counts(before: Tables, after: Tables) -> DataFrame:
-    """``rows_before``, ``rows_removed`` and ``rows_after`` for each table of ``before``."""
-
-    def line(name: str) -> DataFrame:
-        both = before[name].selectExpr("true AS old").union(after[name].selectExpr("false AS old"))
-        return both.agg(
-            F.lit(name).alias("table_name"),
-            F.expr("count_if(old) AS rows_before"),
-            F.expr("count_if(old) - count_if(NOT old) AS rows_removed"),
-            F.expr("count_if(NOT old) AS rows_after"),
-        )
+def removed_rows(tables: Tables, purge: Cascade) -> DataFrame:
+    """A purge's ``rows_removed`` per table and per followed foreign key, from one narrow scan.
+
+    The lines of whole tables also have ``rows_before`` and ``rows_after``.
+    """
+
+    def lines(name: str) -> DataFrame:
+        untouched = {AFFECTED: F.lit(False), THROUGH: F.array().cast("array<string>")}
+        rows = purge.flagged[name] if purge.flagged else tables[name].withColumns(untouched)
+        counts = [(WHOLE_TABLE, F.count("*"), F.count_if(AFFECTED))] + [
+            (key.name, F.lit(None), F.count_if(F.array_contains(THROUGH, key.name)))
+            for key in purge.depths
+            if key.table == name
+        ]
+        each = (F.struct(F.lit(name), F.lit(by), before, gone) for by, before, gone in counts)
+        return rows.agg(F.array(*each).alias("lines"))
+
+    return (
+        union_all(map(lines, purge.table_names))
+        .selectExpr("inline(lines) AS (table_name, counted_by, rows_before, rows_removed)")
+        .withColumn("rows_after", F.expr("rows_before - rows_removed"))
+    )
+
 
-    return union_all(map(line, before))
+def children_of_removed(
+    before: Tables, after: Tables, foreign_keys: Sequence[ForeignKey], purge: Cascade
+) -> DataFrame:
+    """Of each foreign key's children of removed rows, the ``removed_rows`` and ``stranded_rows``.
+
+    The stranded ones are counted in the tables as they are ``after`` the purge.
+    """
+    zeros = [(key.name, 0, 0) for key in foreign_keys]
+    schema = "constraint_name string, before int, after int"
+    counts = [literal_table(before[purge.root].sparkSession, zeros, schema)]
+    if exposed := [key for key in foreign_keys if key.parent.table in purge.flagged]:
+        values = KeyValues(before, exposed)
+        removed = union_all(
+            purge.flagged[key.table].where(AFFECTED).select(values.encode(key))
+            for key in values.keys
+        )
+        old = values.references().selectExpr("*", "1 AS before", "0 AS after")
+        new = KeyValues(after, exposed).references().selectExpr("*", "0", "1")
+        gone = materialize(removed.distinct()).for_join()
+        children = old.union(new).join(gone, values.columns, "left_semi")
+        counts.append(children.select(counts[0].columns))
+    return union_all(counts).groupBy("constraint_name").agg(
+        F.expr("sum(before - after) AS removed_rows"), F.expr("sum(after) AS stranded_rows")
+    )
 
 
 def _totals(

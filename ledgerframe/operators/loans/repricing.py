@@ -142,7 +142,17 @@ def rate_periods(loans: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def variable_rate_schedule(loans: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each loan's schedule through all its reviews, restarted at every new rate.
+    """Each loan's schedule through all its reviews, restarted at every new rate."""
+    instalments = restarted_periods(loans, changes).selectExpr(
+        "*", "explode(sequence(from_no, to_no)) AS instalment_no"
+    )
+    return amounts_as_money(price_instalments(instalments)).selectExpr(
+        "loan_id", "instalment_no", "period_no", "annual_rate_pct", *AMOUNT_COLUMNS
+    )
+
+
+def restarted_periods(loans: DataFrame, changes: DataFrame, *carried: str) -> DataFrame:
+    """Each rate period with the ``terms`` that price it, and the loan's ``carried`` columns.
 
     Only the balance from one period to the next is a recurrence. It runs over the loan's list
     of periods, and the instalments within each period are then closed-form again.
@@ -154,7 +164,7 @@ def variable_rate_schedule(loans: DataFrame, changes: DataFrame) -> DataFrame:
         "annual_rate_pct",
         amortization.rate_units(F.col("annual_rate_pct")).alias("rate"),
     )
-    contract = ("loan_id", "plan_type", "term", "payments_per_year", "principal")
+    contract = ("loan_id", "plan_type", "term", "payments_per_year", "principal", *carried)
     histories = (
         rate_periods(loans, changes)
         .groupBy(*contract)
@@ -166,16 +176,12 @@ def variable_rate_schedule(loans: DataFrame, changes: DataFrame) -> DataFrame:
         return amortization.balance(terms, F.col("term") - current["to_no"])
 
     openings = running_states(F.col("periods"), to_cents(F.col("principal")), closing_balance)
-    instalments = (
+    return (
         spread(histories, "loan_id")
         .select(*contract, F.inline(F.arrays_zip("periods", openings.alias("opening"))))
         .where("periods IS NOT NULL")
         .select(*contract, "periods.*", "opening")
         .withColumn("terms", restarted_terms(F.col("opening"), F.col("rate"), F.col("from_no")))
-        .selectExpr("*", "explode(sequence(from_no, to_no)) AS instalment_no")
-    )
-    return amounts_as_money(price_instalments(instalments)).selectExpr(
-        "loan_id", "instalment_no", "period_no", "annual_rate_pct", *AMOUNT_COLUMNS
     )
 
 

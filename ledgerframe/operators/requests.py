@@ -19,6 +19,7 @@ from ledgerframe.operators.catalog.schema import ForeignKey
 from ledgerframe.operators.keyed import flag_matches, summarize, union_all
 from ledgerframe.operators.shares.repair import share_residuals
 from ledgerframe.sources.database import Tables
+from ledgerframe.sources.schemas import AUDITED_TABLES
 from ledgerframe.sources.scratch import materialize
 
 # Values of request_type.
@@ -67,9 +68,8 @@ def requested_purge(
     requests: DataFrame, tables: Tables, foreign_keys: Sequence[ForeignKey], audit: Audit
 ) -> Cascade:
     """The physical delete of the listings that ``requests`` name in that mode."""
-    return cascade_purge(
-        tables, foreign_keys, "listings", delete_targets(requests, PHYSICAL), audit
-    )
+    seed = delete_targets(requests, PHYSICAL)
+    return cascade_purge(tables, foreign_keys, "listings", seed, audit, swept=AUDITED_TABLES)
 
 
 def requested_restore(

@@ -29,6 +29,11 @@ class ShareLayout:
     version: str | None = "row_version"
     total: int = 100
 
+    @property
+    def key(self) -> tuple[str, str]:
+        """The columns that are meant to identify a share."""
+        return self.group, self.member
+
     def share_or_zero(self, shares: DataFrame) -> Column:
         """The share as it is compared and repaired: null counts as 0."""
         return F.coalesce(self.share, F.lit(0).cast(shares.schema[self.share].dataType))
@@ -103,7 +108,9 @@ def rebalance_shares(
     repairs = materialize(_rows_to_repair(shares, only, layout))
     chosen = repairs.frame.select("_row.*", "_copies", "residual")
 
-    is_chosen = F.struct(*shares.columns) == F.col("_row")
+    # Written as a plain equality, the test of the whole row would become part of the join's key.
+    is_chosen = [F.col(name).eqNullSafe(F.col("_row")[name]) for name in layout.key]
+    is_chosen.append(F.array_contains(F.array("_row"), F.struct(*shares.columns)))
     others = shares.join(repairs.for_join().select("_row"), is_chosen, "left_anti")
     spare_copies = repeat_rows(chosen, F.col("_copies") - 1, layout.group).select(shares.columns)
 

@@ -1,6 +1,7 @@
 """Ready-made queries over the servicing database, each a function of ``(spark, folder)``.
 
-They bind the operators, jobs and streams to the tables in ``folder``. Those that store results
-do so in a fresh location under ``spark.checkpoint.dir``, so the input is never changed. Next to
-each module, ``*_sql`` states the same results in plain DuckDB SQL for the tests to compare with.
+They bind the operators, jobs and streams to the tables in ``folder``, which is a database or the
+output folder of earlier jobs. Those that store results do so in a fresh location under
+``spark.checkpoint.dir``, so the input is never changed. Next to each module, ``*_sql`` states the
+same results in plain DuckDB SQL for the tests to compare with.
 """

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.jobs import cascades as jobs
 from ledgerframe.jobs.maintenance import MAINTAINED_TABLES, run_maintenance
 from ledgerframe.operators import requests
-from ledgerframe.operators.cascade import diagnostics, marking, previews, report
+from ledgerframe.operators.cascade import diagnostics, expiry, marking, previews, report
 from ledgerframe.operators.catalog.definitions import Catalog
 from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys, load_schema
 from ledgerframe.operators.keyed import union_all
 from ledgerframe.operators.requests import LOGICAL, PHYSICAL
-from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store
+from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store, retyped
 from ledgerframe.session import map_concurrently
-from ledgerframe.sources.database import Database, Tables, pick
+from ledgerframe.sources.database import Tables, pick
+from ledgerframe.sources.schemas import AUDITED_TABLES, ENTERED_SHARE
 from ledgerframe.sources.scratch import scratch_path
-from ledgerframe.sources.store import TableStore
+from ledgerframe.sources.store import TableStore, open_database
 
 DELETE_BATCH_SIZES = (10, 100, 1000)
+# Rows that were logically deleted before this time are due for removal.
+EXPIRY_CUTOFF = datetime(2024, 1, 1)
 
 _REPORTED_RUNS = {
     "SOFT": requests.requested_soft_delete,
@@ -37,7 +42,7 @@ _IMPACT_COLUMNS = {
 
 def mark_deleted(spark: SparkSession, folder: str) -> DataFrame:
     """All listings after marking the requested ones, without cascading."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     seed = _deletes(tables, LOGICAL, PHYSICAL)
     marked = marking.mark_deleted(tables["listings"], seed, BATCH_RUN)
     return marked.select("listing_id", *BATCH_RUN.columns, "changed")
@@ -45,23 +50,23 @@ def mark_deleted(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All assets after reviving those on the requested properties, without cascading."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     restored = marking.restore_rows(tables["assets"], _restores(tables), BATCH_RUN, "property_id")
     return restored.select("asset_id", *BATCH_RUN.columns, "changed")
 
 
 def delete_unaudited_children(spark: SparkSession, folder: str) -> DataFrame:
     """The shares that remain once those of marked expenses and assets are dropped."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     shares = tables["expense_shares"]
     for parent, key in (("expenses", "expense_id"), ("assets", "asset_id")):
         shares = marking.delete_unaudited_children(shares, tables[parent], [key], BATCH_RUN)
-    return shares
+    return retyped(shares, share_pct=ENTERED_SHARE)
 
 
 def mark_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """All recharges after marking those whose share no longer exists."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     share = ["expense_id", "asset_id"]
     marked = marking.mark_orphans(tables["recharges"], tables["expense_shares"], share, BATCH_RUN)
     return marked.select("recharge_id", *BATCH_RUN.columns, "orphan")
@@ -70,7 +75,7 @@ def mark_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def nullify_marked_keys(spark: SparkSession, folder: str) -> DataFrame:
     """All assets after clearing the circular foreign keys of the marked ones."""
     keys = ["parent_asset_id", "main_listing_id"]
-    cleared = marking.nullify_marked_keys(Database(spark, folder)["assets"], keys, BATCH_RUN)
+    cleared = marking.nullify_marked_keys(open_database(spark, folder)["assets"], keys, BATCH_RUN)
     return cleared.select("asset_id", *keys, *BATCH_RUN.columns, "cleared")
 
 
@@ -91,19 +96,31 @@ def cascade_restore(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_purge(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that are still stored after the requested physical deletes."""
     store = fresh_store(spark, folder)
-    jobs.delete_rows(store, OWNER, "listings", _deletes(store, PHYSICAL), BATCH_RUN, PHYSICAL)
+    seed = _deletes(store, PHYSICAL)
+    jobs.delete_rows(store, OWNER, "listings", seed, BATCH_RUN, PHYSICAL, AUDITED_TABLES)
+    return _identify_with_shares(pick(store, MAINTAINED_TABLES))
+
+
+def purge_and_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the requested physical deletes removed, stranded and orphaned, per foreign key."""
+    store = fresh_store(spark, folder)
+    seed = _deletes(store, PHYSICAL)
+    return jobs.purge_and_audit(store, OWNER, "listings", seed, BATCH_RUN, AUDITED_TABLES)
 
-    def survivors(name: str) -> DataFrame:
-        asset = F.col("asset_id") if name == "expense_shares" else F.lit(None).cast("bigint")
-        return report.identify_rows({name: store[name]}, asset.alias("share_asset_id"))
 
-    return union_all(map(survivors, MAINTAINED_TABLES))
+def expire_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The long-deleted rows that were removed, and those held back for rows that need them."""
+    store = fresh_store(spark, folder)
+    flagged = jobs.expire_rows(store, OWNER, EXPIRY_CUTOFF, BATCH_RUN, MAINTAINED_TABLES)
+    outcomes = _identify_with_shares(flagged, F.col(expiry.OUTCOME).alias("outcome"))
+    return outcomes.dropna(subset="outcome")
 
 
 def resume_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of the tables after a purge that ran as two separate starts."""
     first_start = fresh_store(spark, folder)
-    jobs.begin_purge(first_start, OWNER, "listings", _deletes(first_start, PHYSICAL), BATCH_RUN)
+    seed = _deletes(first_start, PHYSICAL)
+    jobs.begin_purge(first_start, OWNER, "listings", seed, BATCH_RUN, AUDITED_TABLES)
     restart = TableStore(spark, first_start.path)
     jobs.finish_purge(restart)
 
@@ -122,7 +139,7 @@ def resume_purge(spark: SparkSession, folder: str) -> DataFrame:
 
 def cascade_report(spark: SparkSession, folder: str) -> DataFrame:
     """What the requested logical deletes, purges and restores would each affect on their own."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     keys = _foreign_keys(tables)
 
     def count_run(name: str) -> DataFrame:
@@ -140,20 +157,20 @@ def maintenance_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def triage_work_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Which requests are malformed, aim at nothing, need nothing or are ready."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     return requests.triage_requests(tables["work_requests"], tables)
 
 
 def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """The logical delete or restore that has the last word on each row."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     linked = pick(tables, LINKED_AUDITED_TABLES)
     return requests.replay_requests(tables["work_requests"], linked, _foreign_keys(tables))
 
 
 def delete_impact(spark: SparkSession, folder: str) -> DataFrame:
     """For each listing whose delete was requested, how many rows of each table depend on it."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     impact = previews.delete_impact(tables, _foreign_keys(tables), "listings", _deletes(tables))
     per_table = (
         F.expr(f"sum(if(table_name = '{table}', row_count, 0)) AS {column}")
@@ -164,35 +181,35 @@ def delete_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The work of each batch if the logical deletes were run 10, 100 or 1000 at a time."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     keys, seed = _foreign_keys(tables), _deletes(tables, LOGICAL)
     return previews.delete_batch_plan(tables, keys, "listings", seed, BATCH_RUN, DELETE_BATCH_SIZES)
 
 
 def delete_restore_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that undoing the requested logical deletes would not put back as they were."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     keys, seed = _foreign_keys(tables), _deletes(tables, LOGICAL)
     return previews.delete_restore_drift(tables, keys, "listings", seed, BATCH_RUN)
 
 
 def incomplete_cascades(spark: SparkSession, folder: str) -> DataFrame:
     """The live rows that earlier cascades missed."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     linked = pick(tables, LINKED_AUDITED_TABLES)
     return diagnostics.incomplete_cascades(linked, _foreign_keys(tables), BATCH_RUN)
 
 
 def purge_blockers(spark: SparkSession, folder: str) -> DataFrame:
     """The marked rows to which unmarked rows still refer."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     linked = pick(tables, [*LINKED_AUDITED_TABLES, "expense_shares"])
     return diagnostics.purge_blockers(linked, _foreign_keys(tables), BATCH_RUN)
 
 
 def purge_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
     """The rows, such as secured loans, that the requested purges would leave without a parent."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     keys = load_schema(tables, Catalog.of(tables), OWNER).foreign_keys
     enabled = [key for key in keys if key.enabled]
     purge = requests.requested_purge(tables["work_requests"], tables, enabled, BATCH_RUN)
@@ -201,12 +218,22 @@ def purge_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the requested restores would revive under a parent that stays deleted."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     keys = _foreign_keys(tables)
     restore = requests.requested_restore(tables["work_requests"], tables, keys, BATCH_RUN)
     return previews.restore_conflicts(tables, keys, restore)
 
 
+def _identify_with_shares(tables: Tables, *columns: Column) -> DataFrame:
+    """All rows by table and id. A share has no id of its own, so its asset is given as well."""
+
+    def of_table(name: str) -> DataFrame:
+        asset = F.col("asset_id") if name == "expense_shares" else F.lit(None).cast("bigint")
+        return report.identify_rows({name: tables[name]}, asset.alias("share_asset_id"), *columns)
+
+    return union_all(map(of_table, tables))
+
+
 def _foreign_keys(tables: Tables) -> list[ForeignKey]:
     return enabled_foreign_keys(tables, Catalog.of(tables), OWNER)
 

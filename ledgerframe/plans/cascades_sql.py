@@ -5,6 +5,7 @@ row of ``links``. A *state* is a relation with the audit values of every node.
 """
 
 from ledgerframe.plans.catalog_sql import CATALOG_RELATIONS
+from ledgerframe.plans.integrity_sql import ESTATE
 
 AUDITED = "table_name IN ('listings', 'assets', 'expenses')"
 MARKED = "coalesce(deleted = 1 AND deleted_by = 'ops_batch', false)"
@@ -189,6 +190,44 @@ CASCADE_RESTORE = f"""{ROW_RELATIONS}, {_restored()}
 CASCADE_PURGE = f"""{ROW_RELATIONS}, {purged()}
     SELECT table_name, row_id, string_split(node, ':')[3]::BIGINT AS share_asset_id FROM purged"""
 
+
+def _is_purged(table: str, alias: str) -> str:
+    return f"({node(table, alias)} IN (FROM purge_marked))" if table in _IDS else "false"
+
+
+def _children_of_purged(name: str) -> str:
+    child, (parent, condition) = ESTATE.tables()[name], ESTATE.references(name)
+    return f"""
+        SELECT '{name}' AS constraint_name, count(*) FILTER (gone) AS removed_rows,
+               count(*) FILTER (NOT gone) AS stranded_rows
+        FROM (SELECT {_is_purged(child, "c")} AS gone FROM {child} c
+              SEMI JOIN (FROM {parent} p WHERE {_is_purged(parent, "p")}) p ON {condition})"""
+
+
+_SURVIVORS = ", ".join(
+    f"left_{name} AS (FROM {name} t WHERE NOT {_is_purged(name, 't')})" for name in _IDS
+)
+
+PURGE_AND_AUDIT = f"""{ROW_RELATIONS}, {purged()}, {_SURVIVORS}
+    SELECT constraint_name, earlier.table_name, removed_rows, stranded_rows,
+           earlier.violations AS orphans_before, later.violations AS orphans_after,
+           later.verdict AS verdict_after
+    FROM ({" UNION ALL ".join(map(_children_of_purged, ESTATE.foreign_keys))})
+    JOIN ({ESTATE.verdicts()}) earlier USING (constraint_name)
+    JOIN (WITH {", ".join(f"{name} AS (FROM left_{name})" for name in _IDS)}
+          FROM ({ESTATE.verdicts()})) later USING (constraint_name)"""
+
+EXPIRE_DELETED_ROWS = f"""{ROW_RELATIONS},
+    expired AS (SELECT node FROM given WHERE deleted = 1 AND deleted_at < TIMESTAMP '2024-01-01'),
+    needed(node) AS (
+        SELECT node FROM given ANTI JOIN expired USING (node) WHERE table_name <> 'expense_shares'
+        UNION SELECT parent FROM needed JOIN links ON child = node),
+    dropped AS (FROM expired EXCEPT FROM needed)
+    SELECT table_name, row_id, string_split(node, ':')[3]::BIGINT AS share_asset_id,
+           if(node IN (FROM needed), 'HELD', 'REMOVED') AS outcome
+    FROM given
+    WHERE node IN (FROM expired UNION SELECT child FROM dropped JOIN links ON parent = node)"""
+
 RESUME_PURGE = f"""{ROW_RELATIONS}, {purged()}
     SELECT table_name, count(node) AS rows_left,
            coalesce(sum(row_id), 0)::DECIMAL(38,0) AS id_total,

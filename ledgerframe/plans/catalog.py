@@ -8,12 +8,12 @@ from ledgerframe.jobs import constraints as jobs
 from ledgerframe.operators.catalog import dependencies
 from ledgerframe.operators.catalog.definitions import Catalog
 from ledgerframe.plans.estate import RELOADED_TABLES, fresh_store
-from ledgerframe.sources.database import Database
+from ledgerframe.sources.store import open_database
 
 
 def fk_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One dependency between tables per enabled foreign key."""
-    return dependencies.fk_edges(Catalog.of(Database(spark, folder)))
+    return dependencies.fk_edges(Catalog.of(open_database(spark, folder)))
 
 
 def dependency_closure(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def dependency_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_load_order(spark: SparkSession, folder: str) -> DataFrame:
     """The wave in which to load each table."""
-    return dependencies.table_load_order(Catalog.of(Database(spark, folder)))
+    return dependencies.table_load_order(Catalog.of(open_database(spark, folder)))
 
 
 def disable_all_constraints(spark: SparkSession, folder: str) -> DataFrame:

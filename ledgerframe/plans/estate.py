@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.functions.audit import Audit
 from ledgerframe.sources.database import Tables
@@ -27,3 +27,8 @@ RELOADED_TABLES = ("expenses",)
 def fresh_store(spark: SparkSession, source: str | Tables) -> TableStore:
     """An empty output store over the tables of ``source``."""
     return TableStore(spark, scratch_path(spark, "output"), source)
+
+
+def retyped(rows: DataFrame, **types: str) -> DataFrame:
+    """The rows with some columns in the types that a report shows them in."""
+    return rows.withColumns({name: rows[name].cast(kind) for name, kind in types.items()})

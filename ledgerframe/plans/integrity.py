@@ -6,17 +6,22 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerframe.jobs import cleanup
 from ledgerframe.jobs import constraints as jobs
 from ledgerframe.jobs.maintenance import MAINTAINED_TABLES
-from ledgerframe.operators.catalog.definitions import Catalog
+from ledgerframe.operators.catalog.definitions import Catalog, of_owner
 from ledgerframe.operators.catalog.schema import Schema, load_schema
 from ledgerframe.operators.integrity import profiling, validation, violations
 from ledgerframe.plans.estate import OWNER, RELOADED_TABLES, fresh_store
 from ledgerframe.plans.loans import parse_loans
-from ledgerframe.sources.database import Database, pick
+from ledgerframe.sources.database import Tables, pick
+from ledgerframe.sources.scratch import scratch_path
+from ledgerframe.sources.store import open_database
 
 _log = logging.getLogger(__name__)
 
+DATA_TABLES = (*MAINTAINED_TABLES, "loans", "rate_changes")
+
 # The columns that other id columns might refer to.
 CANDIDATE_KEYS = (
     "assets.asset_id",
@@ -48,12 +53,12 @@ def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
 def check_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that fail a check or not-null rule."""
     tables, schema = _open(spark, folder)
-    return violations.failing_rows(tables, violations.readable_conditions(tables, schema.checks))
+    return violations.failing_rows(tables, violations.runnable_conditions(tables, schema.checks))
 
 
 def validate_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict and a violation count for every constraint."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     verdicts = validation.validate_constraints(tables, Catalog.of(tables), OWNER)
     return verdicts.select(*_CONSTRAINT, "constraint_type", "verdict", "violations")
 
@@ -61,7 +66,8 @@ def validate_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """What is checked, and what is enabled again, after the regular reload."""
     report = jobs.enable_tables(fresh_store(spark, folder), OWNER, RELOADED_TABLES)
-    return report.select(*_CONSTRAINT, "reason", "verdict", "violations", "new_status")
+    own = report.where(of_owner(OWNER))
+    return own.select(*_CONSTRAINT, "reason", "verdict", "violations", "new_status")
 
 
 def enable_all_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +85,7 @@ def reload_loans_checked(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, folder)
     loaded = parse_loans(spark, folder).drop("intake_id", "errors")
     rows = store["loans"].unionByName(loaded, allowMissingColumns=True)
-    return jobs.reload_table(store, OWNER, "loans", rows).drop("owner_name")
+    return jobs.reload_table(store, OWNER, "loans", rows).where(of_owner(OWNER)).drop("owner_name")
 
 
 def quarantine_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +93,16 @@ def quarantine_violations(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quarantine_violations(fresh_store(spark, folder), OWNER)
 
 
+def schema_cleanup_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's state while the servicing schema is suspended, quarantined and enabled again."""
+    output = scratch_path(spark, "cleanup")
+    try:
+        cleanup.clean_up_schema(spark, folder, output, OWNER, DATA_TABLES)
+    except validation.ConstraintError as failure:
+        _log.warning("%s", failure)
+    return open_database(spark, output)[cleanup.REPORT]
+
+
 def approx_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of distinct values of every key and foreign key."""
     tables, schema = _open(spark, folder)
@@ -108,10 +124,10 @@ def approx_heavy_parents(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How far each id column is contained in each candidate key, without reading the catalog."""
-    tables = pick(Database(spark, folder), [*MAINTAINED_TABLES, "loans", "rate_changes"])
+    tables = pick(open_database(spark, folder), DATA_TABLES)
     return profiling.discover_foreign_keys(tables, CANDIDATE_KEYS)
 
 
-def _open(spark: SparkSession, folder: str) -> tuple[Database, Schema]:
-    tables = Database(spark, folder)
+def _open(spark: SparkSession, folder: str) -> tuple[Tables, Schema]:
+    tables = open_database(spark, folder)
     return tables, load_schema(tables, Catalog.of(tables), OWNER)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from ledgerframe.plans.catalog_sql import FK_EDGES
 from ledgerframe.plans.loans_sql import PARSE_LOANS, TERMS
 
 
@@ -202,10 +203,8 @@ _OFFENDING_ROWS = " UNION ".join(
     f"SELECT node FROM ({ESTATE.offenders(n)})" for n in ESTATE.tables()
 )
 
-QUARANTINE_VIOLATIONS = f"""
-    WITH {_NUMBERED_ROWS}
-    SELECT split_part(node, ':', 1) AS table_name, round_no, count(*) AS quarantined
-    FROM (
+_QUARANTINED = f"""
+    WITH {_NUMBERED_ROWS}, quarantine AS MATERIALIZED (
         WITH RECURSIVE {", ".join(f"{table} AS (FROM distinct_{table})" for table in _TABLES)},
         links AS MATERIALIZED ({_ROW_LINKS}),
         gone(node, round_no) USING KEY (node) AS (
@@ -214,5 +213,40 @@ QUARANTINE_VIOLATIONS = f"""
             SELECT DISTINCT child, gone.round_no + 1
             FROM gone JOIN links ON parent = gone.node
             ANTI JOIN recurring.gone earlier ON earlier.node = child)
-        FROM gone)
-    GROUP BY ALL"""
+        FROM gone)"""
+
+QUARANTINE_VIOLATIONS = f"""{_QUARANTINED}
+    SELECT split_part(node, ':', 1) AS table_name, round_no, count(*) AS quarantined
+    FROM quarantine GROUP BY ALL"""
+
+
+def _cleanup_stage(number: int, status: str, state: str) -> str:
+    """The report on the tables ``<state>_*``, with the estate's constraints in a new ``status``."""
+    return f"""(
+        WITH {", ".join(f"{table} AS (FROM {state}_{table})" for table in _TABLES)},
+        constraint_defs AS (
+            SELECT * REPLACE (
+                if(owner_name = 'estate' AND table_name NOT LIKE 'BIN%', {status}, status) AS status)
+            FROM given_constraint_defs)
+        SELECT {number} AS stage_no, owner_name,
+               count(*) FILTER (status = 'ENABLED') AS enabled_constraints,
+               count(*) FILTER (status = 'DISABLED') AS disabled_constraints,
+               count(child_table) AS edges,
+               if(owner_name = 'estate',
+                  {" + ".join(f"(SELECT count(*) FROM {table})" for table in _TABLES)},
+                  NULL) AS table_rows,
+               if(owner_name = 'estate', (SELECT sum(violations) FROM ({ESTATE.verdicts()})),
+                  NULL)::BIGINT AS violations
+        FROM constraint_defs LEFT JOIN ({FK_EDGES}) USING (owner_name, constraint_name)
+        GROUP BY owner_name)"""
+
+
+_CLEANUP_STATES = ", ".join(
+    [f"given_{table} AS (FROM {table})" for table in (*_TABLES, "constraint_defs")]
+    + [f"kept_{name} AS (FROM distinct_{name} ANTI JOIN quarantine USING (node))" for name in _TABLES]
+)
+
+SCHEMA_CLEANUP_RUN = f"""{_QUARANTINED}, {_CLEANUP_STATES}
+    {_cleanup_stage(0, "status", "given")} UNION ALL {_cleanup_stage(1, "'DISABLED'", "given")}
+    UNION ALL {_cleanup_stage(2, "'DISABLED'", "kept")}
+    UNION ALL {_cleanup_stage(3, "'ENABLED'", "kept")}"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from ledgerframe.operators.loans import (
     yields,
 )
 from ledgerframe.plans.estate import BATCH_RUN, fresh_store
-from ledgerframe.sources.database import Database, table_path
+from ledgerframe.sources.database import Tables
 from ledgerframe.sources.scratch import scratch_path
+from ledgerframe.sources.store import open_database
 
+CLOSING_DATE = date(2024, 12, 31)
 RATE_SHOCKS_BP = (-100, 0, 100, 200)
 PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -40,7 +44,7 @@ def german_plan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Each message of the contract feed once, typed, with the fields that could not be read."""
-    messages = Database(spark, folder)["loan_intake"]
+    messages = open_database(spark, folder)["loan_intake"]
     fields = messages.selectExpr("intake_id", "loan_id", *screening.TERM_COLUMNS)
     return intake.parse_loans(fields.distinct())
 
@@ -68,51 +72,52 @@ def refresh_schedules(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_instalments(spark: SparkSession, folder: str) -> DataFrame:
     """Every outstanding instalment with its counters and periodic rate."""
-    instalments = schedules.expand_instalments(_usable(Database(spark, folder)))
+    instalments = schedules.expand_instalments(_usable(open_database(spark, folder)))
     return instalments.select(*_INSTALMENT, "previous_no", "remaining", "periodic_rate")
 
 
 def due_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every instalment's due date, counted monthly and by the loan's own frequency."""
-    monthly = schedules.due_dates(schedules.explode_instalments(_usable(Database(spark, folder))))
+    loans = _usable(open_database(spark, folder))
+    monthly = schedules.due_dates(schedules.explode_instalments(loans))
     both = schedules.due_dates(monthly, schedules.months_per_payment(), "period_due_date")
     return both.select(*_INSTALMENT, "due_date", "period_due_date")
 
 
 def roll_business_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The day on which every instalment is collected, and the rule that moved it there."""
-    return _rolled_dates(Database(spark, folder))
+    return _rolled_dates(open_database(spark, folder))
 
 
 def closed_day_collections(spark: SparkSession, folder: str) -> DataFrame:
     """The instalments that were moved onto another closed day, with the next open one."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     collections = _rolled_dates(tables).drop("rule_no")
     return calendar.closed_day_collections(collections, tables["holidays"])
 
 
 def annuity_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The unrounded annuity factor and level payment of every constant-payment instalment."""
-    return schedules.annuity_terms(_usable(Database(spark, folder), FRENCH))
+    return schedules.annuity_terms(_usable(open_database(spark, folder), FRENCH))
 
 
 def french_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The schedule of all constant-payment loans."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     schedule = schedules.french_schedule(_usable(tables, FRENCH), tables["holidays"])
     return schedule.select(*_INSTALMENT, *schedules.AMOUNT_COLUMNS, *_DATES)
 
 
 def german_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The schedule of all constant-principal loans."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     schedule = schedules.german_schedule(_usable(tables, GERMAN), tables["holidays"])
     return schedule.select(*_INSTALMENT, *schedules.AMOUNT_COLUMNS, *_DATES)
 
 
 def reprice_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts that result from each loan's latest valid rate review."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     return repricing.reprice_loans(_usable(tables), tables["rate_changes"])
 
 
@@ -123,82 +128,89 @@ def rebase_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's history of rates by instalment range."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     periods = repricing.rate_periods(_usable(tables), tables["rate_changes"])
     return periods.select("loan_id", "period_no", "from_no", "to_no", "annual_rate_pct")
 
 
 def variable_rate_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's schedule through all its rate reviews."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     return repricing.variable_rate_schedule(_usable(tables), tables["rate_changes"])
 
 
+def close_loan_book(spark: SparkSession, folder: str) -> DataFrame:
+    """What each running loan owes at the year's end, and what it pays next."""
+    return jobs.close_book(fresh_store(spark, folder), CLOSING_DATE)
+
+
 def first_instalments(spark: SparkSession, folder: str) -> DataFrame:
     """The first outstanding instalment of each constant-payment loan, as a ledger splits it."""
-    split = ledger.first_instalments(_usable(Database(spark, folder), FRENCH))
+    split = ledger.first_instalments(_usable(open_database(spark, folder), FRENCH))
     return split.select(*_INSTALMENT, *schedules.AMOUNT_COLUMNS)
 
 
 def rolled_forward_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each constant-payment loan's balance, carried forward cent by cent to maturity."""
-    return ledger.rolled_forward_schedule(_usable(Database(spark, folder), FRENCH))
+    return ledger.rolled_forward_schedule(_usable(open_database(spark, folder), FRENCH))
 
 
 def monthly_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
     """The loan book's collections per month and plan type."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     return portfolio.monthly_cash_flow(_usable(tables), tables["holidays"])
 
 
 def year_end_balances(spark: SparkSession, folder: str) -> DataFrame:
     """How each vintage of loans runs off, year by year."""
-    return portfolio.year_end_balances(_usable(Database(spark, folder)))
+    return portfolio.year_end_balances(_usable(open_database(spark, folder)))
 
 
 def compare_plan_types(spark: SparkSession, folder: str) -> DataFrame:
     """What each loan would cost under constant payment and under constant principal."""
-    return portfolio.compare_plan_types(_usable(Database(spark, folder)))
+    return portfolio.compare_plan_types(_usable(open_database(spark, folder)))
 
 
 def reconcile_schedules(spark: SparkSession, folder: str) -> DataFrame:
     """The cents that rounding gains or loses in each loan's schedule."""
-    return portfolio.reconcile_schedules(_usable(Database(spark, folder)))
+    return portfolio.reconcile_schedules(_usable(open_database(spark, folder)))
 
 
 def rate_shock_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The effect of the standard rate shocks on the loans running at the batch run's date."""
-    loans = _usable(Database(spark, folder))
+    loans = _usable(open_database(spark, folder))
     return portfolio.rate_shock_impact(loans, BATCH_RUN.at.date(), RATE_SHOCKS_BP)
 
 
 def effective_annual_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Each monthly loan's true annual yield."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     return yields.effective_annual_yield(_usable(tables), tables["holidays"])
 
 
 def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The typical and the extreme instalment per year and plan type."""
-    return portfolio.approx_payment_quantiles(_usable(Database(spark, folder)), PAYMENT_QUANTILES)
+    loans = _usable(open_database(spark, folder))
+    return portfolio.approx_payment_quantiles(loans, PAYMENT_QUANTILES)
 
 
-def _usable(tables: Database, plan_type: str | None = None) -> DataFrame:
+def _usable(tables: Tables, plan_type: str | None = None) -> DataFrame:
     loans = screening.usable_loans(tables["loans"])
     return loans.where(F.col("plan_type") == plan_type) if plan_type else loans
 
 
-def _rolled_dates(tables: Database) -> DataFrame:
+def _rolled_dates(tables: Tables) -> DataFrame:
     due = schedules.due_dates(schedules.explode_instalments(_usable(tables)))
     rolled = calendar.roll_business_dates(due, "due_date", tables["holidays"], rule_col="rule_no")
     return rolled.select(*_INSTALMENT, *_DATES, "rule_no")
 
 
 def _plan_job(spark: SparkSession, folder: str, plan_type: str) -> DataFrame:
+    tables = open_database(spark, folder)
     return jobs.build_plan(
         spark,
-        intake_path=table_path(folder, "loan_intake"),
-        holidays_path=table_path(folder, "holidays"),
+        intake_path=tables.path_of("loan_intake"),
+        holidays_path=tables.path_of("holidays"),
         output=scratch_path(spark, "plan"),
         plan_type=plan_type,
     )

@@ -305,6 +305,20 @@ VARIABLE_RATE_SCHEDULE = f"""{LOAN_RELATIONS},
     SELECT loan_id, instalment_no, period_no, annual_rate_pct, {_AS_MONEY}
     FROM ({priced("FROM leg_rows")})"""
 
+_REVIEWED_INSTALMENTS = f"""
+    SELECT *, {_months_later("start_date", "instalment_no - 1")} AS since,
+           {_months_later("start_date", "instalment_no")} AS due_date,
+           (interest * 100)::HUGEINT * (DATE '2024-12-31' - since) AS interest_days
+    FROM ({VARIABLE_RATE_SCHEDULE}) JOIN (SELECT loan_id, start_date FROM usable) USING (loan_id)"""
+
+CLOSE_LOAN_BOOK = f"""{LOAN_RELATIONS}
+    SELECT loan_id, instalment_no AS next_no, opening_balance AS balance,
+           {money(rounded("interest_days", "(due_date - since)"))} AS accrued_interest,
+           (balance + accrued_interest)::DECIMAL(16,2) AS payoff, payment AS next_payment,
+           effective_date AS next_collection
+    FROM ({_collected(_REVIEWED_INSTALMENTS)})
+    WHERE since <= DATE '2024-12-31' AND DATE '2024-12-31' < due_date"""
+
 FIRST_INSTALMENTS = f"{LOAN_RELATIONS} SELECT loan_id, instalment_no, {_AS_MONEY} FROM first_rows"
 
 ROLLED_FORWARD_SCHEDULE = f"""{LOAN_RELATIONS},

@@ -9,60 +9,63 @@ from ledgerframe.operators import requests
 from ledgerframe.operators.hierarchy import resolve_hierarchy
 from ledgerframe.operators.keyed import flag_matches
 from ledgerframe.operators.shares import allocation, repair
-from ledgerframe.plans.estate import BATCH_RUN, OWNER, fresh_store
-from ledgerframe.sources.database import Database
+from ledgerframe.plans.estate import BATCH_RUN, OWNER, fresh_store, retyped
+from ledgerframe.sources.schemas import AUDITED_TABLES, ENTERED_SHARE
+from ledgerframe.sources.store import open_database
 
 
 def share_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """How far each expense's shares are from 100."""
-    return repair.share_residuals(Database(spark, folder)["expense_shares"])
+    return repair.share_residuals(open_database(spark, folder)["expense_shares"])
 
 
 def smallest_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The asset that holds the smallest share of each known expense."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     smallest = repair.smallest_shares(tables["expense_shares"])
-    known = smallest.join(tables["expenses"], "expense_id")
+    known = retyped(smallest, smallest_pct=ENTERED_SHARE).join(tables["expenses"], "expense_id")
     return known.select("expense_id", "expense_no", "asset_id", "smallest_pct", "tied_rows")
 
 
 def share_repair_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What a repair would do to every unbalanced expense, and whether it was requested."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     numbers = tables["expenses"].select("expense_id", "expense_no")
     proposed = repair.proposed_repairs(tables["expense_shares"]).join(numbers, "expense_id")
     requested = requests.repair_targets(tables["work_requests"])
-    return flag_matches(proposed, requested, "requested").drop("expense_no")
+    flagged = flag_matches(proposed, requested, "requested")
+    return retyped(flagged, old_pct=ENTERED_SHARE).drop("expense_no")
 
 
 def rebalance_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return all shares after repairing the requested expenses."""
     store = fresh_store(spark, folder)
     repaired = jobs.repair_shares(store, requests.repair_targets(store["work_requests"]))
-    return repaired.select("expense_id", "asset_id", "share_pct", "row_version", "changed")
+    return retyped(repaired, share_pct="decimal(20,4)").drop("updated_at")
 
 
 def rebalance_after_purge(spark: SparkSession, folder: str) -> DataFrame:
     """The repairs that bring expenses back to 100 after the requested purges took shares."""
     store = fresh_store(spark, folder)
     seed = requests.delete_targets(store["work_requests"], requests.PHYSICAL)
-    repairs = jobs.purge_and_rebalance(store, OWNER, "listings", seed, BATCH_RUN)
+    repairs = jobs.purge_and_rebalance(store, OWNER, "listings", seed, BATCH_RUN, AUDITED_TABLES)
+    repairs = retyped(repairs, old_pct=ENTERED_SHARE)
     return repairs.select("expense_id", "lost_rows", "asset_id", "old_pct", "new_pct")
 
 
 def allocate_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every live expense split over its assets, to the cent."""
-    tables = Database(spark, folder)
+    tables = open_database(spark, folder)
     return allocation.allocate_expenses(tables["expenses"], tables["expense_shares"])
 
 
 def asset_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's allocated cost, alone and with everything beneath it."""
-    assets = Database(spark, folder)["assets"]
+    assets = open_database(spark, folder)["assets"]
     return allocation.asset_cost_rollup(assets, allocate_expenses(spark, folder))
 
 
 def asset_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's top ancestor and depth, and whether its path dangles or circles."""
-    resolved = resolve_hierarchy(Database(spark, folder)["assets"], "asset_id", "parent_asset_id")
+    resolved = resolve_hierarchy(open_database(spark, folder)["assets"], "asset_id", "parent_asset_id")
     return resolved.withColumnRenamed("root", "root_asset_id")

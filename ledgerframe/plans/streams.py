@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerframe.operators.cascade.report import identify_rows
 from ledgerframe.plans.estate import BATCH_RUN, LINKED_AUDITED_TABLES, OWNER, fresh_store
-from ledgerframe.sources.database import table_path
 from ledgerframe.sources.store import TableStore
 from ledgerframe.streaming import loans, requests, shares
 from ledgerframe.streaming.runner import Feed
@@ -69,5 +68,5 @@ def _catch_up(
     spark: SparkSession, folder: str, start: Callable[[TableStore, Feed], StreamingQuery], feed: str
 ) -> TableStore:
     store = fresh_store(spark, folder)
-    start(store, Feed(table_path(folder, feed))).awaitTermination()
+    start(store, Feed(store.path_of(feed))).awaitTermination()
     return store

@@ -58,11 +58,15 @@ class Database(Mapping[str, DataFrame]):
         entries = Folder(self.spark, self.folder).names()
         return sorted(entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX))
 
+    def path_of(self, name: str) -> str:
+        """Where Spark finds a table."""
+        return table_path(self.folder, name)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name not in self:
                 raise MissingTableError(f"{self.folder} has no table {name!r}")
-            self._opened[name] = read_table(self.spark, table_path(self.folder, name), name)
+            self._opened[name] = read_table(self.spark, self.path_of(name), name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

@@ -2,6 +2,11 @@
 
 AUDIT_COLUMNS = "deleted int, deleted_by string, deleted_at timestamp_ntz"
 
+# Shares are entered in the narrow type, but a repair can leave a far larger one. So they are read
+# and stored in the wide type, which takes the files of both.
+ENTERED_SHARE = "decimal(9,4)"
+STORED_SHARE = "decimal(18,4)"
+
 SCHEMAS = {
     "loans": """
         loan_id bigint, plan_type string, start_date date, term int, payments_per_year int,
@@ -23,8 +28,8 @@ SCHEMAS = {
     "expenses": f"""
         expense_id bigint, expense_no bigint, listing_id bigint, corrects_expense_id bigint,
         expense_kind string, issued_on date, amount decimal(16,2), {AUDIT_COLUMNS}""",
-    "expense_shares": """
-        expense_id bigint, asset_id bigint, share_pct decimal(9,4), row_version int,
+    "expense_shares": f"""
+        expense_id bigint, asset_id bigint, share_pct {STORED_SHARE}, row_version int,
         updated_at timestamp_ntz""",
     "recharges": f"""
         recharge_id bigint, expense_id bigint, asset_id bigint, amount decimal(16,2),
@@ -39,3 +44,5 @@ SCHEMAS = {
     "constraint_columns": """
         owner_name string, constraint_name string, column_name string, column_position int""",
 }
+
+AUDITED_TABLES = tuple(name for name, columns in SCHEMAS.items() if AUDIT_COLUMNS in columns)

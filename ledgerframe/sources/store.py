@@ -1,9 +1,12 @@
 """The output folder of a job, in which several Parquet tables change together or not at all.
 
 Plain Parquet cannot be overwritten safely: a stopped write leaves half a table, and a cascade
-that changes five tables could leave three. So a job writes its tables to new folders and then
-creates one small *release* file that names them. Readers follow the newest release. Nothing is
-ever overwritten or removed, and an output folder takes one writer at a time.
+that changes five tables could leave three. So a job writes to new folders and then creates one
+small *release* file that names each table's folders. Reading those folders as plain Parquet gives
+exactly the table. A table that changes in small steps has one folder per key range, and a change
+rewrites only the ranges that it touches.
+
+Nothing is ever overwritten or removed, and an output folder takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,25 +14,41 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerframe.session import map_concurrently
 from ledgerframe.sources.database import Database, Tables
 from ledgerframe.sources.files import Folder
+from ledgerframe.sources.scratch import materialize
+
+_RELEASES = "_releases"
+_RANGE = "key_range"
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Cuts a table into runs of ``width`` values of the integer SQL expression ``key``.
+
+    The runs are dealt in turn into ``count`` folders, however widely the keys are scattered.
+    """
 
-# Reading a table gets dearer with each upsert on top of it, so after this many it is rewritten.
-MAX_UPSERTS = 32
-# This many appended folders of one size are merged into one, so their number grows only slowly.
-APPENDS_PER_MERGE = 16
+    key: str
+    width: int = 1 << 16
+    count: int = 4096
 
-_RELEASE = "_release"
-_KEEP = "_keep"
+    def sql(self) -> str:
+        """The number of a row's folder."""
+        return f"pmod(coalesce({self.key}, 0) div {self.width}, {self.count})"
+
+
+# For a table that stays small.
+ONE_RANGE = KeyRanges("0")
 
 
 @dataclass(frozen=True)
@@ -37,66 +56,70 @@ class Append:
     """Add ``rows`` to a table."""
 
     rows: DataFrame
+    ranges: KeyRanges = ONE_RANGE
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Put ``rows`` in place of all stored rows with their non-null ``key``.
+    """Put ``rows`` in place of all stored rows that have one of the non-null ``keys``.
 
-    Only these rows are written. Those for which ``keep`` is false just remove their key.
+    Each of ``rows`` has one of those keys. A key without a new row is thereby removed.
     """
 
     rows: DataFrame
-    key: Sequence[str]
-    keep: Column | bool = True
+    keys: DataFrame
+    ranges: KeyRanges = ONE_RANGE
+
+
+@dataclass(frozen=True)
+class Split:
+    """Replace a table, with a folder for each value of the column ``by``, which is not stored."""
+
+    rows: DataFrame
+    by: str
 
 
 # A plain DataFrame replaces the whole table.
-Change = DataFrame | Append | Upsert
+Change = DataFrame | Split | Append | Upsert
 
 
 @dataclass(frozen=True)
 class _Files:
-    """Where a table's rows lie: plain folders, and folders of upserts by ``key`` on top."""
+    """A table's folders by label, and the SQL that gives a row's label if they are key ranges."""
 
     schema: dict[str, Any]
-    folders: list[str]
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    appends: int = 0
+    folders: dict[str, str]
+    ranges: str | None = None
 
-    def split_for_append(self) -> tuple[list[str], list[str]]:
-        """The folders that the next append leaves, and those it absorbs, as in carrying a digit."""
-        kept, number = len(self.folders), self.appends + 1
-        while number % APPENDS_PER_MERGE == 0:
-            kept, number = kept - (APPENDS_PER_MERGE - 1), number // APPENDS_PER_MERGE
-        return self.folders[:kept], self.folders[kept:]
 
-    def takes_upsert(self, key: Sequence[str]) -> bool:
-        """Whether one more upsert by ``key`` can lie on top, without rewriting the table."""
-        return len(self.upserts) < MAX_UPSERTS and self.key in ([], list(key))
+def open_database(spark: SparkSession, folder: str) -> Database | TableStore:
+    """The tables of a database folder, or those of a job's output folder as they are now."""
+    is_output = _RELEASES in Folder(spark, folder).names()
+    return TableStore(spark, folder) if is_output else Database(spark, folder)
 
 
 class TableStore(Mapping[str, DataFrame]):
     """The tables published at ``path``, laid over the unchanged tables of ``source``.
 
     A job therefore sees the database as earlier runs left it. The source is any mapping of
-    DataFrames, or a database folder. A folder is remembered, so that the path alone is enough to
-    open the store again.
+    DataFrames, a database folder or another output folder. A folder is remembered, so that the
+    path alone is enough to open the store again.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: str | Tables | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._releases = Folder(spark, f"{self.path}/_releases")
+        self._releases = Folder(spark, f"{self.path}/{_RELEASES}")
         names = [name for name in self._releases.names() if name.endswith(".json")]
         newest = json.loads(self._releases.read_text(max(names))) if names else {}
         self.release: int = newest.get("release", 0)
         self.progress: dict[str, Any] = newest.get("progress", {})
         self._files = {name: _Files(**files) for name, files in newest.get("tables", {}).items()}
         source = source or newest.get("source") or {}
-        self._source_folder = source if isinstance(source, str) else None
-        self._unchanged = Database(spark, source) if isinstance(source, str) else source
+        self._source_folder = source.rstrip("/") if isinstance(source, str) else None
+        if self._source_folder == self.path:
+            raise ValueError(f"{path} cannot be both the source and the output")
+        self._unchanged = open_database(spark, source) if isinstance(source, str) else source
         self._opened: dict[str, DataFrame] = {}
 
     def publish(self, changes: Mapping[str, Change], **progress: Any) -> None:
@@ -118,13 +141,30 @@ class TableStore(Mapping[str, DataFrame]):
         self.release, self.progress, self._files = release["release"], release["progress"], files
         self._opened = {name: rows for name, rows in self._opened.items() if name not in changes}
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a published table that have one of the distinct ``keys``.
+    def folders(self, name: str) -> dict[str, str]:
+        """The Parquet folders that together are a published table, by label."""
+        return {label: f"{self.path}/{part}" for label, part in self._files[name].folders.items()}
 
-        They are picked before any upserts are applied, so a few keys cost a scan but no shuffle
-        of the table. The columns of ``keys`` must be those by which the table is upserted.
-        """
-        return self._read(self._files[name], keys)
+    def path_of(self, name: str) -> str:
+        """One path or pattern under which Spark finds a table that is published or in a folder."""
+        if name not in self._files:
+            return self._unchanged.path_of(name)
+        return f"{self.path}/{{{','.join(self._files[name].folders.values())}}}"
+
+    def parts(self, name: str, labels: Collection[str]) -> DataFrame:
+        """The rows in some folders of a published table. A label without a folder has none."""
+        paths = [path for label, path in self.folders(name).items() if label in labels]
+        return self.spark.read.schema(StructType.fromJson(self._files[name].schema)).parquet(*paths)
+
+    def near(self, name: str, rows: DataFrame) -> DataFrame:
+        """A published table's rows in the key ranges that ``rows`` fall into; no other is read."""
+        ranges = self._files[name].ranges
+        return self.parts(name, _touched(rows, ranges)) if ranges else self[name]
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a published table that have one of the ``keys``."""
+        wanted = materialize(keys.distinct())
+        return self.near(name, wanted.frame).join(wanted.for_join(), keys.columns, "left_semi")
 
     def snapshot(self) -> Tables:
         """The tables as they are now, whatever is published later."""
@@ -139,7 +179,7 @@ class TableStore(Mapping[str, DataFrame]):
         if name not in self._files:
             return self._unchanged[name]
         if name not in self._opened:
-            self._opened[name] = self._read(self._files[name])
+            self._opened[name] = self.parts(name, self._files[name].folders)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -152,50 +192,54 @@ class TableStore(Mapping[str, DataFrame]):
         return len({*self._files, *self._unchanged})
 
     def _write(self, name: str, change: Change) -> _Files:
-        folder = f"{name}/{self.release + 1:06d}-{uuid.uuid4().hex}"
+        if isinstance(change, DataFrame):
+            return self._write_whole(name, change)
+        if isinstance(change, Split):
+            return self._write_split(name, change, untouched={})
+
+        ranges = change.ranges.sql()
+        rows, untouched = self._merged(name, change) if name in self else (change.rows, {})
+        by_range = rows.withColumn(_RANGE, F.expr(ranges)).hint("rebalance", _RANGE)
+        files = self._write_split(name, Split(by_range, _RANGE), untouched)
+        return _Files(files.schema, files.folders, ranges)
+
+    def _merged(self, name: str, change: Append | Upsert) -> tuple[DataFrame, dict[str, str]]:
+        """The new content of the ranges that ``change`` touches, and the folders of the others."""
+        keys = materialize(change.keys.distinct()) if isinstance(change, Upsert) else None
         stored = self._files.get(name)
-        if stored and isinstance(change, Append) and not stored.upserts:
-            rows, (kept, absorbed) = change.rows, stored.split_for_append()
-            if absorbed:
-                rows = rows.unionByName(self._read(replace(stored, folders=absorbed)))
-            files = replace(stored, folders=[*kept, folder], appends=stored.appends + 1)
-        elif stored and isinstance(change, Upsert) and stored.takes_upsert(change.key):
-            marks = {_RELEASE: F.lit(self.release + 1), _KEEP: F.lit(change.keep)}
-            rows = change.rows.withColumns(marks)
-            files = replace(stored, upserts=[*stored.upserts, folder], key=list(change.key))
+        if stored and stored.ranges == change.ranges.sql():
+            touched = _touched(keys.frame if keys else change.rows, stored.ranges)
+            old = self.parts(name, touched)
+            untouched = {label: stored.folders[label] for label in stored.folders.keys() - touched}
         else:
-            rows = self._whole_table(name, change)
-            files = _Files(rows.schema.jsonValue(), [folder])
+            old, untouched = self[name], {}
+        if keys:
+            old = old.join(keys.for_join(), keys.frame.columns, "left_anti").select(old.columns)
+        return old.unionByName(change.rows), untouched
+
+    def _write_whole(self, name: str, rows: DataFrame) -> _Files:
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.path}/{folder}")
-        return files
-
-    def _whole_table(self, name: str, change: Change) -> DataFrame:
-        """The table as it will be after ``change``."""
-        if isinstance(change, Append):
-            return self[name].unionByName(change.rows) if name in self else change.rows
-        if isinstance(change, Upsert):
-            kept = change.rows.where(F.lit(change.keep))
-            if name not in self:
-                return kept
-            return _without_keys(self[name], change.rows, change.key).unionByName(kept)
-        return change
-
-    def _read(self, files: _Files, keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(files.folders, StructType.fromJson(files.schema), keys)
-        if not files.upserts:
-            return rows
-        marked = StructType.fromJson(files.schema).add(_RELEASE, "integer").add(_KEEP, "boolean")
-        newest = upserts = self._scan(files.upserts, marked, keys)
-        last_release = upserts.groupBy(*files.key).agg(F.max(_RELEASE).alias(_RELEASE))
-        if len(files.upserts) > 1:
-            newest = upserts.join(last_release, [*files.key, _RELEASE], "left_semi")
-        untouched = _without_keys(rows, last_release, files.key)
-        return untouched.unionByName(newest.where(_KEEP).drop(_RELEASE, _KEEP))
-
-    def _scan(self, folders: list[str], schema: StructType, keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
-
-def _without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(other.select(*key), list(key), "left_anti").select(rows.columns)
+        return _Files(rows.schema.jsonValue(), {"": folder})
+
+    def _write_split(self, name: str, split: Split, untouched: dict[str, str]) -> _Files:
+        folder, prefix = self._new_folder(name), f"{split.by}="
+        split.rows.write.partitionBy(split.by).parquet(f"{self.path}/{folder}")
+        folders = untouched | {
+            entry.removeprefix(prefix): f"{folder}/{entry}"
+            for entry in Folder(self.spark, f"{self.path}/{folder}").names()
+            if entry.startswith(prefix)
+        }
+        rows = split.rows.drop(split.by)
+        if not folders:
+            # Even an empty table needs one file, for other readers to find its columns in.
+            return self._write_whole(name, rows.limit(0))
+        return _Files(rows.schema.jsonValue(), folders)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.release + 1:06d}-{uuid.uuid4().hex}"
+
+
+def _touched(rows: DataFrame, ranges: str) -> set[str]:
+    """The labels of the folders that ``rows`` belong in: at most ``KeyRanges.count``."""
+    return {str(row[0]) for row in rows.selectExpr(ranges).distinct().collect()}

@@ -10,23 +10,13 @@ from pyspark.sql import functions as F
 from ledgerframe.sources.store import TableStore
 
 
-def unseen_messages(messages: DataFrame, seen: DataFrame, id_col: str) -> DataFrame:
-    """The distinct ``messages`` whose id is not among those ``seen``.
-
-    Ids mostly rise over time, so the filter on the batch's range skips most of the stored files.
-    """
-    lowest, highest = messages.agg(F.min(id_col), F.max(id_col)).first()
-    nearby = seen.where(F.col(id_col).between(lowest, highest))
-    return messages.join(nearby.join(messages, id_col, "left_semi"), id_col, "left_anti")
-
-
 def stored_matches(
     store: TableStore, table: str, arrived: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """The rows of ``table`` with a key that is in ``arrived``, which has the same columns."""
     if table not in store.published:
         return arrived.limit(0)
-    return store.lookup(table, arrived.select(*key).distinct()).select(arrived.columns)
+    return store.lookup(table, arrived.select(*key)).select(arrived.columns)
 
 
 def add_to_totals(

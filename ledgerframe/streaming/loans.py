@@ -13,7 +13,7 @@ from ledgerframe.operators.loans.repricing import quote_rate_changes
 from ledgerframe.operators.loans.schedules import collection_dates, schedule_in_cents
 from ledgerframe.operators.loans.screening import usable_loans
 from ledgerframe.sources.scratch import Staging, materialize
-from ledgerframe.sources.store import Append, Change, TableStore, Upsert
+from ledgerframe.sources.store import Append, Change, KeyRanges, TableStore, Upsert
 from ledgerframe.streaming.increments import add_to_totals, stored_matches, version_swaps
 from ledgerframe.streaming.runner import Feed, publish_batches
 
@@ -24,6 +24,8 @@ FORECAST = "cash_forecast"
 FORECAST_CONTRACTS = "forecast_contracts"
 QUOTES = "rate_quotes"
 
+_BY_LOAN = KeyRanges("loan_id")
+
 
 def keep_contracts(store: TableStore, feed: Feed) -> StreamingQuery:
     """Keep each loan's latest accepted contract, and quarantine the rejected messages."""
@@ -35,8 +37,8 @@ def keep_contracts(store: TableStore, feed: Feed) -> StreamingQuery:
         latest = latest_per_key(candidates, ["loan_id"], intake.MESSAGE_ORDER, total)
         current = latest.withColumn("accepted_messages", F.col("total")).drop("total")
         return {
-            CURRENT_CONTRACTS: Upsert(current, ["loan_id"]),
-            REJECTED_INTAKE: Append(intake.rejected_messages(judged)),
+            CURRENT_CONTRACTS: Upsert(current, arrived.select("loan_id"), _BY_LOAN),
+            REJECTED_INTAKE: Append(intake.rejected_messages(judged), KeyRanges("intake_id")),
         }
 
     judged = intake.judge_messages(feed.read(store.spark, "loan_intake"))
@@ -58,9 +60,10 @@ def keep_cash_forecast(store: TableStore, feed: Feed) -> StreamingQuery:
         )
         increments = staging.keep(_signed_collections(swaps, store["holidays"]))
         months = add_to_totals(store, FORECAST, increments, ["cash_month"])
+        contracts = swaps.where("sign = 1").drop("sign")
         return {
-            FORECAST_CONTRACTS: Upsert(swaps.where("sign = 1").drop("sign"), ["loan_id"]),
-            FORECAST: Upsert(months, ["cash_month"], keep=F.col("instalments") > 0),
+            FORECAST_CONTRACTS: Upsert(contracts, swaps.select("loan_id"), _BY_LOAN),
+            FORECAST: Upsert(months.where("instalments > 0"), increments.select("cash_month")),
         }
 
     judged = intake.judge_messages(feed.read(store.spark, "loan_intake"))
@@ -72,7 +75,8 @@ def quote_reviews(store: TableStore, feed: Feed) -> StreamingQuery:
     loans = materialize(usable_loans(store["loans"]).drop("asset_id"))
 
     def handle(changes: DataFrame, _staging: Staging) -> dict[str, Change]:
-        return {QUOTES: Append(quote_rate_changes(loans.for_join(), changes))}
+        quotes = quote_rate_changes(loans.for_join(), changes)
+        return {QUOTES: Append(quotes, KeyRanges("change_id"))}
 
     reviews = feed.read(store.spark, "rate_changes")
     return publish_batches(reviews, feed, store, QUOTES, handle, message_id="change_id")

@@ -10,8 +10,9 @@ from ledgerframe.functions.audit import Audit
 from ledgerframe.jobs.cascades import cascade_keys
 from ledgerframe.operators import requests, undo
 from ledgerframe.operators.cascade.cascades import CHANGED, FLAGS, cascade_soft_delete
+from ledgerframe.operators.cascade.descent import LinkCache
 from ledgerframe.sources.scratch import Staging
-from ledgerframe.sources.store import Append, Change, TableStore, Upsert
+from ledgerframe.sources.store import Append, Change, KeyRanges, TableStore, Upsert
 from ledgerframe.streaming.increments import add_to_totals, stored_matches
 from ledgerframe.streaming.runner import Feed, publish_batches
 
@@ -23,33 +24,39 @@ SEEN_DELETES = "seen_deletes"
 SEEN_RESTORES = "seen_restores"
 UNDONE_DELETES = "undone_deletes"
 
-# Tables whose id is known to be unique, so that a batch need only write the rows it changes.
+# Tables whose id is known to be unique, so that a batch need only rewrite the ranges it changes.
 _ROW_IDS = {"listings": "listing_id", "assets": "asset_id", "expenses": "expense_id"}
 
+_BY_DAY = KeyRanges("unix_date(request_day)", width=28)
+_BY_TIME = KeyRanges("micros", width=4 * undo.WINDOW_MICROS)
+
 
 def apply_soft_deletes(store: TableStore, feed: Feed, owner: str, audit: Audit) -> StreamingQuery:
     """Cascade each batch of logical delete requests, publishing all changed tables together.
 
     Earlier marks spread with the first batch that has a seed. That completes them, so later
-    batches follow only their own seeds.
+    batches follow only their own seeds. A logical delete changes no key, so the links between the
+    rows are built once for the whole stream.
     """
-    foreign_keys = cascade_keys(store, owner)
-    marks_are_complete = False
+    foreign_keys = cascade_keys(store, owner, "listings").followed
+    links, marks_are_complete = LinkCache(Staging(store.spark)), False
 
-    def change(name: str, rows: DataFrame) -> Change:
+    def change(name: str, rows: DataFrame, staging: Staging) -> Change:
         if name not in _ROW_IDS or name not in store.published:
             return rows.drop(*FLAGS)
-        return Upsert(rows.where(CHANGED).drop(*FLAGS), [_ROW_IDS[name]])
+        changed = staging.keep(rows.where(CHANGED).drop(*FLAGS))
+        return Upsert(changed, changed.select(_ROW_IDS[name]), KeyRanges(_ROW_IDS[name]))
 
-    def handle(deletes: DataFrame, _staging: Staging) -> dict[str, Change]:
+    def handle(deletes: DataFrame, staging: Staging) -> dict[str, Change]:
         nonlocal marks_are_complete
         seed = requests.delete_targets(deletes, requests.LOGICAL)
         cascade = cascade_soft_delete(
-            store, foreign_keys, "listings", seed, audit, not marks_are_complete
+            store, foreign_keys, "listings", seed, audit, not marks_are_complete, links
         )
         marks_are_complete |= bool(cascade.flagged)
-        changes = {name: change(name, rows) for name, rows in cascade.flagged.items()}
-        changes[BAD_DELETES] = Upsert(requests.malformed_requests(deletes), ["request_id"])
+        changes = {name: change(name, rows, staging) for name, rows in cascade.flagged.items()}
+        bad = requests.malformed_requests(deletes)
+        changes[BAD_DELETES] = Upsert(bad, bad.select("request_id"), KeyRanges("request_id"))
         return changes
 
     deletes = requests.of_type(feed.read(store.spark, "work_requests"), requests.DELETE)
@@ -72,7 +79,10 @@ def count_activity(store: TableStore, feed: Feed) -> StreamingQuery:
             *day_and_kind, "1L AS requests", "if(late, 1L, 0L) AS late_requests", "0L AS requesters"
         ).union(newcomers.selectExpr(*day_and_kind, "0L", "0L", "1L"))
         totals = add_to_totals(store, DAILY_ACTIVITY, increments, day_and_kind)
-        return {DAILY_REQUESTERS: Append(newcomers), DAILY_ACTIVITY: Upsert(totals, day_and_kind)}
+        return {
+            DAILY_REQUESTERS: Append(newcomers, _BY_DAY),
+            DAILY_ACTIVITY: Upsert(totals, arrived.select(day_and_kind)),
+        }
 
     queue = feed.read(store.spark, "work_requests")
     dated = queue.where("requested_at IS NOT NULL").select(
@@ -89,18 +99,23 @@ def pair_undone_deletes(store: TableStore, feed: Feed) -> StreamingQuery:
     """Append each pair of a delete and a restore that takes it back, whichever arrives first."""
     listings = store["listings"].select("listing_id", "asset_no").where("asset_no IS NOT NULL")
 
+    def within_reach(table: str, arrived: DataFrame, direction: int) -> DataFrame:
+        """The stored requests of those weeks that the windows of the ``arrived`` ones touch."""
+        ends = f"explode(array(micros, micros + {direction * undo.WINDOW_MICROS})) AS micros"
+        return store.near(table, arrived.selectExpr(ends))
+
     def handle(arrived: DataFrame, staging: Staging) -> dict[str, Change]:
         located = undo.timed_deletes(arrived, listings)
         deletes = staging.keep(located.select("request_id", "asset_no", "physical", "micros"))
         restores = undo.timed_restores(arrived)
         pairs = undo.undo_pairs(deletes, restores)
         if UNDONE_DELETES in store:
-            pairs = pairs.union(undo.undo_pairs(deletes, store[SEEN_RESTORES]))
-            pairs = pairs.union(undo.undo_pairs(store[SEEN_DELETES], restores))
+            pairs = pairs.union(undo.undo_pairs(deletes, within_reach(SEEN_RESTORES, deletes, 1)))
+            pairs = pairs.union(undo.undo_pairs(within_reach(SEEN_DELETES, restores, -1), restores))
         return {
-            SEEN_DELETES: Append(deletes),
-            SEEN_RESTORES: Append(restores),
-            UNDONE_DELETES: Append(pairs),
+            SEEN_DELETES: Append(deletes, _BY_TIME),
+            SEEN_RESTORES: Append(restores, _BY_TIME),
+            UNDONE_DELETES: Append(staging.keep(pairs), KeyRanges("delete_id")),
         }
 
     queue = feed.read(store.spark, "work_requests")

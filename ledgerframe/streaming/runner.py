@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerframe.sources.schemas import SCHEMAS
 from ledgerframe.sources.scratch import Staging
-from ledgerframe.sources.store import Append, Change, TableStore
-from ledgerframe.streaming.increments import unseen_messages
+from ledgerframe.sources.store import Append, Change, KeyRanges, TableStore
 
 BYTES_PER_BATCH = 64 * 2**30
 
+_IDS_PER_RANGE = 1 << 20
+
 # Turns the rows of a micro-batch into changes, and may stage intermediate rows for them.
 BatchHandler = Callable[[DataFrame, Staging], Mapping[str, Change]]
 
@@ -24,7 +25,7 @@ class Feed:
     """Parquet files that arrive over time.
 
     Attributes:
-        path: a folder of files, or a single file.
+        path: a folder of files, a single file, or a pattern that ends in ``{one,other}``.
         files_per_batch: the most files in one micro-batch; by default, a backlog is worked off
             in batches of about ``BYTES_PER_BATCH``.
         poll_interval: such as ``"1 minute"``; without it the stream ends when it has caught up.
@@ -41,6 +42,8 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        if self.path.endswith("}"):
+            return reader.parquet(self.path)
         # The file source takes a single file only when it is written as a pattern.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -67,8 +70,10 @@ def publish_batches(
             return handle(staging.keep(batch), staging)
         messages = staging.keep(batch.distinct())
         if seen_ids in store:
-            messages = staging.keep(unseen_messages(messages, store[seen_ids], message_id))
-        return {**handle(messages, staging), seen_ids: Append(messages.select(message_id))}
+            seen = store.lookup(seen_ids, messages.select(message_id))
+            messages = staging.keep(messages.join(seen, message_id, "left_anti"))
+        new_ids = Append(messages.select(message_id), KeyRanges(message_id, _IDS_PER_RANGE))
+        return {**handle(messages, staging), seen_ids: new_ids}
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.progress.get(progress_key, -1):

@@ -10,7 +10,7 @@ from ledgerframe.operators.cascade.marking import flag_orphans, named_rows
 from ledgerframe.operators.keyed import flag_matches, latest_per_key
 from ledgerframe.sources.database import Tables
 from ledgerframe.sources.scratch import Staging
-from ledgerframe.sources.store import Append, Change, TableStore, Upsert
+from ledgerframe.sources.store import Append, Change, KeyRanges, TableStore, Upsert
 from ledgerframe.streaming.increments import add_to_totals, version_swaps
 from ledgerframe.streaming.runner import Feed, publish_batches
 
@@ -25,6 +25,11 @@ SHARE_KEY = ("expense_id", "asset_id")
 # Of two edits of one share, the greater in these columns is the current one.
 EDIT_ORDER = ("row_version", "updated_at", "share_pct")
 
+# Shares lie by asset, because one expense can hold a large part of them.
+_BY_ASSET = KeyRanges("asset_id")
+_BY_EXPENSE = KeyRanges("expense_id")
+_BY_RECHARGE = KeyRanges("recharge_id")
+
 
 def watch_residuals(store: TableStore, feed: Feed) -> StreamingQuery:
     """Keep the list of expenses whose current shares do not total 100.
@@ -48,10 +53,11 @@ def watch_residuals(store: TableStore, feed: Feed) -> StreamingQuery:
             "asset_count",
             "CAST(if(given_shares > 0, 100 - total_pct, 0) AS decimal(20,4)) AS residual",
         )
+        current, edited = swaps.where("sign = 1").drop("sign"), totals.select("expense_id")
         return {
-            CURRENT_SHARES: Upsert(swaps.where("sign = 1").drop("sign"), SHARE_KEY),
-            SHARE_TOTALS: Upsert(totals, ["expense_id"]),
-            UNBALANCED_EXPENSES: Upsert(residuals, ["expense_id"], keep=F.col("residual") != 0),
+            CURRENT_SHARES: Upsert(current, current.select(*SHARE_KEY), _BY_ASSET),
+            SHARE_TOTALS: Upsert(totals, edited, _BY_EXPENSE),
+            UNBALANCED_EXPENSES: Upsert(residuals.where("residual <> 0"), edited, _BY_EXPENSE),
         }
 
     edits = feed.read(store.spark, "expense_shares")
@@ -64,8 +70,8 @@ def check_recharges(store: TableStore, feed: Feed) -> StreamingQuery:
     def handle(recharges: DataFrame, staging: Staging) -> dict[str, Change]:
         judged = staging.keep(judge_recharges(recharges, store))
         return {
-            ACCEPTED_RECHARGES: Append(judged.where("NOT quarantined")),
-            QUARANTINED_RECHARGES: Append(judged.where("quarantined")),
+            ACCEPTED_RECHARGES: Append(judged.where("NOT quarantined"), _BY_RECHARGE),
+            QUARANTINED_RECHARGES: Append(judged.where("quarantined"), _BY_RECHARGE),
         }
 
     recharges = feed.read(store.spark, "recharges")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.audit import Audit
-from ledgerframe.operators.cascade import cascades, marking, previews, report
+from ledgerframe.operators.cascade import cascades, expiry, marking, previews, report
 from ledgerframe.operators.catalog.schema import ForeignKey, enabled_foreign_keys
 from ledgerframe.sources.database import literal_table
 from tests import shop
@@ -63,11 +64,11 @@ def test_purge_passes_through_unaudited_tables_and_can_be_finished_from_its_mark
     survivors = {row: values for row, values in ROWS.items() if row not in PURGED}
 
     cascade = cascades.cascade_purge(tables, FOREIGN_KEYS, "teams", seed, AUDIT)
-    marked = {**tables, **cascade.stamped_tables()}
+    from_marks = cascades.flag_purged(tables, replace(cascade, flagged={}))
 
     assert {row[0] for row in PURGED} == {row[0] for row in survivors} == set(cascade.flagged)
     assert_tables_hold(cascade.changed_tables(), survivors)
-    assert_tables_hold(cascades.remove_marked(marked, FOREIGN_KEYS, "teams", AUDIT), survivors)
+    assert_tables_hold(from_marks.changed_tables(), survivors)
     lines = Counter((row[0], "TABLE") for row in PURGED)
     for name, links in shop.LINKS_BY_KEY.items():
         lines.update(
@@ -75,6 +76,38 @@ def test_purge_passes_through_unaudited_tables_and_can_be_finished_from_its_mark
         )
     counted = report.cascade_report(tables, FOREIGN_KEYS, cascade, list(tables)).collect()
     assert {row[:2]: row[2] for row in counted} == lines
+    removed = report.removed_rows(tables, from_marks).collect()
+    assert {row[:2]: row.rows_removed for row in removed} == lines
+
+
+def test_purge_takes_earlier_marks_in_swept_tables_that_its_root_does_not_reach(tables):
+    seeds = [row for row in ROWS if row[0] == "badges" and flag(row) == 0 and row[1] < 9]
+    gone = distances(LINKS, [*seeds, *filter(is_marked, ROWS)])
+
+    cascade = cascades.cascade_purge(tables, FOREIGN_KEYS, "badges", F.expr("id < 9"), AUDIT, ["teams"])
+
+    survivors = {row: values for row, values in ROWS.items() if row not in gone}
+    assert {row[0] for row in gone} >= {"people", "seats"} and len(cascade.flagged) == 4
+    assert_tables_hold(cascades.flag_purged(tables, cascade).changed_tables(), survivors)
+
+
+def test_expiry_holds_every_ancestor_of_a_protected_row(tables):
+    audited = [row for row in ROWS if row[0] != "seats"]
+    rows = ROWS | {row: ROWS[row][:-3] + STAMPED for row in audited if row[1] % 3}
+    expired = {row for row in audited if rows[row][-3] == 1 and rows[row][-1] is not None}
+    needed = distances([link[::-1] for link in LINKS], set(audited) - expired)
+    outcomes = {row: "HELD" if row in needed else "REMOVED" for row in expired}
+    for parent, seat in shop.LINKS_BY_KEY["person_fk"]:
+        if outcomes.get(parent) == "REMOVED":
+            outcomes[seat] = "REMOVED"
+    aged = {name: AUDIT.stamp(tables[name], F.expr("id % 3 > 0"), 1) for name in dict(audited)}
+
+    flagged = expiry.flag_expired(tables | aged, FOREIGN_KEYS, NOW.replace(year=2026), AUDIT)
+
+    assert {(row[0], outcome) for row, outcome in outcomes.items()} >= {
+        ("people", "HELD"), ("teams", "HELD"), ("people", "REMOVED"), ("seats", "REMOVED")
+    }
+    assert_tables_hold(flagged, {row: (*values, outcomes.get(row)) for row, values in rows.items()})
 
 
 def test_restore_revives_deleted_children_only_and_stops_at_live_ones(tables):

@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.jobs import constraints as jobs
+from ledgerframe.jobs.cascades import delete_rows
+from ledgerframe.jobs.cleanup import clean_up_schema
 from ledgerframe.operators.catalog.schema import Check, Schema
 from ledgerframe.operators.integrity import violations
 from ledgerframe.operators.integrity.quarantine import rank_offenders
 from ledgerframe.operators.integrity.validation import ConstraintError, validate_constraints
 from ledgerframe.sources.database import literal_table
+from ledgerframe.sources.schemas import AUDIT_COLUMNS
 from ledgerframe.sources.scratch import Staging
 from ledgerframe.sources.store import TableStore
 from tests import shop
 from tests.small_estate import CONSTRAINTS, OWNER, write_estate
-from tests.support import bag, by_key, catalog, constraint
+from tests.support import AUDIT, LIVE, bag, by_key, catalog, constraint
 
 PAIRS = [
     (1, 23), (12, 3), (5, 5), (5, 5), (7, None), (7, None), (8, None), (None, None), (None, None)
@@ -99,6 +102,24 @@ def test_every_constraint_gets_a_verdict_however_it_is_declared(spark, pairs):
         validate_constraints(tables, rules, "shop", exclude="pairs", strict=True)
 
 
+def test_a_check_that_a_row_makes_fail_is_skipped_and_hides_no_other(spark, pairs):
+    failing = {"ratio": "1 / (a - b) < 9", "text": "int(a || 'x') > 0", "day": "make_date(1, b, a) IS NULL"}
+    rules = catalog(
+        spark,
+        constraint("pairs_uk", "pairs", "U", "a"),
+        constraint("positive", "pairs", "C", check_condition="a > 1"),
+        *(constraint(name, "pairs", "C", check_condition=sql) for name, sql in failing.items()),
+    )
+
+    verdicts = validate_constraints({"pairs": pairs.repartition(2)}, rules, "shop")
+
+    assert by_key(verdicts, "constraint_name", "verdict", "violations") == {
+        "pairs_uk": ("VIOLATED", 4),
+        "positive": ("VIOLATED", 1),
+        **dict.fromkeys(failing, ("SKIPPED", None)),
+    }
+
+
 def test_quarantine_equals_checking_all_tables_again_and_again(spark):
     keys = list({key.parent for key in shop.FOREIGN_KEYS})
     schema = Schema(keys, shop.FOREIGN_KEYS, [Check("not_nine", "people", "id <> 9")])
@@ -186,3 +207,50 @@ def test_reload_leaves_disabled_what_it_broke_until_a_later_check_passes(store):
         "listings_pk": "REFERENCED",
     }
     assert disabled(store) == set()
+
+
+@pytest.mark.parametrize("in_one_job", [True, False])
+def test_harmless_reload_leaves_all_owners_keys_enabled(spark, tmp_path, in_one_job):
+    rules = catalog(
+        spark,
+        constraint("pk", "k", "P", "id", owner_name="common"),
+        constraint("pk", "p", "P", "id", owner_name="a"),
+        constraint("fk", "p", "R", "id", onto="pk", owner_name="a", r_owner_name="common"),
+        constraint("fk", "c", "R", "id", onto="pk", owner_name="b", r_owner_name="a"),
+        constraint("off", "c", "U", "id", owner_name="b", status="DISABLED"),
+    )
+    tables = {
+        "constraint_defs": rules.constraints,
+        "constraint_columns": rules.columns,
+        "common.k": spark.range(2),
+        "p": literal_table(spark, [(0, *LIVE), (1, *LIVE)], f"id long, {AUDIT_COLUMNS}"),
+        "b.c": spark.range(2),
+    }
+    store = TableStore(spark, str(tmp_path), tables)
+
+    if in_one_job:
+        report = jobs.reload_table(store, "a", "p", tables["p"])
+    else:
+        jobs.disable_tables(store, ["p"], "a")
+        report = jobs.enable_tables(store, "a", ["p"])
+    delete_rows(store, "a", "p", F.col("id") == 0, AUDIT, "SI")
+
+    assert set(bag(report, "owner_name", "constraint_name")) >= {("a", "fk"), ("b", "fk")}
+    assert disabled(store) == {"off"}
+    assert bag(store["b.c"]) == {(1,): 1}
+
+
+def test_cleanup_reports_each_stored_stage_and_spares_other_owners(spark, tmp_path):
+    live = constraint("listings_live_ck", "listings", "C", check_condition="deleted = 0")
+    rules = [*CONSTRAINTS, live, live | {"owner_name": "branch"}]
+    source = write_estate(tmp_path / "in", constraint_defs=rules)
+
+    report = clean_up_schema(spark, source, str(tmp_path / "out"), OWNER)
+
+    assert set(bag(report)) == {
+        (0, OWNER, 13, 0, 7, 14, 1),
+        (1, OWNER, 0, 13, 0, 14, 1),
+        (2, OWNER, 0, 13, 0, 13, 0),
+        (3, OWNER, 13, 0, 7, 13, 0),
+        *((stage, "branch", 1, 0, 0, None, None) for stage in range(4)),
+    }

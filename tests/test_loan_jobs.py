@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from ledgerframe.jobs import loans as jobs
 from ledgerframe.operators.loans.schedules import repayment_schedule
 from ledgerframe.sources.database import table_path
-from ledgerframe.sources.store import TableStore
+from ledgerframe.sources.store import KeyRanges, TableStore
 from tests.support import bag, by_key, loan, message, write_database
 
 
@@ -28,7 +31,8 @@ def test_plan_job_replaces_everything_that_an_earlier_run_stored(spark, tmp_path
     assert by_key(store[jobs.REJECTED_MESSAGES], "intake_id", "reason") == {6: "NO_LOAN_ID"}
 
 
-def test_refresh_writes_only_changed_loans_and_equals_a_full_rebuild(spark, tmp_path):
+def test_refresh_writes_only_changed_ranges_and_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "PLAN_RANGES", KeyRanges("loan_id", width=1))
     source = write_database(
         tmp_path / "in",
         loans=[loan(1), loan(2), loan(3)],
@@ -41,5 +45,38 @@ def test_refresh_writes_only_changed_loans_and_equals_a_full_rebuild(spark, tmp_
 
     assert first == {1: (12, False), 2: (12, False), 3: (4, True), 4: (12, True)}
     assert second == {loan_id: (count, False) for loan_id, (count, _) in first.items()}
-    assert bag(store[jobs.PLAN]) == bag(repayment_schedule(store[jobs.LOAN_BOOK]))
-    assert spark.read.parquet(f"{store.path}/{jobs.PLAN}/*").count() == 36 + 4 + 12
+    plain = spark.read.parquet(*store.folders(jobs.PLAN).values())
+    assert bag(plain) == bag(repayment_schedule(store[jobs.LOAN_BOOK]))
+    assert spark.read.parquet(f"{store.path}/{jobs.PLAN}/*/*=*").count() == 36 + 4 + 12
+
+
+def test_closing_accrues_within_the_period_and_a_rerun_replaces_only_its_date(spark, tmp_path):
+    def german(loan_id, start, **terms):
+        return loan(loan_id, "1200", "12", plan_type="GERMAN", start_date=start, **terms)
+
+    review = {"change_id": 1, "loan_id": 3, "instalment_no": 2, "annual_rate_pct": Decimal(24)}
+    source = write_database(
+        tmp_path / "in",
+        loans=[
+            german(1, date(2024, 10, 5)),
+            german(2, date(2024, 11, 30)),
+            german(3, date(2024, 10, 21)),
+            german(4, date(2023, 12, 31)),
+            german(5, date(2025, 1, 1)),
+            german(6, date(2024, 10, 5), first_no=4),
+        ],
+        rate_changes=[review],
+    )
+    store = TableStore(spark, str(tmp_path / "out"), source)
+
+    for day in (date(2024, 12, 31), date(2024, 1, 1), date(1990, 1, 1), date(2024, 12, 31)):
+        positions = jobs.close_book(store, day)
+
+    # Loan 1 is 26 days into a period of 31 that ends on a Sunday, and loan 3 is 10 days into one.
+    assert sorted(map(tuple, positions.collect())) == [
+        (1, 3, 1000, Decimal("8.39"), Decimal("1008.39"), 110, date(2025, 1, 6)),
+        (2, 2, 1100, 0, 1100, 111, date(2025, 1, 31)),
+        (3, 3, 1000, Decimal("6.45"), Decimal("1006.45"), 120, date(2025, 1, 21)),
+    ]
+    stored = bag(store[jobs.POSITIONS], "closing_date")
+    assert stored == {(date(2024, 12, 31),): 3, (date(2024, 1, 1),): 1}

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.operators.cascade import descent, previews
 from ledgerframe.operators.cascade.cascades import cascade_purge
 from ledgerframe.operators.cascade.marking import delete_unaudited_children, mark_deleted
 from ledgerframe.operators.catalog.schema import ForeignKey, Key
-from ledgerframe.operators.graph import LABEL, SHORTEST_PATH, spread_labels, target
+from ledgerframe.operators.graph import LABEL, SHORTEST_PATH, LinkTable, spread_labels, target
 from ledgerframe.operators.loans import yields
 from ledgerframe.operators.shares.allocation import allocate_expenses
+from ledgerframe.operators.shares.repair import rebalance_shares
+from ledgerframe.operators.undo import undo_pairs
 from ledgerframe.plans import cascades, integrity, loans, shares
+from ledgerframe.sources.scratch import Staging, materialize
 from tests.support import AUDIT, bag, settings
 
 # No broadcasts, and thresholds low enough for a few thousand rows to count as skew.
@@ -69,7 +73,7 @@ def test_scans_read_only_what_they_need(spark, sample):
         residuals = plan_of(shares.share_residuals(spark, sample))
         marking = plan_of(cascades.mark_deleted(spark, sample))
 
-    assert "ReadSchema: struct<expense_id:bigint,share_pct:decimal(9,4)>" in residuals
+    assert "ReadSchema: struct<expense_id:bigint,share_pct:decimal(18,4)>" in residuals
     assert "EqualTo(request_type,DELETE)" in marking and "blurb" not in marking
 
 
@@ -144,3 +148,62 @@ def test_search_gives_the_same_labels_once_the_known_ones_are_too_many_to_broadc
         found = spread_labels(links, start, ["n"], SHORTEST_PATH)
 
     assert bag(found.frame, LABEL) == {(0,): 1, (1,): 1000, (2,): 1, (3,): 1}
+
+
+def test_a_large_frontier_goes_to_the_links_and_a_hub_is_split(spark):
+    links = spark.range(SHARE_ROWS).selectExpr("if(id % 3 = 0, 1, id) AS n", f"id AS {target('n')}")
+
+    with settings(spark, AS_IF_HUGE), Staging(spark) as staging:
+        frontier = materialize(spark.range(SHARE_ROWS).selectExpr("id AS n", f"0 AS {LABEL}"))
+        followed = LinkTable(links, ["n"], staging).leaving(frontier)
+        step = followed.withColumn("task", F.spark_partition_id())
+        rows_per_task = step.toArrow()["task"].value_counts().field("counts").to_pylist()
+        above_links = plan_of(step).partition("InMemoryTableScan")[0]
+
+    assert "SortMergeJoin" in above_links and "Exchange" not in above_links
+    assert sum(rows_per_task) == SHARE_ROWS and max(rows_per_task) < SHARE_ROWS / 3
+
+
+def test_the_pairs_of_one_busy_asset_come_from_many_tasks(spark):
+    requests = spark.range(2000).selectExpr("id AS request_id", "7 AS asset_no", "'NO' AS physical")
+    deletes, restores = (requests.withColumn("micros", F.lit(moment)) for moment in (5, 6))
+
+    pairs = undo_pairs(deletes, restores).groupBy(F.spark_partition_id()).count().collect()
+
+    per_task = [row["count"] for row in pairs]
+    assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 4
+
+
+def test_impact_of_overlapping_seeds_does_not_multiply_their_shares(spark, skewed, monkeypatch):
+    expense, share = Key("pk", "expenses", ("expense_id",)), Key("uk", "shares", ("asset_id",))
+    keys = [
+        ForeignKey("corrects_fk", "expenses", ("corrects",), expense),
+        ForeignKey("share_fk", "shares", ("expense_id",), expense),
+        ForeignKey("bill_fk", "bills", ("asset_id",), share),
+    ]
+    chain = spark.range(1, 5).selectExpr("id AS expense_id", "id + 1 AS corrects")
+    bills = spark.range(1).selectExpr("xxhash64(id) AS asset_id")
+    stored = []
+
+    def measuring(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(descent, "materialize", measuring)
+    tables = skewed | {"expenses": chain, "bills": bills}
+    with mock.patch.object(previews, "materialize", wraps=materialize) as spy:
+        impact = previews.delete_impact(tables, keys, "expenses", F.lit(True)).collect()
+
+    # What meets the seeds is one count per expense, not the shares.
+    assert max(call.args[0].count() for call in spy.call_args_list) == 5000
+    counts = {row[:2]: row.row_count for row in impact}
+    assert all(counts[seed, "shares"] > SHARE_ROWS / 3 and counts[seed, "bills"] for seed in (1, 4))
+    assert max(rows.rows for rows in stored) < 10
+
+
+def test_repaired_shares_are_matched_by_their_key_and_not_by_the_whole_row(spark, skewed):
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(rebalance_shares(skewed["shares"].withColumn("row_version", F.lit(0))))
+
+    join_keys = re.search(r"SortMergeJoin \[(.*?)\]", plan)
+    assert "asset_id" in join_keys[1] and "share_pct" not in join_keys[1]

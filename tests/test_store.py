@@ -11,10 +11,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ledgerframe.sources import store as store_module
 from ledgerframe.sources.database import literal_table
 from ledgerframe.sources.scratch import Staging, checkpoint_root, materialize
-from ledgerframe.sources.store import Append, TableStore, Upsert
+from ledgerframe.sources.store import ONE_RANGE, Append, KeyRanges, TableStore, Upsert
 from tests.support import bag, loan, settings, write_database
 
 
@@ -55,39 +54,50 @@ def test_writer_that_missed_a_release_is_refused(spark, tmp_path):
         second.publish({}, writer="second")
 
 
-@pytest.mark.parametrize("max_upserts", [1, 32])
-def test_upserts_and_appends_give_the_same_table_however_often_it_is_rewritten(
-    spark, tmp_path, monkeypatch, max_upserts
-):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", max_upserts)
-    store, keep = TableStore(spark, str(tmp_path)), F.col("v") != "gone"
+@pytest.mark.parametrize("ranges", [ONE_RANGE, KeyRanges("k", width=2)])
+def test_after_every_change_a_tables_folders_are_exactly_the_table(spark, tmp_path, ranges):
+    def upsert(keys, *rows):
+        return Upsert(pairs(spark, *rows), literal_table(spark, zip(keys), "k int"), ranges)
+
+    store = TableStore(spark, str(tmp_path), {"t": pairs(spark, (1, "a"))})
     steps = [
-        (Append(pairs(spark, (1, "a"), (1, "b"))), "1a 1b"),
-        (Append(pairs(spark, (2, "a"), (3, "a"))), "1a 1b 2a 3a"),
-        (
-            Upsert(pairs(spark, (1, "c"), (2, "gone"), (4, "a"), (4, "b")), ["k"], keep),
-            "1c 3a 4a 4b",
-        ),
-        (Upsert(pairs(spark, (2, "d"), (4, "gone")), ["k"], keep), "1c 2d 3a"),
-        (Append(pairs(spark, (1, "e"))), "1c 1e 2d 3a"),
+        (Append(pairs(spark, (1, "b")), ranges), "1a 1b"),
+        (Append(pairs(spark, (2, "a"), (3, "a")), ranges), "1a 1b 2a 3a"),
+        (upsert([1, 2, 4, 4], (1, "c"), (4, "a"), (4, "b")), "1c 3a 4a 4b"),
+        (upsert([2, 4], (2, "d")), "1c 2d 3a"),
+        (upsert([1, 2, 3]), ""),
+        (Append(pairs(spark, (-7, "e")), ranges), "-7e"),
     ]
 
     for change, expected in steps:
         store.publish({"t": change})
-        assert " ".join(f"{k}{v}" for k, v in sorted(store["t"].collect())) == expected
+        plain = spark.read.parquet(*store.folders("t").values())
+        assert " ".join(f"{k}{v}" for k, v in sorted(plain.collect())) == expected
         even = pairs(spark, (2, None), (4, None)).select("k")
         assert bag(store.lookup("t", even)) == bag(store["t"].where("k IN (2, 4)"))
 
 
-def test_many_appends_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+def test_a_small_change_reads_and_rewrites_only_its_own_range(spark, tmp_path):
+    store, ranges = TableStore(spark, str(tmp_path)), KeyRanges("k", width=10, count=4)
+    store.publish({"t": Append(pairs(spark, *((k, "a") for k in range(50)), (None, "a")), ranges)})
+    before, row = store.folders("t"), pairs(spark, (25, "b"))
+
+    found = store.lookup("t", row.select("k"))
+    store.publish({"t": Upsert(row, row.select("k"), ranges)})
+
+    assert [before["2"] in name for name in found.inputFiles()] == [True]
+    assert [store.folders("t")[label] == before[label] for label in "0123"] == [1, 1, 0, 1]
+    assert bag(spark.read.parquet(store.path_of("t")), "v") == {("a",): 50, ("b",): 1}
+
+
+def test_many_appends_leave_one_folder_per_range(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
 
-    for number in range(14):
-        store.publish({"t": Append(pairs(spark, (number, "a")))})
+    for number in range(8):
+        store.publish({"t": Append(pairs(spark, (number, "a")), KeyRanges("k", width=4))})
 
-    assert sorted(row.k for row in store["t"].collect()) == list(range(14))
-    assert len({Path(name).parent for name in store["t"].inputFiles()}) == 4
+    assert sorted(row.k for row in store["t"].collect()) == list(range(8))
+    assert len({Path(name).parent for name in store["t"].inputFiles()}) == 2
 
 
 def test_rows_are_broadcast_only_if_their_measured_bytes_allow_it(spark):

@@ -22,7 +22,15 @@ from ledgerframe.sources.store import TableStore
 from ledgerframe.streaming import loans, requests, shares
 from ledgerframe.streaming.runner import Feed
 from tests.small_estate import request
-from tests.support import arrow_table, assert_matches_sql, by_key, message, table, write_database
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    by_key,
+    message,
+    table,
+    write_database,
+)
 
 
 def marked_rows(store):
@@ -159,6 +167,23 @@ def test_expense_leaves_the_list_when_an_edit_balances_it(deliver):
     assert residuals((1, 5, 0), (2, 40, 2)) == {}
 
 
+def test_a_one_row_batch_opens_only_its_own_ranges(deliver, monkeypatch):
+    far_apart = [message(number << 20, number << 16) for number in range(3)]
+    deliver(loans.keep_contracts, "loan_intake", far_apart)
+    opened, parts = set(), TableStore.parts
+
+    def noting(store, name, labels):
+        opened.update(labels)
+        return parts(store, name, labels)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "parts", noting)
+        store = deliver(loans.keep_contracts, "loan_intake", [message((1 << 20) + 1, 1 << 16)])
+
+    assert opened == {"1"}
+    assert bag(store[loans.CURRENT_CONTRACTS], "accepted_messages") == {(1,): 2, (2,): 1}
+
+
 def test_undo_window_is_open_at_its_start_and_closed_at_its_end(spark):
     # The week spans the change to summer time in the session's zone.
     deleted_at, tick = datetime(2024, 3, 27, 12), timedelta(microseconds=1)
