@@ -72,12 +72,10 @@ def chunks(items: Iterable, size: int) -> Iterator[list]:
         yield chunk
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions.
-
-    Naming it in ``repartition`` keeps Spark from merging partitions that are small but costly.
-    """
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def strings(texts: pa.Array) -> list[str | None]:
+    """The texts, with U+FFFD in place of any bytes that are not UTF-8, which Spark lets through."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    return [None if text is None else text.decode(errors="replace") for text in encoded]
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -25,7 +25,14 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched, changes, offsets_of, places_in_runs, ranges
+from ledgerframe.llm.batches import (
+    apply_batched,
+    changes,
+    offsets_of,
+    places_in_runs,
+    ranges,
+    strings,
+)
 from ledgerframe.llm.text import whole_text
 
 _SLICE_BYTES = 6 << 20
@@ -142,7 +149,7 @@ class BpeTokenizer:
         chunks, chunk_offsets = _cut_after_words(texts)
         known, known_ids = self._memo
         distinct = pa.concat_arrays([known, chunks]).dictionary_encode()
-        new_ids = self._encode_chunks(distinct.dictionary.slice(len(known)).to_pylist())
+        new_ids = self._encode_chunks(strings(distinct.dictionary.slice(len(known))))
         chunk_ids = pa.concat_arrays([known_ids, new_ids])
         if distinct.dictionary.nbytes + chunk_ids.nbytes <= _MEMO_BYTES:
             self._memo = distinct.dictionary, chunk_ids

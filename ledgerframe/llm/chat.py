@@ -22,8 +22,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import chunks, map_rows, shuffle_partitions
+from ledgerframe.llm.batches import chunks, map_rows
 from ledgerframe.llm.text import whole_text
+from ledgerframe.operators.keyed import spread
 from ledgerframe.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -97,10 +98,9 @@ def budgeted_windows(
     own = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
-        whole_text("role").alias("role"),
-        whole_text("text").alias("text"),
+        *(F.make_valid_utf8(whole_text(name)).alias(name) for name in ("role", "text")),
     )
-    sections = _with_context(own, budget).repartition(shuffle_partitions(own), "conv_id", "section")
+    sections = spread(_with_context(own, budget), "conv_id", "section")
     ordered = sections.sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
     ).select("conv_id", "section", "is_context", "opens", "role", "text")

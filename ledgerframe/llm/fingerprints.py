@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched
+from ledgerframe.llm.batches import apply_batched, chunks, strings
 from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.edit_embedding import EditEmbedding, edit_distance, to_hex
 from ledgerframe.llm.text import whole_text
@@ -32,7 +32,7 @@ def fingerprint(text: Column | str, embedding: EditEmbedding | None = None) -> C
     embedding = embedding or EditEmbedding()
 
     def compute(texts: pa.Array) -> list[tuple]:
-        sketches = embedding.sketch(texts.to_pylist())
+        sketches = embedding.sketch(strings(texts))
         return list(zip(to_hex(sketches), embedding.band_keys(sketches)))
 
     returns = "fingerprint string, bands array<long>"
@@ -54,7 +54,7 @@ def compare_texts(
 
     def compute(rows: pa.ListArray) -> list[list[tuple]]:
         encoded = rows.flatten().dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
+        distinct = strings(encoded.dictionary)
         sketches = embedding.sketch(distinct)
         digits, bands = to_hex(sketches), embedding.band_keys(sketches)
 
@@ -128,7 +128,8 @@ def _verified_components(members: DataFrame, texts: DataFrame, max_edit_share: f
 
 def _close_pairs(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
     def is_close(both: pa.ListArray) -> list[bool]:
-        return [_verify(*pair, max_edit_share) is not None for pair in both.to_pylist()]
+        two_by_two = chunks(strings(both.flatten()), 2)
+        return [_verify(left, right, max_edit_share) is not None for left, right in two_by_two]
 
     others = texts.selectExpr("node AS other", "text AS other_text")
     fetched = spread(pairs.join(texts, "node").join(others, "other"), "node", "other")

@@ -16,8 +16,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import shuffle_partitions
 from ledgerframe.llm.text import first_words, word_count
+from ledgerframe.session import shuffle_partitions
 from ledgerframe.sources.database import literal_table
 from ledgerframe.sources.scratch import materialize
 
@@ -136,7 +136,7 @@ def _budgets(
         max_epochs,
     )
     all_rows = sum(rows for _source, _size, rows in totals)
-    all_ranges = _RANGES_PER_PARTITION * shuffle_partitions(keys)
+    all_ranges = _RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
     budgets = []
     for source, size, rows in totals:
         epochs, rest = divmod(round(targets[source]), size or 1)

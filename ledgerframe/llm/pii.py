@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched
+from ledgerframe.llm.batches import apply_batched, strings
 from ledgerframe.llm.text import whole_text
 
 # The kinds that are recognised by their shape alone.
@@ -75,7 +75,7 @@ def personal_spans(text: Column | str) -> Column:
 
     def compute(texts: pa.Array) -> list[list[tuple]]:
         automaton = _automaton()
-        return [_spans(automaton, text) for text in texts.to_pylist()]
+        return [_spans(automaton, text) for text in strings(texts)]
 
     return apply_batched(compute, whole_text(text), "array<struct<kind:string,start:int,end:int>>")
 
@@ -97,9 +97,9 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     def compute(texts: pa.Array) -> list[str | None]:
         automaton = _automaton()
-        return [text and "".join(_redacted(automaton, text)) for text in texts.to_pylist()]
+        return [text and "".join(_redacted(automaton, text)) for text in strings(texts)]
 
-    return docs.withColumn("text", apply_batched(compute, F.make_valid_utf8("text"), "string"))
+    return docs.withColumn("text", apply_batched(compute, F.col("text"), "string"))
 
 
 def _automaton() -> ahocorasick.Automaton:

@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched, changes, offsets_of, ranges, shuffle_partitions
+from ledgerframe.llm.batches import apply_batched, changes, offsets_of, ranges
 from ledgerframe.llm.components import connected_components, spanning_links
 from ledgerframe.llm.text import text_bytes, text_key
+from ledgerframe.operators.keyed import spread
 from ledgerframe.sources.scratch import Measured, materialize
 
 BITS = 64
@@ -154,7 +155,7 @@ def _lookups(distinct: DataFrame, max_distance: int, segments: int) -> DataFrame
 
 def _links(distinct: Measured, max_distance: int, segments: int, tile_rows: int) -> DataFrame:
     """Links that connect exactly the nodes that chains of close fingerprints connect."""
-    lookups = _lookups(distinct.frame, max_distance, segments)
+    lookups = _lookups(spread(distinct.frame, "fingerprint"), max_distance, segments)
     grids = lookups.groupBy("bucket").agg(
         F.ceil(F.count("*") / tile_rows).alias("probe_parts"),
         F.ceil(F.count_if("stored") / tile_rows).alias("stored_parts"),
@@ -175,10 +176,9 @@ def _links(distinct: Measured, max_distance: int, segments: int, tile_rows: int)
         lookups.join(crowded, "bucket", "left")
         .where("stored_parts IS DISTINCT FROM 0")
         .selectExpr(f"inline({places})", "fingerprint", "node")
-        .repartition(shuffle_partitions(lookups), "tile")
-        .sortWithinPartitions("tile")
     )
-    return tiles.mapInArrow(partial(_link_tiles, max_distance), "node long, other long")
+    in_order = spread(tiles, "tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(partial(_link_tiles, max_distance), "node long, other long")
 
 
 def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,8 @@ _SPACE = r"\x20\x09-\x0D"
 
 
 def whole_text(text: Column | str) -> Column:
-    """The text, never null, with U+FFFD in place of any bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+    """The text, never null."""
+    return F.coalesce(text, F.lit(""))
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -24,7 +24,7 @@ def text_bytes(text: Column | str) -> Column:
 
 def text_key(text: Column | str) -> Column:
     """A hash that tells apart different texts filed under one document id."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+    return F.xxhash64(whole_text(text))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -34,7 +34,7 @@ def ascii_lower(text: Column) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """The number of words."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"[^{_SPACE}]+")).cast("long")
+    return F.regexp_count(whole_text(text), F.lit(f"[^{_SPACE}]+")).cast("long")
 
 
 def first_words(text: Column | str, count: Column) -> Column:

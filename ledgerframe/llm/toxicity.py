@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched
+from ledgerframe.llm.batches import apply_batched, strings
 from ledgerframe.llm.text import text_key, whole_text
 from ledgerframe.sources.scratch import Staging, materialize
 
@@ -163,7 +163,7 @@ def _terms(word: str) -> set[str]:
 
 
 def _list_terms(texts: pa.Array) -> list[list[str]]:
-    documents = [set(_TOKEN.findall(text.lower())) for text in texts.to_pylist()]
+    documents = [set(_TOKEN.findall(text.lower())) for text in strings(texts)]
     terms = {word: _terms(word) for word in set().union(*documents)}
     return [list(set().union(*map(terms.get, words))) for words in documents]
 
@@ -173,7 +173,7 @@ def _find_cues(cues: dict[str, int], texts: pa.Array) -> pa.ListArray:
 
     One occurrence among 90 words has strength 1, and a chance one in a long text next to none.
     """
-    documents = [Counter(_TOKEN.findall(text.lower())) for text in texts.to_pylist()]
+    documents = [Counter(_TOKEN.findall(text.lower())) for text in strings(texts)]
     starts = {cue[: _STEM_LENGTHS[0]].rstrip() for cue in cues}
     numbers = {
         word: [cues[term] for term in _terms(word) if term in cues]
