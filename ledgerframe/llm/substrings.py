@@ -36,12 +36,11 @@ from ledgerframe.llm.batches import (
     offsets_of,
     places_in_runs,
     ranges,
-    shuffle_partitions,
     slices,
 )
 from ledgerframe.llm.relative_lz import Reference
 from ledgerframe.llm.text import text_bytes, text_key
-from ledgerframe.operators.keyed import summarize
+from ledgerframe.operators.keyed import spread, summarize
 from ledgerframe.sources.scratch import Staging, materialize
 
 WINDOW_WORDS = 50
@@ -72,21 +71,22 @@ def remove_repeated_passages(
         F.struct("*").alias("row"),
         F.col("doc_id").cast("long"),
         text_key("text").alias("text_key"),
-        text_bytes("text").alias("words"),
     )
-    spans = duplicate_spans(rows.drop("row"), window_words, block_passages)
-    per_document = spans.groupBy(_DOCUMENT).agg(F.collect_list("span").alias("spans"))
+    words = text_bytes("row.text").alias("words")
+    spans = duplicate_spans(rows.select(*_DOCUMENT, words), window_words, block_passages)
+    per_document = spans.groupBy(_DOCUMENT).agg(F.collect_set("span").alias("spans"))
     marked = rows.join(materialize(per_document).for_join(), _DOCUMENT, "left")
 
-    returns = f"n_words long, n_removed long, removed_spans {_SPANS}, kept_text string"
-    cut = marked.select("row", apply_batched(_cut, F.struct("words", "spans"), returns).alias("cut"))
+    returns = f"n_words long, n_removed long, removed_spans {_SPANS}, kept_text binary"
+    cut = marked.select("row", apply_batched(_cut, F.struct(words, "spans"), returns).alias("cut"))
     others = [name for name in docs.columns if name.lower() not in _ADDED]
-    return cut.select(*(F.col("row")[name].alias(name) for name in others), "cut.*")
+    unpacked = cut.select(*(F.col("row")[name].alias(name) for name in others), "cut.*")
+    return unpacked.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def duplicate_spans(texts: DataFrame, window_words: int, block_passages: int) -> DataFrame:
     """Each duplicate ``span`` of the documents (``doc_id``, ``text_key``, ``words`` as bytes)."""
-    texts = texts.select(*_DOCUMENT, "words").dropna(subset="doc_id")
+    texts = texts.dropna(subset="doc_id")
     places = _shared_places(texts, window_words)
     first = F.min(F.struct(*_DOCUMENT, "start", "length")).alias("first")
     passages = materialize(places.groupBy(_PASSAGE).agg(first))
@@ -129,12 +129,11 @@ def _parse_passages(
         map_rows(
             texts.join(wanted, _DOCUMENT).select("doc_id", "words", "requests"),
             _fetch,
-            "anchor long, doc_id long, digest long, words string, crowded boolean",
+            "anchor long, doc_id long, digest long, words binary, crowded boolean",
         )
     ).frame
 
-    blocks = fetched.where("NOT crowded").drop("crowded")
-    blocks = blocks.repartition(shuffle_partitions(texts), "anchor")
+    blocks = spread(fetched.where("NOT crowded").drop("crowded"), "anchor")
     factored = map_rows(
         blocks.sortWithinPartitions("anchor", "doc_id"),
         partial(_factor_blocks, window_words),
@@ -146,9 +145,9 @@ def _parse_passages(
 def _match_single_windows(passages: DataFrame, window_words: int) -> DataFrame:
     keys = f"""transform(sequence(1, size(list) - {window_words - 1}),
         head -> unhex(md5(array_join(slice(list, head, {window_words}), ' '))))"""
-    windows = passages.withColumn("list", F.split("words", " ")).selectExpr(
-        *_PASSAGE, "doc_id", f"posexplode({keys}) AS (head, key)"
-    )
+    # This encoding has a character for every byte, so no two different words become equal.
+    listed = passages.withColumn("list", F.split(F.decode("words", "ISO-8859-1"), " "))
+    windows = listed.selectExpr(*_PASSAGE, "doc_id", f"posexplode({keys}) AS (head, key)")
     owners = summarize(windows, ["key"], F.min("doc_id").alias("owner"))
     repeated = windows.join(owners, "key").where("owner < doc_id")
     return repeated.selectExpr(*_PASSAGE, "head", f"head + {window_words} AS tail")
@@ -224,7 +223,7 @@ def _factor_blocks(window_words: int, passages: Iterator[tuple]) -> Iterator[tup
                 reference.add(words)
             is_first, earlier = not earlier, []
             for *_place, digest, text in of_document:
-                earlier.append(words := text.split(" "))
+                earlier.append(words := text.split())
                 if not is_first:
                     for span in _merged(reference.duplicate_spans(words, window_words)):
                         yield anchor, digest, *span
