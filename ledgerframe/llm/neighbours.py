@@ -11,13 +11,11 @@ own length. Columns other than ``vec_id`` and ``embedding`` are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerframe.llm.batches import changes, offsets_of, places_in_runs, ranges
 from ledgerframe.llm.hnsw import Graph
@@ -28,6 +26,8 @@ _SHARD = (
     "dimensions int, shard long, links int, vectors binary, neighbours binary,"
     " member_counts array<int>, member_ids array<long>"
 )
+_FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_VISIT = ("dimensions", "shard", "block")
 _QUERIES_AT_ONCE = 128
 
 
@@ -51,7 +51,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 2048
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 8192
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -59,23 +59,14 @@ def nearest_neighbours(
     smaller id. A query never finds its own id, and gets fewer rows only if there are fewer. A wider
     ``beam`` raises the recall. Different vectors under one query id share one ranking.
     """
-    members = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-    blocks = materialize(
-        _deal(queries, "block", block_size).groupBy("dimensions", "block").agg(members)
-    )
-    shards = materialize(index)
-    # The visits are listed by key alone, so that vectors travel once, to the task that uses them.
-    shard_keys = shards.frame.select("dimensions", "shard")
-    block_counts = blocks.frame.groupBy("dimensions").agg(F.max("block").alias("last"))
-    visits = shard_keys.join(materialize(block_counts).for_join(), "dimensions").selectExpr(
-        "dimensions", "shard", "explode(sequence(0L, last)) AS block"
-    )
-    work = visits.join(shards.frame, ["dimensions", "shard"]).join(
-        visits.join(blocks.for_join(), ["dimensions", "block"]), visits.columns
-    )
-    finds = spread(work, *visits.columns).mapInArrow(
-        partial(_search_shards, k, max(beam, 2 * k + 2)), "query_id long, vec_id long, score double"
-    )
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k, max(beam, 2 * k + 2))
+
+    shards = materialize(index).frame
+    blocks = materialize(_deal(queries, "block", block_size)).frame
+    visits = _once_per(shards, blocks, "block").cogroup(_once_per(blocks, shards, "shard"))
+    finds = visits.applyInArrow(search, from_arrow_schema(_FINDS))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = finds.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -91,7 +82,14 @@ def _deal(vectors: DataFrame, group: str, size: int) -> DataFrame:
     )
     counts = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("groups"))
     sized = usable.distinct().join(materialize(counts).for_join(), "dimensions")
-    return sized.withColumn(group, F.pmod(F.xxhash64("vec_id", "embedding"), "groups"))
+    return sized.withColumn(group, F.pmod(F.xxhash64("vec_id", "embedding"), "groups")).drop("groups")
+
+
+def _once_per(rows: DataFrame, others: DataFrame, group: str) -> GroupedData:
+    """A copy of each row for every ``group`` of the ``others`` with vectors of the same length."""
+    lasts = materialize(others.groupBy("dimensions").agg(F.max(group).alias("last"))).for_join()
+    copies = rows.join(lasts, "dimensions").withColumn(group, F.expr("explode(sequence(0L, last))"))
+    return spread(copies, *_VISIT).groupBy(*_VISIT)
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -126,14 +124,14 @@ def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
     )
 
 
-def _search_shards(k: int, beam: int, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in work:
-        for visit in batch.to_struct_array():
-            shard = _Shard(visit)
-            queries = visit["queries"].values
-            for start in range(0, len(queries), _QUERIES_AT_ONCE):
-                query_ids, embeddings = queries.slice(start, _QUERIES_AT_ONCE).flatten()
-                yield shard.search(query_ids.to_numpy(), _matrix(embeddings), k, beam)
+def _search_shard(index_rows: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+    finds = [
+        shard.search(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), k, beam)
+        for shard in map(_Shard, index_rows.to_struct_array() if len(index_rows) else ())
+        for queries in block.to_batches(_QUERIES_AT_ONCE)
+        if len(queries)
+    ]
+    return pa.Table.from_batches(finds, _FINDS)
 
 
 class _Shard:
