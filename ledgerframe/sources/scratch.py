@@ -62,6 +62,10 @@ class Measured:
         """The rows, to be broadcast if they are small and shuffled otherwise."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def summary_for_join(self, summary: DataFrame) -> DataFrame:
+        """A ``summary`` that is no larger than these rows, to be broadcast if they are small."""
+        return F.broadcast(summary) if self.is_small else summary
+
     def part(self, condition: Column) -> Measured:
         """The rows that meet ``condition``. A part of a large whole is measured on its own."""
         rows = self.frame.where(condition)
