@@ -43,7 +43,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def _lowest_neighbours(edges: Measured, key: str) -> DataFrame:
     """Each node's ``lowest`` smaller neighbour. This table is never larger than the edges."""
     lowest = summarize(edges.frame, ["node"], F.min("root").alias("lowest")).toDF(key, "lowest")
-    return F.broadcast(lowest) if edges.is_small else lowest
+    return edges.summary_for_join(lowest)
 
 
 def _large_star(edges: Measured) -> DataFrame:

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.text import ascii_lower
 from ledgerframe.operators.keyed import summarize
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.scratch import Measured, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _ID = "(?<![0-9A-Za-z])(?=[A-Fa-f-]{0,32}[0-9])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])"
+_NODE = ["host", "template"]
 _COUNTS = ("urls", "labelled", "bad")
 _ADDED = ("host", "path", "rule", "verdict", "template", "bad_share")
 
@@ -121,19 +122,17 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         F.count("is_bad").alias("labelled"),
         F.count_if("is_bad").alias("bad"),
     )
-    paths = materialize(shapes.withColumn("template", F.lit(""))).frame
+    paths = materialize(shapes.withColumn("template", F.lit("")))
     segments = F.split("shape", "/", settings.levels + 1)
-    for level in range(1, paths.agg(F.max(F.size(segments))).first()[0] or 0):
-        paths = _descend(paths.withColumn("segment", F.get(segments, level)), settings)
+    for level in range(1, paths.frame.agg(F.max(F.size(segments))).first()[0] or 0):
+        paths = _descend(paths, F.get(segments, level), settings)
 
     bad_share = (F.col("bad") + settings.smoothing / 2) / (F.col("labelled") + settings.smoothing)
-    leaves = _totals(paths, "host", "template").select(
-        "host",
-        "template",
-        F.when(F.col("labelled") > 0, bad_share).alias("bad_share"),
+    leaves = _totals(paths.frame, *_NODE).select(
+        *_NODE, F.when(F.col("labelled") > 0, bad_share).alias("bad_share")
     )
     rejected = F.coalesce(F.col("bad_share") >= settings.reject_from, F.lit(False))
-    return paths.join(leaves, ["host", "template"]).select(
+    return paths.frame.join(paths.summary_for_join(leaves), _NODE).select(
         "host", "shape", "template", "bad_share", rejected.alias("rejected")
     )
 
@@ -148,36 +147,29 @@ def _totals(rows: DataFrame, *key: str) -> DataFrame:
     return summarize(rows, key, *(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _descend(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Extend the ``template`` of each path that has a ``segment`` by the branch that it takes."""
-    child = ["host", "template", "segment"]
-    children = _totals(paths.where("segment IS NOT NULL"), *child)
-    is_fixed = F.col("urls") >= settings.min_support
-    children = materialize(
-        children.withColumn("branch", F.when(is_fixed, F.col("segment")).otherwise("*"))
-    ).frame
-    merges = _merges(_totals(children, "host", "template", "branch"), settings)
-    steps = children.join(merges, ["host", "template", "branch"], "left").select(
-        *child, F.coalesce("merged", "branch").alias("step")
-    )
-    longer = paths.join(steps, child, "left").select(
-        "host", "shape", *_COUNTS, F.concat_ws("/", "template", "step").alias("template")
-    )
-    return materialize(longer).frame
-
-
-def _merges(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``merged`` name of each branch that is like its siblings of the same leaning.
+def _descend(paths: Measured, segment: Column, settings: TreeSettings) -> Measured:
+    """Extend the ``template`` of each path that has this segment by the branch that it takes.
 
-    Siblings are pooled into the mostly bad and the mostly good ones. A branch stays in its pool if
-    a two-proportion z-test cannot tell it from the rest of the pool, so no pairs are compared.
+    Siblings are pooled into the mostly bad and the mostly good ones. A branch merges with its pool
+    if a two-proportion z-test cannot tell it from the rest of that, so no pairs are compared.
     """
-    leaning = F.expr("if(2 * bad > labelled, '{bad}', '{good}')")
-    tested = branches.where(F.col("labelled") >= settings.min_labels).withColumn("merged", leaning)
-    pool = ["host", "template", "merged"]
-    pools = _totals(tested, *pool).selectExpr(*pool, "labelled AS pooled", "bad / labelled AS share")
-    expected = F.expr("labelled * share")
+    rows = paths.frame.withColumn("segment", segment)
+    branch = F.when(F.col("urls") >= settings.min_support, F.col("segment")).otherwise("*")
+    children = _totals(rows.dropna(subset="segment"), *_NODE, "segment").withColumn("branch", branch)
+
+    branches = _totals(children, *_NODE, "branch").where(F.col("labelled") >= settings.min_labels)
+    branches = branches.withColumn("pool", F.expr("if(2 * bad > labelled, '{bad}', '{good}')"))
+    pools = _totals(branches, *_NODE, "pool").selectExpr(
+        *_NODE, "pool", "labelled AS pooled", "bad / labelled AS share"
+    )
     variance = F.expr("labelled * share * (1 - share) * (1 - labelled / pooled)")
-    alike = F.pow(F.col("bad") - expected, 2) <= settings.max_z**2 * variance
-    has_company = F.col("labelled") < F.col("pooled")
-    return tested.join(pools, pool).where(has_company & alike).select(*pool, "branch")
+    is_alike = F.expr("pow(bad - labelled * share, 2)") <= settings.max_z**2 * variance
+    pooled = branches.join(paths.summary_for_join(pools), [*_NODE, "pool"])
+    merged = pooled.where(is_alike & F.expr("labelled < pooled")).select(*_NODE, "branch", "pool")
+
+    steps = children.join(paths.summary_for_join(merged), [*_NODE, "branch"], "left").select(
+        *_NODE, "segment", F.coalesce("pool", "branch").alias("step")
+    )
+    longer = rows.join(paths.summary_for_join(steps), [*_NODE, "segment"], "left")
+    template = F.concat_ws("/", "template", "step").alias("template")
+    return materialize(longer.select("host", "shape", *_COUNTS, template))
