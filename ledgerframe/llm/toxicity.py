@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from ledgerframe.llm.batches import apply_batched, strings
 from ledgerframe.llm.text import text_key, whole_text
 from ledgerframe.sources.scratch import Staging, materialize
 
-_TOKEN = re.compile(r"\w+|[^\w\s]{2,}")
+_TOKEN = re.compile(r"(?<!\w)\w+|(?<![^\w\s])[^\w\s]{2,}")
 _STEM_LENGTHS = range(3, 9)
 # Cue number 0 is the empty stem, which every word has. It stands for the length of the text.
 _ANY_WORD = 0
@@ -76,7 +77,8 @@ class Link:
 
     def predict(self, found: _Cues, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability, given a column of ones and the earlier probabilities."""
-        evidence = np.bincount(found.text, self.cue_weights[found.cue] * found.strength, found.count)
+        weighted = self.cue_weights[found.cue] * found.strength
+        evidence = np.bincount(found.text, weighted, found.count)
         return 0.5 + 0.5 * np.tanh((evidence + earlier @ self.chain_weights) / 2)
 
 
@@ -126,7 +128,8 @@ def fit_chain(
         counts = apply_batched(
             partial(_find_cues, cues), whole_text("text"), "array<struct<cue:int,strength:double>>"
         )
-        rows = texts.select("key", counts.alias("cues"), *(F.col(flag).cast("int") for flag in flags))
+        targets = (F.col(flag).cast("int") for flag in flags)
+        rows = texts.select("key", counts.alias("cues"), *targets)
         table = rows.orderBy("key").limit(training.max_documents).toArrow()
 
     found = _Cues.of(table["cues"].combine_chunks())
@@ -162,10 +165,8 @@ def _terms(word: str) -> set[str]:
     return {ended, *(ended[:length] for length in _STEM_LENGTHS)}
 
 
-def _list_terms(texts: pa.Array) -> list[list[str]]:
-    documents = [set(_TOKEN.findall(text.lower())) for text in strings(texts)]
-    terms = {word: _terms(word) for word in set().union(*documents)}
-    return [list(set().union(*map(terms.get, words))) for words in documents]
+def _distinct_words(texts: pa.Array) -> list[list[str]]:
+    return [list(set(_TOKEN.findall(text.lower()))) for text in strings(texts)]
 
 
 def _find_cues(cues: dict[str, int], texts: pa.Array) -> pa.ListArray:
@@ -173,22 +174,21 @@ def _find_cues(cues: dict[str, int], texts: pa.Array) -> pa.ListArray:
 
     One occurrence among 90 words has strength 1, and a chance one in a long text next to none.
     """
-    documents = [Counter(_TOKEN.findall(text.lower())) for text in strings(texts)]
-    starts = {cue[: _STEM_LENGTHS[0]].rstrip() for cue in cues}
-    numbers = {
-        word: [cues[term] for term in _terms(word) if term in cues]
-        for word in set().union(*documents)
-        if word[: _STEM_LENGTHS[0]] in starts
-    }
-    rows = []
-    for words in documents:
-        counts = Counter({_ANY_WORD: words.total()})
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for cue in cues:
+        automaton.add_word(cue.rstrip())
+    automaton.make_automaton()
+
+    def strengths(text: str) -> list[tuple[int, float]]:
+        counts = Counter({_ANY_WORD: len(text.split())})
+        hits = automaton.iter(text) if len(automaton) else ()
+        for start in {last + 1 - length for last, length in hits}:
+            if word := _TOKEN.match(text, start):
+                counts.update(cues[term] for term in _terms(word[0]) if term in cues)
         scale = 10 / (counts[_ANY_WORD] + 10) ** 0.5
-        for word in words.keys() & numbers.keys():
-            for cue in numbers[word]:
-                counts[cue] += words[word]
-        rows.append([(cue, scale * count) for cue, count in sorted(counts.items())])
-    return pa.array(rows, _CUE_COUNTS)
+        return [(cue, scale * count) for cue, count in sorted(counts.items())]
+
+    return pa.array([strengths(text.lower()) for text in strings(texts)], _CUE_COUNTS)
 
 
 def _excess_lift(inside, outside, positives: int, negatives: int, training: Training):
@@ -197,18 +197,25 @@ def _excess_lift(inside, outside, positives: int, negatives: int, training: Trai
 
 
 def _choose_cues(texts: DataFrame, flags: list[str], training: Training) -> dict[str, int]:
-    """Number the terms that are a cue for any category, keeping the most frequent."""
+    """Number the terms that are a cue for any category, keeping the most frequent.
+
+    Texts are counted per word, and a stem gets the sum over its words.
+    """
     sides = {f"in_{flag}": F.col(flag) for flag in flags}
     sides |= {f"out_{flag}": ~F.col(flag) for flag in flags}
     counts = [F.count_if(side).alias(name) for name, side in sides.items()]
     totals = texts.agg(*counts).first()
 
-    terms = apply_batched(_list_terms, whole_text("text"), "array<string>")
-    listed = texts.select(*flags, terms.alias("terms"))
-    counted = listed.select(*flags, F.explode("terms").alias("term")).groupBy("term").agg(*counts)
+    words = apply_batched(_distinct_words, whole_text("text"), "array<string>")
+    listed = texts.select(*flags, words.alias("words")).withColumn("word", F.explode("words"))
+    ended = F.concat("word", F.lit(" "))
+    terms = F.array_distinct(F.array(ended, *(ended.substr(1, length) for length in _STEM_LENGTHS)))
+    by_word = listed.groupBy("word").agg(*counts).withColumn("term", F.explode(terms))
+    counted = by_word.groupBy("term").agg(*(F.sum(name).alias(name) for name in sides))
     support = [F.lit(0)]
     for inside, outside in ((f"in_{flag}", f"out_{flag}") for flag in flags):
-        lift = _excess_lift(F.col(inside), F.col(outside), totals[inside], totals[outside], training)
+        sizes = totals[inside], totals[outside]
+        lift = _excess_lift(F.col(inside), F.col(outside), *sizes, training)
         support.append(F.when(lift >= 1, F.col(inside)))
     ranked = counted.select("term", F.greatest(*support).alias("support"))
     chosen = ranked.where(F.col("support") >= training.min_texts).orderBy(F.desc("support"), "term")
@@ -219,7 +226,7 @@ def _choose_cues(texts: DataFrame, flags: list[str], training: Training) -> dict
 def _fit_link(
     found: _Cues, cue_count: int, earlier: np.ndarray, training: Training, target: np.ndarray
 ) -> Link:
-    """Logistic regression by projected Adam, on the texts whose ``target`` is 0 or 1.
+    """Class-balanced logistic regression by projected Adam, on the texts whose ``target`` is 0 or 1.
 
     Cues are chosen again from these texts alone. A cue's weight is a shared multiple of its log
     lift plus a penalised part of its own, so one that always came with others still counts alone.
@@ -234,13 +241,14 @@ def _fit_link(
     in_clean = np.bincount(found.cue, (target[found.text] == 0) * found.strength, cue_count)
     found = found.where(is_cue[found.cue] & (target[found.text] >= 0))
     log_lift = np.log(np.where(is_cue, lift, 1))
+    importance = np.select([target == 1, target == 0], [(negatives + 1) / (positives + 1), 1])
 
     weights, mean, square = np.zeros((3, cue_count + 1 + earlier.shape[1]))
     own, shared, chained = np.split(weights, [cue_count, cue_count + 1])
     chained[0] = np.log((positives + 0.01) / (negatives + 1))
     for step in range(1, _FIT_STEPS + 1):
         predicted = Link(own + shared * log_lift, chained).predict(found, earlier)
-        error = np.where(target >= 0, predicted - target, 0)
+        error = importance * (predicted - target)
         by_cue = np.bincount(found.cue, error[found.text] * found.strength, cue_count)
         slope = np.concatenate([by_cue, [by_cue @ log_lift], error @ earlier])
         slope += training.penalty * np.concatenate([1 + own, [0, 0], chained[1:] / 10])

@@ -60,9 +60,10 @@ def test_a_category_with_few_labels_is_learned_through_an_earlier_one(spark):
     assert by_key(scored, "doc_id", "is_toxic") == {1: True, 2: False}
 
 
-def test_whole_texts_are_read_and_odd_ones_are_clean(spark, chain):
+def test_a_long_text_is_toxic_by_its_last_passage_but_not_by_one_stray_word(spark, chain):
     long_text = " ".join(prose(random.Random(15), 100_000))
-    rows = [(None, text) for text in (*ODD_TEXTS, long_text)] + [(1, f"{long_text} ZAPP")] * 2
+    rows = [(None, text) for text in (*ODD_TEXTS, long_text, f"{long_text} zapp")]
+    rows += [(1, long_text + " ZAPP" * 60)] * 2
 
     scored = score_toxicity(documents(spark, rows), chain, ["toxic"])
 
