@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.batches import apply_batched, changes, offsets_of, ranges
 from ledgerframe.llm.components import connected_components, spanning_links
 from ledgerframe.llm.text import text_bytes, text_key
-from ledgerframe.operators.keyed import spread
+from ledgerframe.operators.keyed import spread, summarize
 from ledgerframe.sources.scratch import Measured, materialize
 
 BITS = 64
@@ -72,15 +72,16 @@ def drop_near_duplicates(
     Of rows that repeat that id and text, one stays.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    leaders = classes.where("doc_id <=> component_id").groupBy("doc_id", "fingerprint")
-    identities = leaders.agg(F.struct("doc_id", F.min("text_key").alias("key")).alias("identity"))
-    keepers = materialize(identities.select("identity")).for_join()
-
-    identity = F.struct("doc_id", text_key("text").alias("key"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    leaders = classes.where("doc_id <=> component_id")
+    chosen = summarize(leaders, ["doc_id", "fingerprint"], F.min("text_key").alias("text_key"))
+    # The join's keys cannot be null if it is to share the window's shuffle.
+    id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key")
+    keepers = materialize(chosen.select(id_key, "text_key")).for_join()
+
+    rows = docs.select(id_key, text_key("text").alias("text_key"), F.struct("*").alias("row"))
+    copy_no = F.row_number().over(Window.partitionBy(keepers.columns).orderBy("text_key"))
     distinct = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
-    return distinct.join(keepers, "identity").select("row.*")
+    return distinct.join(keepers, keepers.columns).select("row.*")
 
 
 def group_fingerprints(
