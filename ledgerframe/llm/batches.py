@@ -41,6 +41,8 @@ def apply_batched(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.array(compute(part), arrow_type)
+        # Workers are reused, and the next stage should not start from this one's peak.
+        pa.default_memory_pool().release_unused()
 
     # The flag only keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(run, spark_type).asNondeterministic()(values)

@@ -35,9 +35,9 @@ from ledgerframe.llm.batches import (
 )
 from ledgerframe.llm.text import whole_text
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 # A task remembers the tokens of the first chunks it meets, which include all frequent ones.
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 12 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 _LATIN = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _WORD_ENDS = "\n.,;:!?"
