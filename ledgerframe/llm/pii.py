@@ -11,10 +11,11 @@ card     14 to 19 digits, with single spaces or hyphens between them, that pass
 phone    ``+`` and 10 to 15 digits, with spaces, brackets, dots or hyphens between them
 mailbox  an address with letters beyond ASCII, or one spelt with ``[at]`` and ``[dot]``
 url      a web address that holds a login, a personal home page or a personal query parameter
-tel      a national number of 7 to 15 digits after a cue
+tel      a number of 7 to 15 digits after a cue, or a phone number that runs on into another number
 iban     a bank account after its cue, with a right mod-97 checksum
 ssn      a possible US social security number after its cue
-account  an identifier with at least five digits after a cue such as "account no"
+account  an identifier with at least five digits after a cue such as "account no", or a card number
+         that stands directly beside another number
 ======== ==========================================================================================
 """
 
@@ -58,7 +59,7 @@ class Reading(NamedTuple):
 
 
 class Anchor(NamedTuple):
-    """An anchor's place in the text. The same kind's last item ended at ``floor``."""
+    """An anchor's place in the text. The same parser's last item ended at ``floor``."""
 
     start: int
     end: int
@@ -69,8 +70,8 @@ def personal_spans(text: Column | str) -> Column:
     """The text's personal data, as an array of (``kind``, ``start``, ``end``).
 
     Offsets count code points and the end is exclusive. Spans are ordered by start, then by kind as
-    listed above. Those of one kind are leftmost and never overlap; an item that fails validation
-    is dropped whole, without trying its parts. A null or empty text has none.
+    listed above. Those of one base kind are leftmost and never overlap, and an item that fails its
+    validation is dropped whole. A null or empty text has none.
     """
 
     def compute(texts: pa.Array) -> list[list[tuple]]:
@@ -221,6 +222,25 @@ def _phone(text: str, anchor: Anchor) -> Reading:
     return Reading(anchor.start, anchor.end + len(number), valid)
 
 
+def _phone_before_number(text: str, anchor: Anchor) -> Reading:
+    """The first groups, if they make a phone number, of a run that is too long for one."""
+    number, end, digits = _dialled(text, anchor.end), anchor.start, 0
+    if number[:1] in _DIGITS and _count_digits(number) > 15:
+        for group in number.split(" "):
+            end, digits = end + 1 + len(group), digits + _count_digits(group)
+            if digits >= 10:
+                break
+    return Reading(anchor.start, end, 10 <= digits <= 15)
+
+
+def _card_beside_number(text: str, anchor: Anchor) -> Reading:
+    start, end = anchor.start, _skip(text, anchor.start, _DIGITS)
+    if not (14 <= end - start <= 19 and _passes_luhn(text[start:end])):
+        return Reading(start, end, False)
+    sides = text[max(start - 2, 0) : start][::-1], text[end : end + 2]
+    return Reading(start, end, any(side[:1] in " -" and side[1:] in _DIGITS for side in sides))
+
+
 def _url(text: str, anchor: Anchor) -> Reading:
     address = text[anchor.end : _skip(text, anchor.end, _URL)].rstrip(".,;:!?")
     location, _, query = address.partition("#")[0].partition("?")
@@ -292,7 +312,9 @@ _PARSERS = (
     ("mailbox", ("@", *_SPELT_AT), _mailbox),
     ("url", ("http://", "https://", "ftp://", "ssh://"), _url),
     ("tel", ("tel:", "tel.", "phone:", "telephone:", "mobile:", "fax:"), _after_cue(_tel)),
+    ("tel", ("+",), _phone_before_number),
     ("iban", ("iban",), _after_cue(_iban)),
     ("ssn", ("ssn", "social security number"), _after_cue(_ssn)),
     ("account", _ACCOUNT_CUES, _after_cue(_account)),
+    ("account", string.digits, _card_beside_number),
 )

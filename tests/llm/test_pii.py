@@ -8,7 +8,7 @@ from collections import Counter
 
 from ledgerframe.llm import pii
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import bag, by_key
+from tests.support import bag
 
 
 def digits(text: str) -> list[int]:
@@ -45,9 +45,9 @@ def test_base_kinds_match_their_regular_expressions(spark):
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000)]
     texts += [*ODD_TEXTS, "word " * 200_000 + "a@b.c"]
 
-    found = by_key(pii.find_personal_data(documents(spark, enumerate(texts), "spans")), "doc_id", "spans")
+    found = pii.find_personal_data(documents(spark, enumerate(texts), "spans")).collect()
 
-    base = {n: [tuple(span) for span in spans if span.kind in PATTERNS] for n, spans in found.items()}
+    base = {row.doc_id: [span for span in row.spans if span.kind in PATTERNS] for row in found}
     assert base == dict(enumerate(map(plain_spans, texts)))
     assert min(Counter(span[0] for spans in base.values() for span in spans).values()) > 50
 
@@ -62,6 +62,7 @@ def test_cues_and_schemes_add_items_and_clean_text_is_left_alone(spark):
         "SSN 123-45-6789, Tel: (020) 7946 0000.": "SSN [SSN], Tel: [TEL].",
         "Account no. AB-123456 from 10.0.0.1": "Account no. [ACCOUNT] from [IP]",
         "a@b.cd +1 (555) 010-0000 and 4111111111111111": "[EMAIL] [PHONE] and [CARD]",
+        "+1 (555) 010-0000 4111111111111111 10.0.0.1": "[TEL] [ACCOUNT] [IP]",
     }
     clean = [
         *ODD_TEXTS,
