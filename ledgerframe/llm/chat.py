@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
+from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -30,10 +31,10 @@ from ledgerframe.sources.scratch import materialize
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT = "system", "assistant"
 
-_WINDOWS = (
-    "conv_id long, section long, window_no int, text string, n_tokens long, n_turns int,"
-    " repeated_turns int, loss_spans array<struct<start:int,end:int>>, over_budget boolean"
-)
+_WINDOWS = """
+    conv_id long, section long, n_sections long, window_no int, text string, n_tokens long,
+    n_turns int, repeated_turns int, loss_spans array<struct<start:int,end:int>>,
+    over_budget boolean"""
 _LAST_SECTION = 2**63 - 1
 _TURNS_AT_ONCE = 4096
 
@@ -50,8 +51,9 @@ class Budget:
 
 
 class _Turn(NamedTuple):
-    place: tuple[int | None, int]
+    section: tuple
     is_context: bool
+    opens: bool
     role: str
     markup: str
     tokens: int
@@ -82,11 +84,12 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 def budgeted_windows(
     turns: DataFrame, count_tokens: Callable[[list[str]], Sequence[int]], budget: Budget = Budget()
 ) -> DataFrame:
-    """The training windows of all conversations, in order of (``section``, ``window_no``).
+    """The training windows of all conversations, numbered by (``section``, ``window_no``).
 
     Of ``turns`` only ``conv_id``, ``turn``, ``role`` and ``text`` are read. ``count_tokens``
     measures formatted turns. A window's first ``repeated_turns`` turns are context, and
-    ``loss_spans`` are the code-point ranges of the other assistant texts in its ``text``.
+    ``loss_spans`` are the code-point ranges of the other assistant texts in its ``text``. The
+    windows of a section, and most conversations have just one, come together and in order.
 
     Nothing is truncated: a turn that does not fit beside the system turn gets a window of its own,
     marked ``over_budget``. Null roles and texts are empty, null ids form one conversation, and
@@ -103,7 +106,7 @@ def budgeted_windows(
     sections = spread(_with_context(own, budget), "conv_id", "section")
     ordered = sections.sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
-    ).select("conv_id", "section", "is_context", "opens", "role", "text")
+    ).select("conv_id", "section", "n_sections", "is_context", "opens", "role", "text")
     return map_rows(ordered, partial(_format_sections, count_tokens, budget), _WINDOWS)
 
 
@@ -120,27 +123,35 @@ def _with_context(turns: DataFrame, budget: Budget) -> DataFrame:
     """
     own = turns.withColumn("section", _section(F.col("turn"), budget))
     places = own.select(F.struct("conv_id").alias("conv"), "section").distinct()
-    firsts = places.groupBy("conv").agg(F.min("section").alias("first"), F.count("*").alias("n"))
-    later = materialize(places.join(firsts.where("n > 1"), "conv").where("section > first"))
-    if not later.rows:
-        return own.withColumns({"is_context": F.lit(False), "opens": F.lit(True)})
+    extents = places.groupBy("conv").agg(
+        F.min("section").alias("first"), F.count("*").alias("n_sections")
+    )
+    split = materialize(places.join(extents.where("n_sections > 1"), "conv"))
+    if not split.rows:
+        return own.selectExpr("*", "1L AS n_sections", "false AS is_context", "true AS opens")
 
+    columns, whole_turn = own.columns, F.struct(turns.columns)
     own = own.withColumn("conv", F.struct("conv_id"))
-    columns = [*turns.columns, "section"]
-    marked = own.join(later.for_join(), ["conv", "section"], "left")
+    new = own.join(split.for_join(), ["conv", "section"], "left").selectExpr(
+        *columns,
+        "coalesce(n_sections, 1) AS n_sections",
+        "false AS is_context",
+        "first IS NULL OR first = section AS opens",
+    )
+    of_split = own.dropna(subset="turn").join(split.for_join(), "conv", "left_semi")
+    openings = of_split.groupBy("conv").agg(F.min(whole_turn).alias("opening"))
+    later = materialize(split.frame.where("section > first").join(openings, "conv"))
+    retained = later.frame.select("*", "opening.*").where(F.col("role") == SYSTEM)
 
-    long_ones = own.dropna(subset="turn").join(later.for_join(), "conv", "left_semi")
-    openings = long_ones.groupBy("conv").agg(F.min(F.struct(turns.columns)).alias("opening"))
-    starts = materialize(later.frame.join(openings, "conv")).for_join()
     ahead = _section(F.try_add("turn", F.lit(budget.history_turns)), budget)
-    history = own.where(ahead > F.col("section")).withColumn("section", ahead)
-    is_retained = (F.struct(turns.columns) == F.col("opening")) & (F.col("role") == SYSTEM)
-    history = history.join(starts, ["conv", "section"]).where(~is_retained)
-    retained = starts.where(F.col("opening.role") == SYSTEM).select("opening.*", "section")
-    return (
-        marked.selectExpr(*columns, "false AS is_context", "first IS NULL AS opens")
-        .union(history.selectExpr(*columns, "true", "false"))
-        .union(retained.selectExpr(*columns, "true", "true"))
+    history = (
+        own.where(ahead > F.col("section"))
+        .withColumn("section", ahead)
+        .join(later.for_join(), ["conv", "section"])
+        .where((whole_turn != F.col("opening")) | (F.col("role") != SYSTEM))
+    )
+    return new.union(history.selectExpr(*columns, "n_sections", "true", "false")).union(
+        retained.selectExpr(*columns, "n_sections", "true", "true")
     )
 
 
@@ -148,26 +159,25 @@ def _format_sections(
     count_tokens: Callable[[list[str]], Sequence[int]], budget: Budget, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     """Stream sorted rows into windows, holding a bounded number of turns at a time."""
-    for place, section in groupby(_measured(count_tokens, rows), lambda item: item[1].place):
+    for section, of_section in groupby(_measured(count_tokens, rows), attrgetter("section")):
         system, history, window_no = [], [], 0
-        for part_no, part in enumerate(chunks(section, _TURNS_AT_ONCE)):
-            turns = [turn for _opens, turn in part]
-            if part_no == 0 and part[0][0] and turns[0].role == SYSTEM:
+        for turns in chunks(of_section, _TURNS_AT_ONCE):
+            if window_no == 0 and not system and turns[0].opens and turns[0].role == SYSTEM:
                 system = [turns.pop(0)]
             for span in _spans(history + turns, sum(turn.tokens for turn in system), budget):
-                yield *place, window_no, *_window(system + span, budget)
+                yield *section, window_no, *_window(system + span, budget)
                 system, window_no = _as_context(system), window_no + 1
             history = _as_context(turns[max(len(turns) - budget.history_turns, 0) :])
 
 
 def _measured(
     count_tokens: Callable[[list[str]], Sequence[int]], rows: Iterator[tuple]
-) -> Iterator[tuple[bool, _Turn]]:
+) -> Iterator[_Turn]:
     for part in chunks(rows, _TURNS_AT_ONCE):
         markups = [format_turn(role, text) for *_place, role, text in part]
         for row, markup, tokens in zip(part, markups, count_tokens(markups), strict=True):
-            conv_id, section, is_context, opens, role, _text = row
-            yield opens, _Turn((conv_id, section), is_context, role, markup, tokens)
+            *section, is_context, opens, role, _text = row
+            yield _Turn(tuple(section), is_context, opens, role, markup, tokens)
 
 
 def _as_context(turns: Iterable[_Turn]) -> list[_Turn]:

@@ -23,9 +23,8 @@ def windows_of(spark, rows, budget) -> dict[int | None, list]:
 
     turns = with_extras(literal_table(spark, rows, SCHEMA), "section", "conv", "opens")
     windows = defaultdict(list)
-    for window in sorted(
-        chat.budgeted_windows(turns, count_words, budget).collect(), key=lambda row: row[1:3]
-    ):
+    found = chat.budgeted_windows(turns, count_words, budget).collect()
+    for window in sorted(found, key=lambda row: (row.section, row.window_no)):
         windows[window.conv_id].append(window)
     return windows
 
@@ -82,7 +81,8 @@ def test_every_turn_is_new_once_and_every_answer_is_a_target_once(spark, section
         assert all((window.n_tokens > 40) == (conv_id == 4) for window in own)
     assert {chat.parse_turns(window.text)[0] for window in windows[0]} == {("system", "be brief")}
     assert {window.repeated_turns for window in windows[0][2:]} == {3}
-    assert len({window.section for window in windows[0]}) == -(-5000 // section_turns)
+    sections = {window.section for window in windows[0]}
+    assert len(sections) == windows[0][0].n_sections == -(-5000 // section_turns)
 
 
 def test_empty_table_has_no_windows(spark):
