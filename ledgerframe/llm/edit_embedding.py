@@ -36,7 +36,12 @@ class EditEmbedding:
     """
 
     def __init__(
-        self, walks: int = 8, samples: int = 32, bands: int = 8, band_samples: int = 10, seed: int = 0
+        self,
+        walks: int = 8,
+        samples: int = 32,
+        bands: int = 8,
+        band_samples: int = 10,
+        seed: int = 0,
     ):
         if not (1 <= walks <= 8 and 1 <= band_samples <= min(samples, 14)):
             raise ValueError("use 1 to 8 walks, and bands of 1 to 14 of a walk's samples")

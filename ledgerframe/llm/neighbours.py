@@ -82,7 +82,8 @@ def _deal(vectors: DataFrame, group: str, size: int) -> DataFrame:
     )
     counts = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("groups"))
     sized = usable.distinct().join(materialize(counts).for_join(), "dimensions")
-    return sized.withColumn(group, F.pmod(F.xxhash64("vec_id", "embedding"), "groups")).drop("groups")
+    number = F.pmod(F.xxhash64("vec_id", "embedding"), "groups")
+    return sized.withColumn(group, number).drop("groups")
 
 
 def _once_per(rows: DataFrame, others: DataFrame, group: str) -> GroupedData:

@@ -74,7 +74,9 @@ class Reference:
         factor into a third, or the greedy parse would have made that factor longer.
         """
         factors = list(self.factors(words))
-        yield from ((start, end) for start, end, state in factors if state and end - start >= window)
+        for start, end, state in factors:
+            if state and end - start >= window:
+                yield start, end
         for left, right in pairwise(factors):
             if left.state and right.state and right.end - left.start >= window:
                 yield from self._across(words, left, right, window)

@@ -155,7 +155,8 @@ def _descend(paths: Measured, segment: Column, settings: TreeSettings) -> Measur
     """
     rows = paths.frame.withColumn("segment", segment)
     branch = F.when(F.col("urls") >= settings.min_support, F.col("segment")).otherwise("*")
-    children = _totals(rows.dropna(subset="segment"), *_NODE, "segment").withColumn("branch", branch)
+    children = _totals(rows.dropna(subset="segment"), *_NODE, "segment")
+    children = children.withColumn("branch", branch)
 
     branches = _totals(children, *_NODE, "branch").where(F.col("labelled") >= settings.min_labels)
     branches = branches.withColumn("pool", F.expr("if(2 * bad > labelled, '{bad}', '{good}')"))

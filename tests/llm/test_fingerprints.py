@@ -57,7 +57,8 @@ def test_likeness_falls_with_edits_and_survives_a_shift():
     sketches = EMBEDDING.sketch([" ".join(words) for words in originals])
 
     def likeness(change) -> float:
-        return np.mean(EMBEDDING.sketch([" ".join(change(words)) for words in originals]) == sketches)
+        changed = [" ".join(change(words)) for words in originals]
+        return np.mean(EMBEDDING.sketch(changed) == sketches)
 
     by_edits = [likeness(lambda words, n=n: edited(draw, words, n)) for n in (0, 1, 5, 200)]
     unrelated = likeness(lambda words: prose(draw, len(words)))
@@ -101,9 +102,9 @@ def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
 
     ids = range(len(texts))
     expected = smallest_reachable(ids, [pair for pair in combinations(ids, 2) if links(*pair)])
-    more = [(0, texts[0]), (None, texts[1]), (99, None)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (99, None)]
 
-    classes = edit_distance_classes(documents(spark, [*enumerate(texts), *more], "node", "class_id"))
+    classes = edit_distance_classes(documents(spark, rows, "node", "class_id"))
 
     assert [expected[number] for number in range(6, 12)] == list(range(6))
     assert len(set(expected.values())) == 14

@@ -21,7 +21,8 @@ def test_full_sources_pass_their_excess_on_by_weight():
     weights = {"a": 5, "b": 1, "c": 6, "empty": 9}
 
     assert mixing.source_targets(sizes, weights, 1000, 3) == sizes | {"a": 30, "b": 90, "c": 880}
-    assert mixing.repeating_weights((5, 2))([None, "é", "a", "Z"]) == {"Z": 5, "a": 2, "é": 5, None: 2}
+    repeated = mixing.repeating_weights((5, 2))([None, "é", "a", "Z"])
+    assert repeated == {"Z": 5, "a": 2, "é": 5, None: 2}
     with pytest.raises(ValueError, match="negative"):
         mixing.source_targets(sizes, {"a": -1}, 10, 3)
 

@@ -35,7 +35,8 @@ def recall(ranked: dict[int, list[tuple[int, float]]], vectors: np.ndarray, k: i
     for query, finds in ranked.items():
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         best = [row for row in np.argsort(-scores, kind="stable") if row != query][:k]
-        assert finds == sorted(((row, scores[row]) for row, _ in finds), key=lambda f: (-f[1], f[0]))
+        exact = [(row, scores[row]) for row, _ in finds]
+        assert finds == sorted(exact, key=lambda find: (-find[1], find[0]))
         hits.append(len({row for row, _ in finds} & set(best)) / k)
     return np.mean(hits)
 
@@ -69,7 +70,8 @@ def test_stored_shards_are_merged_when_a_third_of_the_vectors_are_equal(spark, t
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1, 0]), (5, [2, 9]), (4, [2, -9]), (4, [2, -9]), (3, [-1e200, 0]), (2, [1, 1, 1])]
+    usable = [(1, [1, 0]), (5, [2, 9]), (4, [2, -9]), (4, [2, -9]), (3, [-1e200, 0])]
+    usable += [(2, [1, 1, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     table = [*usable, *enumerate(unusable, 10), (None, [9, 9])]
     rows = literal_table(spark, table, "vec_id int, embedding array<double>")

@@ -32,7 +32,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {n: " ".join(prose(draw, 30) + ["zapp"] * (n % 10 == 9)) for n in range(300)}
     texts[0] = " ".join(prose(draw, 3000)) + " write to ann@example.org"
     texts |= {300: f"{texts[0]} today", 301: texts[1].replace("a", "A"), 302: None, 303: ""}
-    docs = [{"doc_id": n, "text": text, "source": "ab"[n % 2], "size": "x"} for n, text in texts.items()]
+    docs = [{"doc_id": n, "text": texts[n], "source": "ab"[n % 2], "size": "x"} for n in texts]
     docs += [docs[2], {"doc_id": None, "text": "without an id", "size": "x"}]
     labels = [{"doc_id": n, "quality": 1, "toxic": int(n % 10 == 9)} for n in range(200)]
 
@@ -44,8 +44,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     kept = Counter([*(n for n in texts if n % 10 != 9), 2, None])
     assert Counter(row["doc_id"] for row in clean) == kept
     assert Counter(row["doc_id"] for row in distinct) == kept - Counter([2, 300, 301, 303])
-    changed = [row for row in redacted if row["text"] not in {row["text"] for row in distinct}]
-    assert [(row["text"][-10:], row["n_chars"]) for row in changed] == [("to [EMAIL]", len(texts[0]) - 8)]
+    [changed] = [row for row in redacted if row["text"] not in {row["text"] for row in distinct}]
+    assert changed["text"].endswith("to [EMAIL]") and changed["n_chars"] == len(texts[0]) - 8
 
     before, after = Counter(), Counter()
     for totals, rows in ((before, redacted), (after, mixed)):
@@ -55,7 +55,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert after == {"a": round(shared * 5 / 7), "b": round(shared * 2 / 7), None: 9}
     assert all(row["size"] == "x" and row["n_chars"] == len(row["text"]) for row in mixed)
     encode = pair(VOCABULARY)[1].encode
-    assert Counter((row.doc_id, row.n_tokens, *row.token_ids) for row in result.collect()) == Counter(
+    encoded = Counter((row.doc_id, row.n_tokens, *row.token_ids) for row in result.collect())
+    assert encoded == Counter(
         (row["doc_id"], len(ids := encode(row["text"]).ids), *ids) for row in mixed
     )
 

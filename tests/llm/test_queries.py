@@ -104,6 +104,7 @@ def test_simhash_components(spark, sample, texts):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     components = plain_components(fingerprints)
 
-    found = by_key(queries.simhash_components(spark, sample), "doc_id", "fingerprint", "component_id")
+    result = queries.simhash_components(spark, sample)
 
+    found = by_key(result, "doc_id", "fingerprint", "component_id")
     assert found == {n: (f"{value:016x}", components[n]) for n, value in fingerprints.items()}

@@ -31,8 +31,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_components(fingerprints: dict[int, int], distance: int = 4) -> dict[int, int]:
-    pairs = combinations(fingerprints, 2)
-    close = [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance]
+    pairs = combinations(fingerprints.items(), 2)
+    close = [(a, b) for (a, left), (b, right) in pairs if (left ^ right).bit_count() <= distance]
     return smallest_reachable(fingerprints, close)
 
 

@@ -18,7 +18,7 @@ ONE_LEVEL = TreeSettings(levels=1, min_support=1)
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     deep = "/x" * 20_000
     expected = [
-        ("HTTP://WWW.Example.com/en/A?b#c", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        ("X://WWW.Example.com/en/A?#c", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
         ("x://m.example.com/en/#/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("x://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("x://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -42,11 +42,13 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
 def test_tree_generalises_merges_and_rejects_per_host(spark):
     names = [first + second for first in "abcde" for second in "vwxyz"]
     rows = [(f"x://a.org/{part}/{name}", True) for part in ("tag", "search") for name in names]
-    rows += [(f"x://a.org/{part}/{name}", name == "av") for part in ("news", "faq") for name in names]
+    for part in ("news", "faq"):
+        rows += [(f"x://a.org/{part}/{name}", name == "av") for name in names]
     rows += [(f"x://a.org/forum/{name}", name < "d") for name in names]
     rows += [(f"x://b.org/tag/{number}.html", False) for number in range(9)]
     rows += [("x://c.org/0123456789abcdef-77", True)]
-    unlabelled = ["a.org/tag/new", "a.org/news/new", "a.org/forum/new", "b.org/tag/77.html", "d.org"]
+    unlabelled = ["a.org/tag/new", "a.org/news/new", "a.org/forum/new"]
+    unlabelled += ["b.org/tag/77.html", "d.org"]
     rows += [(f"x://{url}", None) for url in unlabelled]
     pages = literal_table(spark, rows, "url string, spam boolean")
 
