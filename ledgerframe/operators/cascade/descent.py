@@ -107,7 +107,7 @@ class Descent:
         return [key for key in onto_reached if key.table == table]
 
     def reached(self) -> dict[Key, Measured]:
-        """Each referenced key's reached values, in its own columns, once per search with ``LABEL``."""
+        """Each key's reached values, in its own columns, once per search with their ``LABEL``."""
         return {
             key: replace(found, frame=found.frame.select(*values.decode(key), *self._apart, LABEL))
             for key, (values, found) in self._reached.items()

@@ -25,7 +25,7 @@ def flag_expired(
 
     An audited row is expired if it was deleted before ``cutoff``, by whomever, and otherwise
     protected. An expired row is held if it is an ancestor of a protected one, and else removed. A
-    row without audit columns goes with any of its parents. Of ``audit`` only the column names count.
+    row without audit columns goes with any of its parents. ``audit`` only names the columns.
     """
     is_old = (F.col(audit.time_col) < timestamp(cutoff)).eqNullSafe(True)
     expired = audit.is_deleted() & is_old
@@ -47,7 +47,8 @@ def flag_expired(
     }
     descent = Descent(protected | removed, [key for key in followed if key.table not in audited])
     for name in tables.keys() - audited:
-        flagged[name] = descent.labelled(name).withColumn(OUTCOME, F.when(F.col(INHERITED), REMOVED))
+        rows = descent.labelled(name)
+        flagged[name] = rows.withColumn(OUTCOME, F.when(F.col(INHERITED), REMOVED))
     return {name: flagged[name].drop(OWN, INHERITED, THROUGH) for name in tables}
 
 

@@ -93,7 +93,7 @@ class LinkTable:
 
     @cached_property
     def _hubs(self) -> Measured:
-        """The few nodes whose links would fill half a partition, and the ``_parts`` to cut them in."""
+        """The few nodes whose links would fill half a partition, each with its ``_parts``."""
         limit = max(self.rows.count() // (2 * shuffle_partitions(self._staging.spark)), _MIN_HUB)
         parts = self.rows.groupBy(self._node).agg(F.ceil(F.count("*") / limit).alias("_parts"))
         return materialize(parts.where("_parts > 1"))

@@ -225,8 +225,8 @@ def _cleanup_stage(number: int, status: str, state: str) -> str:
     return f"""(
         WITH {", ".join(f"{table} AS (FROM {state}_{table})" for table in _TABLES)},
         constraint_defs AS (
-            SELECT * REPLACE (
-                if(owner_name = 'estate' AND table_name NOT LIKE 'BIN%', {status}, status) AS status)
+            SELECT * REPLACE (if(owner_name = 'estate' AND table_name NOT LIKE 'BIN%',
+                                 {status}, status) AS status)
             FROM given_constraint_defs)
         SELECT {number} AS stage_no, owner_name,
                count(*) FILTER (status = 'ENABLED') AS enabled_constraints,
@@ -242,11 +242,13 @@ def _cleanup_stage(number: int, status: str, state: str) -> str:
 
 
 _CLEANUP_STATES = ", ".join(
-    [f"given_{table} AS (FROM {table})" for table in (*_TABLES, "constraint_defs")]
-    + [f"kept_{name} AS (FROM distinct_{name} ANTI JOIN quarantine USING (node))" for name in _TABLES]
+    f"""given_{table} AS (FROM {table}),
+        kept_{table} AS (FROM distinct_{table} ANTI JOIN quarantine USING (node))"""
+    for table in _TABLES
 )
 
-SCHEMA_CLEANUP_RUN = f"""{_QUARANTINED}, {_CLEANUP_STATES}
+SCHEMA_CLEANUP_RUN = f"""{_QUARANTINED}, {_CLEANUP_STATES},
+    given_constraint_defs AS (FROM constraint_defs)
     {_cleanup_stage(0, "status", "given")} UNION ALL {_cleanup_stage(1, "'DISABLED'", "given")}
     UNION ALL {_cleanup_stage(2, "'DISABLED'", "kept")}
     UNION ALL {_cleanup_stage(3, "'ENABLED'", "kept")}"""

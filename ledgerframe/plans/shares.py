@@ -67,5 +67,6 @@ def asset_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset's top ancestor and depth, and whether its path dangles or circles."""
-    resolved = resolve_hierarchy(open_database(spark, folder)["assets"], "asset_id", "parent_asset_id")
+    assets = open_database(spark, folder)["assets"]
+    resolved = resolve_hierarchy(assets, "asset_id", "parent_asset_id")
     return resolved.withColumnRenamed("root", "root_asset_id")

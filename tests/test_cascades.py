@@ -84,7 +84,9 @@ def test_purge_takes_earlier_marks_in_swept_tables_that_its_root_does_not_reach(
     seeds = [row for row in ROWS if row[0] == "badges" and flag(row) == 0 and row[1] < 9]
     gone = distances(LINKS, [*seeds, *filter(is_marked, ROWS)])
 
-    cascade = cascades.cascade_purge(tables, FOREIGN_KEYS, "badges", F.expr("id < 9"), AUDIT, ["teams"])
+    cascade = cascades.cascade_purge(
+        tables, FOREIGN_KEYS, "badges", F.col("id") < 9, AUDIT, swept=["teams"]
+    )
 
     survivors = {row: values for row, values in ROWS.items() if row not in gone}
     assert {row[0] for row in gone} >= {"people", "seats"} and len(cascade.flagged) == 4

@@ -103,7 +103,11 @@ def test_every_constraint_gets_a_verdict_however_it_is_declared(spark, pairs):
 
 
 def test_a_check_that_a_row_makes_fail_is_skipped_and_hides_no_other(spark, pairs):
-    failing = {"ratio": "1 / (a - b) < 9", "text": "int(a || 'x') > 0", "day": "make_date(1, b, a) IS NULL"}
+    failing = {
+        "ratio": "1 / (a - b) < 9",
+        "text": "int(a || 'x') > 0",
+        "day": "make_date(1, b, a) IS NULL",
+    }
     rules = catalog(
         spark,
         constraint("pairs_uk", "pairs", "U", "a"),

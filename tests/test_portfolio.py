@@ -73,4 +73,5 @@ def test_reconciliation_finds_every_uneven_row(spark, book):
 
     report = queries.reconcile_schedules(spark, book)
 
-    assert by_key(report, *report.columns) == {terms["loan_id"]: reconciled(terms) for terms in LOANS}
+    expected = {terms["loan_id"]: reconciled(terms) for terms in LOANS}
+    assert by_key(report, *report.columns) == expected

@@ -106,7 +106,9 @@ def test_triage_judges_each_request_alone(rows_of):
 
 
 def test_replay_breaks_ties_by_id_and_takes_a_missing_time_as_earliest(rows_of):
-    assert rows_of(cascades.replay_request_log, "table_name", "row_id", "request_id", "deleted") == [
+    found = rows_of(cascades.replay_request_log, "table_name", "row_id", "request_id", "deleted")
+
+    assert found == [
         ("assets", 1, 1, 1),
         ("assets", 2, 2, 0),
         ("assets", 3, 2, 0),
