@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.keyed import summarize
-from ledgerframe.sources.scratch import Measured, materialize
+from ledgerframe.sources.scratch import Measured, Staging, materialize
 
 
 def connected_components(links: DataFrame) -> Measured:
@@ -21,7 +23,10 @@ def connected_components(links: DataFrame) -> Measured:
     ordered = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = materialize(ordered.distinct())
     while edges.rows and not _only_stars(edges.frame):
-        edges = materialize(_small_star(materialize(_large_star(edges))).distinct())
+        # Unlike a checkpoint, a staged copy resets the size estimates, which each join squares.
+        with Staging(links.sparkSession) as staging:
+            moved = replace(edges, frame=staging.keep(_large_star(edges)))
+            edges = materialize(_small_star(moved).distinct())
     return edges
 
 

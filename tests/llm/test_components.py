@@ -30,3 +30,9 @@ def test_a_task_keeps_one_link_per_node():
     nodes, roots = spanning_links(*np.array(LINKS).T)
 
     assert dict(zip(nodes, roots, strict=True)) == ROOTS
+
+
+def test_a_very_long_chain_takes_few_steps(spark):
+    found = connected_components(spark.range(20_000).selectExpr("id", "id + 1"))
+
+    assert by_key(found.frame, "node", "root") == dict.fromkeys(range(1, 20_001), 0)
