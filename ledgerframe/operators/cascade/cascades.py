@@ -27,6 +27,7 @@ from ledgerframe.operators.cascade.descent import (
 from ledgerframe.operators.cascade.marking import Seed, flag_seeds, named_rows, widen_seed
 from ledgerframe.operators.catalog.key_values import KEY_NO, KeyValues, quoted
 from ledgerframe.operators.catalog.schema import ForeignKey, Key
+from ledgerframe.session import run_concurrently
 from ledgerframe.sources.database import Tables, pick
 from ledgerframe.sources.scratch import Measured, materialize
 
@@ -126,12 +127,15 @@ def cascade_purge(
     if not starting:
         return Cascade(root, audit, depths, {}, removes=True, swept=swept)
 
-    descent = Descent(starting, list(depths))
-    flagged = _mark(starting, descent, audit, affected=F.lit(True), changed=F.lit(True))
     # A condition cannot be stored, so the rows that it picked are known by all their values.
     known_by = map(quoted, (seed if isinstance(seed, DataFrame) else tables[root]).columns)
     seeds = starting[root].where(_SEED).select(F.struct(*known_by).alias(_SEED)).distinct()
-    marks = {MARKED_SEEDS: materialize(seeds)}
+    descent, marks = run_concurrently(
+        seeds.sparkSession,
+        lambda: Descent(starting, list(depths)),
+        lambda: {MARKED_SEEDS: materialize(seeds)},
+    )
+    flagged = _mark(starting, descent, audit, affected=F.lit(True), changed=F.lit(True))
     if depths:
         marks[MARKED_KEYS] = _in_one_table(descent.reached(), KeyValues(tables, list(depths)))
     return Cascade(root, audit, depths, flagged, removes=True, swept=swept, marks=marks)
