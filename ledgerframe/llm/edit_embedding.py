@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import cycle, islice
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,8 +21,10 @@ from ledgerframe.llm.batches import offsets_of
 _SYMBOLS = 251
 _COIN_PERIOD = 4096
 _LONGEST_WALK = 1 << 34
-_TEXTS_AT_ONCE = 2048
+_TEXTS_AT_ONCE = 1024
 _STEPS_PER_TRIM = 64
+# With fewer pointers than this, numpy's cost per call exceeds that of moving them one by one.
+_FEW_POINTERS = 96
 _GRAM = 6
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -87,26 +90,54 @@ class EditEmbedding:
         tape = np.concatenate([symbols(text) for text in texts])
         starts = offsets_of([len(text) + 1 for text in texts])[:-1]
         pointers = np.repeat(starts, self.walks)
+        coins = [row.tobytes().ljust(256) for row in self.coins]
         coin_bits = np.tile(1 << np.arange(self.walks, dtype=np.uint8), len(texts))
         sampled = np.full((self.walks, self.samples, len(texts)), _SYMBOLS, np.uint8)
         for step in range(_LONGEST_WALK):
             seen = tape.take(pointers)
             if step % _STEPS_PER_TRIM == 0:
                 walking = np.flatnonzero(seen != _SYMBOLS)
-                if not len(walking):
+                if len(walking) < _FEW_POINTERS:
                     break
                 keep = slice(walking[-1] + 1)
                 pointers, coin_bits, seen = pointers[keep], coin_bits[keep], seen[keep]
             for walk, sample in self.resampled.get(step, ()):
                 own = seen[walk :: self.walks]
                 np.copyto(sampled[walk, sample, : len(own)], own, where=own != _SYMBOLS)
-            pointers += (self.coins[step % _COIN_PERIOD].take(seen) & coin_bits) != 0
+            tossed = np.frombuffer(seen.tobytes().translate(coins[step % _COIN_PERIOD]), np.uint8)
+            pointers += (tossed & coin_bits).astype(bool).astype(np.intp)
+        for walk in range(self.walks):
+            self._finish(walk, step, tape.data, pointers[walk :: self.walks], sampled[walk])
         return sampled.reshape(-1, len(texts)).T
 
+    def _finish(
+        self, walk: int, start: int, tape: memoryview, pointers: np.ndarray, sampled: np.ndarray
+    ) -> None:
+        """Take one walk from step ``start`` to the end of each of the last few texts."""
+        coins = [row.tobytes() for row in np.roll(self.coins, -start, axis=0) >> walk & 1]
+        stops = sorted(
+            (step, sample)
+            for step, places in self.resampled.items()
+            for of_walk, sample in places
+            if of_walk == walk and step >= start
+        )
+        for text, pointer in enumerate(pointers.tolist()):
+            tosses, step = cycle(coins), start
+            for stop, sample in stops:
+                if tape[pointer] == _SYMBOLS:
+                    break
+                for moves in islice(tosses, stop - step):
+                    pointer += moves[tape[pointer]]
+                if tape[pointer] != _SYMBOLS:
+                    sampled[sample, text], step = tape[pointer], stop
+
 
 def symbols(text: str) -> np.ndarray:
     """The symbols that a walk sees, ending with the end mark."""
-    return np.append((_code_points(text) % _SYMBOLS).astype(np.uint8), np.uint8(_SYMBOLS))
+    points = _code_points(text)
+    # numpy divides by a constant far faster than it takes a remainder.
+    folded = points - points // _SYMBOLS * _SYMBOLS
+    return np.append(folded.astype(np.uint8), np.uint8(_SYMBOLS))
 
 
 def to_hex(sketches: np.ndarray) -> list[str]:

@@ -46,7 +46,8 @@ def plain_sketch(text: str) -> list[int]:
 
 def test_batched_walks_equal_single_walks():
     draw = random.Random(3)
-    texts = [text or "" for text in ODD_TEXTS] + [" ".join(prose(draw, n)) for n in (5, 90, 900)]
+    texts = [" ".join(prose(draw, length)) for length in (*range(5, 100, 4), 900)]
+    texts += [text or "" for text in ODD_TEXTS]
 
     assert EMBEDDING.sketch(texts).tolist() == list(map(plain_sketch, texts))
 
