@@ -1,4 +1,8 @@
-"""Running Python on Arrow batches with bounded memory, and small array helpers for that code."""
+"""Running Python on Arrow batches with bounded memory, and small array helpers for that code.
+
+A batch is held several times over, outside the JVM's heap. So unless the session sets a size for
+Arrow batches itself, using this module lowers it from Spark's 64 MB to ``BATCH_BYTES``.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,15 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+BATCH_BYTES = 15 << 20
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OUTPUT_ROWS = 1024
 
 
@@ -34,6 +40,7 @@ def apply_batched(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column of the DDL type ``returns``, which ``compute`` makes from slices of ``values``."""
+    _limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -52,6 +59,7 @@ def map_rows(
     frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition's rows, as tuples and in their order, through ``transform``."""
+    _limit_batches(frame.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -102,3 +110,8 @@ def changes(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     differs[1:] = values[1:] != values[:-1]
     return differs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched, chunks, strings
+from ledgerframe.llm.batches import BATCH_BYTES, apply_batched, chunks, strings
 from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.edit_embedding import EditEmbedding, edit_distance, to_hex
 from ledgerframe.llm.text import whole_text
@@ -22,8 +22,8 @@ from ledgerframe.sources.scratch import Measured, Staging, materialize
 
 MAX_EDIT_SHARE = 0.02
 
-# A step of the walks costs about the same for one text as for hundreds, so slices are large.
-_SLICE_BYTES = 32 << 20
+# A step of the walks costs about the same for one text as for hundreds, so batches stay whole.
+_SLICE_BYTES = 2 * BATCH_BYTES
 _COMPARISON = "array<struct<fingerprint:string,likeness:double,shared_bands:int,distance:int>>"
 
 
