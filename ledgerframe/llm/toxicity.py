@@ -226,7 +226,7 @@ def _choose_cues(texts: DataFrame, flags: list[str], training: Training) -> dict
 def _fit_link(
     found: _Cues, cue_count: int, earlier: np.ndarray, training: Training, target: np.ndarray
 ) -> Link:
-    """Class-balanced logistic regression by projected Adam, on the texts whose ``target`` is 0 or 1.
+    """Class-balanced logistic regression by projected Adam, on texts whose ``target`` is 0 or 1.
 
     Cues are chosen again from these texts alone. A cue's weight is a shared multiple of its log
     lift plus a penalised part of its own, so one that always came with others still counts alone.
