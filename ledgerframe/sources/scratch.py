@@ -10,7 +10,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ _choosing_root = threading.Lock()
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     with _choosing_root:
@@ -36,10 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             shared = spark.conf.get(CHECKPOINT_SETTING, None)
             if not shared and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ledgerframe-"))
+            context.setCheckpointDir(shared or _local_folder().name)
         return context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="ledgerframe-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused location in the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
