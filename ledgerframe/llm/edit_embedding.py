@@ -4,27 +4,31 @@ A walk (Chakraborty, Goldenberg and Koucky, 2016) writes down the character unde
 every step. A coin that depends only on the step and that character decides whether the pointer
 moves on. All texts share the coins, so after an edit two walks drift until they meet on the same
 character, and agree from there on. Sampling and banding follow Zhang and Zhang (2017).
+
+The coins are not tossed one by one. A table tells how long a pointer stays on a character that it
+reaches at a given step, so all walks over many texts pass one character with one lookup.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import cycle, islice
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ledgerframe.llm.batches import offsets_of
+from ledgerframe.llm.batches import offsets_of, ranges
 
 # Code points are folded into this many symbols. One more marks the end, where a pointer stays.
 _SYMBOLS = 251
 _COIN_PERIOD = 4096
 _LONGEST_WALK = 1 << 34
-_TEXTS_AT_ONCE = 1024
-_STEPS_PER_TRIM = 64
-# With fewer pointers than this, numpy's cost per call exceeds that of moving them one by one.
-_FEW_POINTERS = 96
+_TEXTS_AT_ONCE = 256
+# A power of two. Passing so many characters takes about twice as many steps, far from a period.
+_BLOCK = 128
+# With so few texts, numpy's cost per call exceeds that of moving their pointers one by one.
+_FEW_TEXTS = 3
 _GRAM = 6
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -61,13 +65,15 @@ class EditEmbedding:
                 for _band in range(bands)
             ]
         )
-        # For each step, the (walk, sample) reservoirs that take a new value at it.
-        self.resampled = defaultdict(list)
-        for place in np.ndindex(walks, samples):
+        # A sample takes a new value at some steps, and keeps each until the next such step.
+        draws = []
+        for walk, sample in np.ndindex(walks, samples):
             step = 0
             while step < _LONGEST_WALK:
-                self.resampled[step].append(place)
-                step = int((step + 1) / (1 - random.random_sample()))
+                until = int((step + 1) / (1 - random.random_sample()))
+                draws.append((walk, step, sample, min(until, _LONGEST_WALK)))
+                step = until
+        self.draws = np.array(sorted(draws))
 
     def sketch(self, texts: Sequence[str]) -> np.ndarray:
         """A row of four-bit samples for each text."""
@@ -85,51 +91,84 @@ class EditEmbedding:
             keys = keys << 4 | sketches[:, samples]
         return keys
 
+    @cached_property
+    def _stays(self) -> np.ndarray:
+        """The steps spent on a symbol, by symbol, walk and step of arrival, for two periods."""
+        waits = 1 - np.unpackbits(self.coins[:, :, None], 2, self.walks, "little")
+        stays = np.zeros_like(waits)
+        # The second lap completes the stays that run over the end of the period.
+        for step in reversed(range(-_COIN_PERIOD, _COIN_PERIOD - 1)):
+            stays[step] = 1 + waits[step] * stays[step + 1]
+        stays[:, _SYMBOLS] = 0
+        return np.tile(stays.reshape(_COIN_PERIOD, -1).T, 2).ravel()
+
+    @cached_property
+    def _moves(self) -> list[list[bytes]]:
+        """Whether a pointer moves on, by walk, step and symbol."""
+        return [[row.tobytes() for row in self.coins >> walk & 1] for walk in range(self.walks)]
+
     def _walk(self, texts: list[str]) -> np.ndarray:
-        """The sampled symbols of texts, longest first, whose walks all advance together."""
+        """The sampled symbols of texts, longest first, which are passed block by block together."""
         tape = np.concatenate([symbols(text) for text in texts])
-        starts = offsets_of([len(text) + 1 for text in texts])[:-1]
-        pointers = np.repeat(starts, self.walks)
-        coins = [row.tobytes().ljust(256) for row in self.coins]
-        coin_bits = np.tile(1 << np.arange(self.walks, dtype=np.uint8), len(texts))
-        sampled = np.full((self.walks, self.samples, len(texts)), _SYMBOLS, np.uint8)
-        for step in range(_LONGEST_WALK):
-            seen = tape.take(pointers)
-            if step % _STEPS_PER_TRIM == 0:
-                walking = np.flatnonzero(seen != _SYMBOLS)
-                if len(walking) < _FEW_POINTERS:
-                    break
-                keep = slice(walking[-1] + 1)
-                pointers, coin_bits, seen = pointers[keep], coin_bits[keep], seen[keep]
-            for walk, sample in self.resampled.get(step, ()):
-                own = seen[walk :: self.walks]
-                np.copyto(sampled[walk, sample, : len(own)], own, where=own != _SYMBOLS)
-            tossed = np.frombuffer(seen.tobytes().translate(coins[step % _COIN_PERIOD]), np.uint8)
-            pointers += (tossed & coin_bits).astype(bool).astype(np.intp)
-        for walk in range(self.walks):
-            self._finish(walk, step, tape.data, pointers[walk :: self.walks], sampled[walk])
-        return sampled.reshape(-1, len(texts)).T
-
-    def _finish(
-        self, walk: int, start: int, tape: memoryview, pointers: np.ndarray, sampled: np.ndarray
-    ) -> None:
-        """Take one walk from step ``start`` to the end of each of the last few texts."""
-        coins = [row.tobytes() for row in np.roll(self.coins, -start, axis=0) >> walk & 1]
-        stops = sorted(
-            (step, sample)
-            for step, places in self.resampled.items()
-            for of_walk, sample in places
-            if of_walk == walk and step >= start
-        )
-        for text, pointer in enumerate(pointers.tolist()):
-            tosses, step = cycle(coins), start
-            for stop, sample in stops:
-                if tape[pointer] == _SYMBOLS:
-                    break
-                for moves in islice(tosses, stop - step):
-                    pointer += moves[tape[pointer]]
-                if tape[pointer] != _SYMBOLS:
-                    sampled[sample, text], step = tape[pointer], stop
+        lengths = np.array([len(text) for text in texts])
+        starts = offsets_of(lengths + 1)[:-1]
+        steps = np.zeros((self.walks, len(texts)), np.int64)
+        sampled = np.full((len(texts), self.walks, self.samples), _SYMBOLS, np.uint8)
+        passed = 0
+        while (active := np.count_nonzero(lengths > passed)) > _FEW_TEXTS:
+            places = np.minimum(np.arange(passed, passed + _BLOCK)[:, None], lengths[:active])
+            block = tape.take(starts[:active] + places)
+            steps = self._pass_block(block, steps[:, :active], lengths[:active] - passed, sampled)
+            passed += _BLOCK
+        for text, walk in np.ndindex(active, self.walks):
+            rest = tape[starts[text] + passed : starts[text] + lengths[text] + 1].tobytes()
+            self._finish(walk, int(steps[walk, text]), rest, sampled[text, walk])
+        return sampled.reshape(len(texts), -1)
+
+    def _pass_block(
+        self, block: np.ndarray, steps: np.ndarray, remaining: np.ndarray, sampled: np.ndarray
+    ) -> np.ndarray:
+        """Walk over a ``block`` with a column per text, and take the samples drawn within it.
+
+        ``steps`` says, by walk and text, when the block is entered; the result, when it is left.
+        ``remaining`` counts each text's characters from the start of the block.
+        """
+        stays, first_rows = self._stays, block.astype(np.int64) * (self.walks * 2 * _COIN_PERIOD)
+        # A clock is a place in a symbol's stays: the walk's part, and the step within the period.
+        clocks = np.empty((_BLOCK + 1, *steps.shape), np.int64)
+        walk_numbers = np.arange(self.walks)[:, None]
+        clocks[0] = walk_numbers * 2 * _COIN_PERIOD + steps % _COIN_PERIOD
+        flat = clocks.reshape(_BLOCK + 1, -1)
+        for rows, arrival, departure in zip(np.tile(first_rows, self.walks), flat, flat[1:]):
+            np.add(arrival, stays[rows + arrival].astype(np.int64), departure)
+        exits = steps + clocks[-1] - clocks[0]
+
+        of_walk, drawn_at, of_sample, kept_until = self.draws.T
+        bounds = walk_numbers * _LONGEST_WALK + [steps, exits]
+        first, stop = np.searchsorted(of_walk * _LONGEST_WALK + drawn_at, bounds).reshape(2, -1)
+        draw, pointer = ranges(first, stop - first), np.repeat(np.arange(steps.size), stop - first)
+        # Each character takes a step at least, so a value due for replacement before then is moot.
+        lasts = kept_until[draw] >= np.maximum(exits, steps + remaining).take(pointer)
+        if lasts.any():
+            draw, pointer = draw[lasts], pointer[lasts]
+            due = flat[0, pointer] + drawn_at[draw] - steps.take(pointer)
+            walk, text = np.divmod(pointer, steps.shape[1])
+            sampled[text, walk, of_sample[draw]] = block[_last_row_within(flat, pointer, due), text]
+        return exits
+
+    def _finish(self, walk: int, step: int, rest: bytes, sampled: np.ndarray) -> None:
+        """Take one walk over the ``rest`` of a text, which it reaches at ``step``."""
+        tosses, pointer = islice(cycle(self._moves[walk]), step % _COIN_PERIOD, None), 0
+        ahead = self.draws[(self.draws[:, 0] == walk) & (self.draws[:, 1] >= step)]
+        for _walk, stop, sample, _until in ahead.tolist():
+            while step < stop and rest[pointer] != _SYMBOLS:
+                stretch = min(stop - step, _COIN_PERIOD)
+                for moves in islice(tosses, stretch):
+                    pointer += moves[rest[pointer]]
+                step += stretch
+            if rest[pointer] == _SYMBOLS:
+                return
+            sampled[sample] = rest[pointer]
 
 
 def symbols(text: str) -> np.ndarray:
@@ -168,6 +207,14 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
     return None
 
 
+def _last_row_within(table: np.ndarray, columns: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """In each of these ascending columns, the last of a block's rows that is within the limit."""
+    rows, stride = np.zeros_like(columns), _BLOCK
+    while stride := stride // 2:
+        rows += stride * (table[rows + stride, columns] <= limits)
+    return rows
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

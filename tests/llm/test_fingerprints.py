@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, count
 
 import numpy as np
@@ -32,14 +32,16 @@ def plain_sketch(text: str) -> list[int]:
     """One walk at a time, one step at a time."""
     tape = symbols(text)
     sampled = np.full((EMBEDDING.walks, EMBEDDING.samples), tape[-1])
+    drawn = defaultdict(list)
+    for walk, step, sample, _until in EMBEDDING.draws.tolist():
+        drawn[walk, step].append(sample)
     for walk in range(EMBEDDING.walks):
         pointer = 0
         for step in count():
             if pointer == len(text):
                 break
-            for place in EMBEDDING.resampled.get(step, ()):
-                if place[0] == walk:
-                    sampled[place] = tape[pointer]
+            for sample in drawn.get((walk, step), ()):
+                sampled[walk, sample] = tape[pointer]
             pointer += int(EMBEDDING.coins[step % len(EMBEDDING.coins), tape[pointer]]) >> walk & 1
     return [EMBEDDING.digits[place] for place in enumerate(sampled.ravel())]
 
@@ -52,6 +54,17 @@ def test_batched_walks_equal_single_walks():
     assert EMBEDDING.sketch(texts).tolist() == list(map(plain_sketch, texts))
 
 
+def test_a_sketch_does_not_depend_on_its_batch_at_block_edges_or_past_the_coin_period():
+    whole = " ".join(prose(random.Random(5), 4000))
+    lengths = (0, 1, 127, 128, 129, 256, 4500, 4608, 4700, 4800, 4900, 9000)
+    texts = [whole[shift : shift + length] for shift, length in enumerate(lengths)]
+    expected = list(map(plain_sketch, texts))
+
+    assert EMBEDDING.sketch(texts).tolist() == expected
+    assert EMBEDDING.sketch(texts * 30).tolist() == expected * 30
+    assert [EMBEDDING.sketch([text])[0].tolist() for text in texts] == expected
+
+
 def test_likeness_falls_with_edits_and_survives_a_shift():
     draw = random.Random(4)
     originals = [prose(draw, 600) for _ in range(20)]
