@@ -13,6 +13,9 @@ from ledgerframe.llm.batches import changes, offsets_of, places_in_runs
 
 _VECTORS_AT_ONCE = 128
 _EXPANSIONS_AT_ONCE = 4
+_EXPANDED = 1
+# The key of an empty place in a beam: it sorts last, is expanded already and holds node -1.
+_VACANT = np.iinfo(np.int64).max
 
 
 class Graph:
@@ -59,30 +62,33 @@ class Graph:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
         """Best-first search: expand each beam's nearest unexpanded nodes until there are none."""
-        nodes = np.full((len(queries), max(beam, entries.shape[1])), -1)
-        nodes[:, : entries.shape[1]] = entries
-        scores, waiting = self._scores(queries, nodes), nodes >= 0
-        # Per query and node, 0 until it is met. The last column stands for the padding.
-        met = np.zeros((len(queries), len(layer) + 1), np.int16)
-        met[np.arange(len(queries))[:, None], nodes] = met[:, -1] = 1
-        while len(live := np.flatnonzero(waiting.any(axis=1))):
-            rows = live[:, None]
-            chosen = np.argsort(~waiting[live], axis=1, kind="stable")[:, :_EXPANSIONS_AT_ONCE]
-            offered = np.where(waiting[rows, chosen, None], layer[nodes[rows, chosen]], -1)
-            offered = offered.reshape(len(live), -1)
-            waiting[rows, chosen] = False
-
-            # Of several offers of one new node, only that whose mark stays is kept.
-            is_new, marks = met[rows, offered] == 0, np.arange(1, offered.shape[1] + 1)
-            met[rows, offered] = marks
-            offered = np.where(is_new & (met[rows, offered] == marks), offered, -1)
-
-            pooled = np.hstack([scores[live], self._scores(queries[live], offered)])
-            best = np.arange(len(live))[:, None], np.argsort(-pooled, axis=1)[:, : nodes.shape[1]]
-            scores[live] = pooled[best]
-            nodes[live] = np.hstack([nodes[live], offered])[best]
-            waiting[live] = np.hstack([waiting[live], offered >= 0])[best]
-        return nodes[:, :beam]
+        beams = np.full((len(queries), max(beam, entries.shape[1])), _VACANT)
+        entered = _beam_keys(self._scores(queries, entries), entries)
+        beams[:, : entries.shape[1]] = np.where(entries >= 0, entered, _VACANT)
+        # A row of flags per query. The first of each row stands for the padding.
+        unmet = np.ones(len(queries) * (len(layer) + 1), bool)
+        flags_at = np.arange(1, len(unmet), len(layer) + 1)[:, None]
+        unmet[flags_at + entries] = unmet[flags_at - 1] = False
+
+        found, live = np.empty((len(queries), beam), np.int64), np.arange(len(queries))
+        while len(live):
+            offered = _expand(beams, layer)
+            flags = flags_at[live] + offered
+            is_new = unmet.take(flags)
+            is_new[:, 1:] &= offered[:, 1:] != offered[:, :-1]
+            new = np.flatnonzero(is_new)
+            unmet[flags.take(new)] = False
+
+            nodes, asking = offered.take(new), live.take(new // offered.shape[1])
+            scores = np.vecdot(self.vectors.take(nodes, axis=0), queries.take(asking, axis=0))
+            arrivals = np.full(offered.shape, _VACANT)
+            arrivals.ravel()[new] = _beam_keys(scores, nodes)
+            beams = np.sort(np.hstack([beams, arrivals]))[:, : beams.shape[1]]
+
+            done = (np.bitwise_and.reduce(beams, axis=1) & _EXPANDED).astype(bool)
+            found[live[done]] = _nodes_of(beams[done, :beam])
+            live, beams = live[~done], beams[~done]
+        return found
 
     def _insert(self, wave: np.ndarray, beam: int) -> None:
         entries = np.zeros((len(wave), 1), np.int64)
@@ -106,9 +112,11 @@ class Graph:
         offers = np.full((len(touched), places.max() + 1), -1)
         offers[np.cumsum(is_first) - 1, places] = sources[order]
         offers = np.hstack([layer[touched], offers])
-        for start in range(0, len(touched), _VECTORS_AT_ONCE):
-            part = slice(start, start + _VECTORS_AT_ONCE)
-            layer[touched[part]] = self._select(touched[part], offers[part], slots)
+        # Selecting costs the square of a list's width, so lists of like width go together.
+        widths = slots + np.diff(np.flatnonzero(is_first), append=len(is_first))
+        for part in np.array_split(np.argsort(widths), 1 + len(widths) // _VECTORS_AT_ONCE):
+            candidates = offers[part, : widths[part[-1]]]
+            layer[touched[part]] = self._select(touched[part], candidates, slots)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, slots: int) -> np.ndarray:
         """Prefer candidates that are nearer to the node than to any already preferred one.
@@ -123,8 +131,31 @@ class Graph:
 
         vectors = self.vectors.take(candidates, axis=0)
         shadows = np.matmul(vectors, vectors.transpose(0, 2, 1).copy()) > scores[:, None, :]
-        passed_over = candidates < 0
-        for place in range(candidates.shape[1] - 1):
-            preferred = ~passed_over[:, place, None]
-            passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & preferred
-        return candidates[rows, np.argsort(passed_over, axis=1, kind="stable")[:, :slots]]
+        # With the nodes on the last axis, each step below works on contiguous memory.
+        passed_over = (candidates < 0).T.copy()
+        for place, shadowed in enumerate(shadows.transpose(1, 2, 0).copy()):
+            passed_over[place + 1 :] |= shadowed[place + 1 :] & ~passed_over[place]
+        return candidates[rows, np.argsort(passed_over.T, axis=1, kind="stable")[:, :slots]]
+
+
+def _beam_keys(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Score, node and a clear ``_EXPANDED`` bit in one integer, which sorts nearest first."""
+    bits = (-scores).view(np.int32)
+    # The bits of negative floats count the wrong way.
+    in_order = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return in_order.astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes_of(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.int32) >> 1
+
+
+def _expand(beams: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """Mark each beam's nearest unexpanded nodes, and return their neighbours in ascending order."""
+    rows, expanded = np.arange(len(beams))[:, None], (beams & _EXPANDED).astype(bool)
+    chosen = np.argsort(expanded, axis=1, kind="stable")[:, :_EXPANSIONS_AT_ONCE]
+    keys = beams[rows, chosen]
+    beams[rows, chosen] = keys | _EXPANDED
+    offered = layer.take(_nodes_of(keys), axis=0)
+    offered[expanded[rows, chosen]] = -1
+    return np.sort(offered.reshape(len(beams), -1))

@@ -53,6 +53,14 @@ def test_graph_has_shrinking_layers_and_finds_the_nearest(shape):
     assert np.mean([np.isin(*pair) for pair in zip(best, found)]) >= 0.95
 
 
+def test_a_wide_beam_orders_scores_of_both_signs_and_is_padded():
+    vectors = np.array([[-3, 1], [2, 1], [0, 1], [-1e-30, 1], [-0.5, 1], [1e-30, 1]], np.float32)
+
+    found = Graph.build(vectors, links=4, beam=8).search(np.array([[1, 0]], np.float32), beam=8)
+
+    assert found.tolist() == [[1, 5, 2, 3, 4, 0, -1, -1]]
+
+
 def test_stored_shards_are_merged_when_a_third_of_the_vectors_are_equal(spark, tmp_path):
     vectors = SHAPES["uniform"].astype(np.float32).astype(np.float64)
     vectors[::3] = vectors[0]
