@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a clean, mixed training corpus.
 
 Each stage takes what the one before kept. Its result is written as Parquet and read again, so a
-lost executor costs a part of one stage at most. All stages but the last keep the columns of their
-input. The operators' docstrings say what becomes of nulls, repeated rows and empty tables.
+lost executor costs a part of one stage at most, and a stopped run goes on after its last finished
+stage. All stages but the last keep the columns of their input. The operators' docstrings say what
+becomes of nulls, repeated rows and empty tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm import bpe, mixing, pii, queries, simhash
 from ledgerframe.sources.database import Database
 from ledgerframe.sources.scratch import scratch_path
+from ledgerframe.sources.store import TableStore
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +58,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the last one's result.
 
-    Each stage writes a new folder under ``output``, by default in the shared checkpoint folder.
+    Each result is published under its stage's name in ``output``, by default a new folder in the
+    shared checkpoint folder. Stages that are published there already are not run again, so changed
+    documents need a new ``output``.
+
+    Raises:
+        ValueError: if ``output`` holds the stages of another folder's documents.
     """
-    output = output or scratch_path(spark, "corpus")
+    store, corpus = TableStore(spark, output or scratch_path(spark, "corpus")), sf_dir.rstrip("/")
+    if store.progress.get("corpus", corpus) != corpus:
+        raise ValueError(f"{output} holds the stages of {store.progress['corpus']}")
     docs = Database(spark, sf_dir)["documents"]
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        result, path = stage(spark, docs, sf_dir), f"{output}/{number}-{name}"
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    for name, stage in STAGES:
+        if name not in store:
+            store.publish({name: stage(spark, docs, sf_dir)}, corpus=corpus)
+        docs = store[name]
     return docs
 
 

@@ -7,9 +7,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerframe.llm.queries import VOCABULARY
+from ledgerframe.sources.store import TableStore
 from tests.llm.corpus import prose, words_of
 from tests.llm.test_bpe import pair
 
@@ -38,7 +41,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, labels), str(tmp_path / "out"))
 
-    stages = [pq.read_table(folder) for folder in sorted((tmp_path / "out").iterdir())]
+    store = TableStore(spark, str(tmp_path / "out"))
+    stages = [pq.read_table(*store.folders(name).values()) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.schema.equals(DOCUMENTS) for stage in stages[:-1])
     clean, distinct, redacted, mixed, _encoded = (stage.to_pylist() for stage in stages)
     kept = Counter([*(n for n in texts if n % 10 != 9), 2, None])
@@ -61,5 +65,27 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus, output = write_corpus(tmp_path, [{"doc_id": 1, "text": ""}], []), str(tmp_path / "out")
+    started = []
+
+    def appending(letter: str):
+        def stage(spark, docs, folder):
+            started.append(letter)
+            ending = F.raise_error("stopped").cast("string") if len(started) == 2 else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, corpus, output)
+
+    assert [row.text for row in corpus_pipeline.run(spark, corpus, output).collect()] == ["abc"]
+    assert started == ["a", "b", "b", "c"]
+    with pytest.raises(ValueError, match="holds the stages"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), output)
+
+
 def test_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
