@@ -7,7 +7,7 @@ own to keep runs apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -27,7 +27,7 @@ from ledgerframe.operators.cascade.descent import (
 from ledgerframe.operators.cascade.marking import Seed, flag_seeds, named_rows, widen_seed
 from ledgerframe.operators.catalog.key_values import KEY_NO, KeyValues, quoted
 from ledgerframe.operators.catalog.schema import ForeignKey, Key
-from ledgerframe.session import run_concurrently
+from ledgerframe.session import map_concurrently, run_concurrently
 from ledgerframe.sources.database import Tables, pick
 from ledgerframe.sources.scratch import Measured, materialize
 
@@ -166,7 +166,7 @@ def flag_purged(tables: Tables, purge: Cascade) -> Cascade:
         flags = (value.alias(flag) for value, flag in zip((goes, goes, names), FLAGS))
         return rows.select(*map(quoted, tables[name].columns), *flags)
 
-    return replace(purge, flagged={name: flagged(name) for name in purge.table_names})
+    return replace(purge, flagged=_plan_each(pick(tables, purge.table_names), flagged))
 
 
 def cascade_restore(
@@ -192,12 +192,12 @@ def cascade_restore(
 
     hit = deleted & (F.col(_SEED) | F.col(INHERITED).isNotNull())
     time = F.when(F.col(_SEED), audit.time())
-    flagged = {}
-    for name in starting:
+
+    def flagged(name: str) -> DataFrame:
         rows = descent.labelled(name).withColumns({AFFECTED: hit, CHANGED: hit})
-        revived = audit.stamp(rows, F.col(AFFECTED), LIVE, time)
-        flagged[name] = revived.drop(_SEED, OWN, INHERITED)
-    return Cascade(root, audit, depths, flagged)
+        return audit.stamp(rows, F.col(AFFECTED), LIVE, time).drop(_SEED, OWN, INHERITED)
+
+    return Cascade(root, audit, depths, _plan_each(starting, flagged))
 
 
 def audited_keys_below(
@@ -234,13 +234,21 @@ def _mark(
     stamped = F.col(_SEED) | F.col(INHERITED).isNotNull()
     is_affected = (stamped | F.col(OWN).isNotNull()) & affected
     flags = {AFFECTED: is_affected, CHANGED: is_affected | (stamped & changed)}
-    flagged = {}
-    for name in starting:
+
+    def flagged(name: str) -> DataFrame:
         rows = descent.labelled(name).withColumns(flags)
         if audit.covers(rows):
             rows = audit.stamp(rows, stamped, DELETED)
-        flagged[name] = rows.drop(_SEED, OWN, INHERITED)
-    return flagged
+        return rows.drop(_SEED, OWN, INHERITED)
+
+    return _plan_each(starting, flagged)
+
+
+def _plan_each(tables: Tables, plan: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Each table's plan. Spark analyses a plan anew at every step, so they are built together."""
+    if not tables:
+        return {}
+    return map_concurrently(next(iter(tables.values())).sparkSession, plan, tables)
 
 
 def _starting_tables(

@@ -4,6 +4,7 @@ This one loop carries every cascade and dependency search of the library. Each s
 the nodes whose label just improved with the links, and is checkpointed, so its plan does not
 grow with the steps before it. Only that frontier moves: it is broadcast, or else shuffled to where
 the links and the known labels were laid out once. Cycles are harmless and depth is unlimited.
+Where links and labels are few, a step costs little but its checkpoint, so several share one.
 
 A node is one or more non-null columns. A link has those columns for the node that it leaves,
 and their :func:`target` columns for the node that it enters.
@@ -12,7 +13,7 @@ and their :func:`target` columns for the node that it enters.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import repeat
 
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.keyed import summarize, union_all
 from ledgerframe.session import run_concurrently, shuffle_partitions
-from ledgerframe.sources.scratch import Measured, Staging, materialize
+from ledgerframe.sources.scratch import Measured, Staging, fits_broadcast, materialize
 
 LABEL = "_label"
 
 _HOPS = "_hops"
+# The best label that a node has already passed on along its links.
+_PASSED = "_passed"
+# This many steps of a small search share a checkpoint.
+_STEPS_PER_STRIDE = 6
 # A search that outlasts this many steps is in a deep graph and starts to add shortcuts.
 _PLAIN_STEPS = 16
 # Shortcuts stop growing at 2**28 links, so that path lengths stay within an int.
@@ -83,6 +88,11 @@ class LinkTable:
         hops = _HOPS if _HOPS in links.columns else f"1 AS {_HOPS}"
         self.rows = staging.keep(links.selectExpr(*node, *map(target, node), hops))
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the links may be broadcast."""
+        return fits_broadcast(self.rows)
+
     def leaving(self, frontier: Measured) -> DataFrame:
         """The links out of the frontier's nodes, with the frontier's other columns."""
         if frontier.is_small:
@@ -129,8 +139,9 @@ def spread_labels(
             lambda: materialize(best_labels(starts.select(*node, *apart, LABEL), rule)),
             lambda: links if isinstance(links, LinkTable) else LinkTable(links, node, staging),
         )
-        known = _KnownLabels(frontier, rule, staging)
-        usable_links = _links_per_step(direct, node, staging)
+        labels, frontier, steps = _stride_while_small(frontier, direct, node, rule)
+        known = _KnownLabels(labels, rule, staging)
+        usable_links = _links_per_step(direct, node, staging, _PLAIN_STEPS - steps)
         while frontier.rows:
             followed = union_all(table.leaving(frontier) for table in next(usable_links))
             frontier = known.improve(followed.groupBy(*arrival).agg(offered), frontier.is_small)
@@ -182,6 +193,39 @@ def _inner_links(links: DataFrame, node: str) -> DataFrame:
     return links.join(entered, node, "left_semi").join(left, far, "left_semi")
 
 
+def _stride_while_small(
+    starts: Measured, links: LinkTable, node: list[str], rule: LabelRule
+) -> tuple[Measured, Measured, int]:
+    """Begin a search in strides of several steps; return its labels, frontier and step count.
+
+    The links are broadcast once per stride and all labels travel together, so this stops as soon
+    as either is too large for that, or the graph turns out to be deep.
+    """
+    apart = [name for name in starts.frame.columns if name not in (*node, LABEL)]
+    is_new = F.expr(f"{LABEL} IS DISTINCT FROM {_PASSED}")
+    leaving = F.broadcast(links.rows.withColumnsRenamed({name: f"_from_{name}" for name in node}))
+    follows = [is_new, *(F.expr(f"{name} = _from_{name}") for name in node)]
+    stays = F.struct(*node, LABEL, F.col(LABEL).alias(_PASSED))
+    arrives = F.struct(
+        *(F.col(target(name)).alias(name) for name in node),
+        rule.advance(F.col(LABEL), F.col(_HOPS)).alias(LABEL),
+        F.lit(None).alias(_PASSED),
+    )
+    both_ends = F.inline(F.array(stays, F.when(F.isnull(_HOPS), stays).otherwise(arrives)))
+    winners = [rule.best(name).alias(name) for name in (LABEL, _PASSED)]
+
+    labels = replace(starts, frame=starts.frame.withColumn(_PASSED, F.lit(None)))
+    frontier, steps = starts, 0
+    while frontier.rows and steps < _PLAIN_STEPS and labels.is_small and links.is_small:
+        rows = labels.frame
+        for _step in range(_STEPS_PER_STRIDE):
+            offers = rows.join(leaving, follows, "left").select(*apart, both_ends)
+            rows = offers.groupBy(*node, *apart).agg(*winners)
+        labels, steps = materialize(rows), steps + _STEPS_PER_STRIDE
+        frontier = materialize(labels.frame.where(is_new).drop(_PASSED))
+    return replace(labels, frame=labels.frame.drop(_PASSED)), frontier, steps
+
+
 class _KnownLabels:
     """The labels of a search so far: those it had, and the improvements of ``steps`` since."""
 
@@ -223,7 +267,7 @@ class _KnownLabels:
 
 
 def _links_per_step(
-    direct: LinkTable, node: list[str], staging: Staging
+    direct: LinkTable, node: list[str], staging: Staging, plain_steps: int
 ) -> Iterator[list[LinkTable]]:
     """The links to use at each step: first the given ones, then with ever longer shortcuts.
 
@@ -232,7 +276,7 @@ def _links_per_step(
     forty steps, not a million, and the shortcuts of one step add at most one link per node.
     """
     tables = [direct]
-    yield from repeat(tables, _PLAIN_STEPS)
+    yield from repeat(tables, plain_steps)
 
     far = [target(name) for name in node]
     moving = direct.rows.where(" OR ".join(f"{name} <> {target(name)}" for name in node))

@@ -101,12 +101,25 @@ def join_side(frame: DataFrame) -> DataFrame:
     The optimizer cannot see how much a filter leaves, and would shuffle the large side before
     finding out. So unless its own estimate is small already, the rows are measured first.
     """
-    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate <= broadcast_limit(frame.sparkSession):
+    if _estimated_bytes(frame) <= broadcast_limit(frame.sparkSession):
         return frame
     return materialize(frame).for_join()
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows are within the session's threshold for broadcasts.
+
+    Large files settle that without a scan. Small ones may be highly compressed, and are measured.
+    """
+    limit = broadcast_limit(stored.sparkSession)
+    size = f"coalesce(sum({_row_bytes(stored.schema)}), 0)"
+    return _estimated_bytes(stored) <= limit and stored.selectExpr(size).first()[0] <= limit
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the bytes that a row takes in memory: a word per field, plus text and lists."""
     terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]

@@ -12,8 +12,8 @@ from ledgerframe.operators import graph
 from ledgerframe.operators.graph import LABEL, spread_labels, strong_components, target
 from ledgerframe.operators.hierarchy import family_totals, resolve_hierarchy
 from ledgerframe.sources.database import literal_table
-from ledgerframe.sources.scratch import materialize
-from tests.support import by_key, distances
+from ledgerframe.sources.scratch import Staging, fits_broadcast, materialize
+from tests.support import bag, by_key, distances, settings
 
 
 def link_table(spark, links):
@@ -36,6 +36,27 @@ def test_ring_of_two_thousand_nodes_takes_few_steps_and_keeps_exact_distances(sp
     assert len(checkpoints) < 45
 
 
+# At 10k the links may be broadcast, but the labels outgrow that after the first stride.
+@pytest.mark.parametrize("threshold", ["32m", "10k", "-1"])
+def test_searches_kept_apart_get_the_same_distances_whatever_is_broadcast(spark, threshold):
+    links = [(n, n // 10 * 10 + (n + 1) % 10) for n in range(60)] + [(3, 3), (4, 8), (4, 8)]
+    starts = literal_table(spark, [(n, n, 0) for n in range(61)], f"origin int, n int, {LABEL} int")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = spread_labels(link_table(spark, links), starts, ["n"], graph.SHORTEST_PATH)
+
+    walked = [(n, *reached) for n in range(61) for reached in distances(links, [n]).items()]
+    assert bag(found.frame, "origin", "n", LABEL) == Counter(walked)
+    assert found.rows == len(walked)
+
+
+def test_a_small_file_of_many_equal_links_is_not_broadcast(spark):
+    with Staging(spark) as staging, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        few, many = (staging.keep(spark.range(rows).select(F.lit(1))) for rows in (100, 100_000))
+
+        assert fits_broadcast(few) and not fits_broadcast(many)
+
+
 def test_longest_path_wins_in_a_diamond(spark):
     diamond = [(0, 1), (1, 2), (2, 3), (0, 3), (3, 4)]
 
