@@ -29,6 +29,9 @@ _TEXTS_AT_ONCE = 256
 _BLOCK = 128
 # With so few texts, numpy's cost per call exceeds that of moving their pointers one by one.
 _FEW_TEXTS = 3
+# Likewise for the few diagonals of a verification that allows at most this many edits.
+_FEW_EDITS = 48
+_RUN = 16
 _GRAM = 6
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -191,9 +194,13 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
     """
     if left == right:
         return 0
+    goal = len(right) - len(left)
+    if abs(goal) > limit:
+        return None
+    if limit <= _FEW_EDITS:
+        return _distance_within_few(left, right, limit)
     a, b = _code_points(left), _code_points(right)
-    goal = len(b) - len(a)
-    if abs(goal) > limit or _unmatched_grams(a, b) > _GRAM * limit:
+    if _unmatched_grams(a, b) > _GRAM * limit:
         return None
     # After some edits, reach[k + edits] is how far into ``a`` diagonal k has come.
     reach = _slide(a, b, np.array([0]), np.array([0]))
@@ -207,6 +214,23 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
     return None
 
 
+def _distance_within_few(a: str, b: str, limit: int) -> int | None:
+    """Advance the diagonals one by one, and only those from which the end is still in reach."""
+    goal, reach = len(b) - len(a), {0: -1}
+    for edits in range(limit + 1):
+        spare, before, reach = limit - edits, reach.get, {}
+        for k in range(max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b)) + 1):
+            stop = min(len(a), len(b) - k)
+            at = min(max(before(k, -1) + 1, before(k + 1, -1) + 1, before(k - 1, -1)), stop)
+            while at < stop and a[at] == b[at + k]:
+                run = a[at : at + _RUN]
+                at += len(run) if b.startswith(run, at + k) else 1
+            reach[k] = at
+        if reach.get(goal) == len(a):
+            return edits
+    return None
+
+
 def _last_row_within(table: np.ndarray, columns: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """In each of these ascending columns, the last of a block's rows that is within the limit."""
     rows, stride = np.zeros_like(columns), _BLOCK

@@ -78,6 +78,9 @@ def edit_distance_classes(
     Two texts link if they share a band and are verified to be within ``max_edit_share`` of the
     longer one; a class is what links connect. Equal texts are always in one class and are walked
     once. Null ids take part like others, repeated rows repeat, and other columns are ignored.
+
+    No candidate is skipped, so a text is verified against every text of another class with which it
+    shares a band. That is quadratic in a large group of similar texts too far apart to link.
     """
     keyed = docs.select(
         "doc_id", whole_text("text").alias("text"), F.md5(whole_text("text")).alias("node")

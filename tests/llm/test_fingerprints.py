@@ -10,6 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerframe.llm import edit_embedding
 from ledgerframe.llm.edit_embedding import EditEmbedding, edit_distance, symbols, to_hex
 from ledgerframe.llm.fingerprints import compare_texts, edit_distance_classes
 from ledgerframe.sources.database import literal_table
@@ -102,6 +103,20 @@ def test_texts_of_a_row_are_compared_with_the_first(spark):
     assert (near[1].distance, far[1].shared_bands, far[1].distance) == (1, 0, None)
 
 
+def test_diagonals_give_the_exact_distance_one_by_one_and_all_at_once(monkeypatch):
+    draw = random.Random(7)
+    for _pair in range(150):
+        words = prose(draw, draw.randint(6, 30))
+        left, right = " ".join(words), " ".join(edited(draw, words, draw.randint(1, 5)))
+        short = ["".join(draw.choices("ab😀", k=draw.randrange(7))) for _side in range(2)]
+        for pair in ((left, right), short):
+            exact = levenshtein(*pair)
+            for few_edits in (-1, 1000):
+                monkeypatch.setattr(edit_embedding, "_FEW_EDITS", few_edits)
+                for limit in (max(exact - 1, 0), exact, exact + 9):
+                    assert edit_distance(*pair, limit) == (exact if exact <= limit else None)
+
+
 def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
     draw = random.Random(6)
     originals = [prose(draw, 200) for _ in range(6)]
