@@ -16,7 +16,6 @@ from functools import cached_property
 from itertools import cycle, islice
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from ledgerframe.llm.batches import offsets_of, ranges
 
@@ -30,9 +29,10 @@ _BLOCK = 128
 # With so few texts, numpy's cost per call exceeds that of moving their pointers one by one.
 _FEW_TEXTS = 3
 # Likewise for the few diagonals of a verification that allows at most this many edits.
-_FEW_EDITS = 48
+_FEW_EDITS = 8
 _RUN = 16
-_GRAM = 6
+_WIDE_STRIP = 2048
+_LONGEST_STRIDE = 256
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -190,7 +190,8 @@ def to_hex(sketches: np.ndarray) -> list[str]:
 def edit_distance(left: str, right: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or None if it is above ``limit``.
 
-    Ukkonen's diagonal method takes time quadratic in the distance, not in the texts' length.
+    Small limits use Ukkonen's diagonal method and others a bit-parallel one. Both stop once the
+    limit is passed, so the time for unrelated texts follows the limit, not their length.
     """
     if left == right:
         return 0
@@ -199,21 +200,65 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
         return None
     if limit <= _FEW_EDITS:
         return _distance_within_few(left, right, limit)
-    a, b = _code_points(left), _code_points(right)
-    if _unmatched_grams(a, b) > _GRAM * limit:
-        return None
-    # After some edits, reach[k + edits] is how far into ``a`` diagonal k has come.
-    reach = _slide(a, b, np.array([0]), np.array([0]))
-    for edits in range(1, limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        before = np.concatenate([[-1, -1], reach, [-1, -1]])
-        reach = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-        reach = _slide(a, b, reach, diagonals)
-        if abs(goal) <= edits and reach[goal + edits] >= len(a):
-            return edits
+    a, b = _without_common_ends(_code_points(left), _code_points(right))
+    # Trying narrow strips first keeps the cost of a close pair independent of the limit.
+    bounds = [limit]
+    while bounds[-1] > _WIDE_STRIP:
+        bounds.append(bounds[-1] // 8)
+    for bound in reversed(bounds):
+        if abs(goal) <= bound and (distance := _distance_within_strip(a, b, bound)) is not None:
+            return distance
     return None
 
 
+def _distance_within_strip(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
+    """Myers' bit-parallel method, on the strip of diagonals that ``limit`` edits can visit.
+
+    Of a column, rows ``top`` to ``bottom`` are held: the distance in the first as ``corner``, and
+    where it rises and falls from one row to the next as the bits of two integers.
+    """
+    a, b = sorted((a, b), key=len, reverse=True)
+    distance = goal = len(a) - len(b)
+    spare = (limit - goal) // 2
+    stride = min(2 * spare + _RUN, _LONGEST_STRIDE)
+    top = bottom = corner = rises = falls = 0
+    for start in range(0, len(b), stride):
+        columns = b[start : start + stride].tolist()
+        stop = start + len(columns)
+        passed, added = max(start - spare, 0) - top, min(stop + goal + spare, len(a)) - bottom
+        rises |= (1 << added) - 1 << bottom - top
+        corner += _net_rise(rises, falls, passed) + len(columns)
+        top, bottom, rises, falls = top + passed, bottom + added, rises >> passed, falls >> passed
+
+        points, rows = list(set(columns)), (1 << bottom - top) - 1
+        packed = np.packbits(np.array(points, np.uint32)[:, None] == a[top:bottom], 1, "little")
+        places = {point: int.from_bytes(bits, "little") for point, bits in zip(points, packed)}
+        for equal in map(places.get, columns):
+            level = ((equal & rises) + rises ^ rises) | equal | falls
+            grown = (falls | (level | rises) ^ rows) << 1 | 1
+            rises = ((level & rises) << 1 | (level | grown) ^ rows) & rows
+            falls = grown & level
+        falls &= rows
+        # Distances never fall along a diagonal, so the one that ends in the result bounds it.
+        distance = corner + _net_rise(rises, falls, stop + goal - top)
+        if distance > limit:
+            return None
+    return distance
+
+
+def _net_rise(rises: int, falls: int, rows: int) -> int:
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for _end in range(2):
+        shorter = min(len(a), len(b))
+        common = np.append(a[:shorter] != b[:shorter], True).argmax()
+        a, b = a[common:][::-1], b[common:][::-1]
+    return a, b
+
+
 def _distance_within_few(a: str, b: str, limit: int) -> int | None:
     """Advance the diagonals one by one, and only those from which the end is still in reach."""
     goal, reach = len(b) - len(a), {0: -1}
@@ -241,30 +286,3 @@ def _last_row_within(table: np.ndarray, columns: np.ndarray, limits: np.ndarray)
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def _unmatched_grams(a: np.ndarray, b: np.ndarray) -> int:
-    """A lower bound on the q-grams of one text that the other lacks. An edit spoils at most q."""
-    if min(len(a), len(b)) < _GRAM:
-        return 0
-    bits = min((4 * len(a)).bit_length(), 22)
-    counts = []
-    for text in (a, b):
-        hashes = np.zeros(len(text) - _GRAM + 1, np.uint32)
-        for column in sliding_window_view(text, _GRAM).T:
-            hashes = (hashes + column) * np.uint32(0x9E3779B1)
-        counts.append(np.bincount(hashes >> 32 - bits, minlength=1 << bits))
-    return max(len(a), len(b)) - _GRAM + 1 - int(np.minimum(*counts).sum())
-
-
-def _slide(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-    """Advance each diagonal over equal characters, looking ever further ahead."""
-    stop = np.minimum(len(a), len(b) - diagonals)
-    moving, ahead = np.flatnonzero(reach < stop), 1
-    while len(moving):
-        at = np.minimum(reach[moving, None] + np.arange(ahead), stop[moving, None] - 1)
-        equal = np.logical_and.accumulate(a[at] == b[at + diagonals[moving, None]], axis=1)
-        reach[moving] = np.minimum(reach[moving] + equal.sum(axis=1), stop[moving])
-        moving = moving[equal[:, -1] & (reach[moving] < stop[moving])]
-        ahead = min(8 * ahead, 1 + (1 << 18) // max(len(moving), 1))
-    return reach

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.batches import BATCH_BYTES, apply_batched, chunks, strings
 from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.edit_embedding import EditEmbedding, edit_distance, to_hex
+from ledgerframe.llm.piece_bands import piece_bands
 from ledgerframe.llm.text import whole_text
 from ledgerframe.operators.keyed import spread, summarize
 from ledgerframe.sources.scratch import Measured, Staging, materialize
@@ -47,8 +48,9 @@ def compare_texts(
     """Compare each of a row's ``texts`` with the first, giving an array with one struct per text.
 
     Beside the ``fingerprint``, it has the ``likeness`` (the share of equal samples, from 0 to 1)
-    and the number of ``shared_bands``. A text that shares a band is verified: ``distance`` is its
-    exact edit distance if that is within ``max_edit_share`` of the longer text, and else null.
+    and the number of ``shared_bands``. Every text is verified, with or without a shared band:
+    ``distance`` is its exact edit distance if that is within ``max_edit_share`` of the longer text,
+    and else null.
     """
     embedding, width = embedding or EditEmbedding(), len(texts)
 
@@ -61,7 +63,7 @@ def compare_texts(
         def compare(first: int, other: int) -> tuple:
             shared = int(np.count_nonzero(bands[first] == bands[other]))
             likeness = np.count_nonzero(sketches[first] == sketches[other]) / sketches.shape[1]
-            distance = _verify(distinct[first], distinct[other], max_edit_share) if shared else None
+            distance = _verify(distinct[first], distinct[other], max_edit_share)
             return digits[other], likeness, shared, distance
 
         places = encoded.indices.to_numpy().reshape(-1, width).tolist()
@@ -75,9 +77,10 @@ def edit_distance_classes(
 ) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its class, for each row of ``docs``.
 
-    Two texts link if they share a band and are verified to be within ``max_edit_share`` of the
-    longer one; a class is what links connect. Equal texts are always in one class and are walked
-    once. Null ids take part like others, repeated rows repeat, and other columns are ignored.
+    Two texts link if they share a band, of their walks or of their pieces, and are verified to be
+    within ``max_edit_share`` of the longer one; a class is what links connect. Equal texts are
+    always in one class and are walked once. Null ids take part like others, repeated rows repeat,
+    and other columns are ignored.
 
     No candidate is skipped, so a text is verified against every text of another class with which it
     shares a band. That is quadratic in a large group of similar texts too far apart to link.
@@ -87,7 +90,7 @@ def edit_distance_classes(
     )
     with Staging(docs.sparkSession) as staging:
         texts = staging.keep(keyed.drop("doc_id").dropDuplicates(["node"]))
-        bands = texts.select("node", fingerprint("text", embedding)["bands"].alias("bands"))
+        bands = texts.select("node", _all_bands(embedding or EditEmbedding()).alias("bands"))
         buckets = bands.select("node", F.posexplode("bands").alias("band", "bits"))
         members = staging.keep(buckets.select("node", F.xxhash64("band", "bits").alias("bucket")))
         roots = _verified_components(members, texts, max_edit_share)
@@ -97,6 +100,17 @@ def edit_distance_classes(
     return rows.join(names, "root").select("doc_id", "class_id")
 
 
+def _all_bands(embedding: EditEmbedding) -> Column:
+    """The band keys of the walks over ``text``, followed by those of its pieces."""
+
+    def compute(batch: pa.Array) -> list[np.ndarray]:
+        texts = strings(batch)
+        of_walks = embedding.band_keys(embedding.sketch(texts))
+        return [np.append(keys, piece_bands(text)) for keys, text in zip(of_walks, texts)]
+
+    return apply_batched(compute, F.col("text"), "array<long>", _SLICE_BYTES)
+
+
 def _verify(left: str, right: str, max_edit_share: float) -> int | None:
     return edit_distance(left, right, int(max_edit_share * max(len(left), len(right))))
 

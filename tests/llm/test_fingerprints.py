@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, count
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,7 +16,7 @@ from ledgerframe.llm.edit_embedding import EditEmbedding, edit_distance, symbols
 from ledgerframe.llm.fingerprints import compare_texts, edit_distance_classes
 from ledgerframe.sources.database import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable
-from tests.support import bag
+from tests.support import bag, by_key
 
 EMBEDDING = EditEmbedding()
 
@@ -140,5 +141,45 @@ def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
     assert bag(classes) == Counter([*expected.items(), (0, 0), (None, 1), (99, texts.index(""))])
 
 
+def marked_copy(draw: random.Random, length: int, share: float) -> tuple[str, str, int]:
+    """A text, a copy with made-up corruptions, and their distance: each mark takes one edit."""
+    text = " ".join(prose(draw, length // 3 + 1))[:length]
+    copy, edits = list(text), int(share * length)
+    for place in draw.sample(range(length), edits):
+        copy[place] = draw.choice(["#", f"#{text[place]}"])
+    return text, "".join(copy), edits
+
+
+def assert_copies_are_found(spark, copies: list[tuple[str, str, int]]) -> None:
+    pairs = literal_table(spark, copies, "a string, b string, edits int")
+    docs = documents(spark, enumerate(text for copy in copies for text in copy[:2]))
+
+    compared = pairs.select("edits", compare_texts(["a", "b"])[1]["distance"]).collect()
+    classes = by_key(edit_distance_classes(docs), "doc_id", "class_id")
+
+    assert [row[1] for row in compared] == [row.edits for row in compared]
+    assert classes == {number: number - number % 2 for number in range(2 * len(copies))}
+
+
+def test_long_near_copies_are_verified_and_linked(spark):
+    draw = random.Random(8)
+    lengths = [2_000, 10_000, 50_000, 100_000] * 3
+
+    assert_copies_are_found(spark, [marked_copy(draw, length, 0.018) for length in lengths])
+
+
+@pytest.mark.parametrize("stride", [1, 7, 256])
+def test_a_strip_gives_the_exact_distance_wherever_its_strides_end(monkeypatch, stride):
+    for name, value in {"_FEW_EDITS": -1, "_WIDE_STRIP": 9, "_LONGEST_STRIDE": stride}.items():
+        monkeypatch.setattr(edit_embedding, name, value)
+    draw = random.Random(stride)
+    for _pair in range(40):
+        words = prose(draw, draw.randint(25, 70))
+        pair = [" ".join(edited(draw, words, draw.randrange(20))) for _side in range(2)]
+        exact = levenshtein(*pair)
+        for limit in (exact // 2, max(exact - 1, 0), exact, exact + 1, 9 * exact):
+            assert edit_distance(*pair, limit) == (exact if exact <= limit else None)
+
+
 def test_empty_table_has_no_classes(spark):
     assert edit_distance_classes(documents(spark, [])).collect() == []
