@@ -21,7 +21,8 @@ from ledgerframe.llm.text import whole_text
 from ledgerframe.operators.keyed import spread, summarize
 from ledgerframe.sources.scratch import Measured, Staging, materialize
 
-MAX_EDIT_SHARE = 0.02
+# Nearly all copies that keep most of their five-word runs are within this share of edits.
+MAX_EDIT_SHARE = 0.2
 
 # A step of the walks costs about the same for one text as for hundreds, so batches stay whole.
 _SLICE_BYTES = 2 * BATCH_BYTES

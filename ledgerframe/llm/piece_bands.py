@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_BANDS = 128
+_BANDS = 256
 # The characters of a piece and the pieces of a band. A few edits can spoil every long piece of a
 # short text, so such a text gets bands of short pieces as well.
 _LONG_PIECES, _SHORT_PIECES = (12, 2), (4, 3)

@@ -134,7 +134,7 @@ def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
     expected = smallest_reachable(ids, [pair for pair in combinations(ids, 2) if links(*pair)])
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (99, None)]
 
-    classes = edit_distance_classes(documents(spark, rows, "node", "class_id"))
+    classes = edit_distance_classes(documents(spark, rows, "node", "class_id"), max_edit_share=0.02)
 
     assert [expected[number] for number in range(6, 12)] == list(range(6))
     assert len(set(expected.values())) == 14
@@ -168,6 +168,14 @@ def test_long_near_copies_are_verified_and_linked(spark):
     assert_copies_are_found(spark, [marked_copy(draw, length, 0.018) for length in lengths])
 
 
+def test_the_default_limit_takes_in_heavily_edited_copies(spark):
+    draw = random.Random(9)
+    copies = [marked_copy(draw, n, share) for n in (60, 4_500, 30_000) for share in (0.04, 0.1)]
+    text = " ".join(prose(draw, 900))[:3000]
+
+    assert_copies_are_found(spark, [*copies, (text, text[:2400] + "#" * 600, 600)])
+
+
 @pytest.mark.parametrize("stride", [1, 7, 256])
 def test_a_strip_gives_the_exact_distance_wherever_its_strides_end(monkeypatch, stride):
     for name, value in {"_FEW_EDITS": -1, "_WIDE_STRIP": 9, "_LONGEST_STRIDE": stride}.items():
