@@ -49,8 +49,8 @@ class TreeSettings:
     # Only branches with this many labels are merged, and only within this many standard errors.
     min_labels: int = 5
     max_z: float = 1.96
-    # Below this level, the rest of a path counts as a single segment.
-    levels: int = 6
+    # If set, the rest of a path counts as a single segment from this level on.
+    levels: int | None = None
     # Every template starts with this many imaginary labels, half of them bad.
     smoothing: float = 2.0
     reject_from: float = 0.8
@@ -123,8 +123,13 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         F.count_if("is_bad").alias("bad"),
     )
     paths = materialize(shapes.withColumn("template", F.lit("")))
-    segments = F.split("shape", "/", settings.levels + 1)
+    segments = F.split("shape", "/", -1 if settings.levels is None else settings.levels + 1)
     for level in range(1, paths.frame.agg(F.max(F.size(segments))).first()[0] or 0):
+        rest = F.slice(segments, level + 1, F.size(segments))
+        tails = _tails(paths.frame, rest, settings)
+        if tails.where("is_supported AND forks").isEmpty():
+            paths = _finish(paths, rest, tails)
+            break
         paths = _descend(paths, F.get(segments, level), settings)
 
     bad_share = (F.col("bad") + settings.smoothing / 2) / (F.col("labelled") + settings.smoothing)
@@ -147,6 +152,21 @@ def _totals(rows: DataFrame, *key: str) -> DataFrame:
     return summarize(rows, key, *(F.sum(name).alias(name) for name in _COUNTS))
 
 
+def _tails(paths: DataFrame, rest: Column, settings: TreeSettings) -> DataFrame:
+    """Per node with further segments, whether enough URLs have them and whether they differ."""
+    deeper = paths.where(F.size(rest) > 0).withColumn("rest", F.array_join(rest, "/"))
+    is_supported = (F.sum("urls") >= settings.min_support).alias("is_supported")
+    return summarize(deeper, _NODE, is_supported, F.expr("min(rest) <> max(rest) AS forks"))
+
+
+def _finish(paths: Measured, rest: Column, tails: DataFrame) -> Measured:
+    """Take all remaining levels at once: without a fork, each is fixed or else each is too rare."""
+    steps = F.when(F.col("is_supported"), rest).otherwise(F.array_repeat(F.lit("*"), F.size(rest)))
+    ended = paths.frame.join(paths.summary_for_join(tails), _NODE, "left")
+    template = F.concat_ws("/", "template", steps).alias("template")
+    return materialize(ended.select("host", "shape", *_COUNTS, template))
+
+
 def _descend(paths: Measured, segment: Column, settings: TreeSettings) -> Measured:
     """Extend the ``template`` of each path that has this segment by the branch that it takes.
 

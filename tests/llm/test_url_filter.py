@@ -65,5 +65,22 @@ def test_tree_generalises_merges_and_rejects_per_host(spark):
     assert found["x://c.org/0123456789abcdef-77"] == ("/*", 2 / 3, "allow")
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    folder, endless = "/a/b/c/d/e/f", "/x" * 20_000
+    slugs = [first + second for first in "pq" for second in "vwxyz"]
+    rows = [(f"x://a.org{folder}/spam/{slug}", True) for slug in slugs]
+    rows += [(f"x://a.org{folder}/news/{slug}", False) for slug in slugs]
+    rows += [(f"x://b.org{endless}", None)] * 5 + [(f"x://c.org{endless}", None)]
+
+    judged = judge_urls(literal_table(spark, rows, "url string, spam boolean"), (), F.col("spam"))
+
+    assert bag(judged, "template", "verdict") == {
+        (f"{folder}/spam/*", "block"): 10,
+        (f"{folder}/news/*", "allow"): 10,
+        (endless, "allow"): 5,
+        ("/*" * 20_000, "allow"): 1,
+    }
+
+
 def test_empty_table_stays_empty(spark):
     assert judge_urls(literal_table(spark, [], "url string")).collect() == []
