@@ -7,14 +7,15 @@ model learns how far to trust an earlier one on texts which that one has not see
 Terms are lower-case words, runs of symbols, and their stems. Spark counts them in a bounded sample
 of labelled documents and keeps the cues: terms far more frequent within some category than outside
 it. Only the sampled documents' cue counts are collected to fit the models. Scoring covers every
-whole text and shuffles nothing.
+whole text, and a long one also in overlapping windows, and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.batches import apply_batched, strings
+from ledgerframe.llm.batches import apply_batched, offsets_of, strings
 from ledgerframe.llm.text import text_key, whole_text
 from ledgerframe.sources.scratch import Staging, materialize
 
@@ -33,6 +34,8 @@ _STEM_LENGTHS = range(3, 9)
 # Cue number 0 is the empty stem, which every word has. It stands for the length of the text.
 _ANY_WORD = 0
 _FIT_STEPS = 300
+# Windows overlap by half, so a passage of up to half this many words lies whole in one of them.
+_WINDOW_WORDS = 400
 _CUE_COUNTS = pa.list_(pa.struct({"cue": pa.int32(), "strength": pa.float64()}))
 
 
@@ -49,6 +52,39 @@ class Training:
     penalty: float = 1.0
 
 
+@dataclass(frozen=True)
+class _Hits:
+    """The cues in a text of ``words`` words, in order, and the number of the word that has each."""
+
+    words: int
+    cues: list[int]
+    places: list[int]
+
+    def spans(self) -> list[tuple[int, int]]:
+        """The whole text, and those of its windows in which several words have cues.
+
+        A lone word is no passage. Long texts have some by chance, so it counts in the whole only.
+        """
+        last = self.words - _WINDOW_WORDS
+        starts = [*range(0, last, _WINDOW_WORDS // 2), last] if last > 0 else []
+        windows = [(start, start + _WINDOW_WORDS) for start in starts]
+        passages = [span for span in windows if len(set(self.places[self._within(*span)])) > 1]
+        return [(0, self.words), *passages]
+
+    def strengths(self, start: int, stop: int) -> list[tuple[int, float]]:
+        """The cues of a span of words, each with its count over the root of the span's length.
+
+        One occurrence among 90 words has strength 1, and one in a long span next to none.
+        """
+        counts = Counter(self.cues[self._within(start, stop)])
+        counts[_ANY_WORD] = stop - start
+        scale = 10 / (stop - start + 10) ** 0.5
+        return [(cue, scale * count) for cue, count in sorted(counts.items())]
+
+    def _within(self, start: int, stop: int) -> slice:
+        return slice(bisect_left(self.places, start), bisect_left(self.places, stop))
+
+
 @dataclass(frozen=True)
 class _Cues:
     """The strength of the cues in ``count`` texts, as the parallel arrays of a sparse matrix."""
@@ -90,14 +126,22 @@ class ClassifierChain:
     links: dict[str, Link]
 
     def probabilities(self, text: Column | str) -> Column:
-        """A struct with each category's probability. A null text is scored as an empty one."""
+        """A struct with each category's probability. A null text is scored as an empty one.
+
+        It is the highest of the whole text's and its windows', so clean text cannot hide a passage.
+        """
 
         def compute(texts: pa.Array) -> pa.Array:
-            found = _Cues.of(_find_cues(self.cues, texts))
-            known = np.ones((len(texts), 1))
+            by_text = [
+                [hits.strengths(*span) for span in hits.spans()]
+                for hits in _find_hits(self.cues, texts)
+            ]
+            found = _Cues.of(pa.array([span for spans in by_text for span in spans], _CUE_COUNTS))
+            known = np.ones((found.count, 1))
             for link in self.links.values():
                 known = np.column_stack([known, link.predict(found, known)])
-            return pa.StructArray.from_arrays(list(known.T[1:]), list(self.links))
+            worst = np.maximum.reduceat(known, offsets_of(list(map(len, by_text)))[:-1])
+            return pa.StructArray.from_arrays(list(worst.T[1:]), list(self.links))
 
         fields = ", ".join(f"`{category}` double" for category in self.links)
         return apply_batched(compute, whole_text(text), fields)
@@ -170,25 +214,27 @@ def _distinct_words(texts: pa.Array) -> list[list[str]]:
 
 
 def _find_cues(cues: dict[str, int], texts: pa.Array) -> pa.ListArray:
-    """Each text's cues with their strengths: their counts over the root of the text's length.
+    """Each whole text's cues with their strengths."""
+    strengths = [hits.strengths(0, hits.words) for hits in _find_hits(cues, texts)]
+    return pa.array(strengths, _CUE_COUNTS)
 
-    One occurrence among 90 words has strength 1, and a chance one in a long text next to none.
-    """
+
+def _find_hits(cues: dict[str, int], texts: pa.Array) -> Iterator[_Hits]:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for cue in cues:
         automaton.add_word(cue.rstrip())
     automaton.make_automaton()
 
-    def strengths(text: str) -> list[tuple[int, float]]:
-        counts = Counter({_ANY_WORD: len(text.split())})
+    for text in map(str.lower, strings(texts)):
+        found, places, place, counted_to = [], [], 0, 0
         hits = automaton.iter(text) if len(automaton) else ()
-        for start in {last + 1 - length for last, length in hits}:
+        for start in sorted({last + 1 - length for last, length in hits}):
             if word := _TOKEN.match(text, start):
-                counts.update(cues[term] for term in _terms(word[0]) if term in cues)
-        scale = 10 / (counts[_ANY_WORD] + 10) ** 0.5
-        return [(cue, scale * count) for cue, count in sorted(counts.items())]
-
-    return pa.array([strengths(text.lower()) for text in strings(texts)], _CUE_COUNTS)
+                place += len(text[counted_to : start + 1].split()) - 1
+                counted_to = start
+                found += [cues[term] for term in _terms(word[0]) if term in cues]
+                places += [place] * (len(found) - len(places))
+        yield _Hits(place + len(text[counted_to:].split()), found, places)
 
 
 def _excess_lift(inside, outside, positives: int, negatives: int, training: Training):

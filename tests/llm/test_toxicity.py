@@ -70,6 +70,17 @@ def test_a_long_text_is_toxic_by_its_last_passage_but_not_by_one_stray_word(spar
     assert [row.doc_id for row in scored.where("is_toxic IS NOT FALSE").collect()] == [1, 1]
 
 
+def test_a_short_toxic_text_is_found_anywhere_in_a_very_long_clean_one(spark, chain):
+    draw = random.Random(17)
+    clean, passage = prose(draw, 100_000), ["zapp", *prose(draw, 9)] * 5
+    rows = [(at, " ".join(clean[:at] + passage + clean[at:])) for at in (0, 380, 50_001, 100_000)]
+    rows += [(-1, " ".join(passage)), (-2, " ".join(clean))]
+
+    scored = score_toxicity(documents(spark, rows), chain, ["toxic"])
+
+    assert by_key(scored, "doc_id", "is_toxic") == {at: at != -2 for at, _text in rows}
+
+
 def test_a_category_that_was_only_memorised_earns_no_trust(spark):
     # Each cue is in five texts, the least allowed, so it is no cue once one of them is held out.
     docs = [(n, f"{n // 5:03d} x{n}" if n < 60 else f"x{n}") for n in range(600)]
