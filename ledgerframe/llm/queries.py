@@ -21,11 +21,17 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed, by its rule or else by its path template."""
-    judged = url_filter.judge_urls(Database(spark, folder)["pages"], URL_RULES)
+    """Whether each page's URL is allowed, by its rule or else by its path template.
+
+    The templates learn that a page is bad from its rule, or from ``SPAM_WORDS`` in its address.
+    """
+    address = F.lower(F.concat(url_filter.url_host("url"), url_filter.url_path("url")))
+    is_bad = F.when(address.rlike(rf"(?<!\p{{L}})({'|'.join(SPAM_WORDS)})(?!\p{{L}})"), True)
+    judged = url_filter.judge_urls(Database(spark, folder)["pages"], URL_RULES, is_bad)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 

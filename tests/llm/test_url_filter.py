@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.queries import URL_RULES
+from ledgerframe.llm.queries import URL_RULES, url_verdicts
 from ledgerframe.llm.url_filter import TreeSettings, judge_urls
 from ledgerframe.sources.database import literal_table
 from tests.llm.corpus import with_extras
@@ -82,5 +82,18 @@ def test_branches_are_told_apart_at_any_depth(spark):
     }
 
 
+def test_the_query_blocks_templates_of_spam_where_no_rule_fits(spark, tmp_path):
+    hosts = {"big-casino.org": "block", "big-casino.com": "allow", "roads.org": "allow"}
+    expected = {f"x://{host}/de/{n}": verdict for host, verdict in hosts.items() for n in range(9)}
+    expected |= {f"x://a.org/shop/Pills-{letter}": "block" for letter in "uvwxyz"}
+    expected |= {"x://a.org/shop/other": "block", "x://a.org/news/other?ref=ads": "allow"}
+    pages = literal_table(spark, enumerate(expected), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+
+    judged = url_verdicts(spark, str(tmp_path))
+
+    assert by_key(judged, "page_id", "verdict") == dict(enumerate(expected.values()))
+
+
 def test_empty_table_stays_empty(spark):
     assert judge_urls(literal_table(spark, [], "url string")).collect() == []
