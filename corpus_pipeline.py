@@ -41,9 +41,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and ``n_tokens``, in place of its text."""
-    encoded = bpe.encode_texts(docs, bpe.BpeTokenizer.from_file(queries.VOCABULARY))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """In place of each text: ``token_ids``, ``n_tokens`` and a digest of what the ids decode to."""
+    tokenizer = bpe.BpeTokenizer.from_file(queries.VOCABULARY)
+    encoded = bpe.encode_texts(docs, tokenizer).drop("text")
+    return encoded.withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "decoded_sha256": F.sha2(bpe.decoded_text("token_ids", tokenizer), 256),
+        }
+    )
 
 
 STAGES = [

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.batches import (
@@ -231,11 +231,16 @@ def decode_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 
     A null list gives an empty text, and null or unknown ids are skipped.
     """
-    return docs.withColumn("decoded", apply_batched(tokenizer.decode, F.col("token_ids"), "string"))
+    return docs.withColumn("decoded", decoded_text("token_ids", tokenizer))
+
+
+def decoded_text(token_ids: str, tokenizer: BpeTokenizer) -> Column:
+    """The text of the ids in the named column, with the rules of :func:`decode_tokens`."""
+    return apply_batched(tokenizer.decode, F.col(token_ids), "string")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Add ``token_bytes`` and ``decoded`` in one pass, with the rules of the two functions above.
+    """Add ``token_bytes`` and ``decoded`` in one pass, with the rules of the functions above.
 
     ``token_bytes`` holds the ids as little-endian 32-bit integers, as training loaders read them.
     """

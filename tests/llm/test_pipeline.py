@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerframe.llm.queries import VOCABULARY
 from ledgerframe.sources.store import TableStore
-from tests.llm.corpus import prose, words_of
+from tests.llm.corpus import documents, prose, words_of
 from tests.llm.test_bpe import pair
+from tests.support import by_key
 
 CLASHING = ("size", "is_toxic", "row", "epoch", "token_ids")
 DOCUMENTS = pa.schema(
@@ -65,6 +67,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+def test_the_last_stage_decodes_its_ids(spark):
+    texts = [None, "", "É é 😀", " ".join(prose(random.Random(18), 5000))]
+    other = pair(VOCABULARY)[1]
+
+    result = corpus_pipeline.encode_tokens(spark, documents(spark, enumerate(texts), "decoded"), "")
+
+    decoded = [other.decode(other.encode(text or "").ids, False) for text in texts]
+    assert by_key(result, "doc_id", "decoded_sha256", "decoded") == {
+        n: (hashlib.sha256(text.encode()).hexdigest(), "extra") for n, text in enumerate(decoded)
+    }
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     corpus, output = write_corpus(tmp_path, [{"doc_id": 1, "text": ""}], []), str(tmp_path / "out")
     started = []
