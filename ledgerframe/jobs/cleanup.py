@@ -17,7 +17,11 @@ from ledgerframe.operators.catalog.definitions import (
 )
 from ledgerframe.operators.catalog.dependencies import fk_edges
 from ledgerframe.operators.catalog.schema import tables_of
-from ledgerframe.operators.integrity.validation import ConstraintError, validate_constraints
+from ledgerframe.operators.integrity.validation import (
+    ConstraintError,
+    VerdictCache,
+    validate_constraints,
+)
 from ledgerframe.session import map_concurrently
 from ledgerframe.sources.store import Append, TableStore
 
@@ -32,24 +36,26 @@ def clean_up_schema(
     The report describes each owner in the stored state before the run, as stage 0, and after each
     of these three stages. For ``owner`` it also totals the violations, and the rows of the
     ``counted`` tables, by default all of theirs. Other owners' constraints never change.
+    Each stored version of a table is checked once, however many stages ask for its verdicts.
 
     Raises:
         ConstraintError: if a constraint cannot be enabled, once the whole report is published.
     """
     store = TableStore(spark, output, source)
     counted = counted or tables_of(store, Catalog.of(store), owner)
+    cache = VerdictCache()
 
     def record(stage: int) -> None:
-        lines = _describe(store, owner, counted).select(F.lit(stage).alias("stage_no"), "*")
+        lines = _describe(store, owner, counted, cache).select(F.lit(stage).alias("stage_no"), "*")
         store.publish({REPORT: Append(lines) if stage else lines})
 
     record(0)
     constraints.disable_all(store, owner)
     record(1)
-    constraints.quarantine_violations(store, owner)
+    constraints.quarantine_violations(store, owner, cache=cache)
     record(2)
     try:
-        constraints.enable_all(store, owner)
+        constraints.enable_all(store, owner, cache=cache)
     except ConstraintError:
         record(3)
         raise
@@ -57,10 +63,13 @@ def clean_up_schema(
     return store[REPORT]
 
 
-def _describe(store: TableStore, owner: str, counted: Sequence[str]) -> DataFrame:
+def _describe(
+    store: TableStore, owner: str, counted: Sequence[str], cache: VerdictCache
+) -> DataFrame:
     catalog = Catalog.of(store)
     rows = map_concurrently(store.spark, lambda name: store[name].count(), counted)
-    violations = validate_constraints(store, catalog, owner).agg(F.sum("violations")).first()[0]
+    verdicts = validate_constraints(store, catalog, owner, cache=cache)
+    violations = verdicts.agg(F.sum("violations")).first()[0]
     totals = {"table_rows": sum(rows.values()), "violations": violations or 0}
     edges = fk_edges(catalog).selectExpr("owner_name", "true AS is_edge")
     entries = catalog.constraints.unionByName(edges, allowMissingColumns=True)
