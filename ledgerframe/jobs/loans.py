@@ -29,6 +29,7 @@ POSITIONS = "loan_positions"
 
 # At some 200 instalments per loan, a run of the plan has close to a million rows.
 PLAN_RANGES = KeyRanges("loan_id", width=4096)
+_LOANS_PER_TASK = 4096
 
 
 def build_plan(
@@ -88,7 +89,7 @@ def merge_intake(store: TableStore) -> DataFrame:
     }
     if PLAN in store:
         changed = book.where(F.col("outcome") != intake.UNCHANGED)
-        changes[PLAN] = _new_plans(store, materialize(changed).frame)
+        changes[PLAN] = _new_plans(store, changed)
     store.publish(changes)
     return store[LOAN_BOOK]
 
@@ -143,8 +144,13 @@ def close_book(store: TableStore, day: date) -> DataFrame:
 
 
 def _new_plans(store: TableStore, loans: DataFrame) -> Upsert:
-    plans = repayment_schedule(loans, store["holidays"])
-    return Upsert(plans, loans.select("loan_id"), PLAN_RANGES)
+    """Sort the loans into the plan's ranges, so that their instalments need not be."""
+    book = materialize(loans)
+    tasks = max(book.rows // _LOANS_PER_TASK, store.spark.sparkContext.defaultParallelism)
+    order = F.expr(PLAN_RANGES.sql()), "loan_id"
+    arranged = book.frame.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    plans = repayment_schedule(arranged, store["holidays"], in_place=True)
+    return Upsert(plans, book.frame.select("loan_id"), PLAN_RANGES, in_series=True)
 
 
 def _judge(messages: DataFrame) -> DataFrame:

@@ -53,17 +53,23 @@ def instalments_left() -> Column:
     return F.expr("term - instalment_no + 1")
 
 
-def explode_instalments(loans: DataFrame) -> DataFrame:
-    """Repeat each loan row for every ``instalment_no`` from ``first_no`` to ``term``."""
-    loans = spread(loans.where("first_no <= term"), "loan_id")
+def explode_instalments(loans: DataFrame, in_place: bool = False) -> DataFrame:
+    """Repeat each loan row for every ``instalment_no`` from ``first_no`` to ``term``.
+
+    ``in_place`` is for loans that the caller has already spread over enough partitions.
+    """
+    loans = loans.where("first_no <= term")
+    if not in_place:
+        loans = spread(loans, "loan_id")
     return loans.selectExpr("*", "explode(sequence(first_no, term)) AS instalment_no")
 
 
-def expand_instalments(loans: DataFrame) -> DataFrame:
+def expand_instalments(loans: DataFrame, in_place: bool = False) -> DataFrame:
     """One row per outstanding instalment, with its loan's columns, counters and periodic rate."""
     rate = amortization.rate_units(F.col("annual_rate_pct"))
     periodic_rate = rate / amortization.rate_divisor(F.col("payments_per_year"))
-    return explode_instalments(loans.withColumn("periodic_rate", periodic_rate)).selectExpr(
+    rated = loans.withColumn("periodic_rate", periodic_rate)
+    return explode_instalments(rated, in_place).selectExpr(
         "*", "instalment_no - 1 AS previous_no", "term - instalment_no AS remaining"
     )
 
@@ -111,9 +117,10 @@ def price_instalments(instalments: DataFrame) -> DataFrame:
     ).withColumns({"payment": payment, "principal_paid": payment - interest})
 
 
-def schedule_in_cents(loans: DataFrame) -> DataFrame:
+def schedule_in_cents(loans: DataFrame, in_place: bool = False) -> DataFrame:
     """Every instalment with its loan's columns and its amounts in cents, ready to aggregate."""
-    return price_instalments(expand_instalments(loans.withColumn("terms", contract_terms())))
+    with_terms = loans.withColumn("terms", contract_terms())
+    return price_instalments(expand_instalments(with_terms, in_place))
 
 
 def amounts_as_money(instalments: DataFrame) -> DataFrame:
@@ -126,9 +133,14 @@ def collection_dates(instalments: DataFrame, holidays: DataFrame | None) -> Data
     return roll_business_dates(due_dates(instalments), "due_date", holidays)
 
 
-def repayment_schedule(loans: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
-    """The full schedule of every loan under its own ``plan_type``."""
-    dated = collection_dates(schedule_in_cents(loans), holidays)
+def repayment_schedule(
+    loans: DataFrame, holidays: DataFrame | None = None, in_place: bool = False
+) -> DataFrame:
+    """The full schedule of every loan under its own ``plan_type``.
+
+    With ``in_place``, the instalments keep the partitions and the order of ``loans``.
+    """
+    dated = collection_dates(schedule_in_cents(loans, in_place), holidays)
     return amounts_as_money(dated).selectExpr(*SCHEDULE_COLUMNS)
 
 

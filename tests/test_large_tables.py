@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from types import SimpleNamespace
 from unittest import mock
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.jobs import cleanup
+from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
 from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
+from ledgerframe.operators.loans.schedules import repayment_schedule
+from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.sieve import Sieve
+from ledgerframe.sources.store import TableStore
 from tests.small_estate import OWNER, write_estate
-from tests.support import bag
+from tests.support import bag, loan, message, settings, write_database
 
 EXPENSE_KEY = Key("pk", "expenses", ("expense_id",))
 SHARE_REFERENCE = ForeignKey("fk", "shares", ("expense_id",), EXPENSE_KEY)
 SHARE_ROWS = 12_000
+# Too little for a hundred keys, but enough for their Bloom filter.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +63,51 @@ def test_a_kept_verdict_ends_when_the_parent_table_changes(tables):
 
     assert cache.verdicts(tables, schema) == [("fk", validation.VALID, 0)]
     assert cache.verdicts(fewer, schema) == [("fk", validation.VIOLATED, 4)]
+
+
+@contextmanager
+def shuffles(spark):
+    """Once the block ends, the rows that it shuffled in ``total`` and to its ``fullest`` task."""
+    context, tag, seen = spark.sparkContext, uuid4().hex, SimpleNamespace(total=0, fullest=0)
+    context.addJobTag(tag)
+    try:
+        with settings(spark, SMALL_BROADCASTS):
+            yield seen
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        totals = scheduler.statusStore().lastStageAttempt(stage)
+        seen.total += totals.shuffleWriteRecords()
+        if totals.shuffleReadRecords() > seen.fullest:
+            tasks = scheduler.statusStore().taskList(stage, totals.attemptId(), totals.numTasks())
+            for number in range(tasks.size()):
+                read = tasks.apply(number).taskMetrics().get().shuffleReadMetrics()
+                seen.fullest = max(seen.fullest, read.recordsRead())
+
+
+def test_refresh_shuffles_few_of_the_instalments(spark, tmp_path):
+    source = write_database(
+        tmp_path / "in",
+        loans=[loan(number, term=120) for number in range(1000)],
+        loan_intake=[message(number, 11 * number) for number in range(100)],
+    )
+    store = TableStore(spark, str(tmp_path / "out"), source)
+
+    with shuffles(spark) as moved:
+        assert refresh_plans(store).where("rebuilt").count() == 100
+
+    assert moved.total < 1000 * 120 / 3
+    assert bag(store[PLAN]) == bag(repayment_schedule(store[LOAN_BOOK]))
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_a_sieve_lets_every_match_pass_whatever_the_type_of_its_keys(spark, kind):
+    with settings(spark, SMALL_BROADCASTS):
+        keys = materialize(spark.range(200).selectExpr(f"CAST(nullif(id, 0) AS {kind}) AS k"))
+        rows = spark.range(5000).selectExpr("nullif(id, 0) AS k")
+        passed = {row.k for row in Sieve(keys, ["k"], ["k"]).candidates(rows).collect()}
+
+    assert passed >= {None, *range(1, 200)}
