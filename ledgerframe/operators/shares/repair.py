@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from ledgerframe.operators.keyed import repeat_rows, summarize
-from ledgerframe.sources.scratch import join_side, materialize
+from ledgerframe.operators.slices import Slices
+from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.sieve import Sieve, look_up
 
 # A residual can be far larger than any one share, so decimal shares widen to this many digits.
 _REPAIRED_PRECISION = 20
@@ -111,7 +113,9 @@ def rebalance_shares(
     # Written as a plain equality, the test of the whole row would become part of the join's key.
     is_chosen = [F.col(name).eqNullSafe(F.col("_row")[name]) for name in layout.key]
     is_chosen.append(F.array_contains(F.array("_row"), F.struct(*shares.columns)))
-    others = shares.join(repairs.for_join().select("_row"), is_chosen, "left_anti")
+    sieve = Sieve(repairs, [F.col("_row")[name] for name in layout.key], layout.key)
+    replaced = repairs.for_join().select("_row")
+    others = look_up(shares, [(sieve, lambda rows: rows.join(replaced, is_chosen, "left_anti"))])
     spare_copies = repeat_rows(chosen, F.col("_copies") - 1, layout.group).select(shares.columns)
 
     new_values = {layout.share: layout.share_or_zero(shares) + F.col("residual")}
@@ -134,14 +138,22 @@ def _residual(shares: DataFrame, layout: ShareLayout, contribution: Column) -> C
 
 def _rows_to_repair(shares: DataFrame, only: DataFrame | None, layout: ShareLayout) -> DataFrame:
     """Per unbalanced group, the ``_row`` to change, its number of ``_copies`` and the residual."""
-    listed = shares
-    if only is not None:
-        groups = join_side(only.select(layout.group).distinct())
-        listed = shares.join(groups, layout.group, "left_semi")
-    distinct_rows = summarize(listed, shares.columns, F.count("*").alias("_copies"))
+    key, rows = [layout.group], shares
+    listed = None if only is None else materialize(only.select(key).distinct())
+    if listed and listed.is_small:
+        rows = shares.join(listed.for_join(), key, "left_semi")
+    elif listed:
+        # The exact join follows the grouping, where even the largest group is a single row.
+        rows = Sieve(listed, key, key).candidates(shares)
+    slices = Slices(shares, key)
+    others = [name for name in shares.columns if name != layout.group]
+    alike = slices.cut(rows, *others).groupBy(*slices.columns, *others)
+    distinct_rows = alike.agg(F.count("*").alias("_copies"))
     tie_breaks = [name for name in (layout.member, layout.version, layout.share) if name]
     row = F.struct(*shares.columns).alias("_row")
     candidate = F.struct(layout.share_or_zero(shares), *tie_breaks, row, "_copies")
     residual = _residual(shares, layout, F.col(layout.share) * F.col("_copies"))
     groups = distinct_rows.groupBy(layout.group).agg(residual, F.min(candidate).alias("smallest"))
+    if listed and not listed.is_small:
+        groups = groups.join(listed.frame, key, "left_semi")
     return groups.where("residual <> 0").select("smallest._row", "smallest._copies", "residual")

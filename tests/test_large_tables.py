@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerframe.jobs import cleanup
 from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
+from ledgerframe.operators import slices
 from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
 from ledgerframe.operators.loans.schedules import repayment_schedule
+from ledgerframe.operators.shares.repair import rebalance_shares
 from ledgerframe.sources.scratch import materialize
 from ledgerframe.sources.sieve import Sieve
 from ledgerframe.sources.store import TableStore
@@ -111,3 +113,25 @@ def test_a_sieve_lets_every_match_pass_whatever_the_type_of_its_keys(spark, kind
         passed = {row.k for row in Sieve(keys, ["k"], ["k"]).candidates(rows).collect()}
 
     assert passed >= {None, *range(1, 200)}
+
+
+@contextmanager
+def small_tasks(spark):
+    """Like :func:`shuffles`, with tasks so small that a few thousand rows are a large table."""
+    two_partitions = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    few_rows = mock.patch.object(slices, "ROWS_PER_TASK", 500)
+    with few_rows, settings(spark, two_partitions), shuffles(spark) as moved:
+        yield moved
+
+
+def test_repair_shuffles_only_the_listed_shares_and_cuts_a_large_expense(spark, tables):
+    listed = tables["expenses"].where("expense_id % 20 < 3")
+    expected = bag(rebalance_shares(tables["shares"], listed))
+
+    with small_tasks(spark) as moved:
+        assert bag(rebalance_shares(tables["shares"], listed)) == expected
+
+    assert moved.total < SHARE_ROWS and moved.fullest < SHARE_ROWS / 6
