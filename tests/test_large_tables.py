@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerframe.jobs import cleanup
 from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
 from ledgerframe.operators import slices
+from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
 from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
 from ledgerframe.operators.loans.schedules import repayment_schedule
@@ -21,7 +22,7 @@ from ledgerframe.sources.scratch import materialize
 from ledgerframe.sources.sieve import Sieve
 from ledgerframe.sources.store import TableStore
 from tests.small_estate import OWNER, write_estate
-from tests.support import bag, loan, message, settings, write_database
+from tests.support import AUDIT, bag, loan, message, settings, write_database
 
 EXPENSE_KEY = Key("pk", "expenses", ("expense_id",))
 SHARE_REFERENCE = ForeignKey("fk", "shares", ("expense_id",), EXPENSE_KEY)
@@ -135,3 +136,19 @@ def test_repair_shuffles_only_the_listed_shares_and_cuts_a_large_expense(spark,
         assert bag(rebalance_shares(tables["shares"], listed)) == expected
 
     assert moved.total < SHARE_ROWS and moved.fullest < SHARE_ROWS / 6
+
+
+def purge_of_every_twentieth(tables):
+    seed = tables["expenses"].where("expense_id % 20 = 0").select("expense_id")
+    return cascade_purge(tables, [SHARE_REFERENCE], "expenses", seed, AUDIT)
+
+
+def test_a_cascade_leaves_the_rows_that_it_cannot_reach_where_they_are(spark, tables):
+    expected = {name: bag(rows.where("expense_id % 20 > 0")) for name, rows in tables.items()}
+
+    with shuffles(spark) as moved:
+        searched = purge_of_every_twentieth(tables)
+        for purge in (searched, flag_purged(tables, searched)):
+            assert {name: bag(rows) for name, rows in purge.changed_tables().items()} == expected
+
+    assert moved.total < SHARE_ROWS / 2
