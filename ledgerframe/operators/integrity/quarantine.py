@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.cascade.descent import INHERITED, OWN, THROUGH, Descent
 from ledgerframe.operators.catalog.key_values import KeyValues, quoted
-from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
+from ledgerframe.operators.catalog.schema import Schema
 from ledgerframe.operators.graph import SHORTEST_PATH
 from ledgerframe.operators.integrity.violations import (
     failed_checks,
     offending_values,
     runnable_conditions,
 )
+from ledgerframe.operators.slices import SLICE, Slices
 from ledgerframe.session import map_concurrently
 from ledgerframe.sources.database import Tables
 from ledgerframe.sources.scratch import Staging, materialize
+from ledgerframe.sources.sieve import Sieve, look_up
 
 ROUND_NO = "round_no"
 BROKEN = "broken_constraints"
@@ -33,7 +35,8 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
 
     The tables are checked only once: a row's number is one more than its distance from the
     nearest offending ancestor. That is worked out on the rows' *facts* alone, their key columns and
-    the outcomes of their checks. Whole rows take part in one join, with the offending facts.
+    the outcomes of their checks. Whole rows are shuffled once, to drop their copies, and then
+    looked up in the offending facts.
     """
     conditions = runnable_conditions(tables, schema.checks)
     keyed = [*schema.keys, *schema.foreign_keys]
@@ -46,29 +49,26 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
         outcomes = (condition.alias(f"_holds_{number}") for number, condition in checks)
         return [*(F.col(quoted(column)) for column in sorted(used)), *outcomes]
 
-    def facts_of_distinct_rows(name: str) -> DataFrame:
-        columns = [F.col(quoted(column)) for column in tables[name].columns]
-        # The hash skips nulls, so it is also told where they are.
-        digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
-        return tables[name].select(*facts_of(name), digest.alias("_digest")).distinct()
+    def distinct_rows(name: str) -> DataFrame:
+        columns = list(map(quoted, tables[name].columns))
+        rows = Slices(tables[name], columns[:1]).cut(tables[name], *columns)
+        return staging.keep(rows.distinct().drop(SLICE))
 
     involved = {*names, *(item.table for item in column_sets)}
-    facts = {name: tables[name].select(facts_of(name)) for name in involved}
-    distinct = {name: facts_of_distinct_rows(name) for name in involved}
+    distinct = map_concurrently(staging.spark, distinct_rows, names)
+    facts = {name: distinct.get(name, tables[name]).select(facts_of(name)) for name in involved}
     values = KeyValues(facts, schema.foreign_keys, schema.keys)
-    offences = offending_values(distinct, schema.keys, schema.foreign_keys)
+    offences = offending_values(facts, schema.keys, schema.foreign_keys)
     offending = materialize(offences.drop("table_name", "key_text", "problem", "row_count"))
 
-    def flag_offenders(rows: DataFrame, constraint: Key | ForeignKey, flag: str) -> DataFrame:
-        own = offending.part(F.col("constraint_name") == constraint.name)
-        return values.join(rows, constraint, own, "left").withColumnRenamed("constraint_name", flag)
-
     def with_own_faults(name: str) -> DataFrame:
-        rows, checks = facts[name], enumerate(conditions.get(name, {}))
+        lookups, checks = [], enumerate(conditions.get(name, {}))
         holds = {check: F.col(f"_holds_{number}") for number, check in checks}
         for number, constraint in enumerate(item for item in keyed if item.table == name):
-            rows = flag_offenders(rows, constraint, f"_breaks_{number}")
+            own = offending.part(F.col("constraint_name") == constraint.name)
+            lookups.append(values.lookup(constraint, own, "constraint_name", f"_breaks_{number}"))
             holds[constraint.name] = F.col(f"_breaks_{number}").isNull()
+        rows = look_up(facts[name], lookups)
         judged = rows.select(*map(quoted, facts[name].columns), failed_checks(holds).alias(BROKEN))
         return staging.keep(judged.withColumn(OWN, F.when(F.col(BROKEN).isNotNull(), 1)))
 
@@ -81,8 +81,12 @@ def rank_offenders(tables: Tables, schema: Schema, staging: Staging) -> dict[str
             F.coalesce(OWN, INHERITED).alias(ROUND_NO),
             F.coalesce(BROKEN, THROUGH).alias(BROKEN),
         )
-        offenders = materialize(numbered.dropna(subset=ROUND_NO).distinct()).for_join()
-        rows = tables[name].join(offenders, F.struct(facts_of(name)) == F.col(_FACTS), "left")
-        return rows.drop(_FACTS).distinct()
+        offenders = materialize(numbered.dropna(subset=ROUND_NO).distinct())
+        own = F.struct(facts_of(name))
+
+        def join(rows: DataFrame) -> DataFrame:
+            return rows.join(offenders.for_join(), own == F.col(_FACTS), "left").drop(_FACTS)
+
+        return look_up(distinct[name], [(Sieve(offenders, [_FACTS], [own]), join)])
 
     return map_concurrently(staging.spark, with_number, names)

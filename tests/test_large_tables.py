@@ -14,11 +14,12 @@ from ledgerframe.jobs import cleanup
 from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
 from ledgerframe.operators import slices
 from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
-from ledgerframe.operators.catalog.schema import ForeignKey, Key, Schema
+from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
+from ledgerframe.operators.integrity.quarantine import rank_offenders
 from ledgerframe.operators.loans.schedules import repayment_schedule
 from ledgerframe.operators.shares.repair import rebalance_shares
-from ledgerframe.sources.scratch import materialize
+from ledgerframe.sources.scratch import Staging, materialize
 from ledgerframe.sources.sieve import Sieve
 from ledgerframe.sources.store import TableStore
 from tests.small_estate import OWNER, write_estate
@@ -152,3 +153,27 @@ def test_a_cascade_leaves_the_rows_that_it_cannot_reach_where_they_are(spark, ta
             assert {name: bag(rows) for name, rows in purge.changed_tables().items()} == expected
 
     assert moved.total < SHARE_ROWS / 2
+
+
+def test_quarantine_drops_copies_in_many_tasks_and_finds_the_same_offenders(spark, tables):
+    shares = tables["shares"]
+    doubled = {"shares": shares.union(shares.where("asset_id < 100"))}
+    schema = Schema(checks=[Check("large", "shares", "share_pct > 10")])
+
+    with small_tasks(spark) as moved, Staging(spark) as staging:
+        ranked = bag(rank_offenders(doubled, schema, staging)["shares"], "asset_id", "round_no")
+
+    assert ranked == {(n, 1 if n % 50 == 2 else None): 1 for n in range(SHARE_ROWS)}
+    assert moved.fullest < SHARE_ROWS / 6
+
+
+def test_quarantine_follows_more_offenders_than_can_be_broadcast(spark, tables):
+    check = Check("odd", "expenses", "expense_id % 20 > 0")
+    schema = Schema([EXPENSE_KEY], [SHARE_REFERENCE], [check])
+    given = tables | {"expenses": tables["expenses"].where("expense_id % 20 <> 2")}
+    turn = "CASE expense_id % 20 WHEN 2 THEN 1 WHEN 0 THEN 2 END"
+
+    with settings(spark, SMALL_BROADCASTS), Staging(spark) as staging:
+        ranked = bag(rank_offenders(given, schema, staging)["shares"], "asset_id", "round_no")
+
+    assert ranked == bag(tables["shares"].selectExpr("asset_id", turn))
