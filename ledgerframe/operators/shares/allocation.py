@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.money import MONEY_TOTAL, to_money
 from ledgerframe.operators.hierarchy import family_totals
 from ledgerframe.operators.keyed import summarize
+from ledgerframe.operators.slices import Slices
 
 
 def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
@@ -16,7 +17,8 @@ def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
     The asset with the smallest share also takes whatever rounding or faulty shares leave over,
     shown as its ``adjustment``. Expenses without an amount or any non-null share give no rows.
     """
-    pairs = shares.groupBy("expense_id", "asset_id").agg(
+    slices = Slices(shares, ["expense_id"])
+    pairs = slices.cut(shares, "asset_id").groupBy(*slices.columns, "asset_id").agg(
         F.expr("CAST(coalesce(sum(share_pct), 0) AS decimal(20,4)) AS share_pct"),
         F.expr("count(share_pct) > 0 AS is_given"),
     )
@@ -24,14 +26,14 @@ def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
     # An amount times a percentage is a number of cents.
     part = to_money(F.expr("round(amount * share_pct)"), MONEY_TOTAL)
     leftovers = summarize(
-        pairs.join(amounts, "expense_id"),
+        slices.join(pairs, amounts),
         ["expense_id", "amount"],
         (F.col("amount") - F.sum(part)).alias("leftover"),
         F.expr("min(struct(share_pct, asset_id)).asset_id AS taker"),
         F.expr("bool_or(is_given) AS has_share"),
     )
     adjustment = F.expr("if(asset_id = taker, leftover, 0)").cast(MONEY_TOTAL)
-    return pairs.join(leftovers.where("has_share"), "expense_id").select(
+    return slices.join(pairs, leftovers.where("has_share")).select(
         "expense_id",
         "asset_id",
         "share_pct",

@@ -18,6 +18,7 @@ from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
 from ledgerframe.operators.integrity.quarantine import rank_offenders
 from ledgerframe.operators.loans.schedules import repayment_schedule
+from ledgerframe.operators.shares import allocation
 from ledgerframe.operators.shares.repair import rebalance_shares
 from ledgerframe.sources.scratch import Staging, materialize
 from ledgerframe.sources.sieve import Sieve
@@ -177,3 +178,12 @@ def test_quarantine_follows_more_offenders_than_can_be_broadcast(spark, tables):
         ranked = bag(rank_offenders(given, schema, staging)["shares"], "asset_id", "round_no")
 
     assert ranked == bag(tables["shares"].selectExpr("asset_id", turn))
+
+
+def test_a_large_expense_is_allocated_by_many_tasks(spark, tables):
+    expected = bag(allocation.allocate_expenses(**tables))
+
+    with small_tasks(spark) as moved:
+        assert bag(allocation.allocate_expenses(**tables)) == expected
+
+    assert moved.fullest < SHARE_ROWS / 4
