@@ -187,3 +187,18 @@ def test_a_large_expense_is_allocated_by_many_tasks(spark, tables):
         assert bag(allocation.allocate_expenses(**tables)) == expected
 
     assert moved.fullest < SHARE_ROWS / 4
+
+
+def test_the_costs_of_a_large_expense_are_rolled_up_by_many_tasks(spark, tables):
+    assets = spark.range(4).selectExpr("id AS asset_id", "if(id > 0, 0L, NULL) AS parent_asset_id")
+    shares = tables["shares"].withColumn("asset_id", F.expr("asset_id % 100"))
+
+    def rolled_up():
+        allocated = allocation.allocate_expenses(tables["expenses"], shares)
+        return bag(allocation.asset_cost_rollup(assets, allocated))
+
+    expected = rolled_up()
+    with small_tasks(spark) as moved:
+        assert rolled_up() == expected
+
+    assert moved.fullest < SHARE_ROWS / 4
