@@ -17,6 +17,7 @@ from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
 from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
 from ledgerframe.operators.integrity.quarantine import rank_offenders
+from ledgerframe.operators.integrity.violations import offending_values
 from ledgerframe.operators.loans.schedules import repayment_schedule
 from ledgerframe.operators.shares import allocation
 from ledgerframe.operators.shares.repair import rebalance_shares
@@ -202,3 +203,15 @@ def test_the_costs_of_a_large_expense_are_rolled_up_by_many_tasks(spark, tables)
         assert rolled_up() == expected
 
     assert moved.fullest < SHARE_ROWS / 4
+
+
+@pytest.mark.parametrize("missing", [1, 5])
+def test_key_values_are_counted_by_many_tasks_with_or_without_their_parent(spark, tables, missing):
+    given = tables | {"expenses": tables["expenses"].where(F.col("expense_id") != missing)}
+    orphans = tables["shares"].where(F.col("expense_id") == missing).count()
+
+    with small_tasks(spark) as moved:
+        found = bag(offending_values(given, [], [SHARE_REFERENCE]), "key_text", "row_count")
+
+    assert found == {(str(missing), orphans): 1}
+    assert moved.fullest < SHARE_ROWS / 4
