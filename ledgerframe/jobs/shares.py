@@ -14,6 +14,7 @@ from ledgerframe.operators.shares.repair import lost_shares, proposed_repairs, r
 from ledgerframe.sources.database import Tables
 from ledgerframe.sources.schemas import STORED_SHARE
 from ledgerframe.sources.scratch import Staging, materialize
+from ledgerframe.sources.sieve import Sieve
 from ledgerframe.sources.store import Split, TableStore
 
 SHARES = "expense_shares"
@@ -56,8 +57,10 @@ def purge_and_rebalance(
     with Staging(store.spark) as staging:
         shares = staging.keep(shares)
         losses = lost_shares(store[SHARES], shares)
-        shrunk = materialize(losses.join(expenses, "expense_id", "left_semi")).for_join()
-        repairs = proposed_repairs(shares.join(shrunk, "expense_id", "left_semi"))
+        surviving = materialize(losses.join(expenses, "expense_id", "left_semi"))
+        shrunk = surviving.for_join()
+        nearby = Sieve(surviving, ["expense_id"], ["expense_id"]).candidates(shares)
+        repairs = proposed_repairs(nearby.join(shrunk, "expense_id", "left_semi"))
         changes = {
             **purged,
             SHARES: _rebalanced(shares, only=shrunk).drop("changed"),

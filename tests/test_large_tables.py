@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.jobs import cleanup
 from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
+from ledgerframe.jobs.shares import purge_and_rebalance
 from ledgerframe.operators import slices
 from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
 from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
@@ -215,3 +216,19 @@ def test_key_values_are_counted_by_many_tasks_with_or_without_their_parent(spark
 
     assert found == {(str(missing), orphans): 1}
     assert moved.fullest < SHARE_ROWS / 4
+
+
+def test_repair_after_a_purge_shuffles_only_the_expenses_that_lost_shares(spark, tmp_path):
+    numbers = range(100, 1100)
+    expenses = [{"expense_id": number, "deleted": 0} for number in numbers]
+    pairs = [(number, asset) for number in numbers for asset in range(10, 50)]
+    pairs += [(number, 1) for number in numbers[::10]]
+    shares = [{"expense_id": number, "asset_id": asset, "share_pct": 2} for number, asset in pairs]
+    source = write_estate(tmp_path / "in", expenses=expenses, expense_shares=shares)
+    store = TableStore(spark, str(tmp_path / "out"), source)
+
+    with shuffles(spark) as moved:
+        repairs = purge_and_rebalance(store, OWNER, "listings", F.col("listing_id") == 1, AUDIT)
+
+    assert bag(repairs, "expense_id", "new_pct") == {(number, 22): 1 for number in numbers[::10]}
+    assert moved.total < len(shares) / 2
