@@ -15,6 +15,7 @@ from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
 from ledgerframe.jobs.shares import purge_and_rebalance
 from ledgerframe.operators import slices
 from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
+from ledgerframe.operators.catalog import dependencies
 from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
 from ledgerframe.operators.integrity.quarantine import rank_offenders
@@ -25,8 +26,8 @@ from ledgerframe.operators.shares.repair import rebalance_shares
 from ledgerframe.sources.scratch import Staging, materialize
 from ledgerframe.sources.sieve import Sieve
 from ledgerframe.sources.store import TableStore
-from tests.small_estate import OWNER, write_estate
-from tests.support import AUDIT, bag, loan, message, settings, write_database
+from tests.small_estate import CONSTRAINTS, OWNER, write_estate
+from tests.support import AUDIT, bag, catalog, loan, message, settings, write_database
 
 EXPENSE_KEY = Key("pk", "expenses", ("expense_id",))
 SHARE_REFERENCE = ForeignKey("fk", "shares", ("expense_id",), EXPENSE_KEY)
@@ -232,3 +233,15 @@ def test_repair_after_a_purge_shuffles_only_the_expenses_that_lost_shares(spark,
 
     assert bag(repairs, "expense_id", "new_pct") == {(number, 22): 1 for number in numbers[::10]}
     assert moved.total < len(shares) / 2
+
+
+def broadcasts(frame) -> bool:
+    assert frame.collect()
+    return "Broadcast" in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_neither_the_catalog_nor_its_closure_passes_through_a_broadcast(spark):
+    edges = dependencies.fk_edges(catalog(spark, *CONSTRAINTS))
+
+    assert not broadcasts(edges)
+    assert not broadcasts(dependencies.dependency_levels(dependencies.dependency_closure(edges)))
