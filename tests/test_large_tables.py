@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerframe.jobs import cleanup
 from ledgerframe.jobs.loans import LOAN_BOOK, PLAN, refresh_plans
 from ledgerframe.jobs.shares import purge_and_rebalance
+from ledgerframe.models.unusual_shares import flag_unusual_shares
 from ledgerframe.operators import slices
 from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
 from ledgerframe.operators.catalog import dependencies
@@ -245,3 +246,16 @@ def test_neither_the_catalog_nor_its_closure_passes_through_a_broadcast(spark):
 
     assert not broadcasts(edges)
     assert not broadcasts(dependencies.dependency_levels(dependencies.dependency_closure(edges)))
+
+
+def test_a_large_expense_is_searched_for_slips_by_many_tasks(spark, tables):
+    expenses = tables["expenses"].withColumn("expense_kind", F.lit("TAX"))
+    assets = spark.range(1000).selectExpr("id AS asset_id", "'FLAT' AS asset_kind", "64 AS area_m2")
+    slipped = F.expr("if(asset_id < 100 AND asset_id % 6 = 2, 2.5, 25.0)")
+    shares = tables["shares"].withColumn("share_pct", slipped)
+
+    with small_tasks(spark) as moved:
+        flagged = bag(flag_unusual_shares(shares, expenses, assets), "asset_id", "slip")
+
+    assert flagged == {(asset, "DECIMAL_POINT"): 1 for asset in range(2, 100, 6)}
+    assert moved.fullest < SHARE_ROWS * 0.4
