@@ -259,3 +259,7 @@ def test_a_large_expense_is_searched_for_slips_by_many_tasks(spark, tables):
 
     assert flagged == {(asset, "DECIMAL_POINT"): 1 for asset in range(2, 100, 6)}
     assert moved.fullest < SHARE_ROWS * 0.4
+
+
+def test_the_groups_and_waves_of_all_tables_do_not_pass_through_a_broadcast(spark):
+    assert not broadcasts(dependencies.table_load_order(catalog(spark, *CONSTRAINTS)))
