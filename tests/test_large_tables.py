@@ -16,6 +16,7 @@ from ledgerframe.jobs.shares import purge_and_rebalance
 from ledgerframe.models.unusual_shares import flag_unusual_shares
 from ledgerframe.operators import slices
 from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
+from ledgerframe.operators.cascade.report import children_of_removed
 from ledgerframe.operators.catalog import dependencies
 from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
 from ledgerframe.operators.integrity import validation
@@ -263,3 +264,14 @@ def test_a_large_expense_is_searched_for_slips_by_many_tasks(spark, tables):
 
 def test_the_groups_and_waves_of_all_tables_do_not_pass_through_a_broadcast(spark):
     assert not broadcasts(dependencies.table_load_order(catalog(spark, *CONSTRAINTS)))
+
+
+def test_the_audit_of_a_purge_shuffles_only_references_to_removed_rows(spark, tables):
+    purge = purge_of_every_twentieth(tables)
+    after = {name: rows.where("expense_id % 20 > 0") for name, rows in tables.items()}
+
+    with shuffles(spark) as moved:
+        account = bag(children_of_removed(tables, after, [SHARE_REFERENCE], purge))
+
+    assert account == {("fk", 400, 0): 1}
+    assert moved.total < SHARE_ROWS / 4
