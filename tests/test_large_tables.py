@@ -89,6 +89,9 @@ def shuffles(spark):
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets its skipped stages first. They moved no rows.
+        if context.statusTracker().getStageInfo(stage) is None:
+            continue
         totals = scheduler.statusStore().lastStageAttempt(stage)
         seen.total += totals.shuffleWriteRecords()
         if totals.shuffleReadRecords() > seen.fullest:
