@@ -2,7 +2,8 @@
 
 Paths are climbed by pointer jumping: every pass joins each unfinished path with the path that
 continues it, so its length doubles. A depth of a million takes twenty passes, and no pass holds
-more than one row per node. Pairs of ancestors and descendants are never listed.
+more than one row per node. Pairs of ancestors and descendants are never listed. The number of tasks
+follows the number of nodes, and the many descendants of one node are shared among them.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.keyed import flag_matches, summarize, union_all
+from ledgerframe.operators.keyed import union_all
+from ledgerframe.operators.slices import Slices
 from ledgerframe.sources.scratch import Staging, materialize
 
 TOP = "TOP"
@@ -18,6 +20,7 @@ DANGLING = "DANGLING"
 CYCLE = "CYCLE"
 
 _ENDED = f"ending IN ('{TOP}', '{DANGLING}')"
+_CIRCLING = f"ending = '{CYCLE}'"
 
 
 def resolve_hierarchy(rows: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -55,26 +58,27 @@ def family_totals(rows: DataFrame, id_col: str, parent_col: str, value: Column)
         # After pass k a node holds its descendants fewer than 2**k steps below. Handing that to
         # the ancestor 2**k steps above doubles the distance covered.
         totals = passes[0].selectExpr("node", "own", "1L AS family_size", "own AS total")
+        row_count = _rows_moved(passes[0])
+        totals = Slices(totals, ["node"], row_count).cut(totals, "node")
         for paths in passes[:-1]:
-            handed_on = totals.join(paths.select("node", "next"), "node", "left").selectExpr(
+            # The steps go to the tasks of the totals. Their files are too compressed to tell
+            # whether they would fit a broadcast.
+            steps = paths.select("node", "next").hint("merge")
+            handed_on = totals.join(steps, "node", "left").selectExpr(
                 "posexplode(array_compact(array(node, next))) AS (place, node)",
+                "node AS origin",
                 "own",
                 "family_size",
                 "total",
             )
-            own = F.expr("max(if(place = 0, own, NULL)) AS own")
-            is_row = F.expr("min(place) = 0 AS is_row")
-            totals = handed_on.groupBy("node").agg(own, *sums, is_row).where("is_row")
+            slices = Slices(paths.selectExpr("next AS node").dropna(), ["node"], row_count)
+            own = F.expr("if(place = 0, own, NULL)")
+            cut = slices.cut(handed_on.withColumn("own", own), "origin")
+            kept = F.expr("max(own) AS own"), F.expr("min(place) AS place")
+            totals = slices.combine(cut, *kept, *sums).where("place = 0").drop("place")
 
         # Values go around a cycle more than once, so its members are totalled directly instead.
-        circling = _circling(passes[-1])
-        per_cycle = summarize(
-            circling, ["lowest"], F.expr("count(*) AS cycle_size"), F.expr(
-                "sum(own) AS cycle_total"
-            )
-        )
-        members = circling.where("on_cycle").select("node", "lowest").join(per_cycle, "lowest")
-        result = totals.join(members, "node", "left").select(
+        result = totals.join(_cycle_totals(passes[-1]), "node", "left").select(
             F.col("node").alias(id_col),
             "own",
             F.coalesce("cycle_size", "family_size").alias("family_size"),
@@ -83,6 +87,19 @@ def family_totals(rows: DataFrame, id_col: str, parent_col: str, value: Column)
         return materialize(result).frame
 
 
+def _cycle_totals(final_pass: DataFrame) -> DataFrame:
+    """Each node on a cycle, with the size and total of everything that runs into that cycle."""
+    slices = Slices(final_pass.where(_CIRCLING), ["lowest"])
+    circling = slices.cut(_circling(final_pass), "node")
+    per_cycle = slices.summarize(
+        circling.withColumns({"cycle_size": F.lit(1), "cycle_total": F.col("own")}),
+        F.expr("sum(cycle_size) AS cycle_size"),
+        F.expr("sum(cycle_total) AS cycle_total"),
+    )
+    members = slices.join(circling.where("on_cycle"), per_cycle)
+    return members.select("node", "cycle_size", "cycle_total")
+
+
 def _climb(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
     """The paths of each pass, until all have an ``ending``. A path that ended is not repeated.
 
@@ -100,12 +117,15 @@ def _climb(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
         f"CASE WHEN parent IS NULL THEN '{TOP}' WHEN parent = node THEN '{CYCLE}' END AS ending",
     )
     passes = [staging.keep(first_pass)]
+    row_count = _rows_moved(passes[0])
     while not (paths := passes[-1]).where("ending IS NULL").isEmpty():
         latest = union_all([paths, *(earlier.where(_ENDED) for earlier in passes[:-1])])
         onward = latest.selectExpr(
             "node AS next", "struct(last, next, depth, lowest, ending) AS rest"
         )
-        joined = paths.where(f"({_ENDED}) IS NOT TRUE").join(onward, "next", "left")
+        unfinished = paths.where(f"({_ENDED}) IS NOT TRUE")
+        slices = Slices(unfinished, ["next"], row_count)
+        joined = slices.join(slices.cut(unfinished, "node"), onward, "left")
         doubled = joined.selectExpr(
             *nodes.columns,
             "coalesce(rest.last, last) AS last",
@@ -119,6 +139,11 @@ def _climb(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
     return passes
 
 
+def _rows_moved(paths: DataFrame) -> int:
+    """A pass moves every node at most twice: as itself, and to meet its ancestor."""
+    return 2 * paths.count()
+
+
 def _ended(passes: list[DataFrame]) -> DataFrame:
     return union_all(paths.where(_ENDED) for paths in passes)
 
@@ -128,5 +153,8 @@ def _circling(final_pass: DataFrame) -> DataFrame:
 
     Equally long paths from all members of a cycle end at all its members, and at nothing else.
     """
-    circling = final_pass.where(f"ending = '{CYCLE}'")
-    return flag_matches(circling, circling.selectExpr("next AS node"), "on_cycle")
+    circling = final_pass.where(_CIRCLING)
+    ends = circling.selectExpr("next AS node", "node AS origin", "true AS on_cycle")
+    slices = Slices(ends, ["node"], _rows_moved(circling))
+    members = slices.combine(slices.cut(ends, "origin"), F.expr("bool_or(on_cycle) AS on_cycle"))
+    return circling.join(members, "node", "left").fillna({"on_cycle": False})

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import MONEY_TOTAL, to_money
 from ledgerframe.operators.hierarchy import family_totals
-from ledgerframe.operators.keyed import summarize
 from ledgerframe.operators.slices import Slices
+from ledgerframe.sources.scratch import Staging
 
 
 def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
     The asset with the smallest share also takes whatever rounding or faulty shares leave over,
     shown as its ``adjustment``. Expenses without an amount or any non-null share give no rows.
     """
-    slices = Slices(shares, ["expense_id"])
+    slices = Slices(shares, ["expense_id"], shares.count() + expenses.count())
     pairs = slices.cut(shares, "asset_id").groupBy(*slices.columns, "asset_id").agg(
         F.expr("CAST(coalesce(sum(share_pct), 0) AS decimal(20,4)) AS share_pct"),
         F.expr("count(share_pct) > 0 AS is_given"),
@@ -25,15 +25,19 @@ def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
     amounts = expenses.where("deleted = 0 AND amount IS NOT NULL").select("expense_id", "amount")
     # An amount times a percentage is a number of cents.
     part = to_money(F.expr("round(amount * share_pct)"), MONEY_TOTAL)
-    leftovers = summarize(
-        slices.join(pairs, amounts),
-        ["expense_id", "amount"],
-        (F.col("amount") - F.sum(part)).alias("leftover"),
-        F.expr("min(struct(share_pct, asset_id)).asset_id AS taker"),
-        F.expr("bool_or(is_given) AS has_share"),
+    terms = {"parts": part, "smallest": F.struct("share_pct", "asset_id")}
+    totals = slices.summarize(
+        slices.join(pairs, amounts).withColumns(terms),
+        F.expr("sum(parts) AS parts"),
+        F.expr("min(smallest) AS smallest"),
+        F.expr("bool_or(is_given) AS is_given"),
+        per=["amount"],
+    )
+    leftovers = totals.where("is_given").selectExpr(
+        "expense_id", "amount", "amount - parts AS leftover", "smallest.asset_id AS taker"
     )
     adjustment = F.expr("if(asset_id = taker, leftover, 0)").cast(MONEY_TOTAL)
-    return slices.join(pairs, leftovers.where("has_share")).select(
+    return slices.join(pairs, leftovers).select(
         "expense_id",
         "asset_id",
         "share_pct",
@@ -44,10 +48,13 @@ def allocate_expenses(expenses: DataFrame, shares: DataFrame) -> DataFrame:
 
 def asset_cost_rollup(assets: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each asset's allocated cost, alone and together with all assets beneath it."""
-    costs = allocations.groupBy("asset_id").agg(F.sum("allocated").alias("cost"))
-    costed = assets.join(costs, "asset_id", "left")
-    own_cost = F.expr("coalesce(cost, 0)")
-    totals = family_totals(costed, "asset_id", "parent_asset_id", own_cost)
+    with Staging(assets.sparkSession) as staging:
+        charges = staging.keep(allocations.selectExpr("asset_id", "allocated AS cost"))
+        slices = Slices(charges, ["asset_id"], charges.count() + assets.count())
+        cut = slices.cut(charges, F.monotonically_increasing_id())
+        costed = assets.join(slices.combine(cut, F.expr("sum(cost) AS cost")), "asset_id", "left")
+        own_cost = F.expr("coalesce(cost, 0)")
+        totals = family_totals(costed, "asset_id", "parent_asset_id", own_cost)
     return totals.select(
         "asset_id",
         F.col("own").cast(MONEY_TOTAL).alias("own_cost"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from contextlib import contextmanager
 from types import SimpleNamespace
 from unittest import mock
@@ -19,6 +21,7 @@ from ledgerframe.operators.cascade.cascades import cascade_purge, flag_purged
 from ledgerframe.operators.cascade.report import children_of_removed
 from ledgerframe.operators.catalog import dependencies
 from ledgerframe.operators.catalog.schema import Check, ForeignKey, Key, Schema
+from ledgerframe.operators.hierarchy import resolve_hierarchy
 from ledgerframe.operators.integrity import validation
 from ledgerframe.operators.integrity.quarantine import rank_offenders
 from ledgerframe.operators.integrity.violations import offending_values
@@ -34,6 +37,7 @@ from tests.support import AUDIT, bag, catalog, loan, message, settings, write_da
 EXPENSE_KEY = Key("pk", "expenses", ("expense_id",))
 SHARE_REFERENCE = ForeignKey("fk", "shares", ("expense_id",), EXPENSE_KEY)
 SHARE_ROWS = 12_000
+ASSET_ROWS = 3_000
 # Too little for a hundred keys, but enough for their Bloom filter.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
 
@@ -212,6 +216,68 @@ def test_the_costs_of_a_large_expense_are_rolled_up_by_many_tasks(spark, tables)
     assert moved.fullest < SHARE_ROWS / 4
 
 
+def test_the_slices_of_a_frequent_key_fill_their_tasks_evenly(spark):
+    rows = spark.range(0, SHARE_ROWS, 1, 8).selectExpr("id", "1 AS key")
+
+    with small_tasks(spark) as moved:
+        assert bag(slices.Slices(rows, ["key"]).cut(rows, "id"), "id", "key") == bag(rows)
+
+    assert moved.fullest < 1.5 * 500
+
+
+def test_many_small_expenses_are_totalled_by_many_tasks(spark):
+    numbers = spark.range(0, 4000, 1, 4).selectExpr("id AS expense_id")
+    expenses = numbers.selectExpr("*", "10.00 AS amount", "0 AS deleted")
+    shares = numbers.selectExpr("*", "7 AS asset_id", "90.0 AS share_pct")
+
+    with small_tasks(spark) as moved:
+        allocated = bag(allocation.allocate_expenses(expenses, shares))
+
+    assert allocated == {(number, 7, 90, 10, 1): 1 for number in range(4000)}
+    assert moved.fullest < 1000
+
+
+def wide_estate(spark, above_root):
+    """Asset 0 has a third of all assets as children, and each of these a child and a grandchild."""
+    return spark.range(0, ASSET_ROWS, 1, 4).selectExpr(
+        "id AS asset_id",
+        f"if(id = 0, {above_root}, greatest(id - {ASSET_ROWS // 3}, 0)) AS parent_asset_id",
+    )
+
+
+@pytest.mark.parametrize("above_root", ["NULL", "0"])
+def test_the_costs_of_many_assets_are_rolled_up_by_many_tasks(spark, above_root):
+    # A third of the charges go to asset 5, and some to unknown assets.
+    charges = spark.range(0, 4500, 1, 4).selectExpr(
+        "if(id % 3 = 0, 5, id % 4000) AS asset_id", "CAST(id / 100 AS decimal(28,2)) AS allocated"
+    )
+    own = Counter()
+    for asset, allocated in charges.collect():
+        own[asset] += allocated
+    sizes, totals = Counter(range(ASSET_ROWS)), own.copy()
+    assets = wide_estate(spark, above_root)
+    for asset, parent in sorted(assets.where("asset_id > 0").collect(), reverse=True):
+        sizes[parent] += sizes[asset]
+        totals[parent] += totals[asset]
+
+    with small_tasks(spark) as moved:
+        rolled_up = bag(allocation.asset_cost_rollup(assets, charges))
+
+    assert rolled_up == {(n, own[n], sizes[n], totals[n]): 1 for n in range(ASSET_ROWS)}
+    assert moved.fullest < ASSET_ROWS / 3
+
+
+@pytest.mark.parametrize(("above_root", "ending"), [("-1", "DANGLING"), ("0", "CYCLE")])
+def test_the_paths_of_many_assets_are_climbed_by_many_tasks(spark, above_root, ending):
+    assets = wide_estate(spark, above_root)
+
+    with small_tasks(spark) as moved:
+        resolved = bag(resolve_hierarchy(assets, "asset_id", "parent_asset_id"))
+
+    assert resolved == {(n, 0, math.ceil(3 * n / ASSET_ROWS), ending): 1 for n in range(ASSET_ROWS)}
+    assert moved.fullest < ASSET_ROWS / 3
+
+
 @pytest.mark.parametrize("missing", [1, 5])
 def test_key_values_are_counted_by_many_tasks_with_or_without_their_parent(spark, tables, missing):
     given = tables | {"expenses": tables["expenses"].where(F.col("expense_id") != missing)}
